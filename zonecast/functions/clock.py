@@ -39,6 +39,11 @@ def microsecond() -> Column:
     return F.expr("INTERVAL 1 MICROSECOND")
 
 
+def within(ts: Column | str, start: datetime, end: datetime) -> Column:
+    """Whether ``ts`` lies in the period from ``start`` up to but excluding ``end``."""
+    return (_column(ts) >= moment(start)) & (_column(ts) < moment(end))
+
+
 def bin_start(ts: Column | str, width: int = BIN_MINUTES) -> Column:
     """``ts`` floored to ``width`` minutes.
 

@@ -74,19 +74,19 @@ def panels_by_width(trips: DataFrame, widths: Sequence[int] = (5, 15, 30, 60)) -
     )
 
 
-def fill_empty_bins(panel: DataFrame, start: datetime = PERIOD_START, end: datetime = PERIOD_END) -> DataFrame:
-    """Every bin of the period for each zone seen in it, with zero counts where it had no row.
+def dense_panel(trips: DataFrame, start: datetime = PERIOD_START, end: datetime = PERIOD_END) -> DataFrame:
+    """Every bin of the period for each zone seen in it, with zero counts where no trip touched it.
 
     Each row brings along the empty bins that follow it, so no grid of zones and bins is joined.
     """
-    first, last = clock.boundary_number(clock.moment(start)), clock.boundary_number(clock.moment(end)) - 1
+    first, last = clock.bin_number(clock.moment(start)), clock.boundary_number(clock.moment(end)) - 1
     history = "OVER (PARTITION BY zone ORDER BY own)"
     stretch = F.sequence(
         F.when(F.expr(f"row_number() {history} = 1"), first).otherwise(F.col("own")),
         F.coalesce(F.expr(f"lead(own) {history} - 1"), last),
     )
     filled = (
-        panel.where((F.col("time_bin") >= clock.moment(start)) & (F.col("time_bin") < clock.moment(end)))
+        count_trips(trips.where(clock.within("pickup_ts", start, end)))
         .withColumn("own", clock.bin_number("time_bin"))
         .withColumn("stretch", stretch)
         .withColumn("number", F.explode("stretch"))

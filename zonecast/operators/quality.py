@@ -37,7 +37,7 @@ def _flaws(start: datetime, end: datetime) -> dict[str, Column]:
         "null_pickup_zone": F.isnull("pickup_zone"),
         "null_dropoff_zone": F.isnull("dropoff_zone"),
         "unknown_zone": F.expr("NOT (pickup_zone <=> known_pickup_zone AND dropoff_zone <=> known_dropoff_zone)"),
-        "outside_period": (F.col("pickup_ts") < clock.moment(start)) | (F.col("pickup_ts") >= clock.moment(end)),
+        "outside_period": ~clock.within("pickup_ts", start, end),
         "reversed_times": F.expr("dropoff_ts < pickup_ts"),
     }
 

@@ -27,7 +27,7 @@ def features_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features over a panel whose empty bins hold zeros, so that every step is 15 minutes."""
-    filled = panel.fill_empty_bins(panel_rows(spark, data_dir))
+    filled = panel.dense_panel(all_trips(spark, data_dir))
     return features.with_history(filled).selectExpr(*PANEL_KEY, "observed", *FEATURE_VALUES)
 
 
