@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.compare import assert_same_rows, run_sql
 from zonecast.errors import ZonecastError
-from zonecast.plans import features, inputs, market, panels, scoring, weather
-from zonecast.session import shared_folder
+from zonecast.operators import diagnostics
+from zonecast.plans import backtests, features, inputs, market, panels, scoring, weather
+from zonecast.plans.backtests_sql import WAITS_AND_FARES
+from zonecast.session import broadcast_if_small, shared_folder
 
 
 def final_plan(result: DataFrame) -> str:
@@ -62,6 +65,13 @@ def test_joins_are_equi_joins_that_broadcast_nothing_over_the_threshold(spark, s
     assert not re.search("Broadcast|Cartesian", final_plan(query(spark, sample_dir)))
 
 
+def test_levels_are_shuffled_when_there_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(diagnostics, "MOST_ZONE_DAYS", 0)
+    assert_same_rows(backtests.wait_and_fare_by_level(spark, odd_dir), run_sql(odd_dir, WAITS_AND_FARES))
+    for most_rows, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        assert join in final_plan(spark.range(9).join(broadcast_if_small(spark.range(3), most_rows), "id"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ZonecastError, match="spark.checkpoint.dir"):

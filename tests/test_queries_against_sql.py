@@ -5,6 +5,8 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import write_empty_tables
 from zonecast.plans import (
+    audits,
+    audits_sql,
     backtests,
     backtests_sql,
     datasets,
@@ -43,6 +45,7 @@ SQL = {
     features.event_overlap: features_sql.EVENT_COUNTS,
     features.event_proximity: features_sql.EVENT_DISTANCES,
     features.inbound_drivers: features_sql.INBOUND_DRIVERS,
+    features.waiting_riders: features_sql.WAITING_RIDERS,
     datasets.build_training_tables: datasets_sql.TRAINING_TABLES,
     datasets.resume_training_tables: datasets_sql.TRAINING_TABLES_BY_ZONE,
     datasets.design_matrix: datasets_sql.DESIGN_MATRIX,
@@ -65,15 +68,22 @@ SQL = {
     backtests.heuristic_panel_scores: backtests_sql.FORMULA_SCORES,
     backtests.heuristic_backtest: backtests_sql.FORMULA_ERRORS,
     backtests.surge_level_confusion: backtests_sql.LEVEL_CONFUSION,
+    backtests.surge_onset_warnings: backtests_sql.ONSET_WARNINGS,
     backtests.key_factor_outcomes: backtests_sql.FACTOR_OUTCOMES,
     backtests.baseline_forecast_errors: backtests_sql.BASELINE_ERRORS,
     backtests.der_autocorrelation: backtests_sql.AUTOCORRELATION,
     backtests.feature_drift: backtests_sql.FEATURE_DRIFT,
     backtests.wait_and_fare_by_level: backtests_sql.WAITS_AND_FARES,
+    audits.request_market_features: audits_sql.MARKET_AT_REQUEST,
+    audits.request_input_skew: audits_sql.INPUT_SKEW,
+    audits.target_gap_profile: audits_sql.TARGET_GAPS,
+    audits.supply_timing_levels: audits_sql.SUPPLY_TIMING,
+    audits.weather_alignment_error: audits_sql.WEATHER_ALIGNMENT,
     market.zone_week_profile: market_sql.WEEK_PROFILE,
     market.district_rollup: market_sql.DISTRICT_ROLLUP,
     market.top_shortage_zones: market_sql.TOP_SHORTAGES,
     market.surge_episodes: market_sql.SURGE_EPISODES,
+    market.demand_spikes: market_sql.DEMAND_SPIKES,
     market.surge_level_outlook: market_sql.LEVEL_OUTLOOK,
     market.event_demand_uplift: market_sql.EVENT_UPLIFT,
     market.zone_flows: market_sql.HOURLY_FLOWS,

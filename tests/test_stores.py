@@ -73,7 +73,7 @@ def test_appends_are_compacted_and_a_writer_removes_only_its_own_folders(open_ta
         table.insert_missing(rows(("a", 0, 9), ("a", number, 1)))
     assert rows_of(table.read()) == [("a", 0, 1), ("a", 1, 1), ("a", 2, 1)]
     assert len(table.read().inputFiles()) == 1
-    assert from_earlier_run.exists() and len(list((tmp_path / "data").iterdir())) == 2
+    assert table.unused_folders() == [f"file:{from_earlier_run}"]
 
 
 def test_a_delivery_is_loaded_withdrawn_and_corrected_once_each(spark, tmp_path):

@@ -18,7 +18,7 @@ from zonecast.jobs.training import train_model
 from zonecast.jobs.training_tables import build_tables
 from zonecast.jobs.weather import CityWeather, WeatherArchive
 from zonecast.model.forecaster import STANDARD, Boosting
-from zonecast.plans import backtests, datasets, features, market, models, panels, scoring, streams, weather
+from zonecast.plans import audits, backtests, datasets, features, market, models, panels, scoring, streams, weather
 from zonecast.schemas import TABLES
 from zonecast.session import build_session
 from zonecast.sources.tables import read_source, save_table, stream_files
@@ -198,10 +198,10 @@ def live_outcomes(spark: SparkSession, args: Arguments) -> None:
     _run(requests.RequestOutcomes(spark, args.store), stream, args)
 
 
-def _queries() -> list[Callable]:
+def ready_made_queries() -> list[Callable]:
     return [
         query
-        for module in (panels, features, datasets, weather, scoring, backtests, market, models, streams)
+        for module in (panels, features, datasets, weather, scoring, backtests, audits, market, models, streams)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and name[0] != "_" and query.__annotations__["return"] is DataFrame
     ]
@@ -225,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     names = add(commands, "query", "Run a ready-made query and save its result.", []).add_subparsers(
         required=True, metavar="name"
     )
-    for query in _queries():
+    for query in ready_made_queries():
         add(names, query.__name__, query.__doc__, ["data", "output"]).set_defaults(run=_run_query, query=query)
     return parser
 

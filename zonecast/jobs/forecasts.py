@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.functions.clock import month_label
 from zonecast.jobs.weather import CityWeather
 from zonecast.model.forecaster import STANDARD, Boosting, Forecaster
-from zonecast.model.pricing import with_forecast_bin
-from zonecast.operators.backtests import with_level
 from zonecast.operators.enrichment import scorable, with_model_features
-from zonecast.operators.features import with_history
+from zonecast.operators.features import with_forecast_bin, with_history
 from zonecast.operators.panel import zone_panel
+from zonecast.operators.surges import with_level
 from zonecast.session import checkpoint
 from zonecast.sources.stored import StoredTable
 from zonecast.sources.trips import TripFolder

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.defaults import BIN_MINUTES
 from zonecast.functions import clock
 from zonecast.functions.surge import HIGH_SURGE_DER, LEVELS, surge_level
+from zonecast.operators.features import with_forecast_bin
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,6 @@ class PricePolicy:
         return F.when(progress >= 0, self.first_markup + ticks * self.tick).otherwise(0)
 
 
-def with_forecast_bin(rows: DataFrame) -> DataFrame:
-    """Add the bin that a row's forecast is for."""
-    return rows.withColumn("forecast_bin", F.col("time_bin") + clock.minutes(BIN_MINUTES))
-
-
 def price_plan(forecasts: DataFrame, policy: PricePolicy = PricePolicy()) -> DataFrame:
     """Each zone's multiplier for the coming bin, the reason for it, and what reacting would charge.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.defaults import CUTOFF
+from zonecast.defaults import BIN_MINUTES, CUTOFF
 from zonecast.functions import clock, surge
 from zonecast.operators.features import bins_back, with_bin_number
 from zonecast.operators.splits import holdout_rows, labelled, time_split, train_rows, with_split
@@ -14,11 +14,6 @@ from zonecast.schemas import PANEL_KEY
 from zonecast.session import checkpoint
 
 
-def with_level(rows: DataFrame, ratio: str = "prediction") -> DataFrame:
-    """Add the ``surge_level`` and the ``advice`` that go with a ratio."""
-    return rows.withColumns({"surge_level": surge.surge_level(ratio), "advice": surge.surge_advice(ratio)})
-
-
 def formula_scores(features: DataFrame) -> DataFrame:
     """The rows with two earlier rows in their zone, scored by the fixed formula."""
     return features.where("lag_der_2 IS NOT NULL").withColumn("heuristic_score", surge.heuristic_score())
@@ -50,6 +45,26 @@ def level_confusion(scored: DataFrame, ratio: str) -> DataFrame:
     )
 
 
+def onset_warnings(scored: DataFrame, ratio: str, thresholds: Sequence[float] = (0.8, 1.0, 1.2, 1.5)) -> DataFrame:
+    """Per warning threshold, how many surges are announced a bin before they begin, and how many in vain.
+
+    Only bins that are still calm count. Forecasting that a surge goes on is easy, and comes too late.
+    """
+    calm = scored.where(f"der < {surge.SURGE_DER}D AND target_bin = time_bin + INTERVAL {BIN_MINUTES} MINUTES")
+    return (
+        calm.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .selectExpr("threshold", f"{ratio} >= threshold AS warned", f"target_der >= {surge.SURGE_DER}D AS began")
+        .groupBy("threshold")
+        .agg(
+            F.expr("count(*) AS calm_rows"),
+            F.expr("count_if(began) AS onsets"),
+            F.expr("count_if(warned) AS warnings"),
+            F.expr("count_if(warned AND began) AS hits"),
+        )
+        .selectExpr("*", "try_divide(hits, onsets) AS hit_rate", "1 - try_divide(hits, warnings) AS false_alarm_share")
+    )
+
+
 def factor_outcomes(rows: DataFrame) -> DataFrame:
     """For each key factor, how many labelled rows raise it and their mean next ratio."""
     outcomes = ", ".join(

@@ -11,7 +11,10 @@ from zonecast.functions.ratios import correlation
 from zonecast.operators.features import bins_back, with_bin_number
 from zonecast.operators.ordered import value_summary, with_running_totals
 from zonecast.schemas import MODEL_FEATURES, PANEL_KEY
-from zonecast.session import checkpoint, small_table
+from zonecast.session import broadcast_if_small, checkpoint, small_table
+
+# A zone's day of levels takes about 150 bytes, so this many are a broadcast of 60 MB.
+MOST_ZONE_DAYS = 400_000
 
 
 def autocorrelation(panel: DataFrame, lag_minutes: Sequence[int] = (15, 30, 45, 60, 120, 1440, 10080)) -> DataFrame:
@@ -69,23 +72,43 @@ def feature_drift(design: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     return names.join(moments, "feature", "left").join(distances, "feature", "left")
 
 
-def waits_and_fares_by_level(rides: DataFrame, panel: DataFrame) -> DataFrame:
-    """Riders' waits and fares per mile at each surge level. ``rides`` is the app-dispatched feed.
+def _with_level_of_bin(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add the ``level`` of each row's zone and bin.
 
-    The panel is materialised first, so that Spark knows its size and both sides of the join are
-    plain shuffles, in which adaptive execution can split a bin that holds a large share of rides.
+    A zone's levels are packed into one byte array per day. Years of them then fit in a broadcast,
+    and the rows, which are as many as the trips, need not be shuffled.
     """
-    levels = checkpoint(panel.select(*PANEL_KEY, surge.level_index("der").alias("level")))
+    place = [f"bin_number div {clock.BINS_PER_DAY} AS day", f"int(bin_number % {clock.BINS_PER_DAY}) AS slot"]
+    packed = f"transform(sequence(0, {clock.BINS_PER_DAY - 1}), slot -> tinyint(try_element_at(by_slot, slot)))"
+    days = (
+        with_bin_number(panel)
+        .withColumn("level", surge.level_index("der"))
+        .selectExpr("zone", *place, "level")
+        .groupBy("zone", "day")
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, level))) AS by_slot"))
+        .selectExpr("zone", "day", f"{packed} AS levels")
+    )
+    return (
+        with_bin_number(rows)
+        .selectExpr("*", *place)
+        .join(broadcast_if_small(days, MOST_ZONE_DAYS), ["zone", "day"])
+        .selectExpr(*rows.columns, "int(levels[slot]) AS level")
+    )
+
+
+def waits_and_fares_by_level(rides: DataFrame, panel: DataFrame) -> DataFrame:
+    """Riders' waits and fares per mile at each surge level. ``rides`` is the app-dispatched feed."""
     wait = clock.micros_between("request_datetime", "pickup_datetime") / clock.MICROS_PER_SECOND
     priced = " AND ".join(f"{c} > 0 AND {c} < double('inf')" for c in ("base_passenger_fare", "trip_miles"))
-    measured = rides.select(
+    measured = rides.where("pulocationid IS NOT NULL AND pickup_datetime IS NOT NULL").select(
         F.col("pulocationid").alias("zone"),
         clock.bin_start("pickup_datetime").alias("time_bin"),
         F.when(F.expr("request_datetime <= pickup_datetime"), wait).alias("wait"),
         F.expr(f"IF({priced}, base_passenger_fare / trip_miles, NULL) AS fare"),
     )
+    # Every ride has the constant measure 'trip', which counts those with no wait or fare too.
     frequencies = (
-        measured.join(levels, PANEL_KEY)
+        _with_level_of_bin(measured, panel)
         .selectExpr("level", "0D AS trip", "wait", "fare")
         .unpivot("level", ["trip", "wait", "fare"], "measure", "value")
         .where("value IS NOT NULL")

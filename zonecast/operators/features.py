@@ -7,6 +7,7 @@ rows a year however many trips it has, so a busy zone cannot skew them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.defaults import BIN_MINUTES
 from zonecast.functions import clock
 from zonecast.functions.ratios import demand_excess_ratio
 from zonecast.schemas import DEMAND_LAGS, PANEL_KEY
@@ -58,6 +59,11 @@ def with_hour_cycle(rows: DataFrame) -> DataFrame:
     return rows.withColumns(clock.hour_cycle(F.hour("time_bin")))
 
 
+def with_forecast_bin(rows: DataFrame) -> DataFrame:
+    """Add the bin that a forecast made from the row is for."""
+    return rows.withColumn("forecast_bin", F.col("time_bin") + clock.minutes(BIN_MINUTES))
+
+
 def market_feature_names(table: DataFrame) -> list[str]:
     """The elasticity, lag and velocity columns that the model takes from a table, in its order."""
     marks = ("elasticity", "lag", "velocity")

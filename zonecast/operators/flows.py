@@ -1,8 +1,11 @@
 """Where trips carry drivers: routes by hour, cars under way, and the long-run spread of the fleet."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.defaults import BIN_MINUTES
 from zonecast.functions import clock
 from zonecast.session import checkpoint
 
@@ -27,29 +30,49 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def inbound_drivers(trips: DataFrame, longest_trip_hours: int = 6) -> DataFrame:
-    """At every bin boundary, the cars heading for each zone and those that arrive within the bin.
+def _open_at_boundaries(spans: DataFrame, longest_hours: int) -> DataFrame:
+    """Per zone and bin boundary, the spans that are open then, and those that close within the bin.
 
-    A trip that lasts longer than ``longest_trip_hours`` is taken for a meter fault.
+    ``spans`` has the columns ``zone``, ``opens`` and ``closes``. Those that cross the same
+    boundaries are counted together before they are spread over them.
     """
+    start = clock.moment(datetime.min)
+    width = BIN_MINUTES * clock.MICROS_PER_MINUTE
+    crossed = "IF(n > 0 AND first_crossed <= last_crossed, sequence(first_crossed, last_crossed), NULL)"
     return (
-        trips.where("dropoff_zone IS NOT NULL AND pickup_ts < dropoff_ts")
-        .where(f"dropoff_ts - pickup_ts <= INTERVAL {longest_trip_hours} HOURS")
+        spans.where("zone IS NOT NULL AND opens < closes")
+        .withColumns({edge: clock.micros_between(start, edge) for edge in ("opens", "closes")})
         .groupBy(
-            F.col("dropoff_zone").alias("zone"),
-            clock.boundary_number("pickup_ts").alias("first_boundary"),
-            (clock.boundary_number("dropoff_ts") - 1).alias("last_boundary"),
-            clock.bin_number("dropoff_ts").alias("arrival_bin"),
-        )
-        .agg(F.expr("count(*) AS cars"))
-        .selectExpr(
-            "*", "explode(IF(first_boundary <= last_boundary, sequence(first_boundary, last_boundary), NULL)) AS number"
+            "zone",
+            F.expr(f"(opens + {width - 1}) div {width} AS first_crossed"),
+            F.expr(f"(closes - 1) div {width} AS last_crossed"),
+            F.expr(f"closes div {width} AS closing_bin"),
         )
+        .agg(F.expr(f"count_if(closes - opens <= {longest_hours * 60 * clock.MICROS_PER_MINUTE}) AS n"))
+        .selectExpr("*", f"explode({crossed}) AS number")
         .groupBy("zone", clock.bin_time("number").alias("time_bin"))
-        .agg(F.expr("sum(cars) AS inbound"), F.expr("sum(IF(number = arrival_bin, cars, 0)) AS arriving_soon"))
+        .agg(F.expr("sum(n) AS open"), F.expr("sum(IF(number = closing_bin, n, 0)) AS closing"))
     )
 
 
+def inbound_drivers(trips: DataFrame, longest_trip_hours: int = 6) -> DataFrame:
+    """At every bin boundary, the cars heading for each zone and those that arrive within the bin.
+
+    A trip that lasts longer than ``longest_trip_hours`` is taken for a meter fault.
+    """
+    spans = trips.selectExpr("dropoff_zone AS zone", "pickup_ts AS opens", "dropoff_ts AS closes")
+    return _open_at_boundaries(spans, longest_trip_hours).toDF("zone", "time_bin", "inbound", "arriving_soon")
+
+
+def waiting_riders(rides: DataFrame, longest_wait_hours: int = 2) -> DataFrame:
+    """At every bin boundary, the riders waiting in each zone and those picked up within the bin.
+
+    ``rides`` is the app-dispatched feed. A longer wait than ``longest_wait_hours`` is taken for a booking.
+    """
+    spans = rides.selectExpr("pulocationid AS zone", "request_datetime AS opens", "pickup_datetime AS closes")
+    return _open_at_boundaries(spans, longest_wait_hours).toDF("zone", "time_bin", "waiting", "picked_up_soon")
+
+
 def flow_equilibrium(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each zone's long-run share of drivers who follow fares, beside its share of demand.
 

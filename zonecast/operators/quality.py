@@ -14,17 +14,21 @@ SURPLUS_COPY = "surplus_copy"
 
 def delivery_inventory(trips: DataFrame) -> DataFrame:
     """Per feed and monthly file: its size, its pickup times, and the rows from other months."""
+    # Trips are counted by day first, so that a month is written out per day and not per trip.
+    days = trips.groupBy("feed", "file_month", F.to_date("pickup_ts").alias("day")).agg(
+        F.expr("count(*) AS trips"), F.expr("min(pickup_ts) AS earliest"), F.expr("max(pickup_ts) AS latest")
+    )
     return (
-        trips.withColumn("pickup_month", clock.month_label("pickup_ts"))
+        days.withColumn("pickup_month", clock.month_label("day"))
         .groupBy("feed", "file_month")
         .agg(
             F.expr("concat(feed, '_tripdata_', file_month, '.parquet') AS file_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr("min(pickup_ts) AS first_pickup"),
-            F.expr("max(pickup_ts) AS last_pickup"),
-            F.expr("count_if(pickup_month < file_month) AS late_rows"),
-            F.expr("count_if(pickup_month > file_month) AS early_rows"),
-            F.expr("count_if(pickup_ts IS NULL) AS undated_rows"),
+            F.expr("sum(trips) AS row_count"),
+            F.expr("min(earliest) AS first_pickup"),
+            F.expr("max(latest) AS last_pickup"),
+            F.expr("sum(IF(pickup_month < file_month, trips, 0)) AS late_rows"),
+            F.expr("sum(IF(pickup_month > file_month, trips, 0)) AS early_rows"),
+            F.expr("sum(IF(day IS NULL, trips, 0)) AS undated_rows"),
         )
     )
 

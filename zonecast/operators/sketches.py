@@ -7,7 +7,7 @@ from zonecast.functions import clock
 from zonecast.operators.flows import ROUTE, route_counts
 
 # A quantile's rank is off by at most 1 / RANK_ACCURACY of its group.
-RANK_ACCURACY = 1000
+RANK_ACCURACY = 250
 # A day's sketch keeps 2**14 route hashes: exact up to that many routes, then within about 0.8%.
 ROUTE_SKETCH_BITS = 14
 

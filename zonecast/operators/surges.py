@@ -1,13 +1,21 @@
 """Where and when demand outruns supply: rankings, spells, and the odds of what comes next."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.defaults import BIN_MINUTES
+from zonecast.defaults import BIN_MINUTES, PERIOD_END, PERIOD_START
 from zonecast.functions import surge
+from zonecast.functions.clock import BINS_PER_WEEK, within
 from zonecast.operators.features import bins_back, with_bin_number
 
 
+def with_level(rows: DataFrame, ratio: str = "prediction") -> DataFrame:
+    """Add the ``surge_level`` and the ``advice`` that go with a ratio."""
+    return rows.withColumns({"surge_level": surge.surge_level(ratio), "advice": surge.surge_advice(ratio)})
+
+
 def top_shortages(panel: DataFrame, count: int = 5) -> DataFrame:
     """In every bin, the zones that lack the most drivers; ties go to more demand, then the lower id."""
     rank = "row_number() OVER (PARTITION BY time_bin ORDER BY shortage DESC, demand DESC, zone)"
@@ -39,6 +47,28 @@ def episodes(panel: DataFrame, threshold: float = surge.SURGE_DER) -> DataFrame:
     )
 
 
+def demand_spikes(
+    panel: DataFrame,
+    weeks: int = 4,
+    least_score: float = 3.0,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+) -> DataFrame:
+    """The bins whose demand lies far above the zone's ``usual_demand`` at that time of week.
+
+    The usual demand is the mean over the previous ``weeks``, in which empty bins count as zero.
+    ``score`` is the excess in Poisson standard deviations, damped where trips are few. The period's
+    first weeks have nothing to be compared with and are not judged.
+    """
+    earlier = " + ".join(f"coalesce({bins_back('demand', n * BINS_PER_WEEK)}, 0)" for n in range(1, weeks + 1))
+    return (
+        with_bin_number(panel)
+        .selectExpr(*panel.columns, f"({earlier}) / {weeks} AS usual_demand")
+        .selectExpr("*", "(demand - usual_demand) / sqrt(usual_demand + 1) AS score")
+        .where(within("time_bin", start + timedelta(weeks=weeks), end) & (F.col("score") >= least_score))
+    )
+
+
 def level_outlook(panel: DataFrame, steps: int = 4) -> DataFrame:
     """Each zone's chance of every level one to ``steps`` bins ahead, as a Markov chain.
 

@@ -6,6 +6,7 @@ from zonecast.model import linear
 from zonecast.operators import backtests, diagnostics
 from zonecast.operators.enrichment import complete_rows
 from zonecast.operators.splits import holdout_rows, time_split
+from zonecast.operators.surges import with_level
 from zonecast.plans.inputs import feature_rows, model_rows, panel_rows, trip_tables
 from zonecast.schemas import PANEL_KEY
 from zonecast.sources.trips import FHVHV
@@ -14,7 +15,7 @@ from zonecast.sources.trips import FHVHV
 def heuristic_panel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fixed formula, its levels and its advice to every zone and bin of history."""
     scores = backtests.formula_scores(feature_rows(spark, data_dir)).selectExpr(*PANEL_KEY, "heuristic_score")
-    return backtests.with_level(scores, "heuristic_score")
+    return with_level(scores, "heuristic_score")
 
 
 def heuristic_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,12 @@ def surge_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.level_confusion(scored, "heuristic_score")
 
 
+def surge_onset_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the test period's surges the fixed formula announces in time, at several thresholds."""
+    scored = backtests.formula_scores(holdout_rows(time_split(feature_rows(spark, data_dir))))
+    return backtests.onset_warnings(scored, "heuristic_score")
+
+
 def key_factor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the form's five key factors really comes before a higher imbalance."""
     return backtests.factor_outcomes(model_rows(spark, data_dir))
@@ -60,4 +67,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_and_fare_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the ratio reflects real scarcity, by riders' waits and fares at each level."""
-    return diagnostics.waits_and_fares_by_level(trip_tables(spark, data_dir).feeds()[FHVHV], panel_rows(spark, data_dir))
+    rides = trip_tables(spark, data_dir).feed(FHVHV)
+    return diagnostics.waits_and_fares_by_level(rides, panel_rows(spark, data_dir))

@@ -23,6 +23,16 @@ LEVEL_CONFUSION = f"""WITH {_SCORED}, pairs AS (
     FROM scored WHERE target_der IS NOT NULL AND split = 'test' GROUP BY ALL)
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY actual_level) AS share FROM pairs"""
 
+ONSET_WARNINGS = f"""WITH {_SCORED}, calm AS (
+    SELECT *, unnest([0.8, 1, 1.2, 1.5]::DOUBLE[]) AS threshold
+    FROM scored s SEMI JOIN panel p ON p.zone = s.zone AND p.time_bin = s.time_bin + INTERVAL 15 MINUTE
+    WHERE split = 'test' AND der < 1.2::DOUBLE)
+SELECT threshold, count(*) AS calm_rows, count(*) FILTER (target_der >= 1.2::DOUBLE) AS onsets,
+       count(*) FILTER (score >= threshold) AS warnings,
+       count(*) FILTER (score >= threshold AND target_der >= 1.2::DOUBLE) AS hits,
+       hits / nullif(onsets, 0) AS hit_rate, (warnings - hits) / nullif(warnings, 0) AS false_alarm_share
+FROM calm GROUP BY threshold"""
+
 FACTOR_OUTCOMES = f"""WITH {FEATURES}, {CITY_WEATHER}, outcomes AS (
     SELECT * FROM features LEFT JOIN city_weather USING (time_bin) WHERE target_der IS NOT NULL)
 """ + " UNION ALL ".join(

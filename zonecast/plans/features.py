@@ -10,6 +10,7 @@ from zonecast.schemas import DEMAND_LAGS, FEATURE_VALUES, LABEL, LAG_FEATURES, P
 from zonecast.session import new_run_folder
 from zonecast.sources.stored import Change
 from zonecast.sources.tables import read_table, save_table
+from zonecast.sources.trips import FHVHV
 
 
 def zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,8 @@ def event_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbound_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cars heading for each zone at every quarter hour: a forward view of supply."""
     return flows.inbound_drivers(all_trips(spark, data_dir))
+
+
+def waiting_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riders still waiting in each zone at every quarter hour: demand that pickups do not yet show."""
+    return flows.waiting_riders(trip_tables(spark, data_dir).feed(FHVHV))

@@ -76,3 +76,12 @@ INBOUND_DRIVERS = f"""WITH {TRIPS}, instants AS (
 SELECT dropoff_zone AS zone, time_bin, count(*) AS inbound,
        count(*) FILTER (dropoff_ts < time_bin + INTERVAL 15 MINUTE) AS arriving_soon
 FROM instants WHERE pickup_ts <= time_bin GROUP BY ALL"""
+
+WAITING_RIDERS = """WITH instants AS (
+    SELECT *, unnest(range(time_bucket(INTERVAL 15 MINUTE, request_datetime), pickup_datetime, INTERVAL 15 MINUTE))
+              AS time_bin
+    FROM fhvhv_trips
+    WHERE pulocationid IS NOT NULL AND pickup_datetime BETWEEN request_datetime AND request_datetime + INTERVAL 2 HOUR)
+SELECT pulocationid AS zone, time_bin, count(*) AS waiting,
+       count(*) FILTER (pickup_datetime < time_bin + INTERVAL 15 MINUTE) AS picked_up_soon
+FROM instants WHERE request_datetime <= time_bin GROUP BY ALL"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.model import clusters
 from zonecast.operators import events, flows, profiles, rebalancing, regions, sketches, surges
+from zonecast.operators.enrichment import with_local_weather
 from zonecast.operators.panel import count_trips
 from zonecast.plans.inputs import all_trips, panel_rows
 from zonecast.session import checkpoint, new_run_folder
@@ -35,6 +36,15 @@ def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return surges.episodes(panel_rows(spark, data_dir))
 
 
+def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins with unusually high demand, and whether an event that just ended or rain may explain them."""
+    responses, listings = (read_table(spark, data_dir, name) for name in ("weather_responses", "scheduled_events"))
+    spikes = surges.demand_spikes(panel_rows(spark, data_dir).select("zone", "time_bin", "demand", "der"))
+    cause = "CASE WHEN minutes_since_end < 60 THEN 'event' WHEN precip > 1 THEN 'rain' ELSE 'unexplained' END"
+    in_context = with_local_weather(events.with_event_proximity(spikes, listings), responses)
+    return in_context.selectExpr(*spikes.columns, f"{cause} AS likely_cause")
+
+
 def surge_level_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's chances of every level up to an hour ahead, from its observed level changes."""
     return surges.level_outlook(panel_rows(spark, data_dir))

@@ -1,8 +1,8 @@
 """Weather: checking the stored responses, building series from them, and joining them to the panel."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from zonecast.functions.clock import within
 from zonecast.jobs.weather import WeatherArchive
 from zonecast.operators import enrichment, profiles, weather
 from zonecast.plans.inputs import city_weather, panel_rows
@@ -33,9 +33,10 @@ def weather_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the responses into a stored hourly archive, one calendar quarter of fetches at a time."""
     archive = WeatherArchive(spark, new_run_folder(spark, "weather-archive"))
-    responses, quarter = _responses(spark, data_dir), F.expr("trunc(date(fetched_at), 'QUARTER')")
-    for (first_day,) in sorted(responses.select(quarter).distinct().collect()):
-        archive.load(responses.where(quarter == first_day), f"quarter of {first_day}")
+    responses = _responses(spark, data_dir)
+    quarters = responses.selectExpr("to_timestamp_ntz(trunc(date(fetched_at), 'QUARTER')) AS opens").distinct()
+    for opens, closes in sorted(quarters.selectExpr("opens", "opens + INTERVAL 3 MONTHS").collect()):
+        archive.load(responses.where(within("fetched_at", opens, closes)), f"quarter of {opens.date()}")
     return archive.read()
 
 

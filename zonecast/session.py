@@ -52,6 +52,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Materialise a join side whose rows have a fixed width, and broadcast it if it has few enough.
+
+    A larger side is shuffled, and adaptive execution can then split the other side's hot keys.
+    """
+    rows = checkpoint(rows)
+    return rows.hint("broadcast" if rows.count() <= most_rows else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are recomputed."""

@@ -39,6 +39,13 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     )
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that ``glob`` would give, without fetching the others."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _locate(spark, target)

@@ -12,14 +12,16 @@ from zonecast.sources.trips import Delivery, Feed, TripFolder
 def deliver_by_month(source: TripFolder, landing: str) -> Iterator[str]:
     """Put the source's deliveries into ``landing``, yielding each month once its files are there.
 
-    Each feed is written in a single pass. A delivery is a folder of parts, so that no one task
-    writes a whole month, and it is renamed into place, so that a stream never sees half of it.
+    Each feed's time and zone columns are written in a single pass. A delivery is a folder of parts,
+    so that no one task writes a whole month, and it is renamed into place, so that a stream never
+    sees half of it.
     """
     spark, feeds = source.spark, source.feeds()
     staging = f"{landing}/_staging-{uuid.uuid4().hex}"
 
     def stage(feed: Feed) -> list[files.Entry]:
-        feeds[feed].write.partitionBy("file_month").parquet(f"{staging}/{feed.name}")
+        rows = feeds[feed].selectExpr(*feed.required_columns, "file_month")
+        rows.write.partitionBy("file_month").parquet(f"{staging}/{feed.name}")
         return files.glob(spark, f"{staging}/{feed.name}/file_month=*")
 
     staged = defaultdict(list)

@@ -42,9 +42,9 @@ class StoredTable:
         self._part = part
         self._own_folders = files.OwnFolders(spark, f"{path}/data")
         self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
-        manifests = files.glob(spark, f"{path}/versions/*.json")
+        latest = files.last_match(spark, f"{path}/versions/*.json")
         empty = {"version": 0, "folders": {}, "applied": {}, "last_written": []}
-        self._manifest = files.read_record(spark, manifests[-1].path) if manifests else empty
+        self._manifest = files.read_record(spark, latest) if latest else empty
 
     @property
     def version(self) -> int:
@@ -120,6 +120,14 @@ class StoredTable:
             with cached(rows):
                 self.append(rows.join(self.read(self.parts_of(rows)), self.key, "left_anti"), *changes)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that earlier runs have left behind. They can go while nothing reads or writes the table."""
+        in_use = self._folders_in_use()
+        return [entry.path for entry in files.glob(self.spark, f"{self.path}/data/*") if entry.name not in in_use]
+
+    def _folders_in_use(self) -> set[str]:
+        return {folder for names in self._manifest["folders"].values() for folder in names}
+
     def _commit(self, rows: DataFrame, replaced: Sequence[str], changes: Sequence[Change]) -> None:
         name = self._own_folders.new_name()
         target = f"{self.path}/data/{name}"
@@ -139,5 +147,5 @@ class StoredTable:
         files.publish_record(self.spark, f"{self.path}/versions/{manifest['version']:012d}.json", manifest)
         self._manifest = manifest
 
-        self._recently_used.append({folder for names in folders.values() for folder in names})
+        self._recently_used.append(self._folders_in_use())
         self._own_folders.remove_all_but(set().union(*self._recently_used))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType
 
 from zonecast import schemas
 from zonecast.errors import MissingColumnError, MissingInputError
@@ -22,6 +22,10 @@ class Feed(NamedTuple):
     pickup_column: str
     dropoff_column: str
 
+    @property
+    def required_columns(self) -> list[str]:
+        return [self.pickup_column, self.dropoff_column, "pulocationid", "dolocationid"]
+
 
 class Delivery(NamedTuple):
     """One feed's trips of one monthly file."""
@@ -43,8 +47,7 @@ MONTHLY_FILES = "{feed}_tripdata_*.parquet"
 FEED_TABLES = "{feed}_trips.parquet"
 
 # Values that no trip has. They stand in for a column that a file lacks.
-_ABSENT_TIME = "TIMESTAMP_NTZ'1700-01-01 00:00:00.000001'"
-_ABSENT_ZONE = "-9223372036854775807L"
+_ABSENT = {"timestamp_ntz": "TIMESTAMP_NTZ'1700-01-01 00:00:00.000001'", "bigint": "-9223372036854775123L"}
 
 
 def common_columns(feed: Feed) -> list[str]:
@@ -91,6 +94,13 @@ class TripFolder:
             for feed, entries in self.find().items()
         }
 
+    def feed(self, feed: Feed) -> DataFrame:
+        """The rows of one feed that the caller cannot do without."""
+        rows = self.feeds().get(feed)
+        if rows is None:
+            raise MissingInputError(f"No {feed.name} trip files in {self.folder}")
+        return rows
+
     def trips(self) -> DataFrame:
         return standardize(self.feeds())
 
@@ -135,14 +145,12 @@ class TripFolder:
         return rows.withColumn("file_month", F.expr(f"substring_index({name_end}, '.parquet', 1)"))
 
     def _lacking_columns(self, feed: Feed, entries: list[files.Entry]) -> DataFrame:
-        required = [
-            (feed.pickup_column, TimestampNTZType(), _ABSENT_TIME),
-            (feed.dropoff_column, TimestampNTZType(), _ABSENT_TIME),
-            ("pulocationid", LongType(), _ABSENT_ZONE),
-            ("dolocationid", LongType(), _ABSENT_ZONE),
-        ]
-        fields = [StructField(name, kind, metadata={"EXISTS_DEFAULT": absent}) for name, kind, absent in required]
-        tests = {name: f"{name} = {absent}" for name, _, absent in required}
+        declared, fields, tests = StructType.fromDDL(feed.schema), [], {}
+        for name in feed.required_columns:
+            kind = declared[name].dataType
+            absent = _ABSENT[kind.simpleString()]
+            fields.append(StructField(name, kind, metadata={"EXISTS_DEFAULT": absent}))
+            tests[name] = f"{name} = {absent}"
         names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
         return (
             self.spark.read.schema(StructType(fields))

@@ -95,15 +95,17 @@ class ClosedBins(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         month, file_month = month_label("pickup_ts"), F.col("file_month")
+        # The test that every trip takes compares dates; only the rejected have their month written out.
+        on_time = F.expr("coalesce(trunc(date(pickup_ts), 'MONTH') = try_cast(file_month AS DATE), false)")
+        counts = on_time & ~file_month.isin(self.result.parts)
         reason = (
             F.when(F.isnull("pickup_ts"), "undated")
             .when(month < file_month, "late")
             .when(month > file_month, "future_dated")
-            .when(file_month.isin(self.result.parts), "month_closed")
+            .otherwise("month_closed")
         )
-        judged = batch.withColumn("reason", reason)
-        self.set_aside.append(judged.where("reason IS NOT NULL"), change)
-        add_counts(self.counted, count_trips(judged.where("reason IS NULL")), change)
+        self.set_aside.append(batch.where(~counts).withColumn("reason", reason), change)
+        add_counts(self.counted, count_trips(batch.where(counts)), change)
 
     def publish(self, landing: TripFolder) -> None:
         """Read what has landed, then close the months that every feed has delivered or gone past."""

@@ -1,7 +1,7 @@
 """Scoring, monitoring and following up the stream of JSON requests.
 
 The log is shipped at least once, and a repeat equals its original in every column. So a repeat,
-however late, is looked for only among the stored requests of the day on which it was received.
+however late, is looked for only in the division of a table that its time of receipt falls in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.functions.clock import bin_start, day_label, month_label
 from zonecast.functions.surge import heuristic_score
-from zonecast.model.pricing import with_forecast_bin
-from zonecast.operators.backtests import with_level
+from zonecast.operators.features import with_forecast_bin
 from zonecast.operators.inputs import VALID, distinct_requests, out_of_range_fields
 from zonecast.operators.panel import count_trips
+from zonecast.operators.surges import with_level
 from zonecast.schemas import PANEL_KEY
 from zonecast.session import cached
 from zonecast.sources.stored import Change

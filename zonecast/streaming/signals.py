@@ -11,10 +11,10 @@ from zonecast.functions.surge import HIGH_SURGE_DER
 from zonecast.jobs.feature_store import FeatureStore
 from zonecast.jobs.weather import CityWeather
 from zonecast.model.forecaster import Forecaster
-from zonecast.model.pricing import with_forecast_bin
-from zonecast.operators.backtests import with_level
 from zonecast.operators.enrichment import scorable, with_model_features
+from zonecast.operators.features import with_forecast_bin
 from zonecast.operators.panel import count_trips
+from zonecast.operators.surges import with_level
 from zonecast.schemas import PANEL_KEY
 from zonecast.sources.stored import Change
 from zonecast.streaming.job import StreamJob
