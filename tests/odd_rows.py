@@ -127,8 +127,8 @@ def _odd_rows() -> dict[str, list[dict]]:
             for number, body in [*enumerate(BODIES)] * 2
         ],
         "form_entries": [
-            {"entry_id": -number, "submitted_at": at("2025-01-01"), "preset": ("rainy", "default", "")[number % 3]} | row
-            for number, row in enumerate(typed, 1)
+            {"entry_id": -n, "submitted_at": at("2025-01-01"), "preset": ("rainy", "default", "")[n % 3]} | row
+            for n, row in enumerate(typed, 1)
         ],
         "scheduled_events": [
             {"event_id": event, "zone_id": zone, "start_ts": at(start), "end_ts": at(end)}
@@ -145,7 +145,8 @@ def _odd_rows() -> dict[str, list[dict]]:
 def write_sample_with_odd_rows(sample_dir: str, folder: Path) -> None:
     for name, rows in _odd_rows().items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        added = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
 
 
 def write_empty_tables(sample_dir: str, folder: Path) -> None:

@@ -161,18 +161,16 @@ def test_smoothing_equals_the_plain_recurrence(spark, odd_dir, histories):
 def test_zone_weights_solve_the_ridge_problem(spark, odd_dir, histories):
     expected = []
     for zone, rows in histories.items():
-        cases = grouped(
-            (
-                now["time_bin"] < CUTOFF,
-                [1, one["der"], two["der"], now["supply_elasticity"], (now["demand"] - one["demand"]) / 10, then["der"]],
-            )
-            for two, one, now, then in zip(rows, rows[1:], rows[2:], rows[3:])
-        )
+        cases = defaultdict(list)
+        for two, one, now, then in zip(rows, rows[1:], rows[2:], rows[3:]):
+            terms = [1, one["der"], two["der"], now["supply_elasticity"], (now["demand"] - one["demand"]) / 10]
+            cases[now["time_bin"] < CUTOFF].append([*terms, then["der"]])
         train, test = (np.reshape(cases[is_train], (-1, 6)) for is_train in (True, False))
         if len(train):
             penalised = np.vstack([train, np.eye(5, 6)])
             weights = np.linalg.lstsq(penalised[:, :5], penalised[:, 5])[0]
-            expected.append((zone, len(train), len(test), *weights, mean_or_none(abs(test[:, :5] @ weights - test[:, 5]))))
+            errors = abs(test[:, :5] @ weights - test[:, 5])
+            expected.append((zone, len(train), len(test), *weights, mean_or_none(errors)))
     assert rows_of(backtests.zone_linear_models(spark, odd_dir)) == [pytest.approx(r, abs=1e-9) for r in expected]
 
 
@@ -187,12 +185,22 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, odd_dir, trips):
 
     assert (list(zones), list(activity)) == (sorted(counts), list(table.sum(axis=1)))
     assert list(dict.fromkeys(cluster)) == [1, 2, 3, 4]
-    means = np.array([table[cluster == number].sum(axis=0) / activity[cluster == number].sum() for number in range(1, 5)])
+    means = np.array([table[cluster == n].sum(axis=0) / activity[cluster == n].sum() for n in range(1, 5)])
     to_means = np.linalg.norm((table / activity[:, None])[:, None] - means, axis=2)
     np.testing.assert_allclose(distance, to_means[np.arange(len(zones)), cluster - 1], atol=1e-9)
     np.testing.assert_allclose(distance, to_means.min(axis=1), atol=1e-6)
 
 
+def test_clusters_follow_the_busy_zones_and_not_the_erratic_quiet_ones(spark):
+    chance = np.random.default_rng(4)
+    rhythms = chance.dirichlet(np.full(48, 3), size=4)
+    busy = [(zone, 50_000, (chance.multinomial(50_000, rhythms[zone % 4]) / 50_000).tolist()) for zone in range(20)]
+    quiet = [(zone, 1, np.eye(48)[zone].tolist()) for zone in range(20, 30)]
+    profiles = small_table(spark, busy + quiet, "zone BIGINT, activity BIGINT, profile ARRAY<DOUBLE>")
+    found = rows_of(clusters.cluster_profiles(profiles), "zone", "cluster")
+    assert found[:20] == [(zone, zone % 4 + 1) for zone in range(20)]
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     rides = trip_table(spark, [(night("23:00"), None, *route) for route in [(5, 2), (5, 2), (7, 1)]])
     found = clusters.cluster_profiles(clusters.hourly_profiles(rides))
@@ -222,7 +230,8 @@ def test_trip_minute_quantiles_are_within_their_rank_error(spark, odd_dir, trips
 
 def test_quantiles_hold_when_many_summaries_are_merged(spark):
     rows = spark.range(200_000, numPartitions=24).selectExpr("0 AS zone", "double(id * id % 100003) AS value")
-    assert_quantiles(rows_of(sketches.quantiles(rows, ["zone"], "value", "n")), {(0,): np.arange(200_000) ** 2 % 100003})
+    estimates = rows_of(sketches.quantiles(rows, ["zone"], "value", "n"))
+    assert_quantiles(estimates, {(0,): np.arange(200_000) ** 2 % 100003})
 
 
 def test_distinct_routes_are_exact_while_they_fit_the_sketch(spark, odd_dir, trips):

@@ -8,15 +8,15 @@ from zonecast.cli import build_parser, main
 from zonecast.plans.inputs import trip_tables
 from zonecast.sources.landing import deliver_all
 
+TRAIN = """train --processed {tmp}/tables --weather {data}/weather_responses.parquet
+    --model {tmp}/model --trees 2 --depth 2"""
+
 
 @pytest.fixture
 def run(spark, sample_dir, tmp_path):
     return lambda line: main([word.format(data=sample_dir, tmp=tmp_path) for word in line.split()])
 
 
-TRAIN = "train --processed {tmp}/tables --weather {data}/weather_responses.parquet --model {tmp}/model --trees 2 --depth 2"
-
-
 def test_prepare_train_and_score(spark, run, sample_dir, tmp_path, caplog, capsys):
     deliver_all(trip_tables(spark, sample_dir), f"{tmp_path}/landing")
     with caplog.at_level(logging.INFO, "zonecast"):

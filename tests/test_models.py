@@ -127,13 +127,14 @@ def test_tuning_equals_separate_fits_and_refits_the_winner(planted):
     _, alone = validation.fit_and_measure(inner, Boosting(trees=1, depth=3))
     by_setting = {(row.max_depth, row.tree_count): row for row in trials.collect()}
     assert by_setting[3, 1][2:5] == pytest.approx((alone.train_rows, alone.test_rows, alone.mae))
-    assert [(key, row.test_mae > 0) for key, row in by_setting.items() if row.selected or row.test_mae] == [((3, 2), True)]
-    assert model.tree_count == 2
+    assert [key for key, row in by_setting.items() if row.selected or row.test_mae] == [(3, 2)]
+    assert by_setting[3, 2].selected and by_setting[3, 2].test_mae > 0 and model.tree_count == 2
 
 
 def test_a_fold_with_an_empty_side_has_no_errors(planted):
     folds = validation.walk_forward_errors(planted, [at("2024-01-01"), at("2025-01-20"), at("2026-01-01")], SMALL)
-    sizes = rows_of(folds, "fold", "train_rows", "test_rows", "mae < baseline_mae", "isnull(coalesce(mae, baseline_mae))")
+    verdicts = ["mae < baseline_mae", "isnull(coalesce(mae, baseline_mae))"]
+    sizes = rows_of(folds, "fold", "train_rows", "test_rows", *verdicts)
     assert sizes == [(1, 0, 960, None, True), (2, 960, 5040, True, False), (3, 6000, 0, None, True)]
 
 
@@ -197,7 +198,8 @@ def test_logged_requests_get_the_models_own_predictions(spark, odd_dir, model_di
 
 def test_prices_rise_at_once_and_ease_off(spark):
     forecasts = {0: 1.49, 1: 1.5, 2: 9.0, 3: 1.0, 4: 1.8, 5: 1.0, 9: 1.0}
-    rows = [(1, nth_bin(n), 2.0 if n == 3 else 1.0, ratio) for n, ratio in forecasts.items()] + [(2, nth_bin(3), 1.0, 1.0)]
+    rows = [(1, nth_bin(n), 2.0 if n == 3 else 1.0, ratio) for n, ratio in forecasts.items()]
+    rows.append((2, nth_bin(3), 1.0, 1.0))
     plan = price_plan(small_table(spark, rows, "zone BIGINT, time_bin TIMESTAMP_NTZ, der DOUBLE, prediction DOUBLE"))
     assert rows_of(plan, "zone", "forecast_bin", "multiplier", "reason", "reactive_multiplier") == [
         (1, nth_bin(1), 1.0, "base_fare", 1.0),

@@ -57,9 +57,10 @@ def test_row_and_time_offsets_agree_without_gaps(spark):
     assert_same_rows(with_history(panel, "time"), with_history(panel, "rows"))
 
 
-@pytest.mark.parametrize(("purge", "sizes"), [(False, [("test", 2), ("train", 7)]), (True, [("test", 2), ("train", 5)])])
-def test_split_sizes(features, purge, sizes):
-    assert rows_of(splits.time_split(features, purge=purge).groupBy("split").count()) == sizes
+@pytest.mark.parametrize(("purge", "train_rows"), [(False, 7), (True, 5)])
+def test_split_sizes(features, purge, train_rows):
+    sizes = splits.time_split(features, purge=purge).groupBy("split").count()
+    assert rows_of(sizes) == [("test", 2), ("train", train_rows)]
 
 
 def test_formula_error_of_one_night(features):

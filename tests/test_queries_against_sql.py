@@ -15,7 +15,6 @@ from zonecast.plans import (
     features_sql,
     market,
     market_sql,
-    models,
     panels,
     panels_sql,
     scoring,

@@ -50,7 +50,8 @@ def test_hours_lie_on_a_circle(spark):
 
 def test_leading_number(spark):
     cases = {"12abc": 12, " -1.5e1x": -15, ".5": 0.5, "5.e1": 50, "1e": 1, "1.2.3": 1.2, "1,5": 1, "1e999": math.inf}
-    cases |= {"\N{IDEOGRAPHIC SPACE}\n7": 7, "": 0, "abc": 0, "NaN": 0, "- 1": 0, "\N{ARABIC-INDIC DIGIT ONE}": 0, None: 0}
+    cases |= {"\N{IDEOGRAPHIC SPACE}\n7": 7, "": 0, "abc": 0, "NaN": 0, "- 1": 0, None: 0}
+    cases |= {"\N{ARABIC-INDIC DIGIT ONE}": 0, "\N{MINUS SIGN}1": 0}
     assert evaluate(spark, "STRING", cases, text.leading_number("x")) == list(cases.values())
 
 

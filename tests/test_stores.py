@@ -92,9 +92,11 @@ def test_a_delivery_is_loaded_withdrawn_and_corrected_once_each(spark, tmp_path)
     assert store().table.version == 2
     assert_panel_of(FHVHV_NIGHT)
 
+    # The other feed's file is corrupted on purpose: once loaded, it must never be opened again.
+    (tmp_path / "in" / "fhvhv_tripdata_2025-02.parquet").write_text("no longer Parquet")
     for revision in (1, 2):
         write_trip_file(tmp_path / "in" / faulty.file_name, YELLOW_NIGHT[revision:])
-        store().load(source.trips(), [faulty], revision)
+        store().load(source, [faulty], revision)
     assert_panel_of(FHVHV_NIGHT + YELLOW_NIGHT[2:])
 
 

@@ -27,8 +27,8 @@ def test_tables_are_reported_compressed_and_replaced(spark, folders):
     report = build_tables(spark, *folders)
     assert report.features == FEATURE_GROUPS["market"]
     assert report.outputs == {"panel": Output(12, 6, True), "train": Output(7, 12, True), "test": Output(2, 12, True)}
-    codecs = {pq.read_metadata(part).row_group(0).column(0).compression for part in Path(folders[1]).glob("*/*.parquet")}
-    assert codecs == {"SNAPPY"}
+    parts = Path(folders[1]).glob("*/*.parquet")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"SNAPPY"}
 
     assert build_tables(spark, *folders, night("22:00")).outputs["train"].rows == 0
     assert rows_of(read_tables(spark, folders[1]).groupBy("split").count()) == [("test", 9)]

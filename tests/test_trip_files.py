@@ -18,7 +18,7 @@ from zonecast.sources.trips import Delivery, TripFolder
 def test_one_feed_with_mixed_id_widths_is_read_and_other_files_are_ignored(spark, tmp_path):
     write_trip_file(tmp_path / "yellow_tripdata_2025-01.parquet", YELLOW_NIGHT[:2], pa.int32())
     write_trip_file(tmp_path / "yellow_tripdata_2025-02.parquet", YELLOW_NIGHT[:3])
-    for ignored in ("green_tripdata_2025-01.parquet", "old/fhvhv_tripdata_2025-01.parquet", "fhvhv_tripdata_1.parquet.bak"):
+    for ignored in ("green_tripdata_1.parquet", "old/fhvhv_tripdata_1.parquet", "fhvhv_tripdata_1.parquet.bak"):
         write_trip_file(tmp_path / ignored, FHVHV_NIGHT)
 
     source = TripFolder(spark, str(tmp_path))
@@ -70,3 +70,4 @@ def test_quarantine_holds_every_row_that_the_validated_panel_does_not_count(spar
     assert {"null_pickup_time", "unknown_zone", "outside_period", "reversed_times"} < {row.reason for row in rejected}
     worst = max((row for row in rejected if row.feed == "yellow"), key=lambda row: row.row_count)
     assert (worst.reason, worst.row_count, json.loads(worst.record)["pulocationid"]) == ("surplus_copy", 29, 700)
+    assert worst.last_delivery == "2025-02"

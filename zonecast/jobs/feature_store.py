@@ -13,7 +13,7 @@ from zonecast.functions.clock import month_label
 from zonecast.operators.features import rows_back, with_history
 from zonecast.operators.panel import with_ratios
 from zonecast.schemas import COUNTS, FEATURE_VALUES, PANEL_KEY
-from zonecast.session import cached
+from zonecast.session import staged
 from zonecast.sources.stored import Change, StoredTable
 
 _ROWS_BEHIND, _ROWS_AHEAD = 2, 1
@@ -31,12 +31,14 @@ class FeatureStore:
 
     def add(self, counts: DataFrame, change: Change) -> None:
         """Add new trips' counts, and update the features that they bear on."""
-        if not self.table.holds(change):
-            with cached(counts):
-                months = self._months_reached(counts)
+        version = self.table.version + 1
+        if not self.table.parts:
+            self.table.append(_refreshed(self.table.read(), counts, version), change)
+        elif not self.table.holds(change):
+            with staged(counts) as new:
+                months = self._months_reached(new)
                 edges = self.table.read(set(self.table.parts) - set(months)).where("edge")
-                rows = _refreshed(self.table.read(months).union(edges), counts, self.table.version + 1)
-                self.table.replace(months, rows, change)
+                self.table.replace(months, _refreshed(self.table.read(months).union(edges), new, version), change)
 
     def latest_changes(self) -> DataFrame:
         """The rows that the latest ``add`` inserted or updated, with that ``action``.
@@ -48,8 +50,6 @@ class FeatureStore:
 
     def _months_reached(self, counts: DataFrame) -> list[str]:
         """The months of the touched bins, and of the rows whose lags or targets reach those bins."""
-        if not self.table.parts:
-            return self.table.parts_of(counts)
         edges = self.table.read().where("edge").selectExpr(*PANEL_KEY, "false AS touched")
         keys = edges.union(counts.selectExpr(*PANEL_KEY, "true")).repartition("zone")
         reach = f"PARTITION BY zone ORDER BY time_bin ROWS BETWEEN {_ROWS_BEHIND} PRECEDING AND {_ROWS_AHEAD} FOLLOWING"

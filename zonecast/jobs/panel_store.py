@@ -1,11 +1,9 @@
 """The stored panel, kept current one monthly delivery at a time."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
@@ -23,10 +21,6 @@ _SCHEMA = f"""
 """
 
 
-def _is_from(delivery: Delivery) -> Column:
-    return (F.col("feed") == delivery.feed) & (F.col("file_month") == delivery.file_month)
-
-
 def _shares(panel: DataFrame) -> DataFrame:
     return panel.selectExpr(*PANEL_KEY, "inline(shares)")
 
@@ -55,26 +49,24 @@ class PanelStore:
     def read(self) -> DataFrame:
         return self.table.read().drop("shares")
 
-    def load(self, trips: DataFrame, deliveries: Sequence[Delivery], revision: int = 0) -> list[Delivery]:
+    def load(self, source: TripFolder, deliveries: Sequence[Delivery], revision: int = 0) -> list[Delivery]:
         """Merge these deliveries' trips in one step, and return those that were not loaded before.
 
         A corrected file is offered with a higher ``revision``, and then replaces the earlier one.
         """
         new = [d for d in deliveries if not self.table.holds(Change(d.file_name, revision))]
         if new:
+            counts = count_trips(source.delivered(new), by=["feed", "file_month"])
             for delivery in filter(self.is_loaded, new):
                 self.withdraw(delivery)
-            counts = count_trips(trips.where(reduce(operator.or_, map(_is_from, new))), by=["feed", "file_month"])
             changes = [Change(delivery.file_name, revision) for delivery in new]
             self.table.merge(counts, lambda stored, added: _panel_of(_shares(stored).unionByName(added)), *changes)
         return new
 
     def catch_up(self, source: TripFolder) -> list[Delivery]:
         """Load the folder's new deliveries month by month, oldest first, and return them."""
-        source.check_columns()
-        trips = source.trips()
-        months = groupby(source.deliveries(), key=operator.attrgetter("file_month"))
-        return [delivery for _, offered in months for delivery in self.load(trips, list(offered))]
+        months = groupby(source.deliveries(), key=lambda delivery: delivery.file_month)
+        return [delivery for _, offered in months for delivery in self.load(source, list(offered))]
 
     def is_loaded(self, delivery: Delivery) -> bool:
         return not self.table.holds(self._withdrawal(delivery))
@@ -85,7 +77,7 @@ class PanelStore:
         changed = checkpoint(
             self.table.read(None if loaded else [])
             .selectExpr(*PANEL_KEY, "demand AS old_demand", "supply AS old_supply", "inline(shares)")
-            .where(_is_from(delivery))
+            .where(delivery.condition)
             .withColumns({"demand": F.expr("old_demand - demand"), "supply": F.expr("old_supply - supply")})
             .withColumn("action", F.expr("IF(demand + supply = 0, 'delete', 'update')"))
             .selectExpr(*PANEL_KEY, "action", "old_demand", "old_supply", "demand", "supply")
@@ -93,7 +85,7 @@ class PanelStore:
         )
         if loaded:
             months = self.table.parts_of(changed)
-            remaining = _shares(self.table.read(months)).where(~_is_from(delivery))
+            remaining = _shares(self.table.read(months)).where(~delivery.condition)
             self.table.replace(months, _panel_of(remaining), self._withdrawal(delivery))
         return changed
 

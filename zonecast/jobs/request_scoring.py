@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from zonecast.functions.surge import surge_level
 from zonecast.model.forecaster import Forecaster
 from zonecast.operators.inputs import VALID, distinct_requests
-from zonecast.session import cached
+from zonecast.session import staged
 from zonecast.sources.tables import save_table
 
 
 def score_requests(log: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Write one row per request to ``scores``, and invalid requests with their body to ``quarantine``."""
     model = Forecaster.load(log.sparkSession, model_dir)
-    with cached(distinct_requests(log)) as requests:
+    with staged(distinct_requests(log)) as requests:
         invalid = requests.where(f"NOT {VALID}").selectExpr(*log.columns, "status AS reason")
         quarantined = save_table(invalid, output_dir, "quarantine").selectExpr("request_id", "'invalid' AS status")
         scored = (

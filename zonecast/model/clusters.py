@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from zonecast.operators.panel import sum_counts, trip_sides
 from zonecast.session import checkpoint, in_parallel, small_table
 
+_COPIES = 20_000
+
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Per zone: its ``activity``, and the shares of it that are pickups and dropoffs in each hour."""
@@ -23,26 +25,35 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
-    """Activity-weighted k-means, run to convergence from several starts, of which the best is kept.
+def _best_fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+    """The cheapest of several converged fits, preferring those that leave no cluster empty.
 
-    Clusters are numbered from 1 in the order of their lowest zones.
+    MLlib draws its starting centres without regard to weights, and would spend them on the erratic
+    profiles of zones with a handful of trips. So each zone's weight is divided over a number of
+    copies in proportion to it, which steers the draw and leaves the objective as it is.
     """
+    activity_per_copy = points.agg(F.sum("activity")).first()[0] / _COPIES
+    copies = checkpoint(
+        points.withColumn("copies", F.ceil(F.col("activity") / activity_per_copy))
+        .selectExpr("features", "activity / copies AS weight", "explode(sequence(1, copies))")
+    )
+    settings = {"k": clusters, "weightCol": "weight", "maxIter": 500, "tol": 1e-12, "initSteps": clusters}
+    fits = in_parallel(points.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(copies), range(restarts))
+    return min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), fit.summary.trainingCost))
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8) -> DataFrame:
+    """Activity-weighted k-means. Clusters are numbered from 1 in the order of their lowest zones."""
     spark = profiles.sparkSession
-    points = checkpoint(profiles.withColumn("features", array_to_vector(F.col("profile"))))
+    points = checkpoint(profiles.withColumn("features", array_to_vector(F.col("profile"))).sortWithinPartitions("zone"))
     first_zones = points.groupBy("profile").agg(F.min("zone").alias("first_zone"))
-    groups = first_zones.limit(clusters + 1).collect()
+    groups = first_zones.take(clusters + 1)
 
     if len(groups) <= clusters:
         assigned = points.join(first_zones.withColumnRenamed("first_zone", "prediction"), "profile")
         centres = [(row.first_zone, row.first_zone, row.profile) for row in groups]
     else:
-
-        def attempt(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, weightCol="activity", maxIter=500, tol=0.0, initSteps=clusters, seed=seed).fit(points)
-
-        attempts = in_parallel(spark, attempt, range(restarts))
-        best = min(attempts, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
+        best = _best_fit(points, clusters, restarts)
         assigned, means = best.transform(points), best.clusterCenters()
         lowest = assigned.groupBy("prediction").agg(F.min("zone")).collect()
         centres = [(zone, label, means[label].tolist()) for label, zone in lowest]

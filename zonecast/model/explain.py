@@ -57,10 +57,11 @@ def with_donor(rows: DataFrame, columns: list[str], seed: int = 42) -> DataFrame
 def permutation_importance(model: Forecaster, rows: DataFrame) -> DataFrame:
     """Rank the features by the error that results when each alone is shuffled among the rows."""
     features = model.features
+    swapped = [f"IF(shuffled = {i}, donor.{name}, {name}) AS {name}" for i, name in enumerate(features, 1)]
     variants = (
         with_donor(rows, features)
         .selectExpr("*", f"explode(sequence(0, {len(features)})) AS shuffled")
-        .selectExpr("shuffled", LABEL, *(f"IF(shuffled = {i}, donor.{f}, {f}) AS {f}" for i, f in enumerate(features, 1)))
+        .selectExpr("shuffled", LABEL, *swapped)
     )
     errors = [f"avg(abs(prediction - {LABEL})) FILTER (WHERE shuffled = {i})" for i in range(len(features) + 1)]
     count, mae, *permuted = model.predict(variants).selectExpr("count_if(shuffled = 0)", *errors).first()

@@ -15,7 +15,8 @@ def _solve(system: str, size: int) -> str:
     """SQL that solves an augmented, positive definite matrix by Gauss-Jordan elimination."""
     eliminate = """transform(m, (line, i) -> zip_with(line, m[k], (own, pivot) ->
         IF(i = k, pivot / m[k][k], own - pivot * line[k] / m[k][k])))"""
-    return f"aggregate(sequence(0, {size - 1}), {system}, (m, k) -> {eliminate}, m -> transform(m, line -> line[{size}]))"
+    reduced = f"aggregate(sequence(0, {size - 1}), {system}, (m, k) -> {eliminate})"
+    return f"transform({reduced}, line -> line[{size}])"
 
 
 def zone_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -25,8 +26,8 @@ def zone_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     are ever gathered. All five weights are penalised, which makes the solution unique.
     """
     size = len(WEIGHTS)
-    terms = ["1", *FORMULA_WEIGHTS, LABEL]
-    usable = checkpoint(rows.selectExpr("zone", "split", *(f"double({t}) AS x{i}" for i, t in enumerate(terms))).dropna())
+    terms = [f"double({term}) AS x{i}" for i, term in enumerate(["1", *FORMULA_WEIGHTS, LABEL])]
+    usable = checkpoint(rows.selectExpr("zone", "split", *terms).dropna())
 
     def equation(i: int) -> str:
         sums = (f"sum(x{min(i, j)} * x{max(i, j)}) + {penalty if i == j else 0}D" for j in range(size + 1))

@@ -63,8 +63,8 @@ def group_ablation(design: DataFrame, settings: Boosting = COMPACT) -> DataFrame
     variants = {"all": MODEL_FEATURES}
     for group, members in FEATURE_GROUPS.items():
         variants[f"no_{group}"] = [name for name in MODEL_FEATURES if name not in members]
-    results = in_parallel(design.sparkSession, lambda used: fit_and_measure(design, settings, used)[1], variants.values())
-    rows = [(name, len(used), *errors) for (name, used), errors in zip(variants.items(), results)]
+    fits = in_parallel(design.sparkSession, lambda used: fit_and_measure(design, settings, used), variants.values())
+    rows = [(name, len(used), *errors) for (name, used), (_, errors) in zip(variants.items(), fits)]
     return small_table(design.sparkSession, rows, f"variant STRING, feature_count INT, {ERRORS}").drop("train_mae")
 
 

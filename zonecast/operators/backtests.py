@@ -96,11 +96,12 @@ def baseline_errors(features: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame
         "zone_hour_mean": "coalesce(hour_mean, train_mean)",
         "last_week": "coalesce(week_ago, der)",
     }
+    errors = [f"avg(abs({forecast} - target_der)) AS {method}" for method, forecast in forecasts.items()]
     return (
         holdout_rows(rows)
         .join(hour_means, ["zone", "hour"], "left")
         .withColumn("train_mean", train.agg(F.avg("target_der")).scalar())
-        .selectExpr("count(*) AS test_rows", *(f"avg(abs({f} - target_der)) AS {name}" for name, f in forecasts.items()))
+        .selectExpr("count(*) AS test_rows", *errors)
         .unpivot("test_rows", list(forecasts), "method", "mae")
         .select("method", "test_rows", "mae")
     )

@@ -10,7 +10,7 @@ from zonecast.functions import clock, surge
 from zonecast.functions.ratios import correlation
 from zonecast.operators.features import bins_back, with_bin_number
 from zonecast.operators.ordered import value_summary, with_running_totals
-from zonecast.schemas import MODEL_FEATURES, PANEL_KEY
+from zonecast.schemas import MODEL_FEATURES
 from zonecast.session import broadcast_if_small, checkpoint, small_table
 
 # A zone's day of levels takes about 150 bytes, so this many are a broadcast of 60 MB.
@@ -58,8 +58,8 @@ def feature_drift(design: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
             correlation("train", "target").alias("target_corr"),
         )
     )
-    # Values such as the sines of 5:00 and 7:00 differ only in their last bits, and must tie.
-    frequencies = values.groupBy("feature", F.round("value", 9).alias("value")).agg(
+    # Values such as the sines of 5:00 and 7:00 differ only in their last bits, so nine decimals count.
+    frequencies = values.groupBy("feature", F.expr("rint(value * 1e9) AS value")).agg(
         F.expr("count_if(split = 'train') AS train"), F.expr("count_if(split = 'test') AS test")
     )
     gap = "abs(try_divide(train_running, train_total) - try_divide(test_running, test_total))"

@@ -77,8 +77,9 @@ def demand_uplift(trips: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("clock_hour", clock.bin_start("opens", 60))
         .withColumn("clock_hour", F.expr("explode(array(clock_hour, clock_hour + INTERVAL 1 HOUR))"))
     )
+    trip_ends = "stack(2, dropoff_zone, true, dropoff_ts, pickup_zone, false, pickup_ts) AS (zone, arriving, ts)"
     counted = (
-        trips.selectExpr("stack(2, dropoff_zone, true, dropoff_ts, pickup_zone, false, pickup_ts) AS (zone, arriving, ts)")
+        trips.selectExpr(trip_ends)
         .withColumn("clock_hour", clock.bin_start("ts", 60))
         .join(hours, ["zone", "arriving", "clock_hour"])
         .where("ts >= opens AND ts < opens + INTERVAL 1 HOUR")
@@ -88,6 +89,7 @@ def demand_uplift(trips: DataFrame, events: DataFrame) -> DataFrame:
     return (
         asked.join(counted, hour_key, "left")
         .groupBy(*SESSION_KEY)
-        .agg(*(F.expr(f"coalesce(max(trips) FILTER (WHERE measure = '{name}'), 0) AS {name}") for name in _UPLIFT_HOURS))
+        .pivot("measure", list(_UPLIFT_HOURS))
+        .agg(F.expr("max(coalesce(trips, 0))"))
         .withColumn("uplift", F.try_divide("pickups_after", "usual_pickups"))
     )

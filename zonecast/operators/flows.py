@@ -116,5 +116,7 @@ def flow_equilibrium(trips: DataFrame, follow: float = 0.85, tolerance: float =
         change, in_zones = shares.selectExpr("sum(abs(share - previous))", "sum(IF(zone IS NULL, 0, share))").first()
         error = (change or 0.0) * follow / (1 - follow)
     return zones.join(shares, "zone").select(
-        "zone", (F.col("share") / in_zones).alias("driver_share"), (F.col("pickups") / all_pickups).alias("demand_share")
+        "zone",
+        (F.col("share") / in_zones).alias("driver_share"),
+        (F.col("pickups") / all_pickups).alias("demand_share"),
     )

@@ -53,10 +53,12 @@ def _distinct_trips(feed: Feed, rows: DataFrame, zones: DataFrame) -> DataFrame:
     """
     content = [name for name in rows.columns if name != "file_month"]
     shared = [column for column in common_columns(feed) if column != "file_month"]
+    # Taken as a date, because the maximum of a text would force a sort of all rows.
+    last_delivery = clock.month_label(F.expr("max(try_cast(file_month AS DATE))"))
     trips = (
         rows.groupBy(*content)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(*shared, "copies", f"struct({', '.join(content)}) AS record")
+        .agg(F.expr("count(*) AS copies"), last_delivery.alias("last_delivery"))
+        .selectExpr(*shared, "copies", "last_delivery", f"struct({', '.join(content)}) AS record")
     )
     for side in ("pickup_zone", "dropoff_zone"):
         trips = trips.join(zones.selectExpr(f"zone_id AS known_{side}"), F.expr(f"{side} = known_{side}"), "left")
@@ -89,7 +91,7 @@ def screen_trips(
         flaw, IF(flaw IS NULL, 1L, copies),
         '{SURPLUS_COPY}', IF(flaw IS NULL, copies - 1, 0L)) AS (reason, row_count)"""
     as_json = """to_json(record, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"""
-    shared = ["feed", "pickup_ts", "dropoff_ts", "pickup_zone", "dropoff_zone"]
+    shared = ["feed", "last_delivery", "pickup_ts", "dropoff_ts", "pickup_zone", "dropoff_zone"]
     return union_all(
         _distinct_trips(feed, rows, zones)
         .withColumn("flaw", first_flaw)

@@ -57,8 +57,8 @@ def best_moves(lanes: list[list[int]]) -> list[list[int]]:
 
 def plan_moves(panel: DataFrame, borders: DataFrame) -> DataFrame:
     """One best plan per bin, as rows of ``time_bin``, ``from_zone``, ``to_zone`` and ``drivers``."""
-    senders = panel.where("supply > demand").selectExpr("time_bin", "zone", "supply - demand AS spare")
-    receivers = panel.where("demand > supply").selectExpr("time_bin", "zone AS neighbour", "demand - supply AS shortage")
+    senders = panel.selectExpr("time_bin", "zone", "supply - demand AS spare").where("spare > 0")
+    receivers = panel.selectExpr("time_bin", "zone AS neighbour", "demand - supply AS shortage").where("shortage > 0")
     solve = F.udf(best_moves, "ARRAY<ARRAY<BIGINT>>", useArrow=True)
     # The lanes are few bytes but much work, so the partitions must not be merged for being small.
     tasks = panel.sparkSession.sparkContext.defaultParallelism

@@ -1,8 +1,8 @@
 """Surge regions: high-surge cells connected across borders and through time.
 
 Links join only the same or the next bin, so time can be cut into slabs. The links inside each week
-are contracted first. What is left crosses week boundaries, at most one link per zone and boundary,
-and is contracted in slabs 64 times longer, and so on. A task's share is thus bounded by the zone
+are merged first. What is left crosses week boundaries, at most one link per zone and boundary,
+and is merged in slabs 64 times longer, and so on. A task's share is thus bounded by the zone
 map, however long a region lasts, and a century of data takes four passes.
 """
 
@@ -37,7 +37,7 @@ def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
     return lowest
 
 
-def _contract_slab(links: pa.Table) -> pa.Table:
+def _merge_slab(links: pa.Table) -> pa.Table:
     """Send each linked cell of one slab to the earliest, then lowest, cell it is connected to."""
     (bins, bin_ranks), (zones, zone_ranks) = (
         np.unique(np.concatenate([links[f"a_{part}"], links[f"b_{part}"]]), return_inverse=True)
@@ -60,10 +60,12 @@ def _follow(rows: DataFrame, cell: str, merges: DataFrame) -> DataFrame:
 
 
 def _links(cells: DataFrame, borders: DataFrame) -> DataFrame:
+    """Links from each cell ``a`` to the cells ``b`` beside it and after it, each listed once."""
     pairs = neighbour_pairs(borders).where("zone < neighbour")
-    beside = cells.join(pairs, "zone").selectExpr("bin AS a_bin", "zone AS a_zone", "bin AS b_bin", "neighbour AS b_zone")
-    after = cells.selectExpr("bin", "zone", "bin + 1", "zone")
-    return beside.union(after).join(cells.selectExpr("bin AS b_bin", "zone AS b_zone"), ["b_bin", "b_zone"], "left_semi")
+    beside = cells.join(pairs, "zone").selectExpr("bin", "zone", "bin", "neighbour")
+    after = cells.selectExpr("bin AS a_bin", "zone AS a_zone", "bin + 1 AS b_bin", "zone AS b_zone")
+    targets = cells.selectExpr("bin AS b_bin", "zone AS b_zone")
+    return after.union(beside).join(targets, targets.columns, "left_semi")
 
 
 def surge_regions(
@@ -78,7 +80,7 @@ def surge_regions(
     while linked:
         inside = f"a_bin div {slab_bins} = b_bin div {slab_bins}"
         slabs = links.where(inside).selectExpr("*", f"a_bin div {slab_bins} AS slab").groupBy("slab")
-        merges = checkpoint(slabs.applyInArrow(_contract_slab, ", ".join(f"{name} BIGINT" for name in _MERGES)))
+        merges = checkpoint(slabs.applyInArrow(_merge_slab, ", ".join(f"{name} BIGINT" for name in _MERGES)))
         placed = _follow(placed, "origin", merges)
         links = checkpoint(_follow(_follow(links.where(f"NOT {inside}"), "a", merges), "b", merges))
         linked = not links.isEmpty()

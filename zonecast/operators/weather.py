@@ -90,9 +90,10 @@ def latest_fetch_wins(samples: DataFrame) -> DataFrame:
 
     Applying this to its own results gives the same archive, so deliveries merge in any order.
     """
+    winner = F.expr("max(struct(fetched_at, response_id, temp, precip)) AS winner")
     return (
         samples.groupBy("location_id", "obs_ts")
-        .agg(F.expr("max(struct(fetched_at, response_id, temp, precip)) AS winner"), F.expr("sum(versions) AS versions"))
+        .agg(winner, F.expr("sum(versions) AS versions"))
         .selectExpr("location_id", "obs_ts", "winner.*", "versions")
     )
 

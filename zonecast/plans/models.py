@@ -42,7 +42,8 @@ def train_extended_model(spark: SparkSession, data_dir: str, settings: Boosting
     responses, events = (read_table(spark, data_dir, name) for name in ("weather_responses", "scheduled_events"))
     rows = checkpoint(with_split(extended_rows(all_trips(spark, data_dir), responses, events)))
     _, errors = validation.fit_and_measure(rows, settings, EXTENDED_FEATURES)
-    report = small_table(spark, [(*errors, rows.where("event_count > 0").count())], f"{validation.ERRORS}, event_rows BIGINT")
+    event_rows = rows.where("event_count > 0").count()
+    report = small_table(spark, [(*errors, event_rows)], f"{validation.ERRORS}, event_rows BIGINT")
     return report.select("train_rows", "test_rows", "event_rows", "baseline_mae", "mae")
 
 

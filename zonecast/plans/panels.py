@@ -54,7 +54,7 @@ def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     source, store = trip_tables(spark, data_dir), PanelStore(spark, new_run_folder(spark, "panel-store"))
     loaded = store.catch_up(source)
     # The newest month is the one that a scheduler offers again. The store recognises and skips it.
-    store.load(source.trips(), [d for d in loaded if d.file_month == loaded[-1].file_month])
+    store.load(source, [d for d in loaded if d.file_month == loaded[-1].file_month])
     return store.read()
 
 
@@ -63,5 +63,5 @@ def panel_file_withdrawal(
 ) -> DataFrame:
     """Take a faulty monthly file back out of the stored panel, and list the rows that change."""
     source, store = trip_tables(spark, data_dir), PanelStore(spark, new_run_folder(spark, "panel-store"))
-    store.load(source.trips(), source.deliveries())
+    store.load(source, source.deliveries())
     return store.withdraw(faulty)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zonecast.errors import ZonecastError
+from zonecast.sources.files import OwnFolders
 
 
 def build_session(app_name: str = "zonecast", settings: dict | None = None) -> SparkSession:
@@ -62,13 +63,17 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpoint``, but the copy is removed after the block, so a stream can use it in every batch."""
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/zonecast"
+    folders = OwnFolders(spark, parent)
+    path = f"{parent}/{folders.new_name()}"
     try:
-        yield rows
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        rows.unpersist()
+        folders.remove_all_but(set())
 
 
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, threads: int = 4) -> list:

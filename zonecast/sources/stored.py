@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonecast.session import cached, small_table
+from zonecast.session import small_table, staged
 from zonecast.sources import files
 
 # A division that appends have spread over this many folders is rewritten as one.
@@ -98,10 +98,12 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *changes: Change) -> None:
         """Replace the divisions that ``rows`` fall in with ``combine(their stored rows, rows)``."""
-        if not self.holds(*changes):
-            with cached(rows):
-                parts = self.parts_of(rows)
-                self._commit(combine(self.read(parts), rows).withColumn("part", self._part), parts, changes)
+        if not self.parts:
+            self.append(combine(self.read(), rows), *changes)
+        elif not self.holds(*changes):
+            with staged(rows) as new:
+                parts = self.parts_of(new)
+                self._commit(combine(self.read(parts), new).withColumn("part", self._part), parts, changes)
 
     def upsert(self, rows: DataFrame, *changes: Change, keep: str = "true") -> None:
         """Insert or overwrite rows by key. A row that fails ``keep`` deletes its key instead."""
@@ -117,8 +119,8 @@ class StoredTable:
         if not self.parts:
             self.append(rows, *changes)
         elif not self.holds(*changes):
-            with cached(rows):
-                self.append(rows.join(self.read(self.parts_of(rows)), self.key, "left_anti"), *changes)
+            with staged(rows) as new:
+                self.append(new.join(self.read(self.parts_of(new)), self.key, "left_anti"), *changes)
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs have left behind. They can go while nothing reads or writes the table."""

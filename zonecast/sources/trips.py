@@ -1,12 +1,13 @@
 """The two trip feeds: finding their files, checking them and giving them common columns."""
 
 import hashlib
-from collections.abc import Iterable
-from dataclasses import dataclass
+import operator
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -37,6 +38,11 @@ class Delivery(NamedTuple):
     def file_name(self) -> str:
         return f"{self.feed}_tripdata_{self.file_month}.parquet"
 
+    @property
+    def condition(self) -> Column:
+        """True for the rows that came with this delivery."""
+        return (F.col("feed") == self.feed) & (F.col("file_month") == self.file_month)
+
 
 YELLOW = Feed("yellow", schemas.YELLOW_TRIPS, "tpep_pickup_datetime", "tpep_dropoff_datetime")
 FHVHV = Feed("fhvhv", schemas.FHVHV_TRIPS, "pickup_datetime", "dropoff_datetime")
@@ -78,11 +84,14 @@ class TripFolder:
     spark: SparkSession
     folder: str
     layout: str = MONTHLY_FILES
+    only_files: frozenset[str] | None = None
 
     def find(self) -> dict[Feed, list[files.Entry]]:
         """Each feed's files. A feed without any is left out; it is an error if both are."""
         patterns = {feed: self.layout.format(feed=feed.name) for feed in FEEDS}
         found = {feed: files.glob(self.spark, f"{self.folder}/{name}") for feed, name in patterns.items()}
+        if self.only_files is not None:
+            found = {feed: [e for e in entries if e.name in self.only_files] for feed, entries in found.items()}
         if not any(found.values()):
             raise MissingInputError(f"No trip files in {self.folder} match {' or '.join(patterns.values())}")
         return {feed: entries for feed, entries in found.items() if entries}
@@ -121,6 +130,15 @@ class TripFolder:
             found = [name.removesuffix(".parquet").split("_tripdata_", 1) for name in names]
         return sorted((Delivery(*pair) for pair in found), key=lambda d: (d.file_month, d.feed))
 
+    def delivered(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """The checked trips of these deliveries. The files of other deliveries are not opened."""
+        if self.layout == FEED_TABLES:
+            self.check_columns()
+            return self.trips().where(reduce(operator.or_, (delivery.condition for delivery in deliveries)))
+        chosen = replace(self, only_files=frozenset(delivery.file_name for delivery in deliveries))
+        chosen.check_columns()
+        return chosen.trips()
+
     def check_columns(self) -> None:
         """Fail if any file lacks a time or zone column, which would silently be read as null.
 

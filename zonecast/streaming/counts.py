@@ -16,6 +16,8 @@ from zonecast.sources.stored import Change, StoredTable
 from zonecast.sources.trips import FEEDS, TripFolder
 from zonecast.streaming.job import StreamJob
 
+_BALANCE = "demand BIGINT, supply BIGINT, der DOUBLE"
+
 
 def add_counts(table: StoredTable, counts: DataFrame, change: Change) -> None:
     """Add counts to the table's rows with the same key, insert the others, and refresh the ratios."""
@@ -42,7 +44,7 @@ class SlidingDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "zone BIGINT, span_start TIMESTAMP_NTZ, span_end TIMESTAMP_NTZ, demand BIGINT, supply BIGINT, der DOUBLE"
+        schema = f"zone BIGINT, span_start TIMESTAMP_NTZ, span_end TIMESTAMP_NTZ, {_BALANCE}"
         self.result = self.table("spans", schema, ["zone", "span_start", "span_end"], month_label("span_start"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
@@ -86,7 +88,7 @@ class ClosedBins(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bins = "zone BIGINT, time_bin TIMESTAMP_NTZ, demand BIGINT, supply BIGINT, der DOUBLE"
+        bins = f"zone BIGINT, time_bin TIMESTAMP_NTZ, {_BALANCE}"
         trips = """feed STRING, file_month STRING, pickup_ts TIMESTAMP_NTZ, dropoff_ts TIMESTAMP_NTZ,
             pickup_zone BIGINT, dropoff_zone BIGINT, reason STRING"""
         self.counted = self.table("counted", bins, PANEL_KEY, month_label("time_bin"))
@@ -96,7 +98,8 @@ class ClosedBins(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         month, file_month = month_label("pickup_ts"), F.col("file_month")
         # The test that every trip takes compares dates; only the rejected have their month written out.
-        on_time = F.expr("coalesce(trunc(date(pickup_ts), 'MONTH') = try_cast(file_month AS DATE), false)")
+        named_month = "IF(length(file_month) = 7, try_cast(file_month AS DATE), NULL)"
+        on_time = F.expr(f"coalesce(trunc(date(pickup_ts), 'MONTH') = {named_month}, false)")
         counts = on_time & ~file_month.isin(self.result.parts)
         reason = (
             F.when(F.isnull("pickup_ts"), "undated")

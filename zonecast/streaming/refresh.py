@@ -14,7 +14,7 @@ from zonecast.operators.enrichment import scorable, with_model_features
 from zonecast.operators.panel import count_trips
 from zonecast.operators.splits import labelled
 from zonecast.schemas import LABEL, PANEL_KEY
-from zonecast.session import cached, small_table
+from zonecast.session import small_table, staged
 from zonecast.sources.stored import Change
 from zonecast.streaming.job import StreamJob
 from zonecast.streaming.signals import FORECASTS, forecast_rows
@@ -24,7 +24,7 @@ from zonecast.streaming.signals import FORECASTS, forecast_rows
 class RefreshPolicy:
     # The live error may exceed the expected error by this fraction before a challenger is trained.
     tolerance: float = 0.02
-    # Outcomes are collected over batches until there are this many to judge the model on.
+    # Outcomes are collected over batches until there are this many to measure the model on.
     fewest_rows: int = 200
     history_days: int = 90
     settings: Boosting = COMPACT
@@ -44,12 +44,12 @@ class Decision(NamedTuple):
     serving_model: int | None = None
     expected_mae: float | None = None
     last_trained_bin: int = 0
-    judged_version: int = 0
+    measured_version: int = 0
 
 
 _DECISIONS = """
     batch BIGINT, action STRING, watched_rows BIGINT, live_mae DOUBLE, champion_mae DOUBLE, challenger_mae DOUBLE,
-    serving_model BIGINT, expected_mae DOUBLE, last_trained_bin BIGINT, judged_version BIGINT
+    serving_model BIGINT, expected_mae DOUBLE, last_trained_bin BIGINT, measured_version BIGINT
 """
 
 
@@ -60,7 +60,7 @@ def _mae(model: Forecaster | None, rows: DataFrame) -> float | None:
 class ModelRefresh(StreamJob):
     """Forecasts with the serving model, and decides after every batch whether that model stays.
 
-    The live error is measured on the outcomes that have arrived since the model was last judged. If
+    The live error is measured on the outcomes that have arrived since the model was last measured. If
     it has worsened, a challenger is fitted on recent history without the later half of those
     outcomes, and takes over if it does better on that half. The first model is fitted in the same
     way. The log of decisions names the serving model, so a restarted job carries on with it.
@@ -86,15 +86,16 @@ class ModelRefresh(StreamJob):
             forecasts = forecast_rows(self.model, self.features.latest_changes(), weather)
             self.forecasts.upsert(forecasts.selectExpr("*", f"{self.last.serving_model}L AS model"), change)
 
-        arrived = self._outcomes(weather, self.last.judged_version)
-        with cached(arrived.where(F.col("time_bin") > bin_time(F.lit(self.last.last_trained_bin)))) as watched:
+        arrived = self._outcomes(weather, self.last.measured_version)
+        with staged(arrived.where(F.col("time_bin") > bin_time(F.lit(self.last.last_trained_bin)))) as watched:
             decision, model = self._decide(change.number, watched, self._outcomes(weather))
         self.result.append(small_table(self.spark, [decision], _DECISIONS), change)
         self.last, self.model = decision, model
 
     def read(self) -> DataFrame:
         trained_until = F.when(F.isnotnull("serving_model"), bin_time("last_trained_bin"))
-        return self.result.read().withColumn("trained_until", trained_until).drop("last_trained_bin", "judged_version")
+        decisions = self.result.read().withColumn("trained_until", trained_until)
+        return decisions.drop("last_trained_bin", "measured_version")
 
     def _outcomes(self, weather: DataFrame, changed_after: int = 0) -> DataFrame:
         return scorable(with_model_features(labelled(self.features.read(changed_after)), weather))
@@ -108,7 +109,7 @@ class ModelRefresh(StreamJob):
         if count < self.policy.fewest_rows or middle == newest:
             return decision, self.model
 
-        decision = decision._replace(live_mae=_mae(self.model, watched), judged_version=self.features.table.version)
+        decision = decision._replace(live_mae=_mae(self.model, watched), measured_version=self.features.table.version)
         if self.model and decision.live_mae <= decision.expected_mae * (1 + self.policy.tolerance):
             return decision._replace(action="keep"), self.model
 

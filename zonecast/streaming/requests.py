@@ -15,7 +15,7 @@ from zonecast.operators.inputs import VALID, distinct_requests, out_of_range_fie
 from zonecast.operators.panel import count_trips
 from zonecast.operators.surges import with_level
 from zonecast.schemas import PANEL_KEY
-from zonecast.session import cached
+from zonecast.session import staged
 from zonecast.sources.stored import Change
 from zonecast.streaming.counts import add_counts
 from zonecast.streaming.job import StreamJob
@@ -35,7 +35,7 @@ class RequestScores(StreamJob):
         self.quarantine = self.table("quarantine", rejected, ["request_id"], month_label("received_at"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        with cached(distinct_requests(batch)) as requests:
+        with staged(distinct_requests(batch)) as requests:
             valid = requests.where(VALID)
             scored = self.model.predict(valid) if self.model else valid.withColumn("prediction", heuristic_score())
             self.quarantine.insert_missing(requests.where(f"NOT {VALID}"), change)
@@ -55,8 +55,8 @@ class RequestHealth(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         verdicts = {"valid": F.expr(VALID), "flagged": F.size(out_of_range_fields()) > 0}
-        judged = distinct_requests(batch).withColumns(verdicts).selectExpr("request_id", "received_at", "deliveries", *verdicts)
-        with cached(judged):
+        parsed = distinct_requests(batch).withColumns(verdicts)
+        with staged(parsed.selectExpr("request_id", "received_at", "deliveries", *verdicts)) as judged:
             known = self.seen.read(self.seen.parts_of(judged)).selectExpr("request_id", "false AS is_new")
             requests = judged.join(known, "request_id", "left").fillna(True, "is_new")
             tallies = requests.groupBy(bin_start("received_at", 60).alias("hour_start")).agg(
@@ -91,10 +91,7 @@ class RequestOutcomes(StreamJob):
         self.result = self.table("outcomes", outcomes, ["request_id"], day_label("forecast_bin"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        requests = distinct_requests(batch.where("zone_id IS NOT NULL").select("request_id", "received_at", "zone_id", "body"))
-        scored = requests.where(VALID).withColumns({"time_bin": bin_start("received_at"), "prediction": heuristic_score()})
-        asked = with_forecast_bin(scored).withColumnRenamed("zone_id", "zone").selectExpr(*self._ASKED)
-        with cached(count_trips(batch)) as counts, cached(asked):
+        with staged(count_trips(batch)) as counts, staged(self._asked(batch)) as asked:
             # Days are rewritten if they have new requests, or stored ones whose bins have new trips.
             touched = counts.selectExpr("zone", "time_bin AS forecast_bin")
             revised = self.result.read(self.result.parts_of(touched)).join(touched, touched.columns, "left_semi")
@@ -110,3 +107,8 @@ class RequestOutcomes(StreamJob):
                 .selectExpr("*", "abs(actual_der - prediction) AS abs_error")
             )
             self.result.replace(days, outcomes, change)
+
+    def _asked(self, batch: DataFrame) -> DataFrame:
+        log = batch.where("zone_id IS NOT NULL").selectExpr("request_id", "received_at", "zone_id AS zone", "body")
+        scores = {"time_bin": bin_start("received_at"), "prediction": heuristic_score()}
+        return with_forecast_bin(distinct_requests(log).where(VALID).withColumns(scores)).selectExpr(*self._ASKED)

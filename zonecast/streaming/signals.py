@@ -51,7 +51,9 @@ class SurgeAlerts(StreamJob):
 class ZoneForecasts(StreamJob):
     """A forecast for every bin from ``since`` on, made again whenever late trips change its features."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_dir: str, weather: CityWeather, since: datetime = CUTOFF):
+    def __init__(
+        self, spark: SparkSession, folder: str, model_dir: str, weather: CityWeather, since: datetime = CUTOFF
+    ):
         super().__init__(spark, folder)
         self.model = self.pinned_model(model_dir)
         self.weather = weather
