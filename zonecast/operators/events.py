@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions import clock
+from zonecast.operators.ordered import with_running_totals
 
 SESSION_KEY = ["event_id", "zone", "start_ts", "end_ts"]
 
@@ -64,32 +65,41 @@ def with_event_proximity(panel: DataFrame, events: DataFrame) -> DataFrame:
     return _on_one_timeline(panel, marks).withColumns(distances).where("in_panel").drop("in_panel", "starts", "ends")
 
 
-def demand_uplift(trips: DataFrame, events: DataFrame) -> DataFrame:
-    """Arrivals in the hour before each session and pickups in the hour after, against a week earlier."""
-    listed = ", ".join(f"'{name}', {arriving}, {opens}" for name, (arriving, opens) in _UPLIFT_HOURS.items())
-    asked = sessions(events).selectExpr("*", f"stack({len(_UPLIFT_HOURS)}, {listed}) AS (measure, arriving, opens)")
-
-    # An hour of interest lies within two clock hours, which makes the range join an equi-join.
-    hour_key = ["zone", "arriving", "opens"]
-    hours = (
-        asked.selectExpr(*hour_key)
-        .distinct()
-        .withColumn("clock_hour", clock.bin_start("opens", 60))
-        .withColumn("clock_hour", F.expr("explode(array(clock_hour, clock_hour + INTERVAL 1 HOUR))"))
+def _with_trips_before(marks: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add ``trips_before``, a running count of the zone's pickups or arrivals up to each mark's ``ts``.
+
+    Only clock hours that hold a mark are counted, which is enough for marks at most an hour apart.
+    """
+    line = ["zone", "arriving"]
+    ends = trips.selectExpr("stack(2, dropoff_zone, true, dropoff_ts, pickup_zone, false, pickup_ts)").toDF(*line, "ts")
+    clock_hour = clock.bin_start("ts", 60).alias("clock_hour")
+    moments = (
+        ends.select("*", clock_hour)
+        .join(marks.select(*line, clock_hour).distinct(), [*line, "clock_hour"], "left_semi")
+        .selectExpr(*line, "ts", "1 AS n")
+        .union(marks.selectExpr(*line, "ts", "0"))
+        .groupBy(*line, "ts")
+        .agg(F.expr("sum(n) AS n"))
     )
-    trip_ends = "stack(2, dropoff_zone, true, dropoff_ts, pickup_zone, false, pickup_ts) AS (zone, arriving, ts)"
-    counted = (
-        trips.selectExpr(trip_ends)
-        .withColumn("clock_hour", clock.bin_start("ts", 60))
-        .join(hours, ["zone", "arriving", "clock_hour"])
-        .where("ts >= opens AND ts < opens + INTERVAL 1 HOUR")
-        .groupBy(*hour_key)
-        .agg(F.expr("count(*) AS trips"))
+    running = with_running_totals(moments, line, "ts", ["n"]).selectExpr(*line, "ts", "n_running - n AS trips_before")
+    return marks.join(running, [*line, "ts"])
+
+
+def demand_uplift(trips: DataFrame, events: DataFrame) -> DataFrame:
+    """Arrivals in the hour before each session and pickups in the hour after, against a week earlier.
+
+    An hour's trips are the difference of a running count between its two ends. So trips are never
+    paired with sessions, however many of both fall in the same zone and hour.
+    """
+    listed = ", ".join(
+        f"'{name}', {arriving}, {opens}, -1, '{name}', {arriving}, {opens} + INTERVAL 1 HOUR, 1"
+        for name, (arriving, opens) in _UPLIFT_HOURS.items()
     )
+    marks = sessions(events).selectExpr("*", f"stack({2 * len(_UPLIFT_HOURS)}, {listed}) AS (span, arriving, ts, sign)")
     return (
-        asked.join(counted, hour_key, "left")
+        _with_trips_before(marks, trips)
         .groupBy(*SESSION_KEY)
-        .pivot("measure", list(_UPLIFT_HOURS))
-        .agg(F.expr("max(coalesce(trips, 0))"))
+        .pivot("span", list(_UPLIFT_HOURS))
+        .agg(F.expr("sum(sign * trips_before)"))
         .withColumn("uplift", F.try_divide("pickups_after", "usual_pickups"))
     )

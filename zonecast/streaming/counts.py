@@ -14,7 +14,7 @@ from zonecast.operators.panel import count_trips, sliding_spans, sum_counts, wit
 from zonecast.schemas import COUNTS, PANEL_KEY
 from zonecast.sources.stored import Change, StoredTable
 from zonecast.sources.trips import FEEDS, TripFolder
-from zonecast.streaming.job import StreamJob
+from zonecast.streaming.job import CountingJob, StreamJob
 
 _BALANCE = "demand BIGINT, supply BIGINT, der DOUBLE"
 
@@ -28,7 +28,7 @@ def add_counts(table: StoredTable, counts: DataFrame, change: Change) -> None:
     table.merge(counts, added_up, change)
 
 
-class LivePanel(StreamJob):
+class LivePanel(CountingJob):
     """The panel of all trips so far. A late trip revises its own bin, however old."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,7 +39,7 @@ class LivePanel(StreamJob):
         add_counts(self.result, count_trips(batch), change)
 
 
-class SlidingDemand(StreamJob):
+class SlidingDemand(CountingJob):
     """Each zone's demand and supply over hour-long spans that begin every quarter hour."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,7 +51,7 @@ class SlidingDemand(StreamJob):
         add_counts(self.result, sliding_spans(count_trips(batch)), change)
 
 
-class ZoneState(StreamJob):
+class ZoneState(CountingJob):
     """One row per zone with its latest market features, ready to be scored.
 
     The row carries the counts of the zone's last three bins and needs no other history, because a

@@ -8,6 +8,7 @@ Spark repeats after a stop count exactly once, even if only some of a job's tabl
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,8 @@ class StreamJob(ABC):
     """A job's folder holds its tables and its checkpoint, which must be kept or dropped together."""
 
     result: StoredTable
+    # Spark cannot see which columns ``apply`` uses, so a job names them to keep the scan narrow.
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,9 +38,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as '1 minute', or else until it has caught up."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, Change("batch", number)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return (
+            stream.select(*self.columns)
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Change("batch", number)))
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the job last ran, and return the result."""
@@ -55,3 +63,9 @@ class StreamJob(ABC):
         model = Forecaster.load(self.spark, model_dir)
         model.save(own_copy, copied_from=model_dir)
         return model
+
+
+class CountingJob(StreamJob, ABC):
+    """A job that needs no more of the trips than the panel does."""
+
+    columns = ("pickup_ts", "pickup_zone", "dropoff_zone")

@@ -16,7 +16,7 @@ from zonecast.operators.splits import labelled
 from zonecast.schemas import LABEL, PANEL_KEY
 from zonecast.session import small_table, staged
 from zonecast.sources.stored import Change
-from zonecast.streaming.job import StreamJob
+from zonecast.streaming.job import CountingJob
 from zonecast.streaming.signals import FORECASTS, forecast_rows
 
 
@@ -57,7 +57,7 @@ def _mae(model: Forecaster | None, rows: DataFrame) -> float | None:
     return model and model.predict(rows).selectExpr(f"avg(abs(prediction - {LABEL}))").first()[0]
 
 
-class ModelRefresh(StreamJob):
+class ModelRefresh(CountingJob):
     """Forecasts with the serving model, and decides after every batch whether that model stays.
 
     The live error is measured on the outcomes that have arrived since the model was last measured. If

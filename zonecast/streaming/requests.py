@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
-from zonecast.functions.clock import bin_start, day_label, month_label
+from zonecast.defaults import BIN_MINUTES
+from zonecast.functions.clock import bin_start, day_label, minutes, month_label
 from zonecast.functions.surge import heuristic_score
-from zonecast.operators.features import with_forecast_bin
-from zonecast.operators.inputs import VALID, distinct_requests, out_of_range_fields
-from zonecast.operators.panel import count_trips
+from zonecast.operators.inputs import VALID, distinct_requests, out_of_range_fields, parse_requests
+from zonecast.operators.panel import sum_counts, trip_sides
 from zonecast.operators.surges import with_level
-from zonecast.schemas import PANEL_KEY
+from zonecast.schemas import COUNTS, PANEL_KEY
 from zonecast.session import staged
 from zonecast.sources.stored import Change
 from zonecast.streaming.counts import add_counts
@@ -74,15 +74,22 @@ class RequestHealth(StreamJob):
 
 
 def requests_and_trips(requests: DataFrame, trips: DataFrame) -> DataFrame:
-    """Both streams as one, for ``RequestOutcomes``, so that a single checkpoint covers them."""
-    return requests.unionByName(trips, allowMissingColumns=True)
+    """The input of ``RequestOutcomes``: scored requests and trips' sides, by the zone and bin they concern.
+
+    As one stream they share a checkpoint, and each batch is read and aggregated in a single pass.
+    """
+    scored = (
+        parse_requests(requests.where("zone_id IS NOT NULL"))
+        .where(VALID)
+        .withColumns({"prediction": heuristic_score(), "ts": F.col("received_at") + minutes(BIN_MINUTES)})
+        .selectExpr("request_id", "prediction", "zone_id AS zone", "ts")
+    )
+    return scored.unionByName(trip_sides(trips), allowMissingColumns=True).withColumn("time_bin", bin_start("ts"))
 
 
 class RequestOutcomes(StreamJob):
     """Each request's formula score beside the ratio that its zone showed in the following bin."""
 
-    _ASKED = ("request_id", "zone", "forecast_bin", "prediction")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         outcomes = """request_id STRING, zone BIGINT, forecast_bin TIMESTAMP_NTZ, prediction DOUBLE,
@@ -91,24 +98,23 @@ class RequestOutcomes(StreamJob):
         self.result = self.table("outcomes", outcomes, ["request_id"], day_label("forecast_bin"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        with staged(count_trips(batch)) as counts, staged(self._asked(batch)) as asked:
-            # Days are rewritten if they have new requests, or stored ones whose bins have new trips.
-            touched = counts.selectExpr("zone", "time_bin AS forecast_bin")
-            revised = self.result.read(self.result.parts_of(touched)).join(touched, touched.columns, "left_semi")
-            days = self.result.parts_of(asked.select("forecast_bin").union(revised.select("forecast_bin")))
-            add_counts(self.panel, counts, change)
-
-            stored = self.result.read(days).selectExpr(*self._ASKED)
-            months = {day.rsplit("-", 1)[0] for day in days}
-            actuals = self.panel.read(months).selectExpr("zone", "time_bin AS forecast_bin", "der AS actual_der")
-            outcomes = (
-                stored.unionByName(asked.join(stored, "request_id", "left_anti"))
-                .join(actuals, touched.columns, "left")
-                .selectExpr("*", "abs(actual_der - prediction) AS abs_error")
-            )
-            self.result.replace(days, outcomes, change)
-
-    def _asked(self, batch: DataFrame) -> DataFrame:
-        log = batch.where("zone_id IS NOT NULL").selectExpr("request_id", "received_at", "zone_id AS zone", "body")
-        scores = {"time_bin": bin_start("received_at"), "prediction": heuristic_score()}
-        return with_forecast_bin(distinct_requests(log).where(VALID).withColumns(scores)).selectExpr(*self._ASKED)
+        with staged(sum_counts(batch, [*PANEL_KEY, "request_id", "prediction"])) as arrived:
+            add_counts(self.panel, arrived.where("request_id IS NULL").selectExpr(*PANEL_KEY, *COUNTS), change)
+            keyed = arrived.selectExpr("request_id", "zone", "time_bin AS forecast_bin", "prediction")
+            self._update_outcomes(keyed.where("request_id IS NOT NULL"), keyed.where("request_id IS NULL"), change)
+
+    def _update_outcomes(self, asked: DataFrame, counted: DataFrame, change: Change) -> None:
+        """Rewrite the days that have new requests, or stored ones whose bins have new trips."""
+        cell = ["zone", "forecast_bin"]
+        revised = self.result.read(self.result.parts_of(counted)).join(counted, cell, "left_semi")
+        days = self.result.parts_of(asked.select("forecast_bin").union(revised.select("forecast_bin")))
+        months = {day.rsplit("-", 1)[0] for day in days}
+
+        stored = self.result.read(days).selectExpr(*asked.columns)
+        actuals = self.panel.read(months).selectExpr("zone", "time_bin AS forecast_bin", "der AS actual_der")
+        outcomes = (
+            stored.unionByName(asked.join(stored, "request_id", "left_anti"))
+            .join(actuals, cell, "left")
+            .selectExpr("*", "abs(actual_der - prediction) AS abs_error")
+        )
+        self.result.replace(days, outcomes, change)

@@ -17,7 +17,7 @@ from zonecast.operators.panel import count_trips
 from zonecast.operators.surges import with_level
 from zonecast.schemas import PANEL_KEY
 from zonecast.sources.stored import Change
-from zonecast.streaming.job import StreamJob
+from zonecast.streaming.job import CountingJob
 
 FORECASTS = """
     zone BIGINT, time_bin TIMESTAMP_NTZ, forecast_bin TIMESTAMP_NTZ, der DOUBLE,
@@ -30,7 +30,7 @@ def forecast_rows(model: Forecaster, features: DataFrame, weather: DataFrame) ->
     return with_level(with_forecast_bin(model.predict(scorable(with_model_features(features, weather)))))
 
 
-class SurgeAlerts(StreamJob):
+class SurgeAlerts(CountingJob):
     """An alert wherever a zone enters or leaves the range in which surge pricing is advised."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = HIGH_SURGE_DER):
@@ -48,7 +48,7 @@ class SurgeAlerts(StreamJob):
         self.result.upsert(judged, change, keep="alert IS NOT NULL")
 
 
-class ZoneForecasts(StreamJob):
+class ZoneForecasts(CountingJob):
     """A forecast for every bin from ``since`` on, made again whenever late trips change its features."""
 
     def __init__(
