@@ -66,7 +66,7 @@ def test_joins_are_equi_joins_that_broadcast_nothing_over_the_threshold(spark, s
 
 
 def test_levels_are_shuffled_when_there_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(diagnostics, "MOST_ZONE_DAYS", 0)
+    monkeypatch.setattr(diagnostics, "MOST_BLOCKS", 0)
     assert_same_rows(backtests.wait_and_fare_by_level(spark, odd_dir), run_sql(odd_dir, WAITS_AND_FARES))
     for most_rows, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
         assert join in final_plan(spark.range(9).join(broadcast_if_small(spark.range(3), most_rows), "id"))

@@ -45,8 +45,8 @@ def test_one_part_that_lacks_a_column_is_named_before_anything_is_written(spark,
 
 
 def test_a_column_of_nulls_is_not_taken_for_a_missing_one(spark, tmp_path):
-    write_trip_file(tmp_path / "fhvhv_tripdata_2025-01.parquet", [(None, None, None, None)])
-    TripFolder(spark, str(tmp_path)).check_columns()
+    write_trip_file(tmp_path / "taxi data" / "fhvhv_tripdata_2025-01.parquet", [(None, None, None, None)])
+    TripFolder(spark, f"{tmp_path}/taxi data").check_columns()
 
 
 def test_standardized_trips_are_divided_by_feed_and_month(spark, tmp_path):

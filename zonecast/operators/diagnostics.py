@@ -13,8 +13,9 @@ from zonecast.operators.ordered import value_summary, with_running_totals
 from zonecast.schemas import MODEL_FEATURES
 from zonecast.session import broadcast_if_small, checkpoint, small_table
 
-# A zone's day of levels takes about 150 bytes, so this many are a broadcast of 60 MB.
-MOST_ZONE_DAYS = 400_000
+_BITS_PER_LEVEL = (len(surge.LEVELS) - 1).bit_length()
+# A block of packed levels takes about 60 bytes in a broadcast.
+MOST_BLOCKS = 1_500_000
 
 
 def autocorrelation(panel: DataFrame, lag_minutes: Sequence[int] = (15, 30, 45, 60, 120, 1440, 10080)) -> DataFrame:
@@ -72,27 +73,26 @@ def feature_drift(design: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     return names.join(moments, "feature", "left").join(distances, "feature", "left")
 
 
-def _with_level_of_bin(rows: DataFrame, panel: DataFrame) -> DataFrame:
-    """Add the ``level`` of each row's zone and bin.
+def _with_level_at(rows: DataFrame, ts: str, panel: DataFrame) -> DataFrame:
+    """Add the ``level`` that each row's zone had at ``ts``.
 
-    A zone's levels are packed into one byte array per day. Years of them then fit in a broadcast,
-    and the rows, which are as many as the trips, need not be shuffled.
+    The levels of consecutive bins are packed into one integer. Years of them then fit in a
+    broadcast, and the rows, which are as many as the trips, need not be shuffled.
     """
-    place = [f"bin_number div {clock.BINS_PER_DAY} AS day", f"int(bin_number % {clock.BINS_PER_DAY}) AS slot"]
-    packed = f"transform(sequence(0, {clock.BINS_PER_DAY - 1}), slot -> tinyint(try_element_at(by_slot, slot)))"
-    days = (
+    per_block = 63 // _BITS_PER_LEVEL
+    place = [f"bin_number div {per_block} AS block", f"int(bin_number % {per_block}) * {_BITS_PER_LEVEL} AS shift"]
+    blocks = (
         with_bin_number(panel)
         .withColumn("level", surge.level_index("der"))
         .selectExpr("zone", *place, "level")
-        .groupBy("zone", "day")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, level))) AS by_slot"))
-        .selectExpr("zone", "day", f"{packed} AS levels")
+        .groupBy("zone", "block")
+        .agg(F.expr("bit_or(shiftleft(bigint(level), shift)) AS levels"))
     )
     return (
-        with_bin_number(rows)
+        rows.withColumn("bin_number", clock.bin_number(ts))
         .selectExpr("*", *place)
-        .join(broadcast_if_small(days, MOST_ZONE_DAYS), ["zone", "day"])
-        .selectExpr(*rows.columns, "int(levels[slot]) AS level")
+        .join(broadcast_if_small(blocks, MOST_BLOCKS), ["zone", "block"], "left")
+        .selectExpr(*rows.columns, f"int(shiftright(levels, shift) % {2**_BITS_PER_LEVEL}) AS level")
     )
 
 
@@ -102,15 +102,16 @@ def waits_and_fares_by_level(rides: DataFrame, panel: DataFrame) -> DataFrame:
     priced = " AND ".join(f"{c} > 0 AND {c} < double('inf')" for c in ("base_passenger_fare", "trip_miles"))
     measured = rides.where("pulocationid IS NOT NULL AND pickup_datetime IS NOT NULL").select(
         F.col("pulocationid").alias("zone"),
-        clock.bin_start("pickup_datetime").alias("time_bin"),
+        "pickup_datetime",
         F.when(F.expr("request_datetime <= pickup_datetime"), wait).alias("wait"),
         F.expr(f"IF({priced}, base_passenger_fare / trip_miles, NULL) AS fare"),
     )
-    # Every ride has the constant measure 'trip', which counts those with no wait or fare too.
+    # Rides without a wait are tallied under a measure of their own, so that they still count as trips.
+    waited, no_wait, fare = range(3)
+    measures = f"stack(2, IF(wait IS NULL, {no_wait}, {waited}), coalesce(wait, 0), {fare}, fare) AS (measure, value)"
     frequencies = (
-        _with_level_of_bin(measured, panel)
-        .selectExpr("level", "0D AS trip", "wait", "fare")
-        .unpivot("level", ["trip", "wait", "fare"], "measure", "value")
+        _with_level_at(measured, "pickup_datetime", panel)
+        .selectExpr("level", measures)
         .where("value IS NOT NULL")
         .groupBy("level", "measure", "value")
         .agg(F.expr("count(*) AS n"))
@@ -119,9 +120,9 @@ def waits_and_fares_by_level(rides: DataFrame, panel: DataFrame) -> DataFrame:
         value_summary(frequencies, ["level", "measure"])
         .groupBy(surge.level_name("level").alias("surge_level"))
         .agg(
-            F.expr("max(n) FILTER (WHERE measure = 'trip') AS trips"),
-            F.expr("max(mean) FILTER (WHERE measure = 'wait') AS mean_wait_s"),
-            F.expr("max(median) FILTER (WHERE measure = 'wait') AS median_wait_s"),
-            F.expr("max(median) FILTER (WHERE measure = 'fare') AS median_fare_per_mile"),
+            F.expr(f"sum(n) FILTER (WHERE measure <> {fare}) AS trips"),
+            F.expr(f"max(mean) FILTER (WHERE measure = {waited}) AS mean_wait_s"),
+            F.expr(f"max(median) FILTER (WHERE measure = {waited}) AS median_wait_s"),
+            F.expr(f"max(median) FILTER (WHERE measure = {fare}) AS median_fare_per_mile"),
         )
     )

@@ -20,7 +20,7 @@ def trips_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds as monthly files, and report what each file holds, late rows included."""
     landing = deliver_all(trip_tables(spark, data_dir), new_run_folder(spark, "landing"))
-    return quality.delivery_inventory(landing.trips())
+    return quality.delivery_inventory(landing.delivered(landing.deliveries()))
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Listing, renaming and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_FOOTER_THREADS = 32
+
 
 class Entry(NamedTuple):
     """A file or folder as a listing shows it."""
@@ -46,6 +52,20 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str, set[str]]]:
+    """Each file with its top-level column names in lower case. Only footers are read, many at a time."""
+    configuration = spark._jsc.hadoopConfiguration()
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+
+    def columns(uri: str) -> set[str]:
+        schema = read_footer(configuration, as_path(unquote(uri))).getFileMetaData().getSchema().toString()
+        return set(re.findall(r"^  \w+ \S+ (\w+)", schema.lower(), re.MULTILINE))
+
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        return list(zip(uris, pool.map(columns, uris)))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _locate(spark, target)

@@ -3,19 +3,22 @@
 import hashlib
 import operator
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from zonecast import schemas
 from zonecast.errors import MissingColumnError, MissingInputError
 from zonecast.sources import files
 from zonecast.sources.tables import BATCH_BYTES, stream_files
 
+# How a folder names a feed's data: one file per month, or one table with a file_month column.
+MONTHLY_FILES = "{feed}_tripdata_*.parquet"
+FEED_TABLES = "{feed}_trips.parquet"
+
 
 class Feed(NamedTuple):
     name: str
@@ -28,6 +31,11 @@ class Feed(NamedTuple):
         return [self.pickup_column, self.dropoff_column, "pulocationid", "dolocationid"]
 
 
+YELLOW = Feed("yellow", schemas.YELLOW_TRIPS, "tpep_pickup_datetime", "tpep_dropoff_datetime")
+FHVHV = Feed("fhvhv", schemas.FHVHV_TRIPS, "pickup_datetime", "dropoff_datetime")
+FEEDS = (YELLOW, FHVHV)
+
+
 class Delivery(NamedTuple):
     """One feed's trips of one monthly file."""
 
@@ -36,7 +44,7 @@ class Delivery(NamedTuple):
 
     @property
     def file_name(self) -> str:
-        return f"{self.feed}_tripdata_{self.file_month}.parquet"
+        return MONTHLY_FILES.format(feed=self.feed).replace("*", self.file_month)
 
     @property
     def condition(self) -> Column:
@@ -44,18 +52,6 @@ class Delivery(NamedTuple):
         return (F.col("feed") == self.feed) & (F.col("file_month") == self.file_month)
 
 
-YELLOW = Feed("yellow", schemas.YELLOW_TRIPS, "tpep_pickup_datetime", "tpep_dropoff_datetime")
-FHVHV = Feed("fhvhv", schemas.FHVHV_TRIPS, "pickup_datetime", "dropoff_datetime")
-FEEDS = (YELLOW, FHVHV)
-
-# How a folder names a feed's data: one file per month, or one table with a file_month column.
-MONTHLY_FILES = "{feed}_tripdata_*.parquet"
-FEED_TABLES = "{feed}_trips.parquet"
-
-# Values that no trip has. They stand in for a column that a file lacks.
-_ABSENT = {"timestamp_ntz": "TIMESTAMP_NTZ'1700-01-01 00:00:00.000001'", "bigint": "-9223372036854775123L"}
-
-
 def common_columns(feed: Feed) -> list[str]:
     """SQL expressions that give a feed's rows the columns that both feeds share."""
     return [
@@ -77,6 +73,13 @@ def standardize(feeds: dict[Feed, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(*common_columns(feed)) for feed, rows in feeds.items())
 
 
+def _require_columns(feed: Feed, rows: DataFrame) -> None:
+    for path, present in files.parquet_columns(rows.sparkSession, sorted(rows.inputFiles())):
+        lacking = [name for name in feed.required_columns if name not in present]
+        if lacking:
+            raise MissingColumnError(f"Trip file {path} lacks the column {', '.join(lacking)}")
+
+
 @dataclass(frozen=True)
 class TripFolder:
     """A folder of trip data. A matching name may be one Parquet file or a folder of parts."""
@@ -84,16 +87,12 @@ class TripFolder:
     spark: SparkSession
     folder: str
     layout: str = MONTHLY_FILES
-    only_files: frozenset[str] | None = None
 
     def find(self) -> dict[Feed, list[files.Entry]]:
         """Each feed's files. A feed without any is left out; it is an error if both are."""
-        patterns = {feed: self.layout.format(feed=feed.name) for feed in FEEDS}
-        found = {feed: files.glob(self.spark, f"{self.folder}/{name}") for feed, name in patterns.items()}
-        if self.only_files is not None:
-            found = {feed: [e for e in entries if e.name in self.only_files] for feed, entries in found.items()}
+        found = {feed: files.glob(self.spark, f"{self.folder}/{self._pattern(feed)}") for feed in FEEDS}
         if not any(found.values()):
-            raise MissingInputError(f"No trip files in {self.folder} match {' or '.join(patterns.values())}")
+            raise MissingInputError(f"No trip files in {self.folder} match {' or '.join(map(self._pattern, FEEDS))}")
         return {feed: entries for feed, entries in found.items() if entries}
 
     def feeds(self) -> dict[Feed, DataFrame]:
@@ -115,11 +114,8 @@ class TripFolder:
 
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows of ``trips`` as a stream, which picks up files as they land."""
-        streams = {
-            feed: stream_files(self.spark, self.folder, self.layout.format(feed=feed.name), feed.schema, batch_bytes)
-            for feed in FEEDS
-        }
-        return standardize({feed: self._with_month(rows) for feed, rows in streams.items()})
+        streams = [stream_files(self.spark, self.folder, self._pattern(f), f.schema, batch_bytes) for f in FEEDS]
+        return standardize({feed: self._with_month(rows) for feed, rows in zip(FEEDS, streams)})
 
     def deliveries(self) -> list[Delivery]:
         """The deliveries that the folder holds, oldest first."""
@@ -135,20 +131,12 @@ class TripFolder:
         if self.layout == FEED_TABLES:
             self.check_columns()
             return self.trips().where(reduce(operator.or_, (delivery.condition for delivery in deliveries)))
-        chosen = replace(self, only_files=frozenset(delivery.file_name for delivery in deliveries))
-        chosen.check_columns()
-        return chosen.trips()
+        return union_all(map(self._monthly_file, deliveries))
 
     def check_columns(self) -> None:
-        """Fail if any file lacks a time or zone column, which would silently be read as null.
-
-        The columns are declared with default values that no trip has, and the files are searched
-        for those. Parquet statistics rule out every sound file, so executors read only footers.
-        """
-        searches = [self._lacking_columns(feed, entries) for feed, entries in self.find().items()]
-        worst = union_all(searches).orderBy("file").first()
-        if worst:
-            raise MissingColumnError(f"Trip file {worst.file} lacks the column {worst.lacking}")
+        """Fail if any file lacks a time or zone column, which Spark would silently read as null."""
+        for feed, rows in self.feeds().items():
+            _require_columns(feed, rows)
 
     def fingerprint(self) -> str:
         """A digest that changes when a trip file is added, removed or rewritten."""
@@ -156,23 +144,17 @@ class TripFolder:
         listing = [files.glob(self.spark, f"{e.path}/*") if e.is_folder else e for e in found]
         return hashlib.sha256(repr(listing).encode()).hexdigest()
 
+    def _pattern(self, feed: Feed) -> str:
+        return self.layout.format(feed=feed.name)
+
     def _with_month(self, rows: DataFrame) -> DataFrame:
         if self.layout == FEED_TABLES:
             return rows
         name_end = "substring_index(_metadata.file_path, '_tripdata_', -1)"
         return rows.withColumn("file_month", F.expr(f"substring_index({name_end}, '.parquet', 1)"))
 
-    def _lacking_columns(self, feed: Feed, entries: list[files.Entry]) -> DataFrame:
-        declared, fields, tests = StructType.fromDDL(feed.schema), [], {}
-        for name in feed.required_columns:
-            kind = declared[name].dataType
-            absent = _ABSENT[kind.simpleString()]
-            fields.append(StructField(name, kind, metadata={"EXISTS_DEFAULT": absent}))
-            tests[name] = f"{name} = {absent}"
-        names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
-        return (
-            self.spark.read.schema(StructType(fields))
-            .parquet(*(entry.path for entry in entries))
-            .where(" OR ".join(tests.values()))
-            .selectExpr("_metadata.file_path AS file", f"concat_ws(', ', {names}) AS lacking")
-        )
+    def _monthly_file(self, delivery: Delivery) -> DataFrame:
+        feed = next(feed for feed in FEEDS if feed.name == delivery.feed)
+        rows = self.spark.read.schema(feed.schema).parquet(f"{self.folder}/{delivery.file_name}")
+        _require_columns(feed, rows)
+        return standardize({feed: rows.withColumn("file_month", F.lit(delivery.file_month))})
