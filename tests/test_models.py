@@ -159,6 +159,25 @@ def test_all_holdout_reports_agree_on_the_same_model(spark, larger_dir, design):
     assert rows_of(overall) == [(name, len(test), pytest.approx(mae)) for name in ("hour", "level", "zone")]
 
 
+def test_validation_queries_measure_the_same_model_on_the_same_rows(spark, odd_dir):
+    tiny, rows = Boosting(trees=1, depth=2), run_sql(odd_dir, DESIGN_MATRIX).to_pandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    predicted = models.holdout_predictions(spark, odd_dir, tiny).toPandas()
+    mae, february = predicted.abs_error.mean(), predicted[predicted.time_bin < "2025-03-01"]
+
+    importance = models.feature_importance(spark, odd_dir, tiny)
+    assert rows_of(importance, "test_rows", "mae") == [pytest.approx((len(test), mae))] * 9
+    ablation = models.feature_group_ablation(spark, odd_dir, tiny).where("variant = 'all'")
+    assert rows_of(ablation, "train_rows", "test_rows", "mae") == [pytest.approx((len(train), len(test), mae))]
+    tuned = models.tune_model(spark, odd_dir, depths=[2], tree_counts=[1])
+    assert rows_of(tuned, "fit_rows + validation_rows", "test_mae") == [pytest.approx((len(train), mae))]
+    fold = models.walk_forward_mae(spark, odd_dir, tiny).where("fold = 2")
+    assert rows_of(fold, "test_rows", "mae") == [pytest.approx((len(february), february.abs_error.mean()))]
+    observed = models.weather_what_if(spark, odd_dir, tiny).where("scenario = 'observed'")
+    by_zone = predicted.groupby("zone").prediction.mean().to_dict()
+    assert dict(rows_of(observed, "zone", "mean_prediction")) == pytest.approx(by_zone)
+
+
 def test_intervals_cover_about_nine_in_ten_outcomes(spark, larger_dir, design):
     rows = models.forecast_intervals(spark, larger_dir, SMALL).toPandas()
     assert len(rows) == len(design[1]) and rows.prediction.between(rows.lower_bound, rows.upper_bound).all()

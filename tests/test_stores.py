@@ -15,7 +15,7 @@ from zonecast.operators.panel import zone_panel
 from zonecast.schemas import FEATURE_VALUES, PANEL_KEY, PANEL_VALUES
 from zonecast.session import small_table
 from zonecast.sources import stored
-from zonecast.sources.stored import Change, StoredTable
+from zonecast.sources.stored import Change, StoredTable, read_stored
 from zonecast.sources.trips import Delivery, TripFolder
 
 COLUMNS = "shelf STRING, id INT, amount INT"
@@ -45,13 +45,13 @@ def test_a_change_is_applied_once_even_by_a_new_writer(open_table, rows):
     assert rows_of(open_table().read(), "id") == [(0,), (1,)]
 
 
-def test_a_failed_change_leaves_the_previous_table(open_table, rows):
+def test_a_failed_change_leaves_the_previous_table(spark, open_table, rows, tmp_path):
     open_table().append(rows(("a", 1, 1)))
     with pytest.raises(Exception, match="lost a task"):
         open_table().merge(
             rows(("a", 1, 2)), lambda old, _: old.where("raise_error('lost a task') IS NULL"), Change("feed")
         )
-    assert rows_of(open_table().read()) == [("a", 1, 1)]
+    assert rows_of(read_stored(spark, str(tmp_path))) == [("a", 1, 1)]
     assert not open_table().holds(Change("feed"))
 
 

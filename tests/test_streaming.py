@@ -9,16 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import FHVHV_NIGHT, YELLOW_NIGHT, night, write_night, write_trip_file
+from tests.builders import FHVHV_NIGHT, YELLOW_NIGHT, night, trip_table, write_night, write_trip_file
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import at
 from zonecast.defaults import PERIOD_END
+from zonecast.errors import MissingInputError
 from zonecast.jobs.request_scoring import score_requests
 from zonecast.model.forecaster import Boosting, Forecaster
 from zonecast.operators.splits import holdout_rows, with_split
 from zonecast.plans import panels_sql, streams, streams_sql
 from zonecast.plans.inputs import city_weather, design_rows, feature_rows, trip_tables
 from zonecast.sources import files
+from zonecast.sources.stored import Change
 from zonecast.sources.tables import read_table, stream_table
 from zonecast.sources.trips import TripFolder
 from zonecast.streaming.counts import ClosedBins, LivePanel, SlidingDemand, ZoneState
@@ -109,6 +111,16 @@ def test_a_running_job_takes_files_as_they_land_in_bounded_batches(spark, tmp_pa
     assert job.read().groupBy().sum("demand").first()[0] == 6 + 3 * 6
 
 
+def test_a_job_does_not_start_without_its_input_folder_or_its_checkpoint(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no folder"):
+        TripFolder(spark, str(tmp_path / "in")).stream()
+
+    job = LivePanel(spark, str(tmp_path / "job"))
+    job.apply(trip_table(spark), Change("batch", 0))
+    with pytest.raises(MissingInputError, match="counted twice"):
+        job.start(TripFolder(spark, write_night(tmp_path / "in")).stream())
+
+
 def test_a_month_closes_when_both_feeds_have_delivered_it_and_stays_closed(spark, tmp_path):
     landing = TripFolder(spark, str(tmp_path / "in"))
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import FHVHV_NIGHT, night, write_night, write_trip_file
 from tests.compare import rows_of
-from zonecast.errors import MissingInputError
+from zonecast.errors import MissingInputError, ZonecastError
 from zonecast.jobs.training_tables import Output, build_tables, read_tables
 from zonecast.schemas import FEATURE_GROUPS
 from zonecast.sources import files
@@ -64,3 +64,12 @@ def test_resuming_rebuilds_what_new_files_or_options_have_outdated(spark, folder
     assert written(build_tables(spark, *folders, purge=True, resume=True, splits=["train"])) == ["panel", "train"]
     with pytest.raises(MissingInputError, match="different runs"):
         read_tables(spark, folders[1])
+
+
+def test_a_folder_that_holds_other_files_is_not_replaced(spark, folders):
+    notes = Path(folders[1], "panel", "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("not ours")
+    with pytest.raises(ZonecastError, match="notes.txt is not this job's output"):
+        build_tables(spark, *folders)
+    assert notes.exists()

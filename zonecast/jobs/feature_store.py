@@ -22,6 +22,8 @@ _SCHEMA = f"{schemas.PANEL}, target_der DOUBLE, {schemas.LAGS}, edge BOOLEAN, ac
 
 
 class FeatureStore:
+    """Every panel row with its features, and the table version in which it last changed."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, _SCHEMA, PANEL_KEY, month_label("time_bin"))
 

@@ -47,6 +47,7 @@ class PanelStore:
         self.table = StoredTable(spark, folder, _SCHEMA, PANEL_KEY, month_label("time_bin"))
 
     def read(self) -> DataFrame:
+        """The panel, with the first and last month whose files counted towards each row."""
         return self.table.read().drop("shares")
 
     def load(self, source: TripFolder, deliveries: Sequence[Delivery], revision: int = 0) -> list[Delivery]:
@@ -69,6 +70,7 @@ class PanelStore:
         return [delivery for _, offered in months for delivery in self.load(source, list(offered))]
 
     def is_loaded(self, delivery: Delivery) -> bool:
+        """Whether some revision of the delivery has been loaded and not withdrawn since."""
         return not self.table.holds(self._withdrawal(delivery))
 
     def withdraw(self, delivery: Delivery) -> DataFrame:

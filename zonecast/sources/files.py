@@ -10,6 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from zonecast.errors import ZonecastError
+
 _FOOTER_THREADS = 32
 
 
@@ -66,6 +68,14 @@ def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str,
         return list(zip(uris, pool.map(columns, uris)))
 
 
+def require_own_output(spark: SparkSession, folder: str, own_names: str) -> None:
+    """Fail if a folder that is about to be replaced holds anything but earlier output of its kind."""
+    found = [entry for entry in glob(spark, folder) if not entry.is_folder] or glob(spark, f"{folder}/*")
+    for entry in found:
+        if not re.fullmatch(rf"{own_names}|_SUCCESS|_temporary|_draft-\w+", entry.name):
+            raise ZonecastError(f"{folder} is not replaced, because {entry.path} is not this job's output")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _locate(spark, target)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonecast.errors import MissingInputError
 from zonecast.session import small_table, staged
 from zonecast.sources import files
 
@@ -30,6 +31,26 @@ class Change(NamedTuple):
     number: int = 0
 
 
+def _latest_manifest(spark: SparkSession, path: str) -> dict | None:
+    latest = files.last_match(spark, f"{path}/versions/*.json")
+    return files.read_record(spark, latest) if latest else None
+
+
+def _read(spark: SparkSession, path: str, manifest: dict, parts: Iterable[str]) -> DataFrame:
+    paths = [f"{path}/data/{folder}/part={part}" for part in parts for folder in manifest["folders"].get(part, [])]
+    if not paths:
+        return small_table(spark, [], manifest["schema"])
+    return spark.read.schema(manifest["schema"]).parquet(*paths)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that a job keeps at ``path``, even while that job is running."""
+    manifest = _latest_manifest(spark, path)
+    if manifest is None:
+        raise MissingInputError(f"There is no stored table in {path}")
+    return _read(spark, path, manifest, manifest["folders"])
+
+
 class StoredTable:
     """``key`` identifies a row. ``part`` names its division, and must be equal for equal keys."""
 
@@ -37,14 +58,12 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._part = part
         self._own_folders = files.OwnFolders(spark, f"{path}/data")
         self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
-        latest = files.last_match(spark, f"{path}/versions/*.json")
-        empty = {"version": 0, "folders": {}, "applied": {}, "last_written": []}
-        self._manifest = files.read_record(spark, latest) if latest else empty
+        empty = {"version": 0, "schema": schema, "folders": {}, "applied": {}, "last_written": []}
+        self._manifest = _latest_manifest(spark, path) or empty
 
     @property
     def version(self) -> int:
@@ -69,14 +88,7 @@ class StoredTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given divisions, or of all."""
-        paths = [
-            f"{self.path}/data/{folder}/part={part}"
-            for part in (self.parts if parts is None else parts)
-            for folder in self._manifest["folders"].get(part, [])
-        ]
-        if not paths:
-            return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        return _read(self.spark, self.path, self._manifest, self.parts if parts is None else parts)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The divisions that ``rows`` fall in. There is at most one per calendar day."""
@@ -140,7 +152,7 @@ class StoredTable:
         folders = {part: names for part, names in self._manifest["folders"].items() if part not in replaced}
         for part in written:
             folders[part] = [*folders.get(part, []), name]
-        manifest = {
+        manifest = self._manifest | {
             "version": self.version + 1,
             "folders": folders,
             "applied": self._manifest["applied"] | dict(changes),

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.errors import MissingInputError
 from zonecast.schemas import TABLES
+from zonecast.sources import files
 
 # A stream that has fallen behind catches up in batches of about this much input.
 BATCH_BYTES = 256 * 2**30
@@ -25,6 +27,8 @@ def stream_files(
     spark: SparkSession, folder: str, pattern: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files in ``folder`` that match ``pattern``, or lie in a match."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"There is no folder {folder} to read a stream from")
     # By default Spark would skip a file that arrives with a modification time over a week old.
     reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # The braces make even a plain name a glob, which may then be a single file or not exist yet.
@@ -39,5 +43,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 def save_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``<folder>/<name>`` as Snappy Parquet in place of earlier output, and read it back."""
     path = f"{folder}/{name}"
+    files.require_own_output(rows.sparkSession, path, r"part-.*\.parquet|\w+=.*|_COMPLETE\.json")
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

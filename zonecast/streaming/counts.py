@@ -100,15 +100,15 @@ class ClosedBins(StreamJob):
         # The test that every trip takes compares dates; only the rejected have their month written out.
         named_month = "IF(length(file_month) = 7, try_cast(file_month AS DATE), NULL)"
         on_time = F.expr(f"coalesce(trunc(date(pickup_ts), 'MONTH') = {named_month}, false)")
-        counts = on_time & ~file_month.isin(self.result.parts)
+        accepted = on_time & ~file_month.isin(self.result.parts)
         reason = (
             F.when(F.isnull("pickup_ts"), "undated")
             .when(month < file_month, "late")
             .when(month > file_month, "future_dated")
             .otherwise("month_closed")
         )
-        self.set_aside.append(batch.where(~counts).withColumn("reason", reason), change)
-        add_counts(self.counted, count_trips(batch.where(counts)), change)
+        self.set_aside.append(batch.where(~accepted).withColumn("reason", reason), change)
+        add_counts(self.counted, count_trips(batch.where(accepted)), change)
 
     def publish(self, landing: TripFolder) -> None:
         """Read what has landed, then close the months that every feed has delivered or gone past."""

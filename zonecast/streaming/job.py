@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.errors import MissingInputError
 from zonecast.model.forecaster import Forecaster
+from zonecast.sources import files
 from zonecast.sources.stored import Change, StoredTable
 
 
@@ -27,6 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, change: Change) -> None:
@@ -38,11 +41,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as '1 minute', or else until it has caught up."""
+        progress = f"{self.folder}/checkpoint"
+        if any(table.version for table in self._tables) and not files.exists(self.spark, progress):
+            raise MissingInputError(f"{progress} is gone, so rows would be counted twice; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.select(*self.columns)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Change("batch", number)))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )
@@ -53,7 +59,9 @@ class StreamJob(ABC):
         return self.read()
 
     def table(self, name: str, schema: str, key: list[str], part: Column) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, part)
+        """Open one of the job's own tables."""
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, key, part))
+        return self._tables[-1]
 
     def pinned_model(self, model_dir: str) -> Forecaster:
         """The saved model as it was when this job first ran, even if it has since been replaced."""
