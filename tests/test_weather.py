@@ -1,14 +1,19 @@
-"""The two time axes of a response, and the stored archive."""
+"""The two time axes of a response, the stored archive and the local clock."""
 
 import json
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from tests.builders import night
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.odd_rows import epoch
+from tests.odd_rows import at, epoch
 from zonecast.jobs.weather import CityWeather, WeatherArchive
+from zonecast.operators.enrichment import with_local_weather
 from zonecast.plans.weather_sql import HOURLY_ARCHIVE
+from zonecast.schemas import TABLES
+from zonecast.session import small_table
 from zonecast.sources.tables import read_table
 
 
@@ -48,3 +53,22 @@ def test_the_archive_does_not_depend_on_how_responses_are_delivered(spark, odd_d
     assert_same_rows(archive.read(), run_sql(odd_dir, HOURLY_ARCHIVE))
     reasons = rows_of(archive.quarantine.read().where("location_id = 'broken'"), "reason")
     assert reasons == [("no_data",), ("no_data",), ("off_the_hour",), ("wrong_span",)]
+
+
+@pytest.mark.parametrize(
+    ("timezone", "day"),
+    [("America/New_York", "2025-03-09"), ("America/New_York", "2025-11-02"), ("Australia/Lord_Howe", "2025-04-06")],
+)
+def test_local_bins_take_their_true_hour_across_clock_changes(spark, timezone, day):
+    start, zone = epoch(day) - 86400, ZoneInfo(timezone)
+    response = (1, "city", 0.0, 0.0, at(day), start, start + 72 * 3600, [1.0] * 72, [0.0] * 72)
+    bins = [at(day) + timedelta(minutes=15 * number) for number in range(24)]
+
+    def true_hour(local: datetime) -> datetime | None:
+        instant = local.replace(tzinfo=zone).astimezone(UTC)
+        exists = instant.astimezone(zone).replace(tzinfo=None) == local
+        return instant.replace(minute=0, tzinfo=None) if exists else None
+
+    panel = small_table(spark, [(time,) for time in bins], "time_bin TIMESTAMP_NTZ")
+    joined = with_local_weather(panel, small_table(spark, [response], TABLES["weather_responses"]), timezone=timezone)
+    assert rows_of(joined, "time_bin", "weather_ts") == [(time, true_hour(time)) for time in bins]

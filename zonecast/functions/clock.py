@@ -92,17 +92,6 @@ def month_label(ts: Column | str) -> Column:
     return F.substring_index(day_label(ts), "-", 2)
 
 
-def utc_hour(local_ts: Column | str, timezone: str) -> Column:
-    """The start of the UTC hour that holds a local clock time.
-
-    A time that the clock shows twice means the earlier instant; a skipped time gives null.
-    """
-    zone, utc = F.lit(timezone), F.lit("UTC")
-    instant = F.convert_timezone(zone, utc, local_ts)
-    hour_start = F.to_date(instant).cast("timestamp_ntz") + minutes(60) * F.hour(instant)
-    return F.when(F.convert_timezone(utc, zone, instant) == _column(local_ts), hour_start)
-
-
 def hour_cycle(hour: Column | str) -> dict[str, Column]:
     """The hour as a point on a circle, so that 23:00 lies next to midnight."""
     angle = math.tau * _column(hour) / 24

@@ -1,14 +1,14 @@
 """Join weather to panel rows and assemble the model's input.
 
 No join here is forced to broadcast. Spark broadcasts the weather when its size is under the
-session's threshold and shuffles it otherwise, and an hour never matches more than four rows a zone.
+session's threshold and shuffles it otherwise, and a bin never matches more than one row a zone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.defaults import CITY_LOCATION, CITY_TIMEZONE
-from zonecast.functions.clock import utc_hour
+from zonecast.defaults import BIN_MINUTES, CITY_LOCATION, CITY_TIMEZONE
+from zonecast.functions import clock
 from zonecast.operators.events import with_event_count
 from zonecast.operators.features import with_history, with_hour_cycle
 from zonecast.operators.panel import zone_panel
@@ -33,13 +33,28 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[*MODEL_FEATURES, LABEL]).selectExpr(*PANEL_KEY, "split", *MODEL_FEATURES, LABEL)
 
 
+def _by_local_bin(responses: DataFrame, timezone: str) -> DataFrame:
+    """The hourly archive with one row per local ``time_bin`` that lies in each UTC hour.
+
+    Clocks are converted on this side of the joins, which is smaller by the number of zones. A bin
+    that the local clock shows twice belongs to the earlier hour, and one that it skips to none.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(timezone), "instant")
+    instants = F.sequence("obs_ts", F.col("obs_ts") + clock.minutes(60 - BIN_MINUTES), clock.minutes(BIN_MINUTES))
+    return (
+        hourly_archive(responses)
+        .withColumn("instant", F.explode(instants))
+        .withColumn("time_bin", clock.bin_time(clock.boundary_number(local)))
+        .where(F.convert_timezone(F.lit(timezone), F.lit("UTC"), "time_bin") >= F.col("instant"))
+    )
+
+
 def with_local_weather(
     panel: DataFrame, responses: DataFrame, location: str = CITY_LOCATION, timezone: str = CITY_TIMEZONE
 ) -> DataFrame:
     """Add the weather of the UTC hour that each bin really lies in, and that hour as ``weather_ts``."""
-    archive = hourly_archive(responses.where(F.col("location_id") == location))
-    weather = archive.selectExpr("obs_ts AS weather_ts", "temp", "precip")
-    return panel.join(weather, utc_hour("time_bin", timezone) == F.col("weather_ts"), "left")
+    weather = _by_local_bin(responses.where(F.col("location_id") == location), timezone)
+    return panel.join(weather.selectExpr("time_bin", "obs_ts AS weather_ts", "temp", "precip"), "time_bin", "left")
 
 
 def with_zone_weather(
@@ -53,17 +68,16 @@ def with_zone_weather(
     points = zones.selectExpr("zone_id AS zone", "location_id")
 
     def readings(chosen: DataFrame, name: str) -> DataFrame:
-        archive = hourly_archive(chosen).dropna(subset=["temp", "precip"])
-        return archive.selectExpr("location_id", "obs_ts", f"struct(location_id, temp, precip) AS {name}")
+        archive = _by_local_bin(chosen, timezone).dropna(subset=["temp", "precip"])
+        return archive.selectExpr("location_id", "time_bin", f"struct(location_id, temp, precip) AS {name}")
 
     # Locations that no zone uses are dropped before their arrays are unpacked.
     own = readings(responses.join(points, "location_id", "left_semi"), "own")
     shared = readings(responses.where(F.col("location_id") == fallback), "shared").drop("location_id")
     return (
-        panel.withColumn("obs_ts", utc_hour("time_bin", timezone))
-        .join(points, "zone", "left")
-        .join(own, ["location_id", "obs_ts"], "left")
-        .join(shared, "obs_ts", "left")
+        panel.join(points, "zone", "left")
+        .join(own, ["location_id", "time_bin"], "left")
+        .join(shared, "time_bin", "left")
         .withColumn("reading", F.coalesce("own", "shared"))
         .selectExpr(*panel.columns, "reading.*")
     )
