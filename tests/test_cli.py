@@ -1,10 +1,11 @@
 """The command line, from monthly files to answered requests."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
-from zonecast.cli import build_parser, main
+from zonecast.cli import build_parser, main, ready_made_queries
 from zonecast.plans.inputs import trip_tables
 from zonecast.sources.landing import deliver_all
 
@@ -45,3 +46,8 @@ def test_help_is_shown(words):
     with pytest.raises(SystemExit) as stop:
         build_parser().parse_args(words)
     assert stop.value.code == 0
+
+
+def test_every_query_is_in_the_catalogue():
+    catalogue = Path(__file__).parents[1].joinpath("QUERIES.md").read_text()
+    assert [query.__name__ for query in ready_made_queries() if f"`{query.__name__}`" not in catalogue] == []
