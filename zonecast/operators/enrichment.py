@@ -1,7 +1,7 @@
 """Join weather to panel rows and assemble the model's input.
 
-No join here is forced to broadcast. Spark broadcasts the weather when its size is under the
-session's threshold and shuffles it otherwise, and a bin never matches more than one row a zone.
+One location's weather has at most 96 rows a day, and Spark broadcasts it while it is under the
+session's threshold. Shuffling it is safe too, since a bin never matches more than one row a zone.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,13 @@ from zonecast.operators.features import with_history, with_hour_cycle
 from zonecast.operators.panel import zone_panel
 from zonecast.operators.weather import hourly_archive
 from zonecast.schemas import DEMAND_LAGS, LABEL, MODEL_FEATURES, PANEL_KEY
+from zonecast.session import broadcast_if_small
 
 EXTENDED_FEATURES = [*MODEL_FEATURES, *DEMAND_LAGS, "event_count"]
 
+# Spark's size estimate overlooks that arrays are unpacked, so many locations' readings are counted.
+_MOST_READINGS = 500_000
+
 
 def with_model_features(features: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the 15-minute city weather, matched on the bare clock value, and the hour's cycle."""
@@ -76,7 +80,7 @@ def with_zone_weather(
     shared = readings(responses.where(F.col("location_id") == fallback), "shared").drop("location_id")
     return (
         panel.join(points, "zone", "left")
-        .join(own, ["location_id", "time_bin"], "left")
+        .join(broadcast_if_small(own, _MOST_READINGS), ["location_id", "time_bin"], "left")
         .join(shared, "time_bin", "left")
         .withColumn("reading", F.coalesce("own", "shared"))
         .selectExpr(*panel.columns, "reading.*")

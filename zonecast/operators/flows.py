@@ -108,13 +108,13 @@ def flow_equilibrium(trips: DataFrame, follow: float = 0.85, tolerance: float =
     shares = links.where("source IS NULL").selectExpr(
         "target AS zone", "chance AS share", f"IF(target IS NULL, 1 / {zone_count}, 0) AS previous"
     )
-    error = 1.0
+    error = 2.0
     while error > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
             shares = step(shares)
         shares = checkpoint(shares)
         change, in_zones = shares.selectExpr("sum(abs(share - previous))", "sum(IF(zone IS NULL, 0, share))").first()
-        error = (change or 0.0) * follow / (1 - follow)
+        error = min(error * follow**_STEPS_PER_CHECKPOINT, (change or 0.0) * follow / (1 - follow))
     return zones.join(shares, "zone").select(
         "zone",
         (F.col("share") / in_zones).alias("driver_share"),

@@ -58,7 +58,7 @@ def demand_spikes(
 
     The usual demand is the mean over the previous ``weeks``, in which empty bins count as zero.
     ``score`` is the excess in Poisson standard deviations, damped where trips are few. The period's
-    first weeks have nothing to be compared with and are not judged.
+    first weeks have nothing to be compared with and are left out.
     """
     earlier = " + ".join(f"coalesce({bins_back('demand', n * BINS_PER_WEEK)}, 0)" for n in range(1, weeks + 1))
     return (

@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Materialise a join side whose rows have a fixed width, and broadcast it if it has few enough.
+    """Materialise a join side of short rows, and broadcast it if there are few enough of them.
 
     A larger side is shuffled, and adaptive execution can then split the other side's hot keys.
     """

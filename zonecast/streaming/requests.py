@@ -56,9 +56,9 @@ class RequestHealth(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         verdicts = {"valid": F.expr(VALID), "flagged": F.size(out_of_range_fields()) > 0}
         parsed = distinct_requests(batch).withColumns(verdicts)
-        with staged(parsed.selectExpr("request_id", "received_at", "deliveries", *verdicts)) as judged:
-            known = self.seen.read(self.seen.parts_of(judged)).selectExpr("request_id", "false AS is_new")
-            requests = judged.join(known, "request_id", "left").fillna(True, "is_new")
+        with staged(parsed.selectExpr("request_id", "received_at", "deliveries", *verdicts)) as checked:
+            known = self.seen.read(self.seen.parts_of(checked)).selectExpr("request_id", "false AS is_new")
+            requests = checked.join(known, "request_id", "left").fillna(True, "is_new")
             tallies = requests.groupBy(bin_start("received_at", 60).alias("hour_start")).agg(
                 F.expr("sum(deliveries) AS deliveries"),
                 F.expr("count_if(is_new) AS requests"),

@@ -44,8 +44,8 @@ class SurgeAlerts(CountingJob):
         high, was_high = f"der >= {self.threshold}D", f"coalesce(lag_der_1 >= {self.threshold}D, false)"
         alert = f"IF(({high}) = {was_high}, NULL, IF({high}, 'raise', 'clear')) AS alert"
         self.features.add(count_trips(batch), change)
-        judged = self.features.latest_changes().selectExpr(*PANEL_KEY, alert, "der", "lag_der_1 AS previous_der")
-        self.result.upsert(judged, change, keep="alert IS NOT NULL")
+        verdicts = self.features.latest_changes().selectExpr(*PANEL_KEY, alert, "der", "lag_der_1 AS previous_der")
+        self.result.upsert(verdicts, change, keep="alert IS NOT NULL")
 
 
 class ZoneForecasts(CountingJob):
