@@ -25,7 +25,7 @@ class FeatureStore:
     """Every panel row with its features, and the table version in which it last changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, _SCHEMA, PANEL_KEY, month_label("time_bin"))
+        self.table = StoredTable(spark, folder, _SCHEMA, PANEL_KEY, month_label("time_bin"), order=["edge"])
 
     def read(self, changed_after: int = 0) -> DataFrame:
         """All rows, or those that have changed since the table had the given version."""

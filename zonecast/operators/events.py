@@ -71,7 +71,9 @@ def _with_trips_before(marks: DataFrame, trips: DataFrame) -> DataFrame:
     Only clock hours that hold a mark are counted, which is enough for marks at most an hour apart.
     """
     line = ["zone", "arriving"]
-    ends = trips.selectExpr("stack(2, dropoff_zone, true, dropoff_ts, pickup_zone, false, pickup_ts)").toDF(*line, "ts")
+    ends = trips.selectExpr("*", "explode(array(true, false)) AS arriving").selectExpr(
+        "IF(arriving, dropoff_zone, pickup_zone) AS zone", "arriving", "IF(arriving, dropoff_ts, pickup_ts) AS ts"
+    )
     clock_hour = clock.bin_start("ts", 60).alias("clock_hour")
     moments = (
         ends.select("*", clock_hour)

@@ -26,11 +26,16 @@ def trip_sides(trips: DataFrame, supply_time: str = "pickup", keep: Sequence[str
     """
     if supply_time not in _SUPPLY_TIMES:
         raise ValueError(f"supply_time must be one of {list(_SUPPLY_TIMES)}, not {supply_time!r}")
-    supply_ts = _SUPPLY_TIMES[supply_time]
-    sides = f"stack(2, pickup_zone, pickup_ts, 1, 0, dropoff_zone, {supply_ts}, 0, 1)"
+    # Exploding a constant builds nothing per trip, which makes it faster here than `stack`.
     return (
-        trips.where(f"pickup_ts IS NOT NULL OR {supply_ts} IS NOT NULL")
-        .selectExpr(*keep, f"{sides} AS (zone, ts, demand, supply)")
+        trips.selectExpr("*", "explode(array(1, 0)) AS demand")
+        .selectExpr(
+            *keep,
+            "IF(demand = 1, pickup_zone, dropoff_zone) AS zone",
+            f"IF(demand = 1, pickup_ts, {_SUPPLY_TIMES[supply_time]}) AS ts",
+            "demand",
+            "1 - demand AS supply",
+        )
         .where("zone IS NOT NULL AND ts IS NOT NULL")
     )
 

@@ -1,8 +1,9 @@
 """Weather: checking the stored responses, building series from them, and joining them to the panel."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonecast.functions.clock import within
+from zonecast.functions.clock import moment
 from zonecast.jobs.weather import WeatherArchive
 from zonecast.operators import enrichment, profiles, weather
 from zonecast.plans.inputs import city_weather, panel_rows
@@ -30,13 +31,15 @@ def weather_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.unpack_samples(_responses(spark, data_dir)).drop("fetched_at")
 
 
-def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the responses into a stored hourly archive, one calendar quarter of fetches at a time."""
-    archive = WeatherArchive(spark, new_run_folder(spark, "weather-archive"))
-    responses = _responses(spark, data_dir)
-    quarters = responses.selectExpr("to_timestamp_ntz(trunc(date(fetched_at), 'QUARTER')) AS opens").distinct()
-    for opens, closes in sorted(quarters.selectExpr("opens", "opens + INTERVAL 3 MONTHS").collect()):
-        archive.load(responses.where(within("fetched_at", opens, closes)), f"quarter of {opens.date()}")
+def weather_archive_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Merge the responses into a stored hourly archive, in deliveries that follow the order of fetching."""
+    archive, responses = WeatherArchive(spark, new_run_folder(spark, "weather-archive")), _responses(spark, data_dir)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts, newest = responses.agg(F.percentile_approx("fetched_at", shares or [1.0]), F.max("fetched_at")).first()
+    for last_fetch in sorted({*cuts, newest}) if newest else []:
+        due = F.col("fetched_at") <= moment(last_fetch)
+        archive.load(responses.where(due), f"fetched by {last_fetch}")
+        responses = responses.where(~due)
     return archive.read()
 
 

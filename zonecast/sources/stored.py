@@ -52,14 +52,20 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StoredTable:
-    """``key`` identifies a row. ``part`` names its division, and must be equal for equal keys."""
+    """``key`` identifies a row. ``part`` names its division, and must be equal for equal keys.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: Column):
+    Files are sorted by ``order``, so that a filter on those columns skips most of their pages.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: Column, order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._columns = StructType.fromDDL(schema).names
         self._part = part
+        self._order = order
         self._own_folders = files.OwnFolders(spark, f"{path}/data")
         self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
         empty = {"version": 0, "schema": schema, "folders": {}, "applied": {}, "last_written": []}
@@ -146,7 +152,8 @@ class StoredTable:
         name = self._own_folders.new_name()
         target = f"{self.path}/data/{name}"
         # Rebalancing gives small divisions one file each and splits large ones over many tasks.
-        rows.selectExpr(*self._columns, "part").hint("rebalance", "part").write.partitionBy("part").parquet(target)
+        balanced = rows.selectExpr(*self._columns, "part").hint("rebalance", "part")
+        balanced.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(target)
         written = [entry.name.removeprefix("part=") for entry in files.glob(self.spark, f"{target}/part=*")]
 
         folders = {part: names for part, names in self._manifest["folders"].items() if part not in replaced}
