@@ -46,19 +46,20 @@ def _flaws(start: datetime, end: datetime) -> dict[str, Column]:
     }
 
 
+def _content(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name != "file_month"]
+
+
 def _distinct_trips(feed: Feed, rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per trip that differs in more than its file, with its ``copies`` and whole ``record``.
+    """One row per trip that differs in more than its file, with its ``copies`` and the common columns.
 
     Copies are counted before the shuffle, so a row repeated any number of times travels once per task.
     """
-    content = [name for name in rows.columns if name != "file_month"]
-    shared = [column for column in common_columns(feed) if column != "file_month"]
-    # Taken as a date, because the maximum of a text would force a sort of all rows.
-    last_delivery = clock.month_label(F.expr("max(try_cast(file_month AS DATE))"))
+    # The last month is taken as a date, because the maximum of a text would force a sort of all rows.
     trips = (
-        rows.groupBy(*content)
-        .agg(F.expr("count(*) AS copies"), last_delivery.alias("last_delivery"))
-        .selectExpr(*shared, "copies", "last_delivery", f"struct({', '.join(content)}) AS record")
+        rows.groupBy(*_content(rows))
+        .agg(F.expr("count(*) AS copies"), F.expr("max(try_cast(file_month AS DATE)) AS last_month"))
+        .selectExpr("*", *(column for column in common_columns(feed) if column != "file_month"))
     )
     for side in ("pickup_zone", "dropoff_zone"):
         trips = trips.join(zones.selectExpr(f"zone_id AS known_{side}"), F.expr(f"{side} = known_{side}"), "left")
@@ -83,20 +84,32 @@ def screen_trips(
 ) -> DataFrame:
     """Every input row, accepted (``reason`` is null) or rejected for its first flaw or as a copy.
 
-    A result row stands for ``row_count`` equal input rows. Rejected ones keep all their columns in
-    ``record``, as JSON, because the feeds have different schemas.
+    A result row stands for ``row_count`` equal input rows. Accepted ones keep what the panel needs.
+    Rejected ones keep all their columns in ``record``, as JSON, because the feeds' schemas differ.
     """
     first_flaw = F.coalesce(*(F.when(condition, name) for name, condition in _flaws(start, end).items()))
-    verdicts = f"""stack(2,
-        flaw, IF(flaw IS NULL, 1L, copies),
-        '{SURPLUS_COPY}', IF(flaw IS NULL, copies - 1, 0L)) AS (reason, row_count)"""
-    as_json = """to_json(record, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"""
-    shared = ["feed", "last_delivery", "pickup_ts", "dropoff_ts", "pickup_zone", "dropoff_zone"]
-    return union_all(
-        _distinct_trips(feed, rows, zones)
-        .withColumn("flaw", first_flaw)
-        .selectExpr("*", verdicts)
-        .where("row_count > 0")
-        .selectExpr(*shared, "reason", "row_count", f"IF(reason IS NULL, NULL, {as_json}) AS record")
-        for feed, rows in feeds.items()
-    )
+    verdict = {
+        "reason": F.expr(f"IF(surplus, '{SURPLUS_COPY}', flaw)"),
+        "row_count": F.expr("CASE WHEN surplus THEN copies - 1 WHEN flaw IS NULL THEN 1 ELSE copies END"),
+    }
+    rejected = F.isnotnull("reason")
+
+    def screened(feed: Feed, rows: DataFrame) -> DataFrame:
+        record = F.to_json(F.struct(*_content(rows)), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        return (
+            _distinct_trips(feed, rows, zones)
+            .withColumn("flaw", first_flaw)
+            .selectExpr("*", "explode(IF(flaw IS NULL AND copies > 1, array(false, true), array(false))) AS surplus")
+            .withColumns(verdict)
+            .select(
+                "feed",
+                "pickup_ts",
+                "pickup_zone",
+                "dropoff_zone",
+                *verdict,
+                F.when(rejected, clock.month_label("last_month")).alias("last_delivery"),
+                F.when(rejected, record).alias("record"),
+            )
+        )
+
+    return union_all(screened(feed, rows) for feed, rows in feeds.items())
