@@ -56,10 +56,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     """Materialise a join side of short rows, and broadcast it if there are few enough of them.
 
-    A larger side is shuffled, and adaptive execution can then split the other side's hot keys.
+    A larger side is shuffled, and adaptive execution can then split the other side's hot keys. So is
+    any side in a session that has turned broadcasts off.
     """
     rows = checkpoint(rows)
-    return rows.hint("broadcast" if rows.count() <= most_rows else "merge")
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows.hint("broadcast" if allowed and rows.count() <= most_rows else "merge")
 
 
 @contextmanager
