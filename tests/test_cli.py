@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import YELLOW_NIGHT, write_night, write_trip_file
 from zonecast.cli import build_parser, main, ready_made_queries
 from zonecast.plans.inputs import trip_tables
 from zonecast.sources.landing import deliver_all
+from zonecast.sources.stored import read_stored
 
 TRAIN = """train --processed {tmp}/tables --weather {data}/weather_responses.parquet
     --model {tmp}/model --trees 2 --depth 2"""
@@ -31,6 +33,18 @@ def test_prepare_train_and_score(spark, run, sample_dir, tmp_path, caplog, capsy
     assert spark.read.parquet(f"{tmp_path}/answers/scores").where("prediction IS NOT NULL").count() > 100
 
 
+def test_a_monthly_file_is_loaded_withdrawn_and_corrected(spark, run, tmp_path):
+    def demand_after(line: str) -> int:
+        assert run(f"{line} --store {{tmp}}/panel") == 0
+        return read_stored(spark, f"{tmp_path}/panel").groupBy().sum("demand").first()[0]
+
+    write_night(tmp_path / "in")
+    assert demand_after("load-trips --trips {tmp}/in") == 12
+    assert demand_after("withdraw-trips --feed yellow --month 2025-02") == 6
+    write_trip_file(tmp_path / "in" / "yellow_tripdata_2025-02.parquet", YELLOW_NIGHT[:2])
+    assert demand_after("correct-trips --trips {tmp}/in --feed yellow --month 2025-02 --revision 1") == 8
+
+
 def test_training_without_tables_fails_with_advice(run, capsys):
     assert run(TRAIN) == 1
     assert "run the prepare job first" in capsys.readouterr().err

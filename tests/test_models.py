@@ -260,6 +260,17 @@ def test_a_model_is_replaced_when_the_market_turns_and_survives_restarts(spark,
     assert rows_of(served) == [(1, nth_bin(1198)), (3, nth_bin(1399))]
 
 
+def test_a_challenger_that_does_worse_is_rejected(spark, odd_dir, tmp_path):
+    # The second policy retrains whatever the error, and its challenger is a single leaf.
+    policies = [RefreshPolicy(settings=Boosting(1, 2)), RefreshPolicy(tolerance=-1, settings=Boosting(1, 0))]
+    for number, policy in enumerate(policies):
+        bins = range(300 * number, 300 * (number + 1))
+        rides = [(nth_bin(n), None, 1, None if ride else 1) for n in bins for ride in range(1 + n % 2 * 4 + n % 7 // 6)]
+        job = ModelRefresh(spark, str(tmp_path), city_weather(odd_dir), policy)
+        job.apply(trip_table(spark, rides), Change("batch", number))
+    assert rows_of(job.read(), "batch", "action", "serving_model") == [(0, "first_model", 0), (1, "reject", 0)]
+
+
 def test_a_future_dated_trip_does_not_hide_later_outcomes_from_the_watch(spark, odd_dir):
     decisions = streams.stream_model_refresh(spark, odd_dir, RefreshPolicy(settings=Boosting(1, 2)))
     assert rows_of(decisions, "batch", "isnotnull(live_mae)") == [(0, False), (1, False), (2, True), (3, True)]

@@ -49,6 +49,7 @@ _OPTIONS = {
     "store": dict(required=True, help="folder in which the job keeps its tables from run to run"),
     "feed": dict(required=True, choices=[feed.name for feed in FEEDS]),
     "month": dict(required=True, help="YYYY-MM"),
+    "revision": dict(required=True, type=int, help="1 for a file's first correction, and so on"),
     "every": dict(help="keep running at this interval, such as '1 minute', instead of stopping when caught up"),
     "data": dict(required=True, help="folder with one Parquet table per input"),
 }
@@ -124,6 +125,13 @@ def withdraw_trips(spark: SparkSession, args: Arguments) -> None:
     PanelStore(spark, args.store).withdraw(Delivery(args.feed, args.month)).groupBy("action").count().show()
 
 
+@_command(*_TRIPS, "store", "feed", "month", "revision")
+def correct_trips(spark: SparkSession, args: Arguments) -> None:
+    """Load a corrected monthly file in place of its earlier revision."""
+    loaded = PanelStore(spark, args.store).load(_trips(spark, args), [Delivery(args.feed, args.month)], args.revision)
+    print(f"Revision {args.revision} {'is now loaded' if loaded else 'was skipped, since it is not new'}")
+
+
 @_command("weather", "store")
 def load_weather(spark: SparkSession, args: Arguments) -> None:
     """Merge a file of weather responses into the hourly archive, once per path."""

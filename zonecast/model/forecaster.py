@@ -80,10 +80,12 @@ class Forecaster:
 
     def save(self, model_dir: str, **notes) -> None:
         """Save in place of an earlier copy. The card is written last and marks the copy as whole."""
-        self.pipeline.write().overwrite().save(f"{model_dir}/pipeline")
+        spark, path = SparkSession.active(), f"{model_dir}/pipeline"
+        files.require_own_output(spark, path, r"metadata|stages|card\.json")
+        self.pipeline.write().overwrite().save(path)
         settings = {p.name: value for p, value in self._trees.extractParamMap().items() if self._trees.isSet(p)}
         card = {"features": self.features, "settings": settings, **notes}
-        files.publish_record(SparkSession.active(), self._card_path(model_dir), card)
+        files.publish_record(spark, self._card_path(model_dir), card)
 
     @property
     def features(self) -> list[str]:
