@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from zonecast.functions import clock
 from zonecast.operators.flows import ROUTE, route_counts
 
-# A quantile's rank is off by at most 1 / RANK_ACCURACY of its group.
-RANK_ACCURACY = 250
+# A quantile's rank is off by about 1 / RANK_ACCURACY of its group, or twice that after many merges.
+RANK_ACCURACY = 1000
 # A day's sketch keeps 2**14 route hashes: exact up to that many routes, then within about 0.8%.
 ROUTE_SKETCH_BITS = 14
 
