@@ -38,6 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and return its full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match ``pattern``, sorted by path."""
     system, location = _locate(spark, pattern)
