@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def edited(text: str, seed: int, changes: int) -> str:
 def odd_documents(first_id: int = 9000) -> list[tuple]:
     """Nulls, blanks, unusual characters, a very long text, and repeated rows and ids."""
     shared = prose(1, 40)
-    texts = [None, "", " \t\n\x0b", "One", "one", "\U0001f600   ü\x00" * 30, "a" * 3000, prose(2, 30_000), shared]
+    texts = [None, "", " \t\n\x0b", "One", "one", "\U0001f600   ü\x00" * 30, "z" * 3000, prose(2, 30_000), shared]
     rows = list(enumerate(texts, first_id))
     return [*rows, rows[-1], (rows[-1][0], prose(3, 40)), (None, shared), (None, prose(4, 40)), (None, None)]
 
@@ -45,3 +46,16 @@ def assert_extras_survive(result: DataFrame) -> None:
 
 def rank(doc_id: int | None) -> float:
     return float("inf") if doc_id is None else doc_id
+
+
+def assert_gradients_match(loss, values: dict[str, np.ndarray], gradients: dict[str, np.ndarray]) -> None:
+    """Compare each gradient with the change in ``loss()`` along a random direction."""
+    draw = np.random.default_rng(0)
+    for name, value in values.items():
+        nudge = 1e-6 * draw.normal(size=value.shape)
+        value += nudge
+        above = loss()
+        value -= 2 * nudge
+        below = loss()
+        value += nudge
+        np.testing.assert_allclose(np.sum(gradients[name] * nudge), (above - below) / 2, rtol=1e-4, err_msg=name)

@@ -51,7 +51,7 @@ def test_equals_brute_force_with_odd_rows(spark, length, options):
     base, passage, long_text = prose(10, 200), prose(11, 25), prose(2, 30_000)
     rows = [(i, edited(base, i, i % 4)) for i in range(-3, 12)]
     rows += [(100 + i, f"{prose(100 + i, 12)} {passage} {prose(200 + i, i)}") for i in range(30)]
-    rows += [(300, "ab" * 400), (301, "ba" * 90), (302, "a" * 70), (9999, long_text[55_000:125_000])]
+    rows += [(300, "ab" * 400), (301, "ba" * 90), (302, "z" * 70), (9999, long_text[55_000:125_000])]
     assert_equals_brute_force(spark, rows + odd_documents(), length, **options)
 
 

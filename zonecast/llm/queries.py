@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.decontamination import find_contamination
 from zonecast.llm.jaccard import near_duplicate_classes
+from zonecast.llm.language_model import score_documents
 from zonecast.llm.mixing import Level, mix_sources
 from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.rows import text_or_empty
+from zonecast.llm.secrets import PATTERNS, find_secrets
+from zonecast.llm.toxicity import fit_toxicity, score_toxicity
+from zonecast.llm.warc import page_index, read_archives, write_archives
+from zonecast.session import new_run_folder
 
 # The standard mixture. Every source that is not listed belongs to the web.
 DOMAIN_SOURCES = {
@@ -57,3 +63,53 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 85% Jaccard similarity between four-word shingles."""
     classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
     return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model and a baseline that learn from six folds of seven."""
+    held_out = fold_of(7).eqNullSafe(2)
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a classifier that learns from the labels of four folds of five."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), fold_of(5).eqNullSafe(0)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document gives away, and how much of the best covered one."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id", "contaminated", "nvl(array_max(leaks.coverage), 0D) AS coverage", "leaks.item_id AS item_ids"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with equal payloads stored once, and describe each as it is read back."""
+    folder = new_run_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return page_index(read_archives(spark, folder))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
