@@ -27,8 +27,8 @@ from zonecast.llm.words import Words, plain_words, shingles
 _GRAM_SIZES = (3, 4, 5, 6, 7)
 _EVIDENCE_BITS, _WORD_ROWS, _TRIGRAM_ROWS = 21, 2**15, 2**13
 # A feature starts as if this many examples held it, toxic and clean in their overall proportion.
-_PRIOR_EXAMPLES = 8.0
-_EMBEDDING_RATE = 0.3
+_PRIOR_EXAMPLES = 24.0
+_EMBEDDING_RATE = 0.05
 _SLICE_BYTES = 2 * 2**20
 _SCORING_WINDOWS = 512
 
