@@ -87,7 +87,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
     parts = -(-np.maximum(ends - starts, 0) // _FRAGMENT_WINDOWS)
     run = segment_of(parts)
     starts = starts[run] + ranges(0, parts) * _FRAGMENT_WINDOWS
-    return piece[run], starts, np.minimum(ends[run] - starts, _FRAGMENT_WINDOWS), anchors[starts]
+    # Minima crowd towards zero, so they are scrambled again before they choose a shard.
+    return piece[run], starts, np.minimum(ends[run] - starts, _FRAGMENT_WINDOWS), mix(anchors[starts])
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
