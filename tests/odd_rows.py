@@ -76,6 +76,7 @@ BODIES = [
     request_body(hour=[12]),
     request_body(extra={"hour": 99}, lagDER15=1e300),
     request_body().replace("temp", "Temp"),
+    *(request_body(hour=hour) for hour in (1e308, -1e308, 25.5, -1)),
 ]
 
 TEXTS = [

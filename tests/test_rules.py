@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tests.odd_rows import BODIES, request_body
 from zonecast.functions import surge, text
 from zonecast.functions.clock import hour_cycle
@@ -58,7 +59,7 @@ def test_leading_number(spark):
 def test_label_rounds_the_exact_binary_value(spark):
     cases = {1.005: "1.00x", 0.005: "0.01x", 0.125: "0.13x", -0.125: "-0.13x", -0.001: "-0.00x", -0.0: "0.00x"}
     cases |= {-math.inf: "-Infinityx", math.nan: "NaNx", None: None}
-    for value in [n / 200 for n in range(1, 600)] + [1e23, 1.7e308, 5e-324]:
+    for value in [n / 200 for n in range(1, 600)] + [9.999, 2.0**52 - 0.5, 9.9e17, 1e18, 1e23, 1.7e308, 5e-324]:
         cases.setdefault(value, f"{Decimal(value).quantize(Decimal('0.01'), ROUND_HALF_UP, Context(prec=400))}x")
     assert evaluate(spark, "DOUBLE", cases, text.ratio_label(F.col("x"))) == list(cases.values())
 
@@ -91,7 +92,19 @@ def test_request_parsing_agrees_with_a_strict_json_parser(spark):
     for _ in range(3000):
         at = chance.randrange(len(sound))
         bodies.append(sound[:at] + chance.choice([*'{}[],:"\\ \n.e-0x', ""]) + sound[at + chance.randrange(3) :])
+    # The same bodies again with a number that is too long for Spark's parser, so that the second reading judges them.
+    bodies += [body.replace("{", f'{{"serial": {"7" * 1200}, ', 1) for body in bodies if body]
 
     parsed = parse_requests(small_table(spark, enumerate(bodies), "request_id INT, body STRING"))
     results = parsed.orderBy("request_id").drop("request_id", "body").collect()
     assert [(body, row) for body, row in zip(bodies, results, strict=True) if tuple(row) != parse_in_python(body)] == []
+
+
+def test_very_long_numbers_and_deep_nesting_are_valid(spark):
+    # These bodies are made up; the last lacks one closing bracket.
+    values = ["2." + "5" + "0" * 1200, f'3, "x": {"[" * 1200}{"]" * 1200}', f'4, "x": {"[" * 10**5}{"]" * 10**5}']
+    values += ["9" * 1200, f'5, "x": {"[" * 1200}{"]" * 1199}']
+    bodies = [request_body(hour="?").replace('"?"', value) for value in values]
+    parsed = parse_requests(small_table(spark, enumerate(bodies), "request_id INT, body STRING"))
+    expected = [("valid", 2.5), ("valid", 3), ("valid", 4), ("incomplete", None), ("malformed", None)]
+    assert [row[1:] for row in rows_of(parsed, "request_id", "status", "hour")] == expected

@@ -94,5 +94,6 @@ def month_label(ts: Column | str) -> Column:
 
 def hour_cycle(hour: Column | str) -> dict[str, Column]:
     """The hour as a point on a circle, so that 23:00 lies next to midnight."""
-    angle = math.tau * _column(hour) / 24
+    # Whole days come off first, since a huge hour would overflow to an angle without a sine.
+    angle = math.tau * F.pmod(_column(hour), F.lit(24)) / 24
     return {"hour_sin": F.sin(angle), "hour_cos": F.cos(angle)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _LEADING_NUMBER = r"^[\p{IsWhite_Space}\x{FEFF}]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_body"
+_LIMB = 10**18
 
 
 def leading_number(text: Column | str) -> Column:
@@ -16,6 +17,19 @@ def leading_number(text: Column | str) -> Column:
     return F.coalesce(number, F.lit(0.0))
 
 
+def _all_digits(size: Column) -> Column:
+    """The up to 309 digits of a huge double: its leading bits, doubled again and again in limbs of 18 digits."""
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        carries = F.transform(limbs, lambda limb: (limb >= _LIMB // 2).cast("long"))
+        return F.zip_with(limbs, F.array_append(F.slice(carries, 2, 17), F.lit(0)), lambda limb, carry: 2 * limb % _LIMB + carry)
+
+    doublings = F.floor(F.log2(size)) - 56
+    leading = F.array_append(F.array_repeat(F.lit(0).cast("long"), 17), (size / F.pow(F.lit(2), doublings)).cast("long"))
+    limbs = F.aggregate(F.sequence(F.lit(1), doublings), leading, doubled)
+    return F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 18, "0")), ""), F.lit("0"))
+
+
 def ratio_label(ratio: Column) -> Column:
     """A ratio with two decimals and an 'x', rounded from its exact binary value.
 
@@ -23,9 +37,11 @@ def ratio_label(ratio: Column) -> Column:
     print 1.005, which is stored as 1.00499..., as 1.01.
     """
     size = F.abs(ratio)
-    exact = F.java_method(F.lit("scala.math.BigDecimal"), F.lit("exact"), size)
-    # A double too large for the decimal type is a whole number.
-    digits = F.coalesce(exact.try_cast("decimal(38, 2)").cast("string"), F.concat(exact, F.lit(".00")))
+    # Scaling by a power of two is exact, and 60 bits hold every fraction that is near enough to half a cent.
+    fraction = (size % 1 * 2.0**60).cast("long").cast("decimal(19, 0)")
+    cents = F.call_function("div", fraction * 100 + 2**59, F.lit(2**60))
+    whole = F.when(size < _LIMB, (F.floor(size) + (cents == 100).cast("long")).cast("string"))
+    digits = F.concat(whole.otherwise(_all_digits(size)), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
     shown = F.when(size < float("inf"), digits).otherwise(size.cast("string"))
     return F.concat(F.when(ratio < 0, "-").otherwise(""), shown, F.lit("x"))
 

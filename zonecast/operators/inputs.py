@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions import surge, text
+from zonecast.functions import oversized_json, surge, text
 from zonecast.functions.clock import hour_cycle
 
 
@@ -51,15 +51,19 @@ def parse_requests(log: DataFrame) -> DataFrame:
     A body is 'malformed' unless it is one JSON object, and 'incomplete' unless every input is a
     finite number in it. Only those two kinds keep their ``body``.
     """
-    names = [field.column for field in INPUTS]
+    names, json_names = [field.column for field in INPUTS], [field.json_name for field in INPUTS]
     # Behind a generator the body is parsed once, whatever is filtered or selected afterwards.
-    fields = F.explode(F.array(text.json_object("body", [field.json_name for field in INPUTS])))
-    numbers = F.struct(*(text.json_number(f"fields.{field.json_name}").alias(field.column) for field in INPUTS))
-    status = f"""CASE WHEN fields IS NULL THEN 'malformed'
+    fields = F.explode(F.array(text.json_object("body", json_names)))
+    numbers = F.struct(*(text.json_number(f"fields.{name}").alias(name) for name in json_names))
+    oversized = F.when(F.isnull("numbers") & (F.octet_length("body") > oversized_json.SHORTEST), F.col("body"))
+    either = F.coalesce("numbers", oversized_json.read_numbers(oversized, json_names))
+    status = f"""CASE WHEN numbers IS NULL THEN 'malformed'
         WHEN {" OR ".join(f"{name} IS NULL" for name in names)} THEN 'incomplete' ELSE 'valid' END"""
     return (
         log.withColumn("fields", fields)
-        .select("*", F.inline(F.array(numbers)))
+        .withColumn("numbers", F.explode(F.array(F.when(F.isnotnull("fields"), numbers))))
+        .withColumn("numbers", F.explode(F.array(either)))
+        .withColumns({field.column: F.col("numbers")[field.json_name] for field in INPUTS})
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
             *(name for name in log.columns if name != "body"),

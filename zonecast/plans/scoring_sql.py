@@ -32,9 +32,10 @@ REQUESTS = f"""documents AS (
     SELECT *, [flag FOR flag IN [{_FLAGS}] IF flag IS NOT NULL] AS flagged, {formula()} AS prediction
     FROM requests WHERE status = 'valid')"""
 
+_HOUR_OF_DAY = "(a.hour % 24 + IF(a.hour % 24 < 0, 24, 0))"
 REQUEST_FEATURES = f"""WITH {REQUESTS}
 SELECT request_id, r.status, {", ".join(f"a.{column}" for column in list(_FIELDS)[:-1])},
-       sin(2 * pi() * a.hour / 24) AS hour_sin, cos(2 * pi() * a.hour / 24) AS hour_cos
+       sin(2 * pi() * {_HOUR_OF_DAY} / 24) AS hour_sin, cos(2 * pi() * {_HOUR_OF_DAY} / 24) AS hour_cos
 FROM requests r LEFT JOIN accepted a USING (request_id)"""
 
 RANGE_FLAGS = f"""WITH {REQUESTS}
