@@ -73,3 +73,12 @@ def test_a_folder_that_holds_other_files_is_not_replaced(spark, folders):
     with pytest.raises(ZonecastError, match="notes.txt is not this job's output"):
         build_tables(spark, *folders)
     assert notes.exists()
+
+
+def test_rewriting_a_nested_part_file_rebuilds_the_panel(spark, folders):
+    part = Path(folders[0], "fhvhv_tripdata_2025-03.parquet", "day=1", "part.parquet")
+    Path(folders[0], "fhvhv_tripdata_2025-02.parquet").unlink()
+    write_trip_file(part, FHVHV_NIGHT[:1])
+    build_tables(spark, *folders)
+    write_trip_file(part, FHVHV_NIGHT)
+    assert build_tables(spark, *folders, resume=True).outputs["panel"] == Output(12, 6, True)

@@ -4,16 +4,16 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.errors import ZonecastError
 
-_FOOTER_THREADS = 32
-
 
 class Entry(NamedTuple):
     """A file or folder as a listing shows it."""
@@ -61,18 +61,29 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
-def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> list[tuple[str, set[str]]]:
-    """Each file with its top-level column names in lower case. Only footers are read, many at a time."""
-    configuration = spark._jsc.hadoopConfiguration()
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+def leaves(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``uri``, ``size`` and time ``modified`` of every data file at any depth. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.selectExpr("_metadata.file_path AS uri", "length AS size", "modificationTime AS modified")
+
+
+def with_parquet_columns(files: DataFrame) -> DataFrame:
+    """Add each ``uri``'s column names in lower case, which the executors read from its footer.
+
+    The ``columns`` are null on a file system that PyArrow cannot open.
+    """
+
+    def read_footers(uris: pa.Array) -> pa.Array:
+        def columns(uri: str) -> list[str] | None:
+            try:
+                system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            except (pa.ArrowException, OSError):
+                return None
+            return [name.lower() for name in pq.read_schema(path, filesystem=system).names]
 
-    def columns(uri: str) -> set[str]:
-        schema = read_footer(configuration, as_path(unquote(uri))).getFileMetaData().getSchema().toString()
-        return set(re.findall(r"^  \w+ \S+ (\w+)", schema.lower(), re.MULTILINE))
+        return pa.array(map(columns, uris.to_pylist()), pa.list_(pa.string()))
 
-    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-        return list(zip(uris, pool.map(columns, uris)))
+    return files.withColumn("columns", F.arrow_udf(read_footers, "array<string>").asNondeterministic()("uri"))
 
 
 def require_own_output(spark: SparkSession, folder: str, own_names: str) -> None:

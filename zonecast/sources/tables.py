@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from zonecast.errors import MissingInputError
 from zonecast.schemas import TABLES
@@ -24,7 +25,7 @@ def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, folder: str, pattern: str, schema: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, pattern: str, schema: str | StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files in ``folder`` that match ``pattern``, or lie in a match."""
     if not files.exists(spark, folder):

@@ -1,14 +1,14 @@
 """The two trip feeds: finding their files, checking them and giving them common columns."""
 
-import hashlib
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonecast import schemas
 from zonecast.errors import MissingColumnError, MissingInputError
@@ -19,6 +19,10 @@ from zonecast.sources.tables import BATCH_BYTES, stream_files
 MONTHLY_FILES = "{feed}_tripdata_*.parquet"
 FEED_TABLES = "{feed}_trips.parquet"
 
+# What a column reads as in a file that lacks it.
+_ABSENT_TIME = "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'"
+_ABSENT_ZONE = "-9191919191919191919L"
+
 
 class Feed(NamedTuple):
     name: str
@@ -73,11 +77,41 @@ def standardize(feeds: dict[Feed, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(*common_columns(feed)) for feed, rows in feeds.items())
 
 
-def _require_columns(feed: Feed, rows: DataFrame) -> None:
-    for path, present in files.parquet_columns(rows.sparkSession, sorted(rows.inputFiles())):
-        lacking = [name for name in feed.required_columns if name not in present]
-        if lacking:
-            raise MissingColumnError(f"Trip file {path} lacks the column {', '.join(lacking)}")
+def _lack_message(uri: str, column: str) -> str:
+    return f"Trip file {uri} lacks the column {column}"
+
+
+def _require_columns(spark: SparkSession, paths: dict[Feed, list[str]]) -> None:
+    """Read the files' footers on the executors. Only the first file that lacks a column comes back."""
+    listed = union_all(
+        files.leaves(spark, own).withColumn("required", F.lit(feed.required_columns)) for feed, own in paths.items()
+    )
+    checked = files.with_parquet_columns(listed).selectExpr("uri", "array_except(required, columns) AS lacking")
+    if faulty := checked.where("array_size(lacking) > 0").orderBy("uri").first():
+        raise MissingColumnError(_lack_message(faulty.uri, ", ".join(faulty.lacking)))
+
+
+def _guarded(feed: Feed, read: Callable[[StructType], DataFrame]) -> DataFrame:
+    """A scan, batch or streaming, that fails on a file without a time or zone column that is needed.
+
+    Spark would read such a column as null. Here it is given a default that no trip can have, so that
+    the scan itself tells it from a column of nulls.
+    """
+    absent = dict(zip(feed.required_columns, (_ABSENT_TIME, _ABSENT_TIME, _ABSENT_ZONE, _ABSENT_ZONE)))
+    schema = StructType.fromDDL(feed.schema)
+    for name, default in absent.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": default}
+
+    def unless_absent(names: Iterable[str], value: str) -> str:
+        error = f"raise_error(printf('{_lack_message('%s', '%s')}', _metadata.file_path, '{{}}'))"
+        return f"CASE {' '.join(f'WHEN {name} = {absent[name]} THEN {error.format(name)}' for name in names)} ELSE {value} END"
+
+    # Few jobs use the dropoff time, so it is checked where it is read, and can be pruned elsewhere.
+    dropoff = feed.dropoff_column
+    rows = read(schema).where(unless_absent((name for name in absent if name != dropoff), "true"))
+    plain = {name: F.expr(unless_absent([name], name) if name == dropoff else name) for name in absent}
+    columns = (plain[name].alias(name, metadata={}) if name in plain else name for name in rows.columns)
+    return rows.select(*columns)
 
 
 @dataclass(frozen=True)
@@ -97,10 +131,7 @@ class TripFolder:
 
     def feeds(self) -> dict[Feed, DataFrame]:
         """Each feed's rows in its own schema. 32-bit ids are widened, extra columns ignored."""
-        return {
-            feed: self._with_month(self.spark.read.schema(feed.schema).parquet(*(e.path for e in entries)))
-            for feed, entries in self.find().items()
-        }
+        return {feed: self._with_month(self._read(feed, paths)) for feed, paths in self._paths().items()}
 
     def feed(self, feed: Feed) -> DataFrame:
         """The rows of one feed that the caller cannot do without."""
@@ -114,8 +145,8 @@ class TripFolder:
 
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows of ``trips`` as a stream, which picks up files as they land."""
-        streams = [stream_files(self.spark, self.folder, self._pattern(f), f.schema, batch_bytes) for f in FEEDS]
-        return standardize({feed: self._with_month(rows) for feed, rows in zip(FEEDS, streams)})
+        readers = {f: partial(stream_files, self.spark, self.folder, self._pattern(f), batch_bytes=batch_bytes) for f in FEEDS}
+        return standardize({feed: self._with_month(_guarded(feed, read)) for feed, read in readers.items()})
 
     def deliveries(self) -> list[Delivery]:
         """The deliveries that the folder holds, oldest first."""
@@ -127,22 +158,32 @@ class TripFolder:
         return sorted((Delivery(*pair) for pair in found), key=lambda d: (d.file_month, d.feed))
 
     def delivered(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The checked trips of these deliveries. The files of other deliveries are not opened."""
+        """The checked trips of these deliveries.
+
+        Of monthly files, no others are opened. A feed table is scanned with a filter on the month.
+        """
         if self.layout == FEED_TABLES:
             self.check_columns()
             return self.trips().where(reduce(operator.or_, (delivery.condition for delivery in deliveries)))
-        return union_all(map(self._monthly_file, deliveries))
+        paths = {feed: [f"{self.folder}/{d.file_name}" for d in deliveries if d.feed == feed.name] for feed in FEEDS}
+        paths = {feed: own for feed, own in paths.items() if own}
+        _require_columns(self.spark, paths)
+        return standardize({feed: self._with_month(self._read(feed, own)) for feed, own in paths.items()})
 
     def check_columns(self) -> None:
-        """Fail if any file lacks a time or zone column, which Spark would silently read as null."""
-        for feed, rows in self.feeds().items():
-            _require_columns(feed, rows)
+        """Fail at once if any file lacks a time or zone column, for jobs that are about to replace their output."""
+        _require_columns(self.spark, self._paths())
 
     def fingerprint(self) -> str:
-        """A digest that changes when a trip file is added, removed or rewritten."""
-        found = [entry for entries in self.find().values() for entry in entries]
-        listing = [files.glob(self.spark, f"{e.path}/*") if e.is_folder else e for e in found]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()
+        """A digest that changes when a trip file, at any depth, is added, removed or rewritten."""
+        listed = files.leaves(self.spark, [path for paths in self._paths().values() for path in paths])
+        return listed.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(uri, size, modified))))").first()[0]
+
+    def _paths(self) -> dict[Feed, list[str]]:
+        return {feed: [entry.path for entry in entries] for feed, entries in self.find().items()}
+
+    def _read(self, feed: Feed, paths: list[str]) -> DataFrame:
+        return _guarded(feed, lambda schema: self.spark.read.schema(schema).parquet(*paths))
 
     def _pattern(self, feed: Feed) -> str:
         return self.layout.format(feed=feed.name)
@@ -152,9 +193,3 @@ class TripFolder:
             return rows
         name_end = "substring_index(_metadata.file_path, '_tripdata_', -1)"
         return rows.withColumn("file_month", F.expr(f"substring_index({name_end}, '.parquet', 1)"))
-
-    def _monthly_file(self, delivery: Delivery) -> DataFrame:
-        feed = next(feed for feed in FEEDS if feed.name == delivery.feed)
-        rows = self.spark.read.schema(feed.schema).parquet(f"{self.folder}/{delivery.file_name}")
-        _require_columns(feed, rows)
-        return standardize({feed: rows.withColumn("file_month", F.lit(delivery.file_month))})
