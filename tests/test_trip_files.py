@@ -9,6 +9,7 @@ from tests.builders import FHVHV_NIGHT, YELLOW_NIGHT, write_night, write_trip_fi
 from tests.compare import rows_of
 from zonecast.errors import MissingColumnError, MissingInputError
 from zonecast.jobs import ingest
+from zonecast.operators.panel import zone_panel
 from zonecast.plans.inputs import trip_tables
 from zonecast.sources.landing import deliver_by_month
 from zonecast.sources.tables import read_table
@@ -71,3 +72,16 @@ def test_quarantine_holds_every_row_that_the_validated_panel_does_not_count(spar
     worst = max((row for row in rejected if row.feed == "yellow"), key=lambda row: row.row_count)
     assert (worst.reason, worst.row_count, json.loads(worst.record)["pulocationid"]) == ("surplus_copy", 29, 700)
     assert worst.last_delivery == "2025-02"
+
+
+def test_accepted_trips_are_stored_only_as_counts(spark, odd_dir, tmp_path):
+    panel = ingest.save_validated_panel(trip_tables(spark, odd_dir), read_table(spark, odd_dir, "zones"), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/screened_trips/verdict=accepted").count() == panel.count()
+
+
+@pytest.mark.parametrize("column", ["pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID"])
+def test_a_plain_read_fails_on_a_file_that_lacks_a_column(spark, tmp_path, column):
+    source = TripFolder(spark, write_night(tmp_path))
+    write_trip_file(tmp_path / "fhvhv_tripdata_2025-03.parquet", FHVHV_NIGHT, without=(column,))
+    with pytest.raises(Exception, match=f"2025-03.parquet lacks the column {column.lower()}"):
+        zone_panel(source.trips(), supply_time="dropoff").where("time_bin > '2025-01-01' AND zone > 0").collect()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from zonecast.defaults import PERIOD_END, PERIOD_START
 from zonecast.errors import ZonecastError
-from zonecast.operators.panel import zone_panel
-from zonecast.operators.quality import screen_trips
+from zonecast.operators.panel import with_ratios, zone_panel
+from zonecast.operators.quality import count_accepted, screen_trips
+from zonecast.schemas import COUNTS, PANEL_KEY
 from zonecast.sources.tables import save_table
 from zonecast.sources.trips import TripFolder, standardize
 
@@ -32,15 +33,16 @@ def save_validated_panel(
 ) -> DataFrame:
     """Write the panel of sound, distinct trips to ``<output_dir>/validated_panel``.
 
-    One pass writes the accepted and the quarantined trips, to ``screened_trips/verdict=...``. The
-    job fails unless the trips in the panel and in quarantine add up to the input.
+    One pass writes the counts of the accepted trips per zone and bin, and the quarantined trips one by one,
+    to ``screened_trips/verdict=...``. The job fails unless the two add up to the input.
     """
     source.check_columns()
     feeds = source.feeds()
     verdict = "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict"
-    screened = screen_trips(feeds, zones, start, end).selectExpr("*", verdict)
+    screened = count_accepted(screen_trips(feeds, zones, start, end)).selectExpr("*", verdict)
     screened = save_table(screened, output_dir, "screened_trips", partition_by=["verdict"])
-    panel = save_table(zone_panel(screened.where("verdict = 'accepted'")), output_dir, "validated_panel")
+    counts = screened.where("verdict = 'accepted'").select(*PANEL_KEY, *COUNTS)
+    panel = save_table(with_ratios(counts), output_dir, "validated_panel")
 
     tallies = (
         standardize(feeds)

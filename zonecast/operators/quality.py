@@ -113,3 +113,27 @@ def screen_trips(
         )
 
     return union_all(screened(feed, rows) for feed, rows in feeds.items())
+
+
+def count_accepted(screened: DataFrame) -> DataFrame:
+    """The rows of ``screen_trips`` with the accepted ones summed to ``demand`` and ``supply`` per zone and bin.
+
+    Rejected rows pass through the same aggregation under keys of their own, so the trips are read once.
+    """
+    accepted = F.isnull("reason")
+    key = {
+        "zone": F.when(accepted, F.expr("IF(demand = 1, pickup_zone, dropoff_zone)")),
+        "time_bin": F.when(accepted, clock.bin_time(clock.bin_number("pickup_ts"))),
+        "feed": F.when(~accepted, F.col("feed")),
+    }
+    return (
+        screened.selectExpr("*", "explode(array(1, 0)) AS demand")
+        .where(accepted | (F.col("demand") == 1))
+        .withColumns(key)
+        .groupBy(*key, "reason", "last_delivery", "record")
+        .agg(
+            F.sum(F.when(accepted, F.col("demand"))).alias("demand"),
+            F.sum(F.when(accepted, 1 - F.col("demand"))).alias("supply"),
+            F.sum(F.when(~accepted, F.col("row_count"))).alias("row_count"),
+        )
+    )
