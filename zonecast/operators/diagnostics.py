@@ -109,15 +109,9 @@ def waits_and_fares_by_level(rides: DataFrame, panel: DataFrame) -> DataFrame:
     # Rides without a wait are tallied under a measure of their own, so that they still count as trips.
     waited, no_wait, fare = range(3)
     measures = f"stack(2, IF(wait IS NULL, {no_wait}, {waited}), coalesce(wait, 0), {fare}, fare) AS (measure, value)"
-    frequencies = (
-        _with_level_at(measured, "pickup_datetime", panel)
-        .selectExpr("level", measures)
-        .where("value IS NOT NULL")
-        .groupBy("level", "measure", "value")
-        .agg(F.expr("count(*) AS n"))
-    )
+    values = _with_level_at(measured, "pickup_datetime", panel).selectExpr("level", measures, "1L AS n")
     return (
-        value_summary(frequencies, ["level", "measure"])
+        value_summary(values.where("value IS NOT NULL"), ["level", "measure"])
         .groupBy(surge.level_name("level").alias("surge_level"))
         .agg(
             F.expr(f"sum(n) FILTER (WHERE measure <> {fare}) AS trips"),

@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.session import checkpoint
+from zonecast.session import broadcast_if_small, checkpoint
+
+_BUCKETS_PER_E = 1024
+_MOST_BUCKETS = 100_000
 
 
 def with_running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
@@ -35,18 +38,39 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: str, weig
     return ranged.join(offsets, range_key).withColumns(running).drop("range_id")
 
 
-def value_summary(frequencies: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, the count, mean and exact median of distinct ``value`` rows seen ``n`` times each."""
+def value_summary(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the count, mean and exact median of the ``value`` rows, which stand for ``n`` each.
+
+    A first pass counts by buckets of about a tenth of a percent in width. Only the values in the one or two
+    buckets that hold a group's middle ranks are then shuffled and sorted.
+    """
+    bucket = [*groups, "bucket"]
+    rows = rows.selectExpr("*", f"floor(signum(value) * log1p(abs(value)) * {_BUCKETS_PER_E}) AS bucket")
+    group = Window.partitionBy(*groups)
+    totals = {
+        "before": F.sum("n").over(group.orderBy("bucket")) - F.col("n"),
+        "count": F.sum("n").over(group),
+        "mean": F.sum("amount").over(group) / F.sum("n").over(group),
+    }
+    middles = (
+        rows.groupBy(*bucket)
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(value * n) AS amount"))
+        .withColumns(totals)
+        .where("before < count div 2 + 1 AND before + n >= (count + 1) div 2")
+    )
+    middles = broadcast_if_small(middles.select(*bucket, *totals), _MOST_BUCKETS)
+    frequencies = rows.join(middles, bucket, "left_semi").groupBy(*bucket, "value").agg(F.expr("sum(n) AS n"))
 
     def at_rank(rank: str) -> str:
-        return f"min(value) FILTER (WHERE n_running >= {rank})"
+        return f"min(value) FILTER (WHERE before + n_running >= {rank})"
 
     return (
-        with_running_totals(frequencies, groups, "value", ["n"])
+        with_running_totals(frequencies, bucket, "value", ["n"])
+        .join(middles, bucket)
         .groupBy(*groups)
         .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(value * n) / sum(n) AS mean"),
-            F.expr(f"{at_rank('(n_total + 1) div 2')} / 2 + {at_rank('n_total div 2 + 1')} / 2 AS median"),
+            F.expr("max(count) AS n"),
+            F.expr("max(mean) AS mean"),
+            F.expr(f"{at_rank('(count + 1) div 2')} / 2 + {at_rank('count div 2 + 1')} / 2 AS median"),
         )
     )
