@@ -34,8 +34,13 @@ _OPTIONS = {
     "requests": dict(required=True, help="the request log"),
     "weather": dict(required=True, help="stored weather responses, as Parquet or JSON lines"),
     "location": dict(default=defaults.CITY_LOCATION, help="the weather point of the whole city"),
-    "start": dict(type=datetime.fromisoformat, default=defaults.PERIOD_START, help="start of the weather period"),
-    "end": dict(type=datetime.fromisoformat, default=defaults.PERIOD_END, help="its exclusive end"),
+    "start": dict(type=datetime.fromisoformat, help="start of the weather period"),
+    "end": dict(type=datetime.fromisoformat, help="its exclusive end"),
+    "weather-source": dict(
+        choices=["response", "archive"],
+        default="response",
+        help="one response for exactly the period (by default the modelled quarter), or every hour of any response",
+    ),
     "cutoff": dict(type=datetime.fromisoformat, default=defaults.CUTOFF, help="start of the test period"),
     "supply-time": dict(choices=["pickup", "dropoff"], default="pickup", help="when a driver counts as supply"),
     "offsets": dict(choices=["rows", "time"], default="rows", help="lags by adjacent rows or by the clock"),
@@ -45,6 +50,7 @@ _OPTIONS = {
     "model": dict(required=True, help="folder of the saved model"),
     "trees": dict(type=int, default=STANDARD.trees),
     "depth": dict(type=int, default=STANDARD.depth),
+    "bins": dict(type=int, default=STANDARD.bins, help="ranges per feature at which a tree may split"),
     "output": dict(required=True, help="folder to write to"),
     "store": dict(required=True, help="folder in which the job keeps its tables from run to run"),
     "feed": dict(required=True, choices=[feed.name for feed in FEEDS]),
@@ -54,7 +60,8 @@ _OPTIONS = {
     "data": dict(required=True, help="folder with one Parquet table per input"),
 }
 _TRIPS = ("trips", "tables")
-_WEATHER = ("weather", "location", "start", "end")
+_WEATHER = ("weather", "location", "start", "end", "weather-source")
+_BOOSTING = ("trees", "depth", "bins")
 _STREAM = ("store", "every")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
@@ -73,7 +80,11 @@ def _trips(spark: SparkSession, args: Arguments) -> TripFolder:
 
 
 def _weather(args: Arguments) -> CityWeather:
-    return CityWeather(args.weather, args.location, args.start, args.end)
+    return CityWeather(args.weather, args.location, args.start, args.end, source=args.weather_source)
+
+
+def _boosting(args: Arguments) -> Boosting:
+    return Boosting(args.trees, args.depth, bins=args.bins)
 
 
 def _request_stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,18 +102,18 @@ def prepare(spark: SparkSession, args: Arguments) -> None:
     build_tables(spark, args.trips, args.output, args.cutoff, layout=_trips(spark, args).layout, **choices)
 
 
-@_command("processed", *_WEATHER, "model", "trees", "depth")
+@_command("processed", *_WEATHER, "model", *_BOOSTING)
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit the model on the prepared tables, report its holdout error and save it."""
-    errors = train_model(spark, args.processed, _weather(args), args.model, Boosting(args.trees, args.depth))
+    errors = train_model(spark, args.processed, _weather(args), args.model, _boosting(args))
     if errors.train_rows == 0:
         raise MissingInputError("No model was saved, because no training row is complete; check the weather period")
 
 
-@_command(*_TRIPS, *_WEATHER, "model", "output", "trees", "depth")
+@_command(*_TRIPS, *_WEATHER, "model", "output", *_BOOSTING)
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Refit on all history and publish every zone's next bin."""
-    settings = Boosting(args.trees, args.depth)
+    settings = _boosting(args)
     publish_forecasts(_trips(spark, args), _weather(args), args.model, args.output, settings).orderBy("zone").show()
 
 

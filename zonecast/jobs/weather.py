@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.defaults import CITY_LOCATION, PERIOD_END, PERIOD_START
 from zonecast.functions.clock import month_label
-from zonecast.operators.weather import STATUS, USABLE, city_series, hourly_archive, latest_fetch_wins
+from zonecast.operators.weather import STATUS, USABLE, archive_series, city_series, hourly_archive, latest_fetch_wins
 from zonecast.schemas import TABLES
 from zonecast.sources.stored import Change, StoredTable
 from zonecast.sources.tables import read_source
@@ -20,17 +20,26 @@ _ARCHIVE = """
 
 @dataclass(frozen=True)
 class CityWeather:
-    """Where the stored responses lie, and which location and period the model takes from them."""
+    """Where the stored responses lie, and which location and period the model takes from them.
+
+    The ``source`` 'response' is the first sound response for exactly that period, by default the modelled
+    quarter. The 'archive' has the latest fetch of every hour that any response covers, by default all.
+    """
 
     path: str
     location: str = CITY_LOCATION
-    start: datetime = PERIOD_START
-    end: datetime = PERIOD_END
+    start: datetime | None = None
+    end: datetime | None = None
     axis: str = "stretched"
+    source: str = "response"
 
     def series(self, spark: SparkSession) -> DataFrame:
         responses = read_source(spark, self.path, "weather_responses")
-        return city_series(responses, self.location, self.start, self.end, self.axis)
+        if self.source == "response":
+            return city_series(responses, self.location, self.start or PERIOD_START, self.end or PERIOD_END, self.axis)
+        if self.source == "archive":
+            return archive_series(responses, self.location, self.start or datetime.min, self.end or datetime.max)
+        raise ValueError(f"source must be 'response' or 'archive', not {self.source!r}")
 
 
 class WeatherArchive:

@@ -18,6 +18,7 @@ from zonecast.sources import files
 # Boosting runs a Spark job per tree level, so its tasks should be neither tiny nor huge.
 _FEWEST_ROWS_PER_TASK = 30_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_USUAL_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,8 @@ class Boosting:
     depth: int = 6
     learning_rate: float = 0.1
     seed: int = 42
+    # How many ranges a feature is cut into, and so how finely a tree can split the long tail of a ratio.
+    bins: int = 32
 
     def regressor(self) -> Estimator:
         return GBTRegressor(
@@ -35,6 +38,7 @@ class Boosting:
             lossType="squared",
             maxIter=self.trees,
             maxDepth=self.depth,
+            maxBins=self.bins,
             stepSize=self.learning_rate,
             seed=self.seed,
         )
@@ -58,10 +62,9 @@ class Forecaster:
         count = rows.count()
         if count == 0:
             raise MissingInputError("There are no complete rows to train on; check the cutoff and the weather period")
-        slots = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _MOST_ROWS_PER_TASK))
-        tasks = min(slots, math.ceil(count / _FEWEST_ROWS_PER_TASK))
-        # MLlib picks split points from a seeded sample of each partition, so a fixed layout makes
-        # the fit repeatable. It refuses infinities, of which a tree needs only the order.
+        tasks = min(max(_USUAL_TASKS, math.ceil(count / _MOST_ROWS_PER_TASK)), math.ceil(count / _FEWEST_ROWS_PER_TASK))
+        # MLlib picks split points from a seeded sample of each partition, so a layout that depends on the
+        # rows alone gives the same fit on any cluster. It refuses infinities, of which a tree needs only the order.
         laid_out = rows.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
         finite = laid_out.selectExpr(LABEL, *(f"least(greatest({name}, -1e300), 1e300) AS {name}" for name in features))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")

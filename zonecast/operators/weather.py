@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.defaults import CITY_LOCATION, PERIOD_END, PERIOD_START
+from zonecast.defaults import BIN_MINUTES, CITY_LOCATION, PERIOD_END, PERIOD_START
 from zonecast.functions import clock
 
 # A response that the hourly archive can use starts on the hour and has one value for every hour.
@@ -151,6 +151,14 @@ def city_series(
     return forward_fill(samples).selectExpr("time_bin", "temp", "precip")
 
 
+def archive_series(responses: DataFrame, location: str, start: datetime, end: datetime) -> DataFrame:
+    """The 15-minute series of a location's ``hourly_archive`` in a period. Hours that it lacks have no rows."""
+    steps = ", ".join(f"obs_ts + INTERVAL {minute} MINUTES" for minute in range(0, 60, BIN_MINUTES))
+    hours = hourly_archive(responses.where(F.col("location_id") == location))
+    bins = hours.selectExpr(f"explode(array({steps})) AS time_bin", "temp", "precip")
+    return bins.where(clock.within("time_bin", start, end))
+
+
 def coverage_gaps(archive: DataFrame) -> DataFrame:
     """Each longest run of hours, within a location's span, that lacks temp or precip."""
     history = "OVER (PARTITION BY location_id ORDER BY obs_ts"
