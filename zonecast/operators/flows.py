@@ -30,28 +30,41 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def _open_at_boundaries(spans: DataFrame, longest_hours: int) -> DataFrame:
-    """Per zone and bin boundary, the spans that are open then, and those that close within the bin.
+def _open_at_boundaries(spans: DataFrame) -> DataFrame:
+    """Per zone and bin boundary, the spans that are ``open`` then, those ``closing`` within the bin, and the ``long``.
 
-    ``spans`` has the columns ``zone``, ``opens`` and ``closes``. Those that cross the same
-    boundaries are counted together before they are spread over them.
+    ``spans`` has the columns ``zone``, ``opens``, ``closes`` and ``is_long``. A span leaves a mark of +1 at
+    the first boundary that it crosses and of -1 after the last, so its cost does not depend on its length.
     """
-    start = clock.moment(datetime.min)
-    width = BIN_MINUTES * clock.MICROS_PER_MINUTE
-    crossed = "IF(n > 0 AND first_crossed <= last_crossed, sequence(first_crossed, last_crossed), NULL)"
+    counts, week = ("open", "closing", "long"), clock.BINS_PER_WEEK
+    marks = """stack(3,
+        first_crossed, n, 0L, n_long,
+        after - 1, 0L, n_closing, 0L,
+        after, -n, -n_closing, -n_long) AS (number, open, closing, long)"""
+    along_zone = "OVER (PARTITION BY zone ORDER BY number)"
     return (
         spans.where("zone IS NOT NULL AND opens < closes")
-        .withColumns({edge: clock.micros_between(start, edge) for edge in ("opens", "closes")})
-        .groupBy(
+        .withColumns({"first_crossed": clock.boundary_number("opens"), "after": clock.boundary_number("closes")})
+        .groupBy("zone", "first_crossed", "after")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.count_if(clock.bin_number("closes") < F.col("after")).alias("n_closing"),
+            F.expr("count_if(is_long) AS n_long"),
+        )
+        .where("first_crossed < after")
+        .selectExpr("zone", marks)
+        .groupBy("zone", "number")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .selectExpr(
             "zone",
-            F.expr(f"(opens + {width - 1}) div {width} AS first_crossed"),
-            F.expr(f"(closes - 1) div {width} AS last_crossed"),
-            F.expr(f"closes div {width} AS closing_bin"),
+            "number",
+            f"lead(number) {along_zone} - 1 AS until",
+            *(f"sum({name}) {along_zone} AS {name}" for name in counts),
         )
-        .agg(F.expr(f"count_if(closes - opens <= {longest_hours * 60 * clock.MICROS_PER_MINUTE}) AS n"))
-        .selectExpr("*", f"explode({crossed}) AS number")
-        .groupBy("zone", clock.bin_time("number").alias("time_bin"))
-        .agg(F.expr("sum(n) AS open"), F.expr("sum(IF(number = closing_bin, n, 0)) AS closing"))
+        .where("open > 0")
+        .selectExpr("*", f"explode(sequence(number, until, {week})) AS week_start")
+        .selectExpr("*", f"explode(sequence(week_start, least(week_start + {week - 1}, until))) AS crossed")
+        .select("zone", clock.bin_time("crossed").alias("time_bin"), *counts)
     )
 
 
@@ -60,17 +73,20 @@ def inbound_drivers(trips: DataFrame, longest_trip_hours: int = 6) -> DataFrame:
 
     A trip that lasts longer than ``longest_trip_hours`` is taken for a meter fault.
     """
-    spans = trips.selectExpr("dropoff_zone AS zone", "pickup_ts AS opens", "dropoff_ts AS closes")
-    return _open_at_boundaries(spans, longest_trip_hours).toDF("zone", "time_bin", "inbound", "arriving_soon")
+    spans = trips.selectExpr("dropoff_zone AS zone", "pickup_ts AS opens", "dropoff_ts AS closes", "false AS is_long")
+    counted = _open_at_boundaries(spans.where(f"closes - opens <= INTERVAL {longest_trip_hours} HOURS"))
+    return counted.drop("long").toDF("zone", "time_bin", "inbound", "arriving_soon")
 
 
-def waiting_riders(rides: DataFrame, longest_wait_hours: int = 2) -> DataFrame:
-    """At every bin boundary, the riders waiting in each zone and those picked up within the bin.
+def waiting_riders(rides: DataFrame, long_wait_hours: int = 2) -> DataFrame:
+    """At every bin boundary, all the riders waiting in each zone and those picked up within the bin.
 
-    ``rides`` is the app-dispatched feed. A longer wait than ``longest_wait_hours`` is taken for a booking.
+    ``rides`` is the app-dispatched feed. ``long_waits`` are those of the waiting riders whose whole wait
+    exceeds ``long_wait_hours``, whether they booked ahead or found no driver.
     """
     spans = rides.selectExpr("pulocationid AS zone", "request_datetime AS opens", "pickup_datetime AS closes")
-    return _open_at_boundaries(spans, longest_wait_hours).toDF("zone", "time_bin", "waiting", "picked_up_soon")
+    counted = _open_at_boundaries(spans.selectExpr("*", f"closes - opens > INTERVAL {long_wait_hours} HOURS AS is_long"))
+    return counted.toDF("zone", "time_bin", "waiting", "picked_up_soon", "long_waits")
 
 
 def flow_equilibrium(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:

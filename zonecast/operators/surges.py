@@ -1,14 +1,13 @@
 """Where and when demand outruns supply: rankings, spells, and the odds of what comes next."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.defaults import BIN_MINUTES, PERIOD_END, PERIOD_START
+from zonecast.defaults import BIN_MINUTES
 from zonecast.functions import surge
-from zonecast.functions.clock import BINS_PER_WEEK, within
+from zonecast.functions.clock import BINS_PER_WEEK
 from zonecast.operators.features import bins_back, with_bin_number
+from zonecast.session import checkpoint
 
 
 def with_level(rows: DataFrame, ratio: str = "prediction") -> DataFrame:
@@ -47,25 +46,25 @@ def episodes(panel: DataFrame, threshold: float = surge.SURGE_DER) -> DataFrame:
     )
 
 
-def demand_spikes(
-    panel: DataFrame,
-    weeks: int = 4,
-    least_score: float = 3.0,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
-) -> DataFrame:
+def demand_spikes(panel: DataFrame, weeks: int = 4, least_score: float = 3.0) -> DataFrame:
     """The bins whose demand lies far above the zone's ``usual_demand`` at that time of week.
 
-    The usual demand is the mean over the previous ``weeks``, in which empty bins count as zero.
-    ``score`` is the excess in Poisson standard deviations, damped where trips are few. The period's
-    first weeks have nothing to be compared with and are left out.
+    The usual demand is the mean over the ``earlier_weeks``: those of the previous ``weeks`` in which the
+    city has any trip on that weekday. An empty bin of such a day counts as zero. ``score`` is the excess in
+    Poisson standard deviations, damped where trips are few. The ``status`` is 'spike', or 'no_history' for
+    a bin with demand that has no earlier week to be judged by.
     """
-    earlier = " + ".join(f"coalesce({bins_back('demand', n * BINS_PER_WEEK)}, 0)" for n in range(1, weeks + 1))
+    backs = range(1, weeks + 1)
+    later_days = ", ".join(f"date_add(day, {7 * n})" for n in backs)
+    dated = checkpoint(panel).withColumn("day", F.to_date("time_bin"))
+    history = dated.select("day").distinct().selectExpr(f"explode(array({later_days})) AS day").groupBy("day").count()
+    earlier = " + ".join(f"coalesce({bins_back('demand', n * BINS_PER_WEEK)}, 0)" for n in backs)
     return (
-        with_bin_number(panel)
-        .selectExpr(*panel.columns, f"({earlier}) / {weeks} AS usual_demand")
+        with_bin_number(dated.join(history, "day", "left"))
+        .selectExpr(*panel.columns, "coalesce(count, 0) AS earlier_weeks", f"({earlier}) / count AS usual_demand")
         .selectExpr("*", "(demand - usual_demand) / sqrt(usual_demand + 1) AS score")
-        .where(within("time_bin", start + timedelta(weeks=weeks), end) & (F.col("score") >= least_score))
+        .selectExpr("*", "IF(earlier_weeks = 0, 'no_history', 'spike') AS status")
+        .where(F.coalesce(F.col("score") >= least_score, F.col("demand") > 0))
     )
 
 

@@ -81,7 +81,8 @@ WAITING_RIDERS = """WITH instants AS (
     SELECT *, unnest(range(time_bucket(INTERVAL 15 MINUTE, request_datetime), pickup_datetime, INTERVAL 15 MINUTE))
               AS time_bin
     FROM fhvhv_trips
-    WHERE pulocationid IS NOT NULL AND pickup_datetime BETWEEN request_datetime AND request_datetime + INTERVAL 2 HOUR)
+    WHERE pulocationid IS NOT NULL AND request_datetime < pickup_datetime)
 SELECT pulocationid AS zone, time_bin, count(*) AS waiting,
-       count(*) FILTER (pickup_datetime < time_bin + INTERVAL 15 MINUTE) AS picked_up_soon
+       count(*) FILTER (pickup_datetime < time_bin + INTERVAL 15 MINUTE) AS picked_up_soon,
+       count(*) FILTER (pickup_datetime > request_datetime + INTERVAL 2 HOUR) AS long_waits
 FROM instants WHERE request_datetime <= time_bin GROUP BY ALL"""

@@ -42,7 +42,7 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     spikes = surges.demand_spikes(panel_rows(spark, data_dir).select("zone", "time_bin", "demand", "der"))
     cause = "CASE WHEN minutes_since_end < 60 THEN 'event' WHEN precip > 1 THEN 'rain' ELSE 'unexplained' END"
     in_context = with_local_weather(events.with_event_proximity(spikes, listings), responses)
-    return in_context.selectExpr(*spikes.columns, f"{cause} AS likely_cause")
+    return in_context.selectExpr(*spikes.columns, f"IF(status = 'spike', {cause}, NULL) AS likely_cause")
 
 
 def surge_level_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

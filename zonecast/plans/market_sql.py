@@ -40,16 +40,18 @@ SELECT zone, start_bin, max(time_bin) + INTERVAL 15 MINUTE AS end_ts, count(*) A
        first(time_bin ORDER BY der DESC, time_bin) AS peak_bin, sum(demand - supply)::BIGINT AS shortage
 FROM spells GROUP BY zone, start_bin"""
 
-DEMAND_SPIKES = f"""WITH {PANEL}, {HOURLY}, {UTC_HOURS}, {SESSIONS}, usual AS (
-    SELECT zone, later AS time_bin, sum(demand) / 4 AS mean
-    FROM (SELECT *, time_bin + to_days(unnest([7, 14, 21, 28])) AS later FROM panel) GROUP BY ALL)
-SELECT zone, time_bin, demand, der, coalesce(mean, 0) AS usual_demand,
-       (demand - usual_demand) / sqrt(usual_demand + 1) AS score,
-       CASE WHEN EXISTS (SELECT 1 FROM sessions s WHERE s.zone = w.zone AND end_ts <= w.time_bin
+DEMAND_SPIKES = f"""WITH {PANEL}, {HOURLY}, {UTC_HOURS}, {SESSIONS}, earlier AS (
+    SELECT *, time_bin + to_days(unnest([7, 14, 21, 28])) AS later FROM panel
+), usual AS (SELECT zone, later AS time_bin, sum(demand) AS total FROM earlier GROUP BY ALL),
+history AS (SELECT later::DATE AS later_day, count(DISTINCT time_bin::DATE) AS weeks FROM earlier GROUP BY ALL)
+SELECT zone, time_bin, demand, der, coalesce(weeks, 0) AS earlier_weeks, coalesce(total, 0) / weeks AS usual_demand,
+       (demand - usual_demand) / sqrt(usual_demand + 1) AS score, IF(weeks IS NULL, 'no_history', 'spike') AS status,
+       CASE WHEN weeks IS NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM sessions s WHERE s.zone = w.zone AND end_ts <= w.time_bin
                                                     AND w.time_bin < end_ts + INTERVAL 1 HOUR) THEN 'event'
             WHEN precip > 1 THEN 'rain' ELSE 'unexplained' END AS likely_cause
-FROM local_weather w LEFT JOIN usual USING (zone, time_bin)
-WHERE score >= 3 AND time_bin >= '2025-01-29' AND time_bin < '2025-04-01'"""
+FROM local_weather w LEFT JOIN usual USING (zone, time_bin) LEFT JOIN history ON later_day = w.time_bin::DATE
+WHERE score >= 3 OR weeks IS NULL AND demand > 0"""
 
 LEVEL_OUTLOOK = f"""WITH RECURSIVE {PANEL}, levels AS (SELECT zone, time_bin, {level("der")} AS name FROM panel),
 moves AS (
