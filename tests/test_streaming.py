@@ -11,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import FHVHV_NIGHT, YELLOW_NIGHT, night, trip_table, write_night, write_trip_file
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.odd_rows import at
+from tests.odd_rows import at, request_body
 from zonecast.defaults import PERIOD_END
 from zonecast.errors import MissingInputError
 from zonecast.jobs.request_scoring import score_requests
+from zonecast.jobs.weather import CityWeather
 from zonecast.model.forecaster import Boosting, Forecaster
 from zonecast.operators.splits import holdout_rows, with_split
 from zonecast.plans import panels_sql, streams, streams_sql
 from zonecast.plans.inputs import city_weather, design_rows, feature_rows, trip_tables
+from zonecast.schemas import TABLES
+from zonecast.session import small_table
 from zonecast.sources import files
 from zonecast.sources.stored import Change
 from zonecast.sources.tables import read_table, stream_table
@@ -176,3 +179,35 @@ def test_a_restarted_job_keeps_its_model_when_the_saved_one_is_replaced(spark, o
     Forecaster.fit(design_rows(spark, odd_dir), Boosting(trees=1, depth=1)).save(shared)
     assert Forecaster.load(spark, shared).tree_count == 1
     assert RequestScores(spark, str(tmp_path / "job"), shared).model.tree_count == first.tree_count > 1
+
+
+def test_a_streamed_file_without_a_zone_column_commits_nothing_but_nulls_pass(spark, tmp_path):
+    landing, job = TripFolder(spark, str(tmp_path / "in")), LivePanel(spark, str(tmp_path / "job"))
+    write_trip_file(tmp_path / "in/fhvhv_tripdata_2025-01.parquet", [(night("23:00"), None, 1, None)])
+    assert rows_of(job.catch_up(landing.stream()), "demand", "supply") == [(1, 0)]
+    write_trip_file(tmp_path / "in/fhvhv_tripdata_2025-02.parquet", FHVHV_NIGHT, without=("DOLocationID",))
+    with pytest.raises(StreamingQueryException, match="2025-02.parquet lacks the column dolocationid"):
+        job.catch_up(landing.stream())
+    assert LivePanel(spark, job.folder).result.version == 1
+
+
+def test_forecasts_follow_weather_that_comes_after_the_trips(spark, odd_dir, model_dir, tmp_path):
+    responses, path = read_table(spark, odd_dir, "weather_responses"), str(tmp_path / "weather")
+
+    def run_with(known: str):
+        responses.where(known).write.parquet(path, mode="overwrite")
+        return ZoneForecasts(spark, str(tmp_path / "job"), model_dir, CityWeather(path)).catch_up(trips(spark, odd_dir))
+
+    assert run_with("location_id <> 'city'").isEmpty()
+    assert_same_rows(run_with("true"), streams.stream_zone_forecasts(spark, odd_dir, model_dir), tolerance=0)
+    assert run_with("false").isEmpty()
+
+
+def test_a_late_trip_writes_only_its_own_bins_outcomes_beside_a_burst(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    asked = [(f"made-up-{n}", night("23:01" if n < 3 else "22:01"), 1, request_body()) for n in range(5000)]
+    log, job = small_table(spark, asked, TABLES["api_requests"]), RequestOutcomes(spark, str(tmp_path))
+    job.apply(requests_and_trips(log, trip_table(spark, [(night("22:20"), None, 1, 1)])), Change("batch", 0))
+    job.apply(requests_and_trips(log.limit(0), trip_table(spark, [(night("23:20"), None, 2, 1)])), Change("batch", 1))
+    assert rows_of(job.result.all_revisions(job.result.parts).groupBy("revision").count()) == [(1, 5000), (2, 3)]
+    assert rows_of(job.read().groupBy("actual_der").count()) == [(0.0, 3), (1.0, 4997)]

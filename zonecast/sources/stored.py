@@ -36,13 +36,20 @@ def _latest_manifest(spark: SparkSession, path: str) -> dict | None:
     return files.read_record(spark, latest) if latest else None
 
 
-def _read(spark: SparkSession, path: str, manifest: dict, parts: Iterable[str]) -> DataFrame:
+def _scan(spark: SparkSession, path: str, manifest: dict, parts: Iterable[str]) -> DataFrame:
     paths = [f"{path}/data/{folder}/part={part}" for part in parts for folder in manifest["folders"].get(part, [])]
     if not paths:
         return small_table(spark, [], manifest["schema"])
     return spark.read.schema(manifest["schema"]).parquet(*paths)
 
 
+def _read(spark: SparkSession, path: str, manifest: dict, parts: Iterable[str]) -> DataFrame:
+    rows = _scan(spark, path, manifest, parts)
+    if key := manifest.get("revised_by"):
+        return rows.groupBy(*key).agg(F.max_by(F.struct("*"), "revision").alias("latest")).select("latest.*")
+    return rows
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table that a job keeps at ``path``, even while that job is running."""
     manifest = _latest_manifest(spark, path)
@@ -170,3 +177,23 @@ class StoredTable:
 
         self._recently_used.append(self._folders_in_use())
         self._own_folders.remove_all_but(set().union(*self._recently_used))
+
+
+class RevisedTable(StoredTable):
+    """A table for scattered updates to large divisions, which writes no row but those that change.
+
+    A changed row is appended with a higher ``revision``, and readers get each key's latest. Superseded
+    rows go when ``append`` compacts their division.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: Column):
+        super().__init__(spark, path, f"{schema}, revision BIGINT", key, part)
+        self._manifest |= {"schema": f"{schema}, revision BIGINT", "revised_by": self.key}
+
+    def all_revisions(self, parts: Iterable[str]) -> DataFrame:
+        """The current and the superseded rows of these divisions, which takes no shuffle."""
+        return _scan(self.spark, self.path, self._manifest, parts)
+
+    def revise(self, rows: DataFrame, *changes: Change) -> None:
+        """Insert or overwrite rows by key."""
+        self.append(rows.withColumn("revision", F.lit(self.version + 1).cast("long")), *changes)

@@ -58,9 +58,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def table(self, name: str, schema: str, key: list[str], part: Column) -> StoredTable:
+    def table[T: StoredTable](self, name: str, schema: str, key: list[str], part: Column, kind: type[T] = StoredTable) -> T:
         """Open one of the job's own tables."""
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, key, part))
+        self._tables.append(kind(self.spark, f"{self.folder}/{name}", schema, key, part))
         return self._tables[-1]
 
     def pinned_model(self, model_dir: str) -> Forecaster:

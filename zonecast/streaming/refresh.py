@@ -6,27 +6,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import BINS_PER_DAY, bin_number, bin_time, month_label
-from zonecast.jobs.feature_store import FeatureStore
+from zonecast.functions.clock import bin_number, bin_time
 from zonecast.jobs.weather import CityWeather
 from zonecast.model.forecaster import COMPACT, Boosting, Forecaster
 from zonecast.operators.enrichment import scorable, with_model_features
-from zonecast.operators.panel import count_trips
 from zonecast.operators.splits import labelled
-from zonecast.schemas import LABEL, PANEL_KEY
+from zonecast.schemas import LABEL
 from zonecast.session import small_table, staged
 from zonecast.sources.stored import Change
-from zonecast.streaming.job import CountingJob
-from zonecast.streaming.signals import FORECASTS, forecast_rows
+from zonecast.streaming.signals import FORECASTS, ForecastingJob, forecast_rows
 
 
 @dataclass(frozen=True)
 class RefreshPolicy:
     # The live error may exceed the expected error by this fraction before a challenger is trained.
     tolerance: float = 0.02
-    # Outcomes are collected over batches until there are this many to measure the model on.
-    fewest_rows: int = 200
-    history_days: int = 90
     settings: Boosting = COMPACT
 
 
@@ -57,38 +51,44 @@ def _mae(model: Forecaster | None, rows: DataFrame) -> float | None:
     return model and model.predict(rows).selectExpr(f"avg(abs(prediction - {LABEL}))").first()[0]
 
 
-class ModelRefresh(CountingJob):
+def _signed_forecasts(model: Forecaster, name: int, features: DataFrame, weather: DataFrame) -> DataFrame:
+    return forecast_rows(model, features, weather).selectExpr("*", f"{name}L AS model")
+
+
+class ModelRefresh(ForecastingJob):
     """Forecasts with the serving model, and decides after every batch whether that model stays.
 
     The live error is measured on the outcomes that have arrived since the model was last measured. If
-    it has worsened, a challenger is fitted on recent history without the later half of those
-    outcomes, and takes over if it does better on that half. The first model is fitted in the same
-    way. The log of decisions names the serving model, so a restarted job carries on with it.
+    it has worsened, a challenger is fitted on all history before the later half of those outcomes,
+    and takes over if it does better on that half. The first model is fitted in the same way, as soon
+    as two bins have outcomes. A model that takes over forecasts every zone's latest row at once. The
+    log of decisions names the serving model, so a restarted job carries on with it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, weather: CityWeather, policy: RefreshPolicy = RefreshPolicy()):
-        super().__init__(spark, folder)
-        self.weather = weather
+        super().__init__(spark, folder, weather, f"{FORECASTS}, model BIGINT")
         self.policy = policy
-        self.features = FeatureStore(spark, f"{folder}/features")
-        self.forecasts = self.table("forecasts", f"{FORECASTS}, model BIGINT", PANEL_KEY, month_label("time_bin"))
         self.result = self.table("decisions", _DECISIONS, ["batch"], F.lit("all"))
         self.last = Decision(*self.result.read().orderBy(F.desc("batch")).first() or ())
         serving = self.last.serving_model
         self.model = None if serving is None else Forecaster.load(spark, f"{folder}/models/{serving}")
 
+    def forecast(self, features: DataFrame, weather: DataFrame) -> DataFrame:
+        if self.model is None:
+            return self.forecasts.read([])
+        return _signed_forecasts(self.model, self.last.serving_model, features, weather)
+
     def apply(self, batch: DataFrame, change: Change) -> None:
         if self.result.holds(change):
             return
-        weather = self.weather.series(self.spark)
-        self.features.add(count_trips(batch), change)
-        if self.model:
-            forecasts = forecast_rows(self.model, self.features.latest_changes(), weather)
-            self.forecasts.upsert(forecasts.selectExpr("*", f"{self.last.serving_model}L AS model"), change)
-
+        self.follow_trips(batch, change)
+        weather = self.known_weather.read()
         arrived = self._outcomes(weather, self.last.measured_version)
         with staged(arrived.where(F.col("time_bin") > bin_time(F.lit(self.last.last_trained_bin)))) as watched:
             decision, model = self._decide(change.number, watched, self._outcomes(weather))
+        if model is not self.model:
+            promotion = Change("promotion", change.number)
+            self.forecasts.upsert(_signed_forecasts(model, change.number, self._latest(weather), weather), promotion)
         self.result.append(small_table(self.spark, [decision], _DECISIONS), change)
         self.last, self.model = decision, model
 
@@ -100,22 +100,29 @@ class ModelRefresh(CountingJob):
     def _outcomes(self, weather: DataFrame, changed_after: int = 0) -> DataFrame:
         return scorable(with_model_features(labelled(self.features.read(changed_after)), weather))
 
+    def _latest(self, weather: DataFrame) -> DataFrame:
+        features = self.features.read()
+        age = "row_number() OVER (PARTITION BY zone ORDER BY time_bin DESC) AS age"
+        rows = scorable(with_model_features(features, weather)).selectExpr("*", age)
+        return rows.where("age = 1").select(*features.columns)
+
     def _decide(self, batch: int, watched: DataFrame, history: DataFrame) -> tuple[Decision, Forecaster | None]:
         number = bin_number("time_bin")
         count, middle, newest = watched.agg(F.count("*"), F.percentile_approx(number, 0.5), F.max(number)).first()
         decision = self.last._replace(
             batch=batch, action="wait", watched_rows=count, live_mae=None, champion_mae=None, challenger_mae=None
         )
-        if count < self.policy.fewest_rows or middle == newest:
+        # The newest bin always stays on the trial side.
+        middle = min(middle, newest - 1) if count else 0
+        earlier = F.col("time_bin") <= bin_time(F.lit(middle))
+        if count == 0 or history.where(earlier).isEmpty():
             return decision, self.model
 
         decision = decision._replace(live_mae=_mae(self.model, watched), measured_version=self.features.table.version)
         if self.model and decision.live_mae <= decision.expected_mae * (1 + self.policy.tolerance):
             return decision._replace(action="keep"), self.model
 
-        opens, closes = (bin_time(F.lit(n)) for n in (middle - self.policy.history_days * BINS_PER_DAY, middle))
-        challenger = Forecaster.fit(history.where(F.col("time_bin").between(opens, closes)), self.policy.settings)
-        trial = watched.where(F.col("time_bin") > closes)
+        challenger, trial = Forecaster.fit(history.where(earlier), self.policy.settings), watched.where(~earlier)
         decision = decision._replace(champion_mae=_mae(self.model, trial), challenger_mae=_mae(challenger, trial))
         if self.model and decision.challenger_mae >= decision.champion_mae:
             # The market has become harder for any model, so the same error must not retrain again.

@@ -16,7 +16,7 @@ from zonecast.operators.panel import sum_counts, trip_sides
 from zonecast.operators.surges import with_level
 from zonecast.schemas import COUNTS, PANEL_KEY
 from zonecast.session import staged
-from zonecast.sources.stored import Change
+from zonecast.sources.stored import Change, RevisedTable
 from zonecast.streaming.counts import add_counts
 from zonecast.streaming.job import StreamJob
 
@@ -95,7 +95,7 @@ class RequestOutcomes(StreamJob):
         outcomes = """request_id STRING, zone BIGINT, forecast_bin TIMESTAMP_NTZ, prediction DOUBLE,
             actual_der DOUBLE, abs_error DOUBLE"""
         self.panel = self.table("panel", schemas.PANEL, PANEL_KEY, month_label("time_bin"))
-        self.result = self.table("outcomes", outcomes, ["request_id"], day_label("forecast_bin"))
+        self.result = self.table("outcomes", outcomes, ["request_id"], day_label("forecast_bin"), RevisedTable)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         with staged(sum_counts(batch, [*PANEL_KEY, "request_id", "prediction"])) as arrived:
@@ -103,18 +103,16 @@ class RequestOutcomes(StreamJob):
             keyed = arrived.selectExpr("request_id", "zone", "time_bin AS forecast_bin", "prediction")
             self._update_outcomes(keyed.where("request_id IS NOT NULL"), keyed.where("request_id IS NULL"), change)
 
+    def read(self) -> DataFrame:
+        return self.result.read().drop("revision")
+
     def _update_outcomes(self, asked: DataFrame, counted: DataFrame, change: Change) -> None:
-        """Rewrite the days that have new requests, or stored ones whose bins have new trips."""
+        """Write the outcomes of the new requests, and of the stored ones whose bins have new trips."""
         cell = ["zone", "forecast_bin"]
-        revised = self.result.read(self.result.parts_of(counted)).join(counted, cell, "left_semi")
-        days = self.result.parts_of(asked.select("forecast_bin").union(revised.select("forecast_bin")))
-        months = {day.rsplit("-", 1)[0] for day in days}
-
-        stored = self.result.read(days).selectExpr(*asked.columns)
+        days = self.result.parts_of(counted)
+        months = {day.rsplit("-", 1)[0] for day in (*days, *self.result.parts_of(asked))}
+        revised = self.result.all_revisions(days).join(counted, cell, "left_semi").selectExpr(*asked.columns)
         actuals = self.panel.read(months).selectExpr("zone", "time_bin AS forecast_bin", "der AS actual_der")
-        outcomes = (
-            stored.unionByName(asked.join(stored, "request_id", "left_anti"))
-            .join(actuals, cell, "left")
-            .selectExpr("*", "abs(actual_der - prediction) AS abs_error")
-        )
-        self.result.replace(days, outcomes, change)
+        # No step after the join needs its layout, so Spark is free to split a bin with a burst of requests.
+        outcomes = asked.union(revised).join(actuals, cell, "left").dropDuplicates(["request_id"])
+        self.result.revise(outcomes.selectExpr("*", "abs(actual_der - prediction) AS abs_error"), change)

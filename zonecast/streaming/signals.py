@@ -1,9 +1,11 @@
 """Alerts and forecasts that follow the feature rows which each batch of trips changes."""
 
+from abc import ABC, abstractmethod
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.defaults import CUTOFF
 from zonecast.functions.clock import moment, month_label
@@ -16,13 +18,15 @@ from zonecast.operators.features import with_forecast_bin
 from zonecast.operators.panel import count_trips
 from zonecast.operators.surges import with_level
 from zonecast.schemas import PANEL_KEY
-from zonecast.sources.stored import Change
+from zonecast.session import staged
+from zonecast.sources.stored import Change, StoredTable
 from zonecast.streaming.job import CountingJob
 
 FORECASTS = """
     zone BIGINT, time_bin TIMESTAMP_NTZ, forecast_bin TIMESTAMP_NTZ, der DOUBLE,
     lag_der_1 DOUBLE, lag_der_2 DOUBLE, prediction DOUBLE, surge_level STRING
 """
+_SERIES = "time_bin TIMESTAMP_NTZ, temp DOUBLE, precip DOUBLE"
 
 
 def forecast_rows(model: Forecaster, features: DataFrame, weather: DataFrame) -> DataFrame:
@@ -48,20 +52,60 @@ class SurgeAlerts(CountingJob):
         self.result.upsert(verdicts, change, keep="alert IS NOT NULL")
 
 
-class ZoneForecasts(CountingJob):
-    """A forecast for every bin from ``since`` on, made again whenever late trips change its features."""
+class ForecastingJob(CountingJob, ABC):
+    """Keeps ``forecasts`` in step with the trips and with the weather, whichever of them comes first.
+
+    The job stores the weather that it has scored with. When it starts, and before every batch, it scores
+    again the bins whose weather has since arrived, changed or gone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, weather: CityWeather, schema: str):
+        super().__init__(spark, folder)
+        self.weather = weather
+        self.features = FeatureStore(spark, f"{folder}/features")
+        self.forecasts = self.table("forecasts", schema, PANEL_KEY, month_label("time_bin"))
+        self.known_weather = StoredTable(spark, f"{folder}/weather", _SERIES, ["time_bin"], month_label("time_bin"))
+
+    @abstractmethod
+    def forecast(self, features: DataFrame, weather: DataFrame) -> DataFrame:
+        """The rows of ``forecasts`` for these feature rows."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.features.table.parts:
+            self.follow_weather()
+        return super().start(stream, every)
+
+    def follow_weather(self) -> None:
+        with staged(self.weather.series(self.spark)) as series:
+            unmatched = series.union(self.known_weather.read()).groupBy(*series.columns).count().where("count = 1")
+            if not (months := self.known_weather.parts_of(unmatched)):
+                return
+            if self.features.table.parts:
+                rows = self.features.table.read(months).join(unmatched, "time_bin", "left_semi")
+                scored = rows.select(*PANEL_KEY).join(self.forecast(rows, series), PANEL_KEY, "left")
+                self.forecasts.upsert(scored, keep="prediction IS NOT NULL")
+            # Stored last, so that a job which stops in between scores those bins once more.
+            self.known_weather.replace(months, series)
+
+    def follow_trips(self, batch: DataFrame, change: Change) -> None:
+        self.follow_weather()
+        self.features.add(count_trips(batch), change)
+        self.forecasts.upsert(self.forecast(self.features.latest_changes(), self.known_weather.read()), change)
+
+
+class ZoneForecasts(ForecastingJob):
+    """A forecast for every bin from ``since`` on, made again whenever late trips or weather change its features."""
 
     def __init__(
         self, spark: SparkSession, folder: str, model_dir: str, weather: CityWeather, since: datetime = CUTOFF
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, weather, FORECASTS)
         self.model = self.pinned_model(model_dir)
-        self.weather = weather
         self.since = since
-        self.features = FeatureStore(spark, f"{folder}/features")
-        self.result = self.table("forecasts", FORECASTS, PANEL_KEY, month_label("time_bin"))
+        self.result = self.forecasts
+
+    def forecast(self, features: DataFrame, weather: DataFrame) -> DataFrame:
+        return forecast_rows(self.model, features.where(F.col("time_bin") >= moment(self.since)), weather)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        self.features.add(count_trips(batch), change)
-        changed = self.features.latest_changes().where(F.col("time_bin") >= moment(self.since))
-        self.result.upsert(forecast_rows(self.model, changed, self.weather.series(self.spark)), change)
+        self.follow_trips(batch, change)
