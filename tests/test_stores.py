@@ -12,10 +12,11 @@ from zonecast.jobs.feature_store import FeatureStore
 from zonecast.jobs.panel_store import PanelStore
 from zonecast.operators.features import with_history
 from zonecast.operators.panel import zone_panel
+from zonecast.plans.panels import panel_monthly_upsert
 from zonecast.schemas import FEATURE_VALUES, PANEL_KEY, PANEL_VALUES
 from zonecast.session import small_table
 from zonecast.sources import stored
-from zonecast.sources.stored import Change, StoredTable, read_stored
+from zonecast.sources.stored import Change, RevisedTable, StoredTable, read_stored
 from zonecast.sources.trips import Delivery, TripFolder
 
 COLUMNS = "shelf STRING, id INT, amount INT"
@@ -129,3 +130,25 @@ def test_new_trips_do_not_rewrite_months_that_they_cannot_affect(spark, tmp_path
     store.add(count_table(spark, {(1, 3000 * m + n): (1, 1) for m in range(3) for n in range(8)}), Change("batch", 0))
     store.add(count_table(spark, {(1, 6010): (2, 1)}), Change("batch", 1))
     assert store.table.last_written == ["2025-03"]
+
+
+def test_each_monthly_merge_opens_only_its_own_delivery(spark, sample_dir, monkeypatch):
+    opened, delivered = [], TripFolder.delivered
+
+    def watched(source, deliveries):
+        trips = delivered(source, deliveries)
+        opened.append({path.split("/")[-2] for path in trips.inputFiles()})
+        return trips
+
+    monkeypatch.setattr(TripFolder, "delivered", watched)
+    panel_monthly_upsert(spark, sample_dir)
+    assert opened == [{Delivery(feed, f"2025-0{n}").file_name for feed in ("yellow", "fhvhv")} for n in (1, 2, 3)]
+
+
+def test_a_revised_table_gives_the_latest_rows_and_compacts_the_others_away(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PART", 3)
+    for amount in range(4):
+        table = RevisedTable(spark, str(tmp_path), COLUMNS, ["id"], F.col("shelf"))
+        table.revise(rows(("a", 1, amount), *([] if amount else [("a", 2, 0)])))
+    assert rows_of(read_stored(spark, str(tmp_path)), "id", "amount") == [(1, 3), (2, 0)]
+    assert table.all_revisions(["a"]).count() == 3

@@ -13,7 +13,7 @@ from zonecast.operators.panel import count_trips, with_ratios
 from zonecast.schemas import PANEL_KEY
 from zonecast.session import checkpoint
 from zonecast.sources.stored import Change, StoredTable
-from zonecast.sources.trips import Delivery, TripFolder
+from zonecast.sources.trips import FEED_TABLES, Delivery, TripFolder
 
 _SCHEMA = f"""
     {schemas.PANEL}, first_delivery STRING, last_delivery STRING,
@@ -65,7 +65,12 @@ class PanelStore:
         return new
 
     def catch_up(self, source: TripFolder) -> list[Delivery]:
-        """Load the folder's new deliveries month by month, oldest first, and return them."""
+        """Load the folder's new deliveries month by month, oldest first, and return them.
+
+        Feed tables have no file per month, so all their new months are loaded in one scan.
+        """
+        if source.layout == FEED_TABLES:
+            return self.load(source, source.deliveries())
         months = groupby(source.deliveries(), key=lambda delivery: delivery.file_month)
         return [delivery for _, offered in months for delivery in self.load(source, list(offered))]
 

@@ -7,9 +7,9 @@ from zonecast.jobs.panel_store import PanelStore
 from zonecast.operators import panel, quality
 from zonecast.plans.inputs import all_trips, trip_tables
 from zonecast.session import new_run_folder
-from zonecast.sources.landing import deliver_all
+from zonecast.sources.landing import deliver_all, deliver_by_month
 from zonecast.sources.tables import read_table
-from zonecast.sources.trips import Delivery
+from zonecast.sources.trips import Delivery, TripFolder
 
 
 def trips_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,12 @@ def panel_bin_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored panel one month's files at a time; late trips are added to their old bins."""
-    source, store = trip_tables(spark, data_dir), PanelStore(spark, new_run_folder(spark, "panel-store"))
-    loaded = store.catch_up(source)
+    landing = TripFolder(spark, new_run_folder(spark, "landing"))
+    store, newest = PanelStore(spark, new_run_folder(spark, "panel-store")), []
+    for _ in deliver_by_month(trip_tables(spark, data_dir), landing.folder):
+        newest = store.catch_up(landing)
     # The newest month is the one that a scheduler offers again. The store recognises and skips it.
-    store.load(source, [d for d in loaded if d.file_month == loaded[-1].file_month])
+    store.load(landing, newest)
     return store.read()
 
 
