@@ -18,8 +18,10 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import at
 from zonecast.errors import MissingInputError
 from zonecast.jobs.forecasts import forecast_table, publish_forecasts
-from zonecast.model import explain, validation
+from zonecast.jobs.weather import CityWeather
+from zonecast.model import explain, forecaster, validation
 from zonecast.model.forecaster import STANDARD, Boosting, Forecaster
+from zonecast.model.intervals import IntervalForecaster
 from zonecast.model.pricing import price_plan
 from zonecast.operators.enrichment import extended_rows
 from zonecast.operators.splits import holdout_rows, with_split
@@ -240,9 +242,9 @@ def test_raised_prices_come_before_real_imbalance(spark, larger_dir, design):
 
 
 def test_a_model_is_replaced_when_the_market_turns_and_survives_restarts(spark, odd_dir, tmp_path):
-    chance, policy = random.Random(1), RefreshPolicy(tolerance=0.5, fewest_rows=100, settings=Boosting(2, 3))
+    chance, policy = random.Random(1), RefreshPolicy(tolerance=0.5, settings=Boosting(2, 3))
     # Per batch, its bins and the pattern in which their demand repeats.
-    batches = [(range(20), [1, 5]), (range(20, 400), [1, 5]), (range(400, 600), [1, 5])]
+    batches = [(range(4), [1, 5]), (range(4, 400), [1, 5]), (range(400, 600), [1, 5])]
     batches += [(range(600, 1200), [9, 9, 14]), (range(1200, 1400), [9, 9, 14])]
     for number, (bins, pattern) in enumerate(batches):
         rides = [
@@ -274,3 +276,35 @@ def test_a_challenger_that_does_worse_is_rejected(spark, odd_dir, tmp_path):
 def test_a_future_dated_trip_does_not_hide_later_outcomes_from_the_watch(spark, odd_dir):
     decisions = streams.stream_model_refresh(spark, odd_dir, RefreshPolicy(settings=Boosting(1, 2)))
     assert rows_of(decisions, "batch", "isnotnull(live_mae)") == [(0, False), (1, False), (2, True), (3, True)]
+
+
+def test_a_small_stream_gets_a_model_from_all_its_history_and_a_forecast_per_zone(spark, odd_dir, tmp_path, monkeypatch):
+    fitted_on, fit = [], Forecaster.fit
+    monkeypatch.setattr(Forecaster, "fit", lambda rows, settings: fitted_on.extend(rows_of(rows, "time_bin")) or fit(rows, settings))
+    # The archive has the city's weather for these hours, ten months apart.
+    bins = [at(start) + timedelta(minutes=15 * n) for start in ("2025-01-02", "2025-11-02 04:00") for n in range(6)]
+    weather = CityWeather(f"{odd_dir}/weather_responses.parquet", source="archive")
+    job = ModelRefresh(spark, str(tmp_path), weather, RefreshPolicy(settings=Boosting(1, 2)))
+    job.apply(trip_table(spark, [(ts, None, 1, 2) for ts in bins[2:]]), Change("batch", 0))
+    assert rows_of(job.read(), "action", "watched_rows", "month(trained_until)") == [("first_model", 14, 11)]
+    assert fitted_on[0] == (bins[4],)
+    assert rows_of(job.forecasts.read(), "zone", "time_bin", "model") == [(1, bins[-1], 0), (2, bins[-1], 0)]
+
+
+def test_intervals_are_calibrated_on_unseen_rows_however_few(planted):
+    first_bins = planted.orderBy("time_bin").limit(2)
+    fitted = IntervalForecaster.fit(first_bins, settings=Boosting(1, 2))
+    (_, known), (_, unseen) = rows_of(first_bins, "time_bin", LABEL)
+    assert fitted.margin == pytest.approx(abs(unseen - known) / (0.5 + known))
+    with pytest.raises(MissingInputError, match="two bins"):
+        IntervalForecaster.fit(first_bins.limit(1))
+
+
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, planted, monkeypatch):
+    monkeypatch.setattr(forecaster, "_FEWEST_ROWS_PER_TASK", 4000)
+    rows = checkpoint(planted.selectExpr("*", "explode(array(0, 0.3, 0.6)) AS shift").withColumn("lag_der_1", F.expr("lag_der_1 + shift")))
+    copies = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        copies.append(Forecaster.fit(rows, Boosting(1, 3)))
+    assert validation.compare_copies(*copies, planted).first().differing_rows == 0

@@ -1,7 +1,7 @@
 """Prediction intervals by split-conformal calibration.
 
-The model is fitted on the earlier training rows, and its residuals on the later ones give the
-margins. They are taken per forecast level, because high forecasts miss by much more than low ones.
+The model is fitted on the earlier training rows, and its errors on the later ones give one margin. Errors
+are scaled by the size of the forecast, because high forecasts miss by much more than low ones.
 """
 
 from dataclasses import dataclass
@@ -10,43 +10,37 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.surge import LEVELS, level_index
+from zonecast.errors import MissingInputError
 from zonecast.model.forecaster import COMPACT, Boosting, Forecaster
+from zonecast.operators.ordered import with_running_totals
 from zonecast.operators.splits import earlier_and_later
 from zonecast.schemas import LABEL
 
-# A level with fewer residuals than this takes the margins of all levels together.
-_FEWEST_RESIDUALS = 100
+_SCALE = "(0.5 + abs(prediction))"
 
 
 @dataclass(frozen=True)
 class IntervalForecaster:
-    """A model, and per level how far below and above its forecast the outcome may lie."""
+    """A model, and how far from its forecast, in units of the forecast's scale, the outcome may lie."""
 
     model: Forecaster
-    below: list[float]
-    above: list[float]
+    margin: float
 
     @classmethod
     def fit(cls, rows: DataFrame, coverage: float = 0.9, settings: Boosting = COMPACT) -> Self:
+        """The margin is the scaled error of rank ``coverage * (n + 1)``, or the largest, among n later rows."""
         earlier, later = earlier_and_later(rows, 0.7)
+        if earlier.isEmpty():
+            raise MissingInputError("Intervals need complete rows in two bins or more, to fit on and to calibrate on")
         model = Forecaster.fit(earlier, settings)
-        tail = (1 - coverage) / 2
-        margins = (
-            model.predict(earlier if later.isEmpty() else later)
-            .select(level_index("prediction").alias("level"), F.expr(f"{LABEL} - prediction AS residual"))
-            .rollup("level")
-            .agg(F.percentile_approx("residual", [tail, 1 - tail]).alias("margins"), F.expr("count(*) AS n"))
-            .where(f"level IS NULL OR n >= {_FEWEST_RESIDUALS}")
-        )
-        found = {row.level: row.margins for row in margins.collect()}
-        by_level = [found.get(level, found[None]) for level in range(len(LEVELS))]
-        return cls(model, [max(-low, 0.0) for low, _ in by_level], [max(high, 0.0) for _, high in by_level])
+        errors = model.predict(later).selectExpr("'all' AS rows", f"abs({LABEL} - prediction) / {_SCALE} AS error")
+        ranked = with_running_totals(errors.groupBy("rows", "error").count(), ["rows"], "error", ["count"])
+        reached = ranked.where(f"count_running >= least({coverage} * (count_total + 1), count_total)")
+        return cls(model, reached.agg(F.min("error")).first()[0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``lower_bound`` and ``upper_bound``."""
-        forecast, level = F.col("prediction"), level_index("prediction")
+        forecast, reach = F.col("prediction"), F.expr(_SCALE) * self.margin
         # A ratio cannot be negative, so the interval stops at zero unless the forecast itself is below.
-        lower = F.greatest(forecast - F.get(F.lit(self.below), level), F.least(forecast, F.lit(0.0)))
-        upper = forecast + F.get(F.lit(self.above), level)
-        return self.model.predict(rows).withColumns({"lower_bound": lower, "upper_bound": upper})
+        lower = F.greatest(forecast - reach, F.least(forecast, F.lit(0.0)))
+        return self.model.predict(rows).withColumns({"lower_bound": lower, "upper_bound": forecast + reach})

@@ -43,9 +43,9 @@ def training_table(features: DataFrame, cutoff: datetime = CUTOFF, purge: bool =
 
 
 def earlier_and_later(rows: DataFrame, earlier_share: float) -> tuple[DataFrame, DataFrame]:
-    """Cut the rows in time, at the bin that leaves about this share of them on the earlier side."""
+    """Cut the rows in time, with about this share of them on the earlier side, and the last bin never."""
     number = bin_number("time_bin")
-    last_earlier = rows.agg(F.percentile_approx(number, earlier_share)).first()[0] or 0
+    last_earlier = rows.agg(F.least(F.percentile_approx(number, earlier_share), F.max(number) - 1)).first()[0] or 0
     return rows.where(number <= last_earlier), rows.where(number > last_earlier)
 
 
