@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.jobs.training_tables import SPLITS, read_tables
+from zonecast.jobs.training_tables import SPLITS, read_tables, split_sizes
 from zonecast.jobs.weather import CityWeather
 from zonecast.model.forecaster import STANDARD, Boosting
 from zonecast.model.validation import Errors, fit_and_measure
@@ -18,13 +18,11 @@ log = logging.getLogger(__name__)
 
 def load_design(spark: SparkSession, processed_dir: str, weather: CityWeather) -> DataFrame:
     """The stored tables' complete rows with all nine features. Logs how many each set loses."""
-    tables = read_tables(spark, processed_dir)
-    design = checkpoint(complete_rows(with_model_features(tables, weather.series(spark))))
-    stages = tables.selectExpr("split", "false AS complete").union(design.selectExpr("split", "true"))
-    counts = stages.groupBy("split").agg(F.expr("count_if(NOT complete)"), F.count_if("complete"))
-    sizes = {name: before_and_after for name, *before_and_after in counts.collect()}
+    sizes, kept = split_sizes(spark, processed_dir), Observation()
+    rows = complete_rows(with_model_features(read_tables(spark, processed_dir), weather.series(spark)))
+    design = checkpoint(rows.observe(kept, *(F.count_if(F.col("split") == name).alias(name) for name in SPLITS)))
     for name in SPLITS:
-        log.info("%s: %d rows, %d of them complete", name, *sizes.get(name, (0, 0)))
+        log.info("%s: %d rows, %d of them complete", name, sizes[name], kept.get[name])
     return design
 
 

@@ -101,12 +101,18 @@ def build_tables(
     return TablesReport(features, outputs)
 
 
-def read_tables(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """The train and test rows together. Fails unless both are complete and from the same inputs."""
+def split_sizes(spark: SparkSession, processed_dir: str) -> dict[str, int]:
+    """The rows of the train and of the test table. Fails unless both are complete and from the same inputs."""
     records = {name: files.read_record(spark, _record_path(processed_dir, name)) for name in SPLITS}
     lacking = " and ".join(name for name, record in records.items() if record is None)
     if lacking:
         raise MissingInputError(f"No complete {lacking} table in {processed_dir}; run the prepare job first")
     if records["train"]["recipe"] != records["test"]["recipe"]:
         raise MissingInputError(f"The tables in {processed_dir} come from different runs; resume the prepare job")
-    return spark.read.schema(TABLE_SCHEMA).parquet(*(f"{processed_dir}/{name}" for name in SPLITS))
+    return {name: record["rows"] for name, record in records.items()}
+
+
+def read_tables(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """The train and test rows together, provided that ``split_sizes`` finds them sound."""
+    folders = (f"{processed_dir}/{name}" for name in split_sizes(spark, processed_dir))
+    return spark.read.schema(TABLE_SCHEMA).parquet(*folders)

@@ -20,6 +20,7 @@ def build_session(app_name: str = "zonecast", settings: dict | None = None) -> S
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
