@@ -35,6 +35,7 @@ _SPARK_LEVELS, _ALL_LEVELS = 14, 31
 # What a set weighs besides its elements, which bounds the number of sets in a task.
 _SET_WEIGHT = 512
 _MATRIX_CELLS = 2**22
+_SET = ["member", "elements", "rare"]
 _LINKS = "a long, b long, similarity double"
 
 
@@ -101,6 +102,10 @@ def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], pa.int64())
 
 
+def _size(packed: str) -> Column:
+    return F.expr(f"octet_length({packed}) DIV 8")
+
+
 def _mark(condition: Column, bit: int) -> Column:
     return F.shiftleft(condition.cast("long"), bit)
 
@@ -125,83 +130,98 @@ class VoronoiJoin:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
     def links(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """Links ``(a, b, similarity)`` among rows of ``region``, ``member`` and packed ``elements``."""
+        """Links ``(a, b, similarity)`` among rows of ``region``, ``member``, packed ``elements`` and ``rare``.
+
+        Any two sets that link must have one of their ``rare`` elements in common.
+        """
         members = members.selectExpr(
-            "region", "member", "elements", "octet_length(elements) DIV 8 AS size", "0L AS marks", "false AS linked"
-        ).withColumn("parent_weight", F.lit(float("inf")))
-        weight, ready, found = F.col("size") + _SET_WEIGHT, [], []
+            "region", *_SET, "0L AS marks", "false AS linked", "double('inf') AS parent_weight"
+        )
+        weight, ready, found = _size("elements") + _SET_WEIGHT, [], []
         for level in range(_SPARK_LEVELS + 1):
             members = scratch.table(members)
+            stuck = (F.sum(weight) > _PROGRESS * F.max("parent_weight")) | F.lit(level == _SPARK_LEVELS)
             regions = members.groupBy("region").agg(
+                F.count("*").alias("sets"),
                 F.sum(weight).alias("weight"),
                 F.sum(F.when(F.col("linked"), 0).otherwise(weight)).alias("open_weight"),
-                (F.bit_and("marks") != 0).alias("settled"),
-                ((F.sum(weight) > _PROGRESS * F.max("parent_weight")) | (F.count("*") <= _LEAF_SETS)).alias("tight"),
-                F.count("*").alias("sets"),
+                F.when(F.bit_and("marks") != 0, "skip")
+                .when(stuck | (F.count("*") <= _LEAF_SETS), "tile")
+                .otherwise("split")
+                .alias("action"),
             )
             large = scratch.table(regions.where((F.col("weight") > self.region_weight) & (F.col("sets") > 2)))
-            if large.isEmpty():
-                ready.append(members)
-                break
-            ready.append(members.join(large, "region", "left_anti"))
-            unsettled = members.join(large.where("NOT settled"), "region")
-            tight = F.col("tight") | F.lit(level == _SPARK_LEVELS)
-            ready.append(self._tiles(unsettled.where(tight)))
-            if large.where(~F.col("settled") & ~tight).isEmpty():
+            actions = {row.action for row in large.select("action").distinct().collect()}
+            ready.append(members.join(large, "region", "left_anti") if actions else members)
+            if "tile" in actions:
+                ready.append(self._tiles(members, large.where("action = 'tile'"), scratch))
+            if "split" not in actions:
                 break
-            members, pivot_links = self._split(unsettled.where(~tight), level, scratch)
-            found.append(pivot_links)
+            distances = scratch.table(self._pivot_distances(members, large.where("action = 'split'"), level, scratch))
+            found.append(distances.where("linked AND member != pivot").selectExpr("member", "pivot", "1 - distance"))
+            members = self._cells(members, distances, level)
 
         tasks = reduce(DataFrame.union, (part.select("region", "member", "elements", "marks") for part in ready))
         joined = tasks.repartition("region").sortWithinPartitions("region", "member").mapInArrow(self._join_all, _LINKS)
         return reduce(DataFrame.union, found if self.spanning else [], joined)
 
-    def _split(self, members: DataFrame, level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The members of the regions' cells and windows, and their links to the pivots."""
+    def _pivot_distances(self, members: DataFrame, regions: DataFrame, level: int, scratch: Scratch) -> DataFrame:
+        """Draw a few pivots in each of the ``regions``, and measure every member's distance from them."""
         draw = F.xxhash64("member", F.lit(level))
         chosen = members.groupBy("region", F.pmod(draw, F.lit(_PIVOTS))).agg(F.min_by("member", draw).alias("member"))
-        pivots = members.join(chosen, ["region", "member"], "left_semi").selectExpr(
-            "region", "member AS pivot", "elements AS pivot_elements", "size AS pivot_size"
-        )
+        pivots = members.join(chosen.join(regions, "region"), ["region", "member"])
+        pivots = scratch.table(pivots.selectExpr("region", "weight", "member AS pivot", "elements AS pivot_elements"))
         shared = F.arrow_udf(_intersection_sizes, "long")("elements", "pivot_elements")
-        measured = members.join(pivots, "region").select("region", "member", "pivot", "size", "pivot_size", shared)
-        measured = measured.toDF("region", "member", "pivot", "size", "pivot_size", "shared")
-        union = F.col("size") + F.col("pivot_size") - F.col("shared")
-        measured = scratch.table(measured).withColumns(
-            {"distance": 1 - F.col("shared") / union, "linked": self._reaches(F.col("shared"), union)}
-        )
-
-        # The outer cell acts as a pivot numbered -1 that is equally far from everything.
-        outer = F.struct(F.lit(_CELL_RADIUS).alias("distance"), F.lit(-1).cast("long").alias("pivot"), F.lit(False).alias("linked"))
-        cells = F.array_sort(F.array_append(F.collect_list(F.struct("distance", "pivot", "linked")), outer))
-        placed = measured.groupBy("region", "member").agg(cells.alias("cells"))
-        placed = placed.select("region", "member", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
+        union = _size("elements") + _size("pivot_elements") - shared
+        measures = (1 - shared / union).alias("distance"), self._reaches(shared, union).alias("linked")
+        return members.join(pivots, "region").select("region", "weight", "member", "pivot", *measures)
+
+    def _cells(self, members: DataFrame, distances: DataFrame, level: int) -> DataFrame:
+        """The members of each cell, and as visitors those in its window that belong to a later cell."""
+        # The outer cell acts as a pivot numbered -1 that is equally far from everything, so one radius suffices.
+        outer = F.expr(f"struct({_CELL_RADIUS}D AS distance, -1L AS pivot, false AS linked)")
+        cells = F.sort_array(F.array_append(F.collect_list(F.struct("distance", "pivot", "linked")), outer))
         window = F.when(F.col("cell.pivot") < 0, self._radius).otherwise(2 * self._radius)
-        placed = placed.where("cell.pivot <= home.pivot").where(F.expr("cell.distance - home.distance") <= window)
+        placed = (
+            distances.groupBy("region", "weight", "member")
+            .agg(cells.alias("cells"))
+            .selectExpr("region", "weight", "member", "cells[0] AS home", "explode(cells) AS cell")
+            .where(F.expr("cell.pivot <= home.pivot") & (F.expr("cell.distance - home.distance") <= window))
+        )
         linked = F.col("cell.linked") & F.lit(self.spanning)
         marks = F.col("marks") + _mark(F.expr("cell.pivot != home.pivot"), 2 * level) + _mark(linked, 2 * level + 1)
-        children = members.join(placed, ["region", "member"]).select(
+        return members.join(placed, ["region", "member"]).select(
             F.xxhash64("region", "cell.pivot").alias("region"),
-            *("member", "elements", "size"),
+            *_SET,
             marks.alias("marks"),
             linked.alias("linked"),
             F.col("weight").cast("double").alias("parent_weight"),
         )
-        return children, measured.where("linked AND member != pivot").selectExpr("member", "pivot", "1 - distance")
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut tight regions into slices, and make a region of every two slices that are not both linked."""
+    def _tiles(self, members: DataFrame, regions: DataFrame, scratch: Scratch) -> DataFrame:
+        """Cut regions that pivots cannot split into slices, and make a region of two slices unless both are linked.
+
+        A set only visits the slices that hold one of its rare elements. So a vast region of sets that are
+        far apart costs in proportion to its neighbouring pairs, not to the square of its size.
+        """
         open_slices, linked_slices = (
             F.least(F.ceil(F.expr(weight) * 2 / self.region_weight), "sets")
             for weight in ("open_weight", "weight - open_weight")
         )
-        linked, draw = F.col("linked"), F.xxhash64("member")
-        own = F.when(linked, open_slices + F.pmod(draw, linked_slices)).otherwise(F.pmod(draw, open_slices))
-        partners = F.when(linked, open_slices).otherwise(open_slices + linked_slices)
-        tiled = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        draw = F.xxhash64("member")
+        # The slices of linked sets have negative numbers.
+        own = F.when(F.col("linked"), -1 - F.pmod(draw, linked_slices)).otherwise(F.pmod(draw, open_slices))
+        sliced = scratch.table(members.join(regions, "region").select("region", "member", "rare", own.alias("own")))
+        held = sliced.withColumn("rare", F.explode("rare"))
+        visits = (
+            held.join(scratch.table(held.selectExpr("region", "rare", "own AS other").distinct()), ["region", "rare"])
+            .where("own >= 0 OR other >= 0")
+            .select("region", "member", "own", "other")
+            .distinct()
+        )
         side = _mark(F.expr("own < other"), 2 * _SPARK_LEVELS) + _mark(F.expr("own > other"), 2 * _SPARK_LEVELS + 1)
         tile = F.xxhash64("region", F.lit("tile"), F.least("own", "other"), F.greatest("own", "other"))
-        return tiled.withColumns({"region": tile, "marks": F.col("marks") + side})
+        return members.join(visits, ["region", "member"]).withColumns({"region": tile, "marks": F.col("marks") + side})
 
     def _join_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_regions(batches):
@@ -218,7 +238,7 @@ class VoronoiJoin:
                     found, count = [], 0
 
     def _join(self, sets: _Sets, names: np.ndarray, marks: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Join one region in memory, by the same cells and windows as ``_split``."""
+        """Join one region in memory, by the same cells and windows as ``_cells``."""
         if len(names) < 2 or np.bitwise_and.reduce(marks):
             return
         if len(names) > _LEAF_SETS and level < _ALL_LEVELS:
