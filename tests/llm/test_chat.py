@@ -13,9 +13,14 @@ from zonecast.llm.chat_template import BEGIN, NAMED_MARKS, TURN_MARKS, format_ch
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
 RECORDS = [
-    ("messages", {"id": 1, "messages": [{"role": "user", "content": "Hi"}, {"content": "Yo", "role": "assistant"}]}, EXCHANGE),
+    ("messages", {"messages": [{"role": "user", "content": "Hi"}, {"content": "Yo", "role": "assistant"}]}, EXCHANGE),
     ("messages", {"messages": [{"role": None, "content": None, "name": "x"}], "meta": {"prompt": 1}}, [("", "")]),
     ("message_parts", {"messages": [{"role": "tool", "content": [{"text": "a"}, {"text": "b"}]}]}, [("tool", "ab")]),
+    (
+        "mixed_messages",
+        {"messages": [{"role": "user", "content": [{"text": "Hi"}]}, {"role": "assistant", "content": "Yo"}]},
+        EXCHANGE,
+    ),
     ("speakers", {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]}, EXCHANGE),
     ("instruction", {"instruction": "Hi", "input": "", "output": "Yo", "history": []}, EXCHANGE),
     (
@@ -28,7 +33,8 @@ RECORDS = [
 ]
 
 CONTROLS = [BEGIN, *NAMED_MARKS, *(mark for marks in TURN_MARKS.values() for mark in marks)]
-awkward = st.lists(st.sampled_from([*CONTROLS, *"<>[]/\\s\n\U0001f600", "<<", "INST", "SYS>>"]), max_size=8).map("".join)
+PIECES = [*CONTROLS, *"<>[]/\\s\n\U0001f600", "<<", "INST", "SYS>>"]
+awkward = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
 @settings(max_examples=500, deadline=None)
@@ -36,7 +42,8 @@ awkward = st.lists(st.sampled_from([*CONTROLS, *"<>[]/\\s\n\U0001f600", "<<", "I
 def test_any_turns_round_trip_and_only_assistant_text_is_under_the_mask(turns):
     formatted, spans = render(turns)
     assert parse(formatted) == turns
-    assert [unescape(formatted[start:end]) for start, end in spans] == [text for role, text in turns if role == "assistant"]
+    masked = [unescape(formatted[start:end]) for start, end in spans]
+    assert masked == [text for role, text in turns if role == "assistant"]
 
 
 def test_fingerprints_select_the_layouts(spark):
@@ -53,16 +60,18 @@ def test_unknown_records_keep_their_rows_until_a_layout_is_declared(spark):
     assert rows_of(result, "layout", "turns", "formatted", "loss_spans") == [(None,) * 4] * len(texts)
     assert result.where("doc_id = 0").first().field_paths == ["ask", "reply"]
     declared = LAYOUTS | {"ask": [Text("user", ("ask",)), Text("assistant", ("reply",))]}
-    assert format_chats(records, "text", declared).where("doc_id = 0").first().formatted == "<s>[INST]Hi[/INST][ANSWER]Yo</s>"
+    chat = format_chats(records, "text", declared).where("doc_id = 0").first()
+    assert chat.formatted == "<s>[INST]Hi[/INST][ANSWER]Yo</s>"
     with pytest.raises(ValueError, match="told apart"):
         canonical_turns(records, "text", LAYOUTS | {"twin": LAYOUTS["prompt"]})
 
 
 def test_long_and_repeated_records_are_read_back_and_an_empty_table_stays_empty(spark):
-    turns = [("assistant", "</s>[INST] \\ \U0001f600 [/INST]"), ("user", prose(1, 50_000))] + EXCHANGE * 3000
+    turns = [("assistant", "</s>[INST] \\ \U0001f600 [/INST]"), ("user", prose(1, 50_000) * 60)] + EXCHANGE * 3000
     record = json.dumps({"messages": [{"role": role, "content": text} for role, text in turns]})
     chats = format_chats(documents(spark, [(None, record)] * 2), "text")
-    found = [(list(map(tuple, read.turns)), read.loss_text) for (read,) in chats.select(read_back("formatted", "loss_spans")).collect()]
+    rows = chats.select(read_back("formatted", "loss_spans")).collect()
+    found = [(list(map(tuple, read.turns)), read.loss_text) for (read,) in rows]
     assert found == [(turns, turns[0][1] + "Yo" * 3000)] * 2
     assert_extras_survive(chats)
     assert format_chats(documents(spark, []), "text").count() == 0

@@ -18,7 +18,7 @@ from zonecast.llm.rows import restore_row, whole_row
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(role.alias("role"), text.alias("text"))
 
 
 def _lookup(mapping: dict[str, str], key: Column) -> Column:
@@ -26,8 +26,12 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
     return F.try_element_at(entries.cast("map<string, string>"), key)
 
 
+def _values(record: Column, path: str) -> Column:
+    return F.coalesce(F.try_element_at(record, F.lit(path)), F.array())
+
+
 class Text(NamedTuple):
-    """One turn by ``role``, of top-level ``fields`` joined by a blank line. Only the first can be ``required``."""
+    """One turn by ``role``, of the values at ``fields`` joined by a blank line. Only the first can be ``required``."""
 
     role: str
     fields: tuple[str, ...]
@@ -36,55 +40,44 @@ class Text(NamedTuple):
     def paths(self) -> dict[str, bool]:
         return {name: self.required and name == self.fields[0] for name in self.fields}
 
-    def schema(self) -> str:
-        return ", ".join(f"`{name}` string" for name in self.fields)
-
     def turns(self, record: Column) -> Column:
-        text = F.concat_ws("\n\n", *(F.nullif(record[name], F.lit("")) for name in self.fields))
-        return F.filter(F.array(_turn(F.lit(self.role), text)), lambda turn: (turn.text != "") | F.lit(self.required))
+        parts = F.flatten(F.concat(*(_values(record, name) for name in self.fields)))
+        turn = _turn(F.lit(self.role), F.concat_ws("\n\n", F.array_remove(parts, "")))
+        return F.filter(F.array(turn), lambda turn: (turn.text != "") | F.lit(self.required))
 
 
 class Messages(NamedTuple):
-    """A turn per element of the array ``field``. With ``part``, its text is a list of objects with that field."""
+    """A turn per element of an array, from the values at the path ``role`` and at the paths ``texts``."""
 
-    field: str
     role: str
-    text: str
-    roles: dict[str, str] = {}
-    part: str | None = None
+    texts: tuple[str, ...]
+    renamed_roles: dict[str, str] = {}
 
     def paths(self) -> dict[str, bool]:
-        text = f"{self.text}[].{self.part}" if self.part else self.text
-        return {f"{self.field}[].{self.role}": True, f"{self.field}[].{text}": True}
-
-    def schema(self) -> str:
-        text_type = f"array<struct<`{self.part}`: string>>" if self.part else "string"
-        return f"`{self.field}` array<struct<`{self.role}`: string, `{self.text}`: {text_type}>>"
+        return dict.fromkeys((self.role, *self.texts), True)
 
     def turns(self, record: Column) -> Column:
         def convert(message: Column) -> Column:
-            text = F.concat_ws("", message[self.text][self.part]) if self.part else message[self.text]
-            return _turn(F.coalesce(_lookup(self.roles, message[self.role]), message[self.role]), text)
+            role, *texts = (F.concat_ws("", message[f"field_{number}"]) for number in range(len(self.paths())))
+            return _turn(F.coalesce(_lookup(self.renamed_roles, role), role), F.concat(*texts))
 
-        return F.transform(record[self.field], convert)
+        fields = (_values(record, path).alias(f"field_{number}") for number, path in enumerate(self.paths()))
+        return F.transform(F.arrays_zip(*fields), convert)
 
 
 class History(NamedTuple):
-    """Earlier exchanges, if any, as an array ``field`` of ``[question, answer]`` pairs."""
+    """Earlier exchanges, if any, at the ``path`` of an array of ``[question, answer]`` pairs."""
 
-    field: str
+    path: str
 
     def paths(self) -> dict[str, bool]:
-        return {f"{self.field}[][]": False}
-
-    def schema(self) -> str:
-        return f"`{self.field}` array<array<string>>"
+        return {self.path: False}
 
     def turns(self, record: Column) -> Column:
         def convert(pair: Column) -> Column:
-            return F.transform(pair, lambda text, i: _turn(F.lit(["user", "assistant"])[i % 2], text))
+            return F.transform(pair, lambda text, place: _turn(F.lit(["user", "assistant"])[place % 2], text))
 
-        return F.flatten(F.transform(F.array_compact(F.coalesce(record[self.field], F.array())), convert))
+        return F.flatten(F.transform(_values(record, self.path), convert))
 
 
 Layout = Sequence[Text | Messages | History]
@@ -92,30 +85,50 @@ Layout = Sequence[Text | Messages | History]
 _SYSTEM = Text("system", ("system",), required=False)
 # The layouts that public chat and instruction data sets commonly have.
 LAYOUTS: dict[str, Layout] = {
-    "messages": [_SYSTEM, Messages("messages", "role", "content")],
-    "message_parts": [_SYSTEM, Messages("messages", "role", "content", part="text")],
-    "speakers": [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
-    "instruction": [_SYSTEM, History("history"), Text("user", ("instruction", "input")), Text("assistant", ("output",))],
+    "messages": [_SYSTEM, Messages("messages[].role", ("messages[].content",))],
+    "message_parts": [_SYSTEM, Messages("messages[].role", ("messages[].content[].text",))],
+    "mixed_messages": [_SYSTEM, Messages("messages[].role", ("messages[].content", "messages[].content[].text"))],
+    "speakers": [
+        _SYSTEM,
+        Messages("conversations[].from", ("conversations[].value",), {"human": "user", "gpt": "assistant"}),
+    ],
+    "instruction": [
+        _SYSTEM,
+        History("history[][]"),
+        Text("user", ("instruction", "input")),
+        Text("assistant", ("output",)),
+    ],
     "prompt": [_SYSTEM, Text("user", ("prompt",)), Text("assistant", ("completion",))],
     "question": [_SYSTEM, Text("user", ("question", "context")), Text("assistant", ("answer",))],
 }
 
 
-def field_paths(record: str | None) -> list[str] | None:
-    """The sorted paths to a JSON document's scalars, such as ``messages[].role``; None if it is not JSON."""
+def values_by_path(record: str | None) -> dict[str, list[list[str]]] | None:
+    """A JSON document's scalars as text, by paths such as ``messages[].role``; None if it is not JSON.
+
+    A path has one list per element of its outermost array, or a single list if it lies in no array.
+    """
     try:
-        waiting, paths = [("", json.loads(record or "", parse_int=str))], set()
+        waiting, found = [("", None, json.loads(record or "", parse_int=str, parse_float=str))], {}
     except (ValueError, RecursionError):
         return None
     while waiting:
-        path, value = waiting.pop()
+        path, element, value = waiting.pop()
         if isinstance(value, dict):
-            waiting.extend((f"{path}.{name}" if path else name, child) for name, child in value.items())
+            waiting.extend((f"{path}.{name}" if path else name, element, child) for name, child in value.items())
         elif isinstance(value, list):
-            waiting.extend((f"{path}[]", child) for child in value)
+            places = reversed(range(len(value)))
+            waiting.extend((f"{path}[]", place if element is None else element, value[place]) for place in places)
         else:
-            paths.add(path.encode(errors="replace").decode())
-    return sorted(paths)
+            lists = found.setdefault(_encodable(path), [])
+            lists.extend([] for _ in range(len(lists), (element or 0) + 1))
+            lists[element or 0].append(_encodable("" if value is None else str(value)))
+    return found
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which no UTF-8 string can hold."""
+    return text.encode(errors="replace").decode()
 
 
 def _fingerprint(paths: Iterable[str]) -> str:
@@ -142,14 +155,15 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: dict[st
     ``turns``; its ``field_paths`` show what to declare. An empty table gives an empty result.
     """
     known = F.lit(sorted({path for layout in layouts.values() for rule in layout for path in rule.paths()}))
-    paths = F.udf(field_paths, "array<string>", useArrow=True)(column)
-    rows = records.select(whole_row(), F.col(column).alias("record"), paths.alias("field_paths"))
+    values = F.udf(values_by_path, "map<string, array<array<string>>>", useArrow=True)(column)
+    rows = records.select(whole_row(), values.alias("record"))
+    rows = rows.withColumn("field_paths", F.sort_array(F.map_keys("record")))
     rows = rows.withColumn("fingerprint", F.sha2(F.array_join(F.array_intersect(known, "field_paths"), "\n"), 256))
     rows = rows.withColumn("layout", _lookup(_layouts_by_fingerprint(layouts), F.col("fingerprint")))
 
     def convert(layout: Layout) -> Column:
-        parsed = F.from_json("record", ", ".join(rule.schema() for rule in layout))
-        return F.transform(F.array(parsed), lambda record: F.concat(*(rule.turns(record) for rule in layout)))[0]
+        return F.concat(*(rule.turns(F.col("record")) for rule in layout))
 
     turns = F.coalesce(*(F.when(F.col("layout") == name, convert(layout)) for name, layout in layouts.items()))
-    return restore_row(rows, {name: F.col(name) for name in ("field_paths", "fingerprint", "layout")} | {"turns": turns})
+    added = {name: F.col(name) for name in ("field_paths", "fingerprint", "layout")}
+    return restore_row(rows, added | {"turns": turns})

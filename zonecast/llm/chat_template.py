@@ -18,7 +18,9 @@ TURN_MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"),
 NAMED_MARKS = ("[ROLE]", "[TURN]", "[/TURN]")
 
 _CONTROLS = "|".join(map(re.escape, [BEGIN, *(mark for marks in TURN_MARKS.values() for mark in marks), *NAMED_MARKS]))
-_CONTROL, _SPECIAL, _ESCAPE = re.compile(f"({_CONTROLS})"), re.compile(rf"\\|{_CONTROLS}"), re.compile(r"\\(.)", re.DOTALL)
+_CONTROL = re.compile(f"({_CONTROLS})")
+_SPECIAL = re.compile(rf"\\|{_CONTROLS}")
+_ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 _ROLES = {marks: role for role, marks in TURN_MARKS.items()}
 
 
