@@ -42,7 +42,8 @@ def test_every_untouched_record_survives_and_gaps_cover_the_rest(compressed, whe
     entries = salvage(damaged)
     blocks = [entry.block for entry in entries if isinstance(entry, Record)]
     assert {block for member, block in zip(members, BLOCKS) if member in damaged} <= set(blocks) <= set(BLOCKS)
-    assert [0] + [entry.offset + entry.length for entry in entries] == [entry.offset for entry in entries] + [len(damaged)]
+    ends = [entry.offset + entry.length for entry in entries]
+    assert [0, *ends] == [*(entry.offset for entry in entries), len(damaged)]
 
 
 def test_each_check_names_its_fault():
@@ -85,7 +86,8 @@ def test_damaged_files_give_later_pages_and_a_quarantine_log(spark, tmp_path):
 def test_small_payloads_can_be_stored_again_and_an_empty_table_gives_no_rows(spark, tmp_path):
     write_archives(pages(spark, ["abc", "abc", "abcd", "abcd"]), f"{tmp_path}/some", revisit_from=4)
     index = page_index(read_archives(spark, f"{tmp_path}/some"))
-    assert rows_of(index, "page_id", "payload_bytes", "refers_to") == [(0, 3, None), (1, 3, None), (2, 4, None), (3, 4, 2)]
+    expected = [(0, 3, None), (1, 3, None), (2, 4, None), (3, 4, 2)]
+    assert rows_of(index, "page_id", "payload_bytes", "refers_to") == expected
     assert write_archives(pages(spark, []), f"{tmp_path}/none").count() == 0
     assert page_index(read_archives(spark, f"{tmp_path}/none")).count() == 0
 

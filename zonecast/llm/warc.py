@@ -30,9 +30,11 @@ PAGE_ID_FIELD = "Page-ID"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_LEVEL = 3
+_SLICE_ROWS = 256
 _BUFFER_BYTES = 4 * 2**20
 _ENTRIES = (
-    "path string, offset long, length long, record_type string, headers map<string, string>, payload binary, fault string"
+    "path string, offset long, length long,"
+    "record_type string, headers map<string, string>, payload binary, fault string"
 )
 
 
@@ -58,7 +60,7 @@ def _member(page: dict, date: str) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, date: datetime | None = None) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html``, and list each file's ``path``, ``records`` and ``bytes``.
+    """Write a record per row of ``page_id``, ``url`` and ``html``, and list the files with their sizes.
 
     Of the records with one payload of at least ``revisit_from`` bytes, that with the least id is a response
     and the others are revisits of it. ``folder`` must be new. A file appears whole or not at all, and a task
@@ -74,7 +76,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, date: d
     folder = files.make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch[start : start + 256].to_pylist())
+        slices = (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS))
+        rows = chain.from_iterable(part.to_pylist() for part in slices)
         if first := next(rows, None):
             system, directory = fs.FileSystem.from_uri(folder)
             name, draft = f"part-{TaskContext.get().partitionId():05}.warc.gz", f"{directory}/_draft-{uuid.uuid4().hex}"
@@ -92,14 +95,14 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, date: d
         # Payloads are told apart by SHA-256, because pages with the same SHA-1 can be made on purpose.
         F.unhex(F.sha2(payload, 256)).alias("content"),
     ).withColumn("record", F.unhex(F.sha1(F.concat_ws(" ", "rank", "url", F.hex("content")))))
-    firsts = rows.groupBy(F.col("content").alias("first_content")).agg(F.min(F.struct("rank", "record")).alias("first"))
+    firsts = rows.groupBy("content").agg(F.min(F.struct("rank", "record")).alias("first"))
     revisits = (F.col("rank") > F.col("first.rank")) & (F.octet_length("payload") >= revisit_from)
-    records = rows.join(firsts, F.col("content").eqNullSafe(F.col("first_content"))).select(
-        *("page_id", "url", "payload", "record"),
-        F.unhex(F.sha1("payload")).alias("sha1"),
-        F.when(revisits, F.col("first.record")).alias("original"),
-    )
     with Scratch(spark) as scratch:
+        records = rows.join(scratch.table(firsts), "content", "left").select(
+            *("page_id", "url", "payload", "record"),
+            F.unhex(F.sha1("payload")).alias("sha1"),
+            F.when(revisits, F.col("first.record")).alias("original"),
+        )
         return scratch.result(records.mapInArrow(write, "path string, records long, bytes long"))
 
 
@@ -121,7 +124,8 @@ def read_archives(spark: SparkSession, folder: str, most_bytes: int = 2**30) ->
                 if isinstance(entry, Gap):
                     yield place | {"fault": entry.fault}
                 else:
-                    yield place | {"record_type": entry.headers["warc-type"], "headers": entry.headers, "payload": entry.payload}
+                    content = {"headers": entry.headers, "payload": entry.payload}
+                    yield place | content | {"record_type": entry.headers["warc-type"]}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -143,7 +147,7 @@ def payload_digest(payload: Column | str) -> Column:
 
 
 def page_index(entries: DataFrame) -> DataFrame:
-    """Per response and revisit: ``page_id``, the size and digest of its full payload, its type and what it ``refers_to``.
+    """Per response and revisit: its page, the size and digest of its full payload, and what it ``refers_to``.
 
     Size and digest are measured on the payload that was read, for a revisit on that of its response. They
     are null if that response was lost.
@@ -159,9 +163,10 @@ def page_index(entries: DataFrame) -> DataFrame:
                 payload_digest("payload").alias("payload_digest"),
             )
         )
-    responses = pages.where("record_type = 'response'")
-    originals = responses.selectExpr("response", "payload_bytes", "payload_digest", "page_id AS refers_to")
+        responses = pages.where("record_type = 'response'")
+        originals = responses.selectExpr("response", "payload_bytes", "payload_digest", "page_id AS refers_to")
+        originals = scratch.result(originals.dropDuplicates(["response"]))
     revisits = pages.where("record_type = 'revisit'").select("page_id", "record_type", "response")
-    revisits = revisits.join(originals.dropDuplicates(["response"]), "response", "left")
+    revisits = revisits.join(originals, "response", "left")
     index = responses.unionByName(revisits, allowMissingColumns=True)
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -16,6 +16,7 @@ from typing import BinaryIO, NamedTuple
 _GZIP_START = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_GZIP_START) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
+_UNFINISHED_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w-]+:|[ \t])[^\r\n]*\r\n)*+[^\n]*")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK = b"\r\n\r\n"
 _CHUNK, _LONGEST_HEADER = 2**14, 2**24
@@ -105,7 +106,7 @@ class SalvageReader:
 
     def _plain(self, offset: int) -> Record:
         head = self._read(offset, _CHUNK)
-        if _BLANK not in head and head.startswith(b"WARC/"):
+        if len(head) == _CHUNK and _BLANK not in head and _UNFINISHED_HEADER.fullmatch(head):
             head = self._read(offset, _LONGEST_HEADER)
         if not (header := _HEADER.match(head)):
             raise _Damage("bad header")
