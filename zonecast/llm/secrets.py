@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from zonecast.llm.assignments import assigned_literals
 from zonecast.llm.rows import restore_row, text_or_empty, whole_row
 
-# Each pattern's last group is the secret, which counts if it has at least the given length.
+_KEYWORDS = "password|passwd|secret|token|api_?key"
+# Each pattern's group is the secret, which counts if it has at least the given length.
 PATTERNS = {
-    "assign": (r"""(?ai)(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "assign": (rf"""(?ai)(?=[psta])(?:{_KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f][0-9a-f]{31,})", 32),
 }
@@ -73,7 +74,7 @@ def _value_weight(value: Column, quoted: Column) -> Column:
 
 
 def _findings(threshold: float) -> Column:
-    """The pattern matches, and the literals that score enough and are not among them, from ``scanned``."""
+    """The pattern matches, and the literals that score enough, from ``scanned``."""
 
     def finding(span: Column, kind: Column, name: Column, score: Column) -> Column:
         order = F.array_position(F.lit(KINDS), kind)
@@ -92,11 +93,12 @@ def _findings(threshold: float) -> Column:
 def _with_secrets(docs: DataFrame, threshold: float) -> DataFrame:
     scanned = docs.select(whole_row(), F.udf(_scan, _SCANNED, useArrow=True)(text_or_empty()).alias("scanned"))
     found = scanned.select("row", _findings(threshold).alias("found"))
-    # A literal that several names hold, or that a pattern has found too, is reported once.
+    # A literal that several names hold is reported once, under the name that scores best.
     return found.selectExpr(
         "row",
         """transform(
-            filter(found, (s, i) -> s.kind != 'literal' OR i = 0 OR s.start != found[i - 1].start OR s.end != found[i - 1].end),
+            filter(found, (s, i) -> NOT (s.start <=> get(found, i + 1).start AND s.end = found[i + 1].end
+                                         AND s.kind = found[i + 1].kind)),
             s -> struct(s.kind AS kind, s.start AS start, s.end AS end, s.name AS name, s.score AS score)
         ) AS secrets""",
     )
@@ -126,6 +128,7 @@ def _mask(text: str | None, starts: list[int], ends: list[int]) -> str | None:
 def redact_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The same rows and columns, with each run of text that ``find_secrets`` reports replaced by a mask."""
     has_secrets = F.size("secrets") > 0
-    masked = F.udf(_mask, "string", useArrow=True)(F.when(has_secrets, F.col("row.text")), "secrets.start", "secrets.end")
-    rows = _with_secrets(docs, threshold).select(F.col("row").withField("text", F.coalesce(masked, "row.text")).alias("row"))
+    mask = F.udf(_mask, "string", useArrow=True)
+    masked = F.coalesce(mask(F.when(has_secrets, F.col("row.text")), "secrets.start", "secrets.end"), "row.text")
+    rows = _with_secrets(docs, threshold).select(F.col("row").withField("text", masked).alias("row"))
     return restore_row(rows, {})
