@@ -33,7 +33,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay."""
-    checked = find_contamination(docs.select("doc_id", "text", whole_row()), read_corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    checked = find_contamination(docs.select("doc_id", "text", whole_row()), benchmark)
     return restore_row(checked.where("NOT contaminated"), {})
 
 

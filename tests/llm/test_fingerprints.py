@@ -37,7 +37,8 @@ def likenesses(spark, scheme: OrderMinHash, original: str, texts: list[str]) ->
 
 def test_likeness_falls_with_edits(spark):
     text = prose(3, 600, 10**6)
-    found = likenesses(spark, OrderMinHash(slots=512), text, [edited(text, 1, changes) for changes in (0, 6, 60, 200, 600)])
+    variants = [edited(text, 1, changes) for changes in (0, 6, 60, 200, 600)]
+    found = likenesses(spark, OrderMinHash(slots=512), text, variants)
     assert found == sorted(found, reverse=True) and len(set(found)) == 5
     assert found[0] == 1 and found[1] > 0.85 and found[-1] < 0.02
 

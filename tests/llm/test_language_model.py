@@ -31,7 +31,9 @@ def test_gradients_equal_finite_differences():
     weights = {name: 2 * value.astype(float) for name, value in initial_weights(9, 5, 4, 6, seed=1).items()}
     symbols, classes, counted = draw.integers(9, size=(3, 6)), draw.integers(5, size=(3, 6)), draw.random((3, 6)) < 0.7
     gradients = AttentionPass(weights, symbols).gradients(classes, counted)
-    assert_gradients_match(lambda: -AttentionPass(weights, symbols).log_probabilities(classes)[counted].mean(), weights, gradients)
+    assert_gradients_match(
+        lambda: -AttentionPass(weights, symbols).log_probabilities(classes)[counted].mean(), weights, gradients
+    )
 
 
 def test_batched_windows_score_every_token_once_from_earlier_tokens_only(model, subwords):
@@ -69,7 +71,8 @@ def test_attention_learns_an_agreement_that_adjacent_words_do_not_show(spark):
     (_, agreeing, base), (_, clashing, _) = scores[-2:]
     assert agreeing > 1.3 * 60 * np.log10(1 / 3) > base
     assert clashing < 2 * agreeing
-    again = rows_of(score_documents(docs.repartition(7), F.col("doc_id") < 1000, SMALL), "doc_id", "score", "base_score")
+    dealt_anew = score_documents(docs.repartition(7), F.col("doc_id") < 1000, SMALL)
+    again = rows_of(dealt_anew, "doc_id", "score", "base_score")
     np.testing.assert_allclose(again, scores, rtol=1e-4)
 
 

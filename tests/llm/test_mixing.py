@@ -74,4 +74,5 @@ def test_the_query_meets_the_domain_weights_without_python(spark, larger_dir):
     assert not any(node in draws._jdf.queryExecution().toString() for node in ("Python", "Arrow", "Pandas"))
     leaves = draws.select("domain", "lang", "source", "leaf_budget").distinct()
     shares = dict(rows_of(leaves.groupBy("domain").sum("leaf_budget")))
-    assert {name: n / sum(shares.values()) for name, n in shares.items()} == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.01)
+    total = sum(shares.values())
+    assert {name: n / total for name, n in shares.items()} == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.01)

@@ -53,7 +53,8 @@ def test_held_out_documents_are_told_apart(labelled, model):
 def test_an_insult_counts_anywhere_in_a_long_text_and_in_a_new_spelling(spark, model):
     long_text = prose(700, 20_000)
     texts = [long_text, f"{long_text} Blagdo!", f"“SNARFWIT” {long_text}", f"{prose(701, 40)} grobnaks, grobnulish"]
-    found = rows_of(score_toxicity(documents(spark, list(enumerate(texts))), model), "doc_id", "score >= 0.5", "passage")
+    scores = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    found = rows_of(scores, "doc_id", "score >= 0.5", "passage")
     assert [rejected for _, rejected, _ in found] == [False, True, True, True]
     assert found[1][2].endswith("blagdo")
 

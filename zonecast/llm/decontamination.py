@@ -77,7 +77,8 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items = items.selectExpr("item_id", "xxhash64(item_id, text) AS item", "text", "octet_length(text) AS size")
-    return items.mapInArrow(tokenise, f"{items.select('item_id', 'item').schema.toDDL()}, item_tokens binary, seeds array<long>")
+    names = items.select("item_id", "item").schema.toDDL()
+    return items.mapInArrow(tokenise, f"{names}, item_tokens binary, seeds array<long>")
 
 
 def _excerpts(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
@@ -101,12 +102,14 @@ def _excerpts(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFra
             covered = tokens.take(places, mode="clip")
             covered[ends[1:][steps > min_match] - 1] = 0
             positions = (places - np.repeat(offsets[owners], sizes)).astype(np.int32)
-            found = rows.take(owners[documents[:-1]]).append_column("seeds", as_lists(seeds[hits].view(np.int64), documents))
+            found = rows.take(owners[documents[:-1]])
+            found = found.append_column("seeds", as_lists(seeds[hits].view(np.int64), documents))
             found = found.append_column("tokens", pack(covered, ends[documents]))
             yield found.append_column("positions", pack(positions, ends[documents]))
 
     texts = keyed(docs, text_or_empty().alias("text")).withColumn("size", F.octet_length("text"))
-    return texts.mapInArrow(cut, f"{KEY_SCHEMA}, seeds array<long>, tokens binary, positions binary").dropDuplicates(KEY)
+    excerpts = texts.mapInArrow(cut, f"{KEY_SCHEMA}, seeds array<long>, tokens binary, positions binary")
+    return excerpts.dropDuplicates(KEY)
 
 
 def _probes(item_seeds: DataFrame, doc_seeds: DataFrame, min_match: int) -> DataFrame:
@@ -149,7 +152,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4
 
         tiles = F.udf(tile, _TILES, useArrow=True).asNondeterministic()("item_tokens", "tokens", "positions")
         covered = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.words)")
-        tiled = pairs.join(excerpts, KEY).join(items, "item").withColumn("tiles", tiles).where(covered >= F.col("needed"))
+        tiled = pairs.join(excerpts, KEY).join(items, "item").withColumn("tiles", tiles)
+        tiled = tiled.where(covered >= F.col("needed"))
         leak = F.struct("item_id", (covered / item_words).alias("coverage"), "tiles")
         leaks = scratch.result(tiled.groupBy(KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks")))
 

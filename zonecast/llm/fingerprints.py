@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonecast.llm.arrays import gram_hashes, mix, run_starts
+from zonecast.llm.arrays import as_lists, gram_hashes, mix, run_starts
 
 _SLOT_DIGITS = 8
 _CHUNK_KMERS = 4096
@@ -48,7 +48,7 @@ class OrderMinHash:
             multipliers = self.multipliers()
             signed = pa.array([self.sign(text.as_py(), multipliers) for text in encoded.chunks[-1].dictionary])
             codes = np.stack([chunk.indices.to_numpy() for chunk in encoded.chunks], axis=1)
-            return pa.FixedSizeListArray.from_arrays(signed.take(codes.ravel()), len(columns)).cast(pa.list_(pa.string()))
+            return as_lists(signed.take(codes.ravel()), np.arange(len(codes) + 1) * len(columns))
 
         return F.arrow_udf(sign, "array<string>")(*texts)
 

@@ -15,7 +15,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
-    weights = {"attention": np.zeros(2 * hidden), "output": random.normal(0, 0.05, 2 * hidden), "bias": np.full(1, -2.0)}
+    weights = {
+        "attention": np.zeros(2 * hidden),
+        "output": random.normal(0, 0.05, 2 * hidden),
+        "bias": np.full(1, -2.0),
+    }
     for direction in _DIRECTIONS:
         weights[f"{direction}_input"] = random.normal(0, inputs**-0.5, (3 * hidden, inputs))
         weights[f"{direction}_state"] = random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden))

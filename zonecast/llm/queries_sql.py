@@ -1,5 +1,6 @@
 """DuckDB SQL that states the corpus queries' results, as far as SQL can."""
 
+# DuckDB has no CRC-32, so the fold is worked out bit by bit with its standard polynomial.
 UNIGRAM_SCORES = r"""
 WITH crc_steps AS (
     SELECT doc_id, text, flatten(list_transform(
@@ -8,11 +9,13 @@ WITH crc_steps AS (
 ), folds AS (
     SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS text, coalesce(xor(list_reduce(
         list_prepend(4294967295, steps),
-        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)), 4294967295) % 7 = 2, false) AS held_out
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)
+    ), 4294967295) % 7 = 2, false) AS held_out
     FROM crc_steps
 ), tokens AS MATERIALIZED (
     SELECT row_id, doc_id, held_out, unnest(list_append(regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), ' ')) AS token
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), ' ')) AS token
     FROM folds
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
@@ -27,7 +30,8 @@ GROUP BY row_id, doc_id, held_out, n
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS html, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id FROM pages
+    SELECT *, min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM (SELECT page_id, coalesce(html, '') AS html FROM pages)
 )
 SELECT page_id, strlen(html) AS payload_bytes,
     array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[

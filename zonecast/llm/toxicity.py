@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.adam import Adam, Weights
-from zonecast.llm.arrays import as_lists, gram_hashes, offsets_of, overlapping_windows, ranges, run_starts, slices_by_bytes
+from zonecast.llm.arrays import (
+    as_lists,
+    gram_hashes,
+    offsets_of,
+    overlapping_windows,
+    ranges,
+    run_starts,
+    slices_by_bytes,
+)
 from zonecast.llm.gru import RecurrentPass, initial_weights, sigmoid
 from zonecast.llm.rows import restore_row, text_or_empty, whole_row
 from zonecast.llm.words import Words, plain_words, shingles
@@ -82,7 +90,7 @@ class _Spelling:
     def descend(self, weights: Weights, d_vectors: np.ndarray) -> None:
         """A plain gradient step, which unlike Adam leaves rare words too small to memorise examples by."""
         size = weights["words"].shape[1]
-        d_trigrams = np.repeat(d_vectors[:, size : 2 * size] / self.sizes[:, None].astype(np.float32), self.sizes, axis=0)
+        d_trigrams = np.repeat(d_vectors[:, size : 2 * size] / np.float32(self.sizes[:, None]), self.sizes, axis=0)
         np.subtract.at(weights["words"], self.word_rows, _EMBEDDING_RATE * d_vectors[:, :size])
         np.subtract.at(weights["trigrams"], self.trigram_rows, _EMBEDDING_RATE * d_trigrams)
 
@@ -134,10 +142,11 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> l
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
-    clean, toxic = (labels.where(F.col("toxic") == flag).orderBy(draw).limit(settings.rows_per_class) for flag in (False, True))
+    clean, toxic = (labels.where(kind).orderBy(draw).limit(settings.rows_per_class) for kind in ("NOT toxic", "toxic"))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")})
     sizes = texts.where(F.col("size").between(1, settings.sample_bytes)).select("digest", "size").distinct()
+    # The window is over the limited rows alone, whose sizes decide which texts are fetched.
     spent = F.sum("size").over(Window.partitionBy(F.col("size") > 0).orderBy("digest"))
     chosen = sizes.orderBy("digest").limit(2 * settings.rows_per_class).withColumn("spent", spent)
     chosen = F.broadcast(chosen.where(F.col("spent") <= settings.sample_bytes))
@@ -167,14 +176,19 @@ def _evidence_table(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) ->
     return (32 * np.log(odds)).clip(0, 255).astype(np.uint8)
 
 
-def _strongest_passages(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    """Where training starts: each text's window with the strongest evidence."""
+def _passages(texts: pa.Array, model: ToxicityModel, trained: bool) -> pa.Array:
+    """What to learn from: each text's worst window, or before any training that with the strongest evidence."""
 
     def strongest(words: Words) -> pa.Array:
         strength = _Spelling(words).evidence(model.evidence).max(axis=1)
         return _worst_windows(words, model.settings, lambda codes, present: (strength[codes] * present).max(axis=0))[1]
 
-    return pa.concat_arrays([strongest(plain_words(part)) for part in slices_by_bytes(texts, _SLICE_BYTES)])
+    if trained:
+        passages = model.rate(texts).field("passage")
+    else:
+        passages = pa.concat_arrays([strongest(plain_words(part)) for part in slices_by_bytes(texts, _SLICE_BYTES)])
+    # A run of a million letters would be spelled out again in every step that draws it.
+    return pc.replace_substring_regex(passages, r"([^ ]{100})[^ ]+", r"\1")
 
 
 def _descend(model: ToxicityModel, passages: pa.Array, label: int, batch_size: int) -> Weights:
@@ -212,10 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     optimiser, draws = Adam(network), {0: 48, 1: 16}
     for number in range(settings.passes):
-        passages = {
-            label: model.rate(examples[label]).field("passage") if number else _strongest_passages(examples[label], model)
-            for label, model in models.items()
-        }
+        passages = {label: _passages(examples[label], model, trained=number > 0) for label, model in models.items()}
         for step in range(settings.steps_per_pass):
             batches = {label: own.take(random.integers(len(own), size=draws[label])) for label, own in passages.items()}
             parts = [_descend(models[label], batch, label, sum(draws.values())) for label, batch in batches.items()]

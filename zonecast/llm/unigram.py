@@ -52,5 +52,7 @@ def unigram_scores(texts: DataFrame, scratch: Scratch) -> DataFrame:
     ).first()
     score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1))
     return counted.select(
-        *KEY, "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), score.alias("base_score")
+        *(*KEY, "training", "n_tokens", "n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        score.alias("base_score"),
     )
