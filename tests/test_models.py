@@ -278,9 +278,14 @@ def test_a_future_dated_trip_does_not_hide_later_outcomes_from_the_watch(spark,
     assert rows_of(decisions, "batch", "isnotnull(live_mae)") == [(0, False), (1, False), (2, True), (3, True)]
 
 
-def test_a_small_stream_gets_a_model_from_all_its_history_and_a_forecast_per_zone(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_small_stream_gets_a_model_from_all_history_and_a_forecast_per_zone(spark, odd_dir, tmp_path, monkeypatch):
     fitted_on, fit = [], Forecaster.fit
-    monkeypatch.setattr(Forecaster, "fit", lambda rows, settings: fitted_on.extend(rows_of(rows, "time_bin")) or fit(rows, settings))
+
+    def watched_fit(rows, settings):
+        fitted_on.extend(rows_of(rows, "time_bin"))
+        return fit(rows, settings)
+
+    monkeypatch.setattr(Forecaster, "fit", watched_fit)
     # The archive has the city's weather for these hours, ten months apart.
     bins = [at(start) + timedelta(minutes=15 * n) for start in ("2025-01-02", "2025-11-02 04:00") for n in range(6)]
     weather = CityWeather(f"{odd_dir}/weather_responses.parquet", source="archive")
@@ -302,7 +307,7 @@ def test_intervals_are_calibrated_on_unseen_rows_however_few(planted):
 
 def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, planted, monkeypatch):
     monkeypatch.setattr(forecaster, "_FEWEST_ROWS_PER_TASK", 4000)
-    rows = checkpoint(planted.selectExpr("*", "explode(array(0, 0.3, 0.6)) AS shift").withColumn("lag_der_1", F.expr("lag_der_1 + shift")))
+    rows = checkpoint(planted.withColumn("lag_der_1", F.expr("explode(array(lag_der_1, lag_der_1 / 2, -lag_der_1))")))
     copies = []
     for cores in (1, 64):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)

@@ -57,7 +57,8 @@ def requests_at_market(spark, asked: list[tuple]):
 
 
 def test_a_request_sees_its_zones_latest_closed_bin_and_is_compared_with_it(spark):
-    found = requests_at_market(spark, [("00:14", 1), ("00:15", 1), ("00:29", 1), ("09:00", 1), ("09:00", 2), ("09:00", None)])
+    asked = [("00:14", 1), ("00:15", 1), ("00:29", 1), ("09:00", 1), ("09:00", 2), ("09:00", None)]
+    found = requests_at_market(spark, asked)
     seen = [time_bin for _, time_bin in rows_of(found, "request_id", "market.time_bin")]
     assert seen == [None, nth_bin(0), nth_bin(0), nth_bin(1), None]
     assert rows_of(audits.input_skew(found)) == [
@@ -68,7 +69,8 @@ def test_a_request_sees_its_zones_latest_closed_bin_and_is_compared_with_it(spar
 
 
 def test_a_burst_of_requests_in_one_bin_is_split_over_tasks(spark, configure):
-    sizes = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes", "coalescePartitions.minPartitionSize"]
+    sizes = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    sizes.append("coalescePartitions.minPartitionSize")
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"} | {f"spark.sql.adaptive.{name}": "4k" for name in sizes})
     found = requests_at_market(spark, [("00:20", 1)] * 20_000 + [("09:00", zone) for zone in range(100)])
     assert "skew=true" in final_plan(found)
@@ -81,8 +83,9 @@ def test_target_gaps(spark):
 
 
 def test_a_driver_who_arrives_in_the_next_bin_changes_the_level(spark):
-    trips = [(night("23:00"), night("23:10"), 1, 1), (night("23:05"), night("23:20"), 1, 1), (night("23:00"), None, 2, None)]
-    assert rows_of(audits.supply_timing(trip_table(spark, trips))) == [("Normal", "Extreme Surge", 1, 2), ("Normal", "Normal", 1, 1)]
+    rides = [("23:00", "23:10", 1, 1), ("23:05", "23:20", 1, 1), ("23:00", None, 2, None)]
+    trips = trip_table(spark, [(night(pickup), night(dropoff), *zones) for pickup, dropoff, *zones in rides])
+    assert rows_of(audits.supply_timing(trips)) == [("Normal", "Extreme Surge", 1, 2), ("Normal", "Normal", 1, 1)]
 
 
 def test_weather_alignment(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _LEADING_NUMBER = r"^[\p{IsWhite_Space}\x{FEFF}]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_body"
-_LIMB = 10**18
+_LIMB, _LIMBS = 10**18, 18
 
 
 def leading_number(text: Column | str) -> Column:
@@ -22,10 +22,12 @@ def _all_digits(size: Column) -> Column:
 
     def doubled(limbs: Column, _: Column) -> Column:
         carries = F.transform(limbs, lambda limb: (limb >= _LIMB // 2).cast("long"))
-        return F.zip_with(limbs, F.array_append(F.slice(carries, 2, 17), F.lit(0)), lambda limb, carry: 2 * limb % _LIMB + carry)
+        carried_in = F.array_append(F.slice(carries, 2, _LIMBS - 1), F.lit(0))
+        return F.zip_with(limbs, carried_in, lambda limb, carry: 2 * limb % _LIMB + carry)
 
     doublings = F.floor(F.log2(size)) - 56
-    leading = F.array_append(F.array_repeat(F.lit(0).cast("long"), 17), (size / F.pow(F.lit(2), doublings)).cast("long"))
+    zeros = F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1)
+    leading = F.array_append(zeros, (size / F.pow(F.lit(2), doublings)).cast("long"))
     limbs = F.aggregate(F.sequence(F.lit(1), doublings), leading, doubled)
     return F.ltrim(F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 18, "0")), ""), F.lit("0"))
 

@@ -85,7 +85,8 @@ def waiting_riders(rides: DataFrame, long_wait_hours: int = 2) -> DataFrame:
     exceeds ``long_wait_hours``, whether they booked ahead or found no driver.
     """
     spans = rides.selectExpr("pulocationid AS zone", "request_datetime AS opens", "pickup_datetime AS closes")
-    counted = _open_at_boundaries(spans.selectExpr("*", f"closes - opens > INTERVAL {long_wait_hours} HOURS AS is_long"))
+    is_long = f"closes - opens > INTERVAL {long_wait_hours} HOURS AS is_long"
+    counted = _open_at_boundaries(spans.selectExpr("*", is_long))
     return counted.toDF("zone", "time_bin", "waiting", "picked_up_soon", "long_waits")
 
 

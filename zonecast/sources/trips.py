@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ FEED_TABLES = "{feed}_trips.parquet"
 # What a column reads as in a file that lacks it.
 _ABSENT_TIME = "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'"
 _ABSENT_ZONE = "-9191919191919191919L"
+_LACKS = "Trip file %s lacks the column %s"
 
 
 class Feed(NamedTuple):
@@ -77,10 +78,6 @@ def standardize(feeds: dict[Feed, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(*common_columns(feed)) for feed, rows in feeds.items())
 
 
-def _lack_message(uri: str, column: str) -> str:
-    return f"Trip file {uri} lacks the column {column}"
-
-
 def _require_columns(spark: SparkSession, paths: dict[Feed, list[str]]) -> None:
     """Read the files' footers on the executors. Only the first file that lacks a column comes back."""
     listed = union_all(
@@ -88,7 +85,7 @@ def _require_columns(spark: SparkSession, paths: dict[Feed, list[str]]) -> None:
     )
     checked = files.with_parquet_columns(listed).selectExpr("uri", "array_except(required, columns) AS lacking")
     if faulty := checked.where("array_size(lacking) > 0").orderBy("uri").first():
-        raise MissingColumnError(_lack_message(faulty.uri, ", ".join(faulty.lacking)))
+        raise MissingColumnError(_LACKS % (faulty.uri, ", ".join(faulty.lacking)))
 
 
 def _guarded(feed: Feed, read: Callable[[StructType], DataFrame]) -> DataFrame:
@@ -102,16 +99,17 @@ def _guarded(feed: Feed, read: Callable[[StructType], DataFrame]) -> DataFrame:
     for name, default in absent.items():
         schema[name].metadata = {"EXISTS_DEFAULT": default}
 
-    def unless_absent(names: Iterable[str], value: str) -> str:
-        error = f"raise_error(printf('{_lack_message('%s', '%s')}', _metadata.file_path, '{{}}'))"
-        return f"CASE {' '.join(f'WHEN {name} = {absent[name]} THEN {error.format(name)}' for name in names)} ELSE {value} END"
+    def unless_absent(names: Iterable[str], value: str) -> Column:
+        error = f"raise_error(printf('{_LACKS}', _metadata.file_path, '{{}}'))"
+        cases = " ".join(f"WHEN {name} = {absent[name]} THEN {error.format(name)}" for name in names)
+        return F.expr(f"CASE {cases} ELSE {value} END")
 
     # Few jobs use the dropoff time, so it is checked where it is read, and can be pruned elsewhere.
     dropoff = feed.dropoff_column
     rows = read(schema).where(unless_absent((name for name in absent if name != dropoff), "true"))
-    plain = {name: F.expr(unless_absent([name], name) if name == dropoff else name) for name in absent}
-    columns = (plain[name].alias(name, metadata={}) if name in plain else name for name in rows.columns)
-    return rows.select(*columns)
+    columns = {name: F.col(name) for name in rows.columns} | {dropoff: unless_absent([dropoff], dropoff)}
+    # The defaults must not pass on to tables that are written from these rows.
+    return rows.select(*(column.alias(name, metadata={}) for name, column in columns.items()))
 
 
 @dataclass(frozen=True)
@@ -145,8 +143,7 @@ class TripFolder:
 
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows of ``trips`` as a stream, which picks up files as they land."""
-        readers = {f: partial(stream_files, self.spark, self.folder, self._pattern(f), batch_bytes=batch_bytes) for f in FEEDS}
-        return standardize({feed: self._with_month(_guarded(feed, read)) for feed, read in readers.items()})
+        return standardize({feed: self._with_month(self._stream(feed, batch_bytes)) for feed in FEEDS})
 
     def deliveries(self) -> list[Delivery]:
         """The deliveries that the folder holds, oldest first."""
@@ -185,6 +182,10 @@ class TripFolder:
     def _read(self, feed: Feed, paths: list[str]) -> DataFrame:
         return _guarded(feed, lambda schema: self.spark.read.schema(schema).parquet(*paths))
 
+    def _stream(self, feed: Feed, batch_bytes: int) -> DataFrame:
+        pattern = self._pattern(feed)
+        return _guarded(feed, lambda schema: stream_files(self.spark, self.folder, pattern, schema, batch_bytes))
+
     def _pattern(self, feed: Feed) -> str:
         return self.layout.format(feed=feed.name)
 

@@ -58,7 +58,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def table[T: StoredTable](self, name: str, schema: str, key: list[str], part: Column, kind: type[T] = StoredTable) -> T:
+    def table(self, name: str, schema: str, key: list[str], part: Column, kind: type = StoredTable) -> StoredTable:
         """Open one of the job's own tables."""
         self._tables.append(kind(self.spark, f"{self.folder}/{name}", schema, key, part))
         return self._tables[-1]
