@@ -13,12 +13,13 @@ before the shuffle, and those of a *crowded* anchor are spread by their whole co
 again window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,28 +169,35 @@ def _merge(places: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _each(change: Callable[[bytes], bytes], values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(change, values.to_numpy(zero_copy_only=False)), pa.binary())
+
+
 def _parcels(fragments: _Fragments, repeated: np.ndarray, shards: int) -> pa.Table:
     """One row per shard for the fragments, and one for the repeated places, which travel by document."""
     repeated = _merge(repeated)
     repeated["state"] = _REPEATED
     routes = mix((repeated["doc_rank"] ^ repeated["text_hash"]).view(np.uint64)) >> 32 << 32
     spans = _Fragments(repeated, pa.repeat(b"", len(repeated)), routes)
-    tables = []
+    # Overlapping fragments are the bulk of the shuffle, and Spark's own codec leaves them half as large again.
+    tables, compress = [], zstandard.ZstdCompressor(level=1).compress
     for settled, sent in ((False, fragments), (True, spans)):
         sent = sent.take(np.argsort(sent.routes))
         sent.places["group"] = sent.routes.astype(np.uint32)
         targets = hash_range(sent.routes, shards)
         rows, (data, offsets) = run_offsets(targets), unpack(sent.data)
-        columns = [targets[rows[:-1]], np.full(len(rows) - 1, settled), pack(sent.places, rows), pack(data, offsets[rows])]
+        contents = (_each(compress, packed) for packed in (pack(sent.places, rows), pack(data, offsets[rows])))
+        columns = [targets[rows[:-1]], np.full(len(rows) - 1, settled), *contents]
         tables.append(pa.table(columns, ["shard", "settled", "places", "data"]))
     return pa.concat_tables(tables)
 
 
 def _open_parcels(parcels: pa.Table) -> tuple[_Fragments, np.ndarray]:
-    places = unpack(parcels["places"], _PLACE)[0]
+    decompress = zstandard.ZstdDecompressor().decompress
+    places = unpack(_each(decompress, parcels["places"]), _PLACE)[0]
     settled = places["state"] == _REPEATED
     unsettled = places.compress(~settled)
-    data = pack(unpack(parcels["data"])[0], offsets_of(unsettled["size"]))
+    data = pack(unpack(_each(decompress, parcels["data"]))[0], offsets_of(unsettled["size"]))
     return _Fragments(unsettled, data, unsettled["group"].astype(np.uint64)), places.compress(settled)
 
 
@@ -251,7 +259,7 @@ def _search_shards(parcels: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def _spans_by_document(parcels: pa.Table) -> pa.Table:
-    spans = _merge(unpack(parcels["places"], _PLACE)[0])
+    spans = _merge(_open_parcels(parcels)[1])
     documents = run_offsets(spans["doc_rank"], spans["text_hash"])
     bounds = pa.StructArray.from_arrays([spans["start"].copy(), spans["start"] + spans["size"]], ["start", "end"])
     return pa.table({name: spans[name][documents[:-1]] for name in KEY} | {"spans": as_lists(bounds, documents)})
