@@ -91,7 +91,8 @@ def _join(docs: DataFrame, width: int, join: VoronoiJoin, scratch: Scratch) -> t
 
     rare = profiles.join(firsts, "member", "left_semi").select("member", F.explode("rare").alias("shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("member").alias("a"), F.count("*").alias("holders")).where("holders > 1")
-    neighbourhoods = connected_components(rare.join(hubs, "shingle").selectExpr("a", "member AS b"), scratch)
+    spokes = rare.join(scratch.table(hubs), "shingle").selectExpr("a", "member AS b")
+    neighbourhoods = connected_components(spokes, scratch)
     return documents, join.links(profiles.join(neighbourhoods.toDF("member", "region"), "member"), scratch)
 
 
@@ -109,7 +110,8 @@ def _classes(docs: DataFrame, width: int, threshold: float, region_weight: int)
         classes = documents.groupBy("component").agg(
             F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("class_size")
         )
-        return beside_rows(docs, scratch.result(documents.join(classes, "component").drop("member", "component")))
+        classified = documents.join(scratch.table(classes), "component").drop("member", "component")
+        return beside_rows(docs, scratch.result(classified))
 
 
 def near_duplicate_classes(
@@ -150,7 +152,7 @@ def similar_pairs(
     with Scratch(docs.sparkSession) as scratch:
         documents, links = _join(docs, width, VoronoiJoin(_exact(threshold), False, region_weight), scratch)
         documents = scratch.table(documents)
-        names = documents.groupBy("member").agg(F.min("doc_rank").alias("name"))
+        names = scratch.table(documents.groupBy("member").agg(F.min("doc_rank").alias("name")))
         named = links.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
         ends = (id_of(end("name_a", "name_b")) for end in (F.least, F.greatest))
         pairs = scratch.result(named.select(*ends, "similarity").toDF("doc_a", "doc_b", "similarity"))

@@ -1,4 +1,8 @@
-"""Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
+"""Intermediate tables in the shared folder, which cut lineage and outlive any executor.
+
+An aggregate that is joined back to its rows is written here first. Otherwise the join would inherit the
+aggregate's partitioning, and adaptive execution could not split a key that holds most of the rows.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
