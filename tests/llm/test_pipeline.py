@@ -1,3 +1,9 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+from textwrap import dedent
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +59,17 @@ def test_every_stage_takes_an_empty_table(spark, larger_dir, planted):
 def test_a_whole_run_with_odd_rows(spark, corpus_dir):
     mixture = corpus_pipeline.run(spark, corpus_dir)
     assert 100 < mixture.count() == mixture.select("text", "epoch").distinct().count()
+
+
+def test_executors_need_no_copy_of_the_package(sample_dir, tmp_path):
+    program = f"""
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        import corpus_pipeline
+        from zonecast.llm import queries
+        from zonecast.session import build_session
+        spark = build_session(settings={{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+        jobs = corpus_pipeline.run, queries.repeated_passages, queries.language_model_scores, queries.archived_pages
+        assert all(job(spark, {sample_dir!r}).collect() for job in jobs)"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", dedent(program)], cwd=tmp_path, env=environment, check=True, timeout=600)

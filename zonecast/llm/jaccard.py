@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.arrays import as_lists, offsets_of, pack, ranges, run_starts, segment_of
 from zonecast.llm.blocks import deal_blocks, with_corpus_counts
 from zonecast.llm.components import connected_components
+from zonecast.llm.region_join import RegionJoin
 from zonecast.llm.rows import KEY, KEY_SCHEMA, beside_rows, id_of, keyed, restore_row, text_or_empty
 from zonecast.llm.scratch import Scratch
 from zonecast.llm.voronoi import VoronoiJoin
@@ -79,9 +80,9 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 def _join(docs: DataFrame, width: int, join: VoronoiJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The documents with the ``member`` that stands for their set, and the links between members."""
-    if width < 1 or not 0 < join.threshold <= 1:
+    if width < 1 or not 0 < join.rule.threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    profiles = _profiles(docs, width, join.threshold).withColumn("member", F.monotonically_increasing_id())
+    profiles = _profiles(docs, width, join.rule.threshold).withColumn("member", F.monotonically_increasing_id())
     profiles = scratch.table(profiles)
     firsts = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("member").alias("member"))
     firsts = scratch.table(firsts)
@@ -96,14 +97,14 @@ def _join(docs: DataFrame, width: int, join: VoronoiJoin, scratch: Scratch) -> t
     return documents, join.links(profiles.join(neighbourhoods.toDF("member", "region"), "member"), scratch)
 
 
-def _exact(threshold: float) -> Fraction:
-    return Fraction(threshold).limit_denominator(10**6)
+def _rule(threshold: float, spanning: bool) -> RegionJoin:
+    return RegionJoin(Fraction(threshold).limit_denominator(10**6), spanning)
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, region_weight: int) -> DataFrame:
     """Every row beside the key of the ``first`` document in its class and the ``class_size``."""
     with Scratch(docs.sparkSession) as scratch:
-        documents, links = _join(docs, width, VoronoiJoin(_exact(threshold), True, region_weight), scratch)
+        documents, links = _join(docs, width, VoronoiJoin(_rule(threshold, spanning=True), region_weight), scratch)
         components = connected_components(links, scratch).toDF("member", "component")
         documents = documents.join(components, "member", "left")
         documents = scratch.table(documents.withColumn("component", F.coalesce("component", "member")))
@@ -150,7 +151,7 @@ def similar_pairs(
     pairs in a group of near copies grow with its square, so prefer the classes where they are enough.
     """
     with Scratch(docs.sparkSession) as scratch:
-        documents, links = _join(docs, width, VoronoiJoin(_exact(threshold), False, region_weight), scratch)
+        documents, links = _join(docs, width, VoronoiJoin(_rule(threshold, spanning=False), region_weight), scratch)
         documents = scratch.table(documents)
         names = scratch.table(documents.groupBy("member").agg(F.min("doc_rank").alias("name")))
         named = links.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")

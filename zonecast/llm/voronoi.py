@@ -4,99 +4,26 @@ A region is split among a few *pivots*: each set goes to the Voronoi cell of its
 outer cell if all are far. By the triangle inequality, a set can be within the radius of a set in another
 cell only if that cell's pivot is at most two radii further away than its own, so only sets in this
 *window* are copied there. Spark splits regions until each fits a task, which goes on splitting in memory.
-
-Every set carries *marks*, and two sets with a mark in common need no comparison: they are both visitors,
-whose own cells compare them, or already linked through a pivot. Each pair is thus met at most once.
+The marks that keep a pair from being compared twice are described in ``region_join``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.arrays import offsets_of, ranges, run_offsets, segment_of, unpack
+from zonecast.llm.region_join import CELL_RADIUS, LEAF_SETS, PIVOTS, PROGRESS, SPARK_LEVELS, RegionJoin
 from zonecast.llm.scratch import Scratch
 
-_PIVOTS = 8
-# Sets further than this from every pivot form the outer cell.
-_CELL_RADIUS = 0.5
-_ROUNDING = 1e-9
-_LEAF_SETS = 8
-# A cell that keeps more than this share of its region is too tight for windows to split.
-_PROGRESS = 0.9
-# Each level uses two of the 63 marks: first Spark's levels, then one for tiles, then a task's.
-_SPARK_LEVELS, _ALL_LEVELS = 14, 31
 # What a set weighs besides its elements, which bounds the number of sets in a task.
 _SET_WEIGHT = 512
-_MATRIX_CELLS = 2**22
 _SET = ["member", "elements", "rare"]
 _LINKS = "a long, b long, similarity double"
 
 
-class _Sets(NamedTuple):
-    """Sets of 64-bit elements, none of them empty, laid end to end."""
-
-    elements: np.ndarray
-    offsets: np.ndarray
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.offsets)
-
-    def take(self, rows: np.ndarray) -> "_Sets":
-        sizes = self.sizes[rows]
-        return _Sets(self.elements[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
-
-    def overlaps(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of the intersection and of the union of every set with each of ``rows``."""
-        order = np.argsort(self.elements)
-        holders, counts = segment_of(self.sizes)[order], np.diff(run_offsets(self.elements[order]))
-        holders, counts = holders[np.repeat(counts > 1, counts)], counts[counts > 1]
-        offsets, width = offsets_of(counts), max(1, _MATRIX_CELLS // len(self.sizes))
-        shared = np.zeros((len(self.sizes), len(rows)), np.int32)
-        for first in range(0, len(counts), width):
-            part = counts[first : first + width]
-            holds = np.zeros((len(self.sizes), len(part)), np.float32)
-            holds[holders[offsets[first] : offsets[first + len(part)]], segment_of(part)] = 1
-            shared += (holds @ holds[rows].T).astype(np.int32)
-        shared[rows, np.arange(len(rows))] = self.sizes[rows]
-        return shared, self.sizes[:, None] + self.sizes[rows] - shared
-
-
-def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Enough edges of a symmetric adjacency matrix to connect all that it connects."""
-    parents = np.full(len(linked), -1)
-    for root in range(len(linked)):
-        if parents[root] < 0:
-            parents[root], waiting = root, [root]
-            while waiting:
-                node = waiting.pop()
-                reached = np.flatnonzero(linked[node] & (parents < 0))
-                parents[reached] = node
-                waiting.extend(reached)
-    children = np.flatnonzero(parents != np.arange(len(linked)))
-    return parents[children], children
-
-
-def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches that are sorted by region, cut anew so that no region spans two of them."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch])
-        if table.num_rows:
-            last = run_offsets(table["region"].to_numpy())[-2]
-            yield table[:last]
-            rest = table[last:]
-    if rest:
-        yield rest
-
-
 def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     pairs = ((np.frombuffer(side.as_buffer(), np.uint64) for side in pair) for pair in zip(left, right))
     return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], pa.int64())
@@ -112,23 +39,15 @@ def _mark(condition: Column, bit: int) -> Column:
 
 @dataclass(frozen=True)
 class VoronoiJoin:
-    """Finds the pairs of sets in a region whose Jaccard similarity is at least ``threshold``.
+    """Splits regions until they hold about ``region_weight`` elements at most, and joins each by the ``rule``.
 
-    With ``spanning``, it gives only enough of them to connect the same sets, and a large group of near
-    copies is not compared pair by pair. A task holds regions of about ``region_weight`` elements at most.
+    Under a spanning rule, sets that link to the same pivot are not compared with each other, so a large
+    group of near copies costs in proportion to its size.
     """
 
-    threshold: Fraction
-    spanning: bool
+    rule: RegionJoin
     region_weight: int
 
-    @property
-    def _radius(self) -> float:
-        return float(1 - self.threshold) + _ROUNDING
-
-    def _reaches(self, shared, union):
-        return shared * self.threshold.denominator >= union * self.threshold.numerator
-
     def links(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Links ``(a, b, similarity)`` among rows of ``region``, ``member``, packed ``elements`` and ``rare``.
 
@@ -138,15 +57,15 @@ class VoronoiJoin:
             "region", *_SET, "0L AS marks", "false AS linked", "double('inf') AS parent_weight"
         )
         weight, ready, found = _size("elements") + _SET_WEIGHT, [], []
-        for level in range(_SPARK_LEVELS + 1):
+        for level in range(SPARK_LEVELS + 1):
             members = scratch.table(members)
-            stuck = (F.sum(weight) > _PROGRESS * F.max("parent_weight")) | F.lit(level == _SPARK_LEVELS)
+            stuck = (F.sum(weight) > PROGRESS * F.max("parent_weight")) | F.lit(level == SPARK_LEVELS)
             regions = members.groupBy("region").agg(
                 F.count("*").alias("sets"),
                 F.sum(weight).alias("weight"),
                 F.sum(F.when(F.col("linked"), 0).otherwise(weight)).alias("open_weight"),
                 F.when(F.bit_and("marks") != 0, "skip")
-                .when(stuck | (F.count("*") <= _LEAF_SETS), "tile")
+                .when(stuck | (F.count("*") <= LEAF_SETS), "tile")
                 .otherwise("split")
                 .alias("action"),
             )
@@ -162,33 +81,34 @@ class VoronoiJoin:
             members = self._cells(members, distances, level)
 
         tasks = reduce(DataFrame.union, (part.select("region", "member", "elements", "marks") for part in ready))
-        joined = tasks.repartition("region").sortWithinPartitions("region", "member").mapInArrow(self._join_all, _LINKS)
-        return reduce(DataFrame.union, found if self.spanning else [], joined)
+        tasks = tasks.repartition("region").sortWithinPartitions("region", "member")
+        joined = tasks.mapInArrow(self.rule.join_all, _LINKS)
+        return reduce(DataFrame.union, found if self.rule.spanning else [], joined)
 
     def _pivot_distances(self, members: DataFrame, regions: DataFrame, level: int, scratch: Scratch) -> DataFrame:
         """Draw a few pivots in each of the ``regions``, and measure every member's distance from them."""
         draw = F.xxhash64("member", F.lit(level))
-        chosen = members.groupBy("region", F.pmod(draw, F.lit(_PIVOTS))).agg(F.min_by("member", draw).alias("member"))
+        chosen = members.groupBy("region", F.pmod(draw, F.lit(PIVOTS))).agg(F.min_by("member", draw).alias("member"))
         pivots = members.join(chosen.join(regions, "region"), ["region", "member"])
         pivots = scratch.table(pivots.selectExpr("region", "weight", "member AS pivot", "elements AS pivot_elements"))
         shared = F.arrow_udf(_intersection_sizes, "long")("elements", "pivot_elements")
         union = _size("elements") + _size("pivot_elements") - shared
-        measures = (1 - shared / union).alias("distance"), self._reaches(shared, union).alias("linked")
+        measures = (1 - shared / union).alias("distance"), self.rule.reaches(shared, union).alias("linked")
         return members.join(pivots, "region").select("region", "weight", "member", "pivot", *measures)
 
     def _cells(self, members: DataFrame, distances: DataFrame, level: int) -> DataFrame:
         """The members of each cell, and as visitors those in its window that belong to a later cell."""
         # The outer cell acts as a pivot numbered -1 that is equally far from everything, so one radius suffices.
-        outer = F.expr(f"struct({_CELL_RADIUS}D AS distance, -1L AS pivot, false AS linked)")
+        outer = F.expr(f"struct({CELL_RADIUS}D AS distance, -1L AS pivot, false AS linked)")
         cells = F.sort_array(F.array_append(F.collect_list(F.struct("distance", "pivot", "linked")), outer))
-        window = F.when(F.col("cell.pivot") < 0, self._radius).otherwise(2 * self._radius)
+        window = F.when(F.col("cell.pivot") < 0, self.rule.radius).otherwise(2 * self.rule.radius)
         placed = (
             distances.groupBy("region", "weight", "member")
             .agg(cells.alias("cells"))
             .selectExpr("region", "weight", "member", "cells[0] AS home", "explode(cells) AS cell")
             .where(F.expr("cell.pivot <= home.pivot") & (F.expr("cell.distance - home.distance") <= window))
         )
-        linked = F.col("cell.linked") & F.lit(self.spanning)
+        linked = F.col("cell.linked") & F.lit(self.rule.spanning)
         marks = F.col("marks") + _mark(F.expr("cell.pivot != home.pivot"), 2 * level) + _mark(linked, 2 * level + 1)
         return members.join(placed, ["region", "member"]).select(
             F.xxhash64("region", "cell.pivot").alias("region"),
@@ -219,41 +139,6 @@ class VoronoiJoin:
             .select("region", "member", "own", "other")
             .distinct()
         )
-        side = _mark(F.expr("own < other"), 2 * _SPARK_LEVELS) + _mark(F.expr("own > other"), 2 * _SPARK_LEVELS + 1)
+        side = _mark(F.expr("own < other"), 2 * SPARK_LEVELS) + _mark(F.expr("own > other"), 2 * SPARK_LEVELS + 1)
         tile = F.xxhash64("region", F.lit("tile"), F.least("own", "other"), F.greatest("own", "other"))
         return members.join(visits, ["region", "member"]).withColumns({"region": tile, "marks": F.col("marks") + side})
-
-    def _join_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_regions(batches):
-            elements, offsets = unpack(table["elements"], np.uint64)
-            names, marks = table["member"].to_numpy(), table["marks"].to_numpy()
-            regions, found, count = run_offsets(table["region"].to_numpy()), [], 0
-            for first, end in zip(regions, regions[1:]):
-                sets = _Sets(elements[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
-                for links in self._join(sets, names[first:end], marks[first:end], _SPARK_LEVELS + 1):
-                    found.append(links)
-                    count += len(links[0])
-                if found and (count > _MATRIX_CELLS // 16 or end == table.num_rows):
-                    yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["a", "b", "similarity"])
-                    found, count = [], 0
-
-    def _join(self, sets: _Sets, names: np.ndarray, marks: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Join one region in memory, by the same cells and windows as ``_cells``."""
-        if len(names) < 2 or np.bitwise_and.reduce(marks):
-            return
-        if len(names) > _LEAF_SETS and level < _ALL_LEVELS:
-            pivots = np.random.default_rng(level).choice(len(names), min(_PIVOTS, len(names) // 4), replace=False)
-            distances = np.insert(1 - np.divide(*sets.overlaps(pivots)), 0, _CELL_RADIUS, axis=1)
-            cells, home = np.arange(len(pivots) + 1), distances.argmin(axis=1)
-            in_window = distances - distances.min(axis=1, keepdims=True) <= np.where(cells, 2, 1) * self._radius
-            inside = in_window & (cells <= home[:, None])
-            if np.square(inside.sum(axis=0)).sum() <= _PROGRESS * len(names) ** 2:
-                for cell in cells:
-                    rows = np.flatnonzero(inside[:, cell])
-                    visitors = (home[rows] != cell).astype(np.int64) << 2 * level
-                    yield from self._join(sets.take(rows), names[rows], marks[rows] | visitors, level + 1)
-                return
-        shared, union = sets.overlaps(np.arange(len(names)))
-        linked = self._reaches(shared.astype(np.int64), union) & (marks[:, None] & marks == 0)
-        a, b = _spanning_forest(linked) if self.spanning else np.nonzero(np.triu(linked, 1))
-        yield names[a], names[b], shared[a, b] / union[a, b]
