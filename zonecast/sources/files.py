@@ -19,9 +19,6 @@ class Entry(NamedTuple):
     """A file or folder as a listing shows it."""
 
     path: str
-    size: int
-    modified: int
-    is_folder: bool
 
     @property
     def name(self) -> str:
@@ -48,17 +45,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match ``pattern``, sorted by path."""
     system, location = _locate(spark, pattern)
-    return sorted(
-        Entry(found.getPath().toString(), found.getLen(), found.getModificationTime(), found.isDirectory())
-        for found in system.globStatus(location) or []
-    )
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the paths that ``glob`` would give, without fetching the others."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    return found[-1].getPath().toString() if found else None
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # Joined on the JVM's side, the whole listing takes one call instead of several per file.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return sorted(Entry(path) for path in joined.split("\0") if path)
 
 
 def leaves(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -88,8 +78,8 @@ def with_parquet_columns(files: DataFrame) -> DataFrame:
 
 def require_own_output(spark: SparkSession, folder: str, own_names: str) -> None:
     """Fail if a folder that is about to be replaced holds anything but earlier output of its kind."""
-    found = [entry for entry in glob(spark, folder) if not entry.is_folder] or glob(spark, f"{folder}/*")
-    for entry in found:
+    system, location = _locate(spark, folder)
+    for entry in glob(spark, folder if system.isFile(location) else f"{folder}/*"):
         if not re.fullmatch(rf"{own_names}|_SUCCESS|_temporary|_draft-\w+", entry.name):
             raise ZonecastError(f"{folder} is not replaced, because {entry.path} is not this job's output")
 

@@ -6,6 +6,7 @@ Until that moment readers see the previous table, and after it a retry of the ch
 A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
@@ -31,9 +32,21 @@ class Change(NamedTuple):
     number: int = 0
 
 
+def _manifest_path(path: str, version: int) -> str:
+    return f"{path}/versions/{version:012d}.json"
+
+
 def _latest_manifest(spark: SparkSession, path: str) -> dict | None:
-    latest = files.last_match(spark, f"{path}/versions/*.json")
-    return files.read_record(spark, latest) if latest else None
+    """Versions have no gaps, so a few probes find the latest without a listing, however many there are."""
+
+    def is_unwritten(version: int) -> bool:
+        return not files.exists(spark, _manifest_path(path, version))
+
+    beyond = 1
+    while not is_unwritten(beyond):
+        beyond *= 8
+    latest = bisect_left(range(1, beyond), True, key=is_unwritten)
+    return files.read_record(spark, _manifest_path(path, latest)) if latest else None
 
 
 def _scan(spark: SparkSession, path: str, manifest: dict, parts: Iterable[str]) -> DataFrame:
@@ -172,7 +185,7 @@ class StoredTable:
             "applied": self._manifest["applied"] | dict(changes),
             "last_written": written,
         }
-        files.publish_record(self.spark, f"{self.path}/versions/{manifest['version']:012d}.json", manifest)
+        files.publish_record(self.spark, _manifest_path(self.path, manifest["version"]), manifest)
         self._manifest = manifest
 
         self._recently_used.append(self._folders_in_use())
