@@ -16,8 +16,8 @@ from zonecast.llm.scratch import Scratch
 from zonecast.session import broadcast_if_small
 
 _BROADCAST_LEAVES = 200_000
-# The end of a prefix is found by the top 12 bits of the order key, then the top 24, then all of it.
-_REFINEMENT_SHIFTS = (52, 40, 0)
+# The end of a prefix is found by the order key's first byte, its first two and three, and then all of it.
+_REFINEMENT_SHIFTS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
@@ -143,6 +143,7 @@ def mix_sources(
         plan = _with_prefix_ends(sizes, leaf_budgets(leaves, levels, total_tokens, max_epochs), seed)
 
     draws = rows.join(plan, "path").withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
-    draws = draws.withColumn("order_key", _order_key("epoch", seed)).where("epoch < full_epochs OR order_key <= last_key")
+    draws = draws.withColumn("order_key", _order_key("epoch", seed))
+    draws = draws.where("epoch < full_epochs OR order_key <= last_key")
     names = {"path": "path", "leaf_budget": "budget", "epoch": "epoch", "order_key": "order_key", "n_tokens": "tokens"}
     return restore_row(draws, {name: F.col(source) for name, source in names.items()})
