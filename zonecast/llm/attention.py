@@ -49,7 +49,8 @@ class AttentionPass:
         self._inputs = weights["embedding"].take(self._symbols, axis=0)
         inputs = self._inputs.reshape(self._shape)
         self._queries = (self._inputs @ weights["query"]).reshape(self._shape)
-        self._attention = _exp_in_place(self._queries @ _transposed(inputs))
+        self._keys = _transposed(inputs).copy()
+        self._attention = _exp_in_place(self._queries @ self._keys)
         self._attention *= np.tril(np.exp(weights["position"]))
         self._attention /= _row_sums(self._attention)
         self._context = (self._attention @ inputs).reshape(self._inputs.shape)
@@ -75,18 +76,21 @@ class AttentionPass:
         shares = (counted.ravel() / counted.sum()).astype(self._odds.dtype)
         d_logits = self._odds * (shares / self._totals)
         d_logits.ravel()[self._cells(classes)] -= shares
-        d_state = d_logits.T @ weights["output"].T
-        d_hidden = d_state @ weights["contract"].T
-        d_hidden *= 1 - np.square(self._hidden)
-        d_attended = d_hidden @ weights["expand"].T
+        # Products with a transposed view would miss the fastest kernels for small matrices.
+        back = {name: weights[name].T.copy() for name in ("output", "contract", "expand", "value", "query")}
+        d_state = d_logits.T @ back["output"]
+        d_hidden = d_state @ back["contract"]
+        saturated = np.square(self._hidden)
+        d_hidden *= np.subtract(1, saturated, out=saturated)
+        d_attended = d_hidden @ back["expand"]
         d_attended += d_state
 
-        inputs, d_context = self._inputs.reshape(shape), (d_attended @ weights["value"].T).reshape(shape)
-        d_scores = d_context @ _transposed(inputs)
+        inputs, d_context = self._inputs.reshape(shape), (d_attended @ back["value"]).reshape(shape)
+        d_scores = d_context @ self._keys
         d_scores -= _row_sums(d_scores * self._attention)
         d_scores *= self._attention
         d_queries = (d_scores @ inputs).reshape(flat)
-        d_inputs = d_queries @ weights["query"].T
+        d_inputs = d_queries @ back["query"]
         d_inputs += d_attended
         d_inputs += (_transposed(self._attention) @ d_context).reshape(flat)
         d_inputs += (_transposed(d_scores) @ self._queries).reshape(flat)

@@ -44,7 +44,8 @@ class ModelSettings:
     classes: int = 32
     phases: int = 4
     shard_tokens: int = 2**21
-    batch_windows: int = 128
+    # Batches of this size keep every product within the fast path that BLAS has for small matrices.
+    batch_windows: int = 120
     learning_rate: float = 0.02
     seed: int = 0
 
