@@ -26,6 +26,10 @@ from zonecast.llm.words import shingles, spaced_words
 
 REGION_WEIGHT = 2**20
 
+_PROFILES = f"""
+    {KEY_SCHEMA}, copies long, n_shingles long, digest binary, typicality double, rare array<long>, elements binary
+"""
+
 
 class SimilarPairs(NamedTuple):
     """``pairs`` (doc_a, doc_b, similarity) between representatives, and ``members``, the rows with theirs."""
@@ -44,7 +48,10 @@ def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per document: its set's size and digest, its ``rare`` shared shingles, and the set if it has any."""
+    """Per document: its set's size and digest, its ``rare`` shared shingles, and the set if it has any.
+
+    Its ``typicality`` is the mean number of documents that hold one of its shingles.
+    """
 
     def count_shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, codes, _ = _shingle_sets(block, width)
@@ -68,14 +75,14 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             | {
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
+                "typicality": np.diff(offsets_of(holders)[offsets]) / np.maximum(sizes, 1),
                 "rare": as_lists(np.concatenate(rare).view(np.int64), offsets_of(rare_counts)),
                 "elements": pack(elements[ranges(offsets[:-1], kept)], offsets_of(kept)),
             }
         )
 
     blocks = deal_blocks(keyed(docs, text_or_empty().alias("text")), "text")
-    schema = f"{KEY_SCHEMA}, copies long, n_shingles long, digest binary, rare array<long>, elements binary"
-    return with_corpus_counts(blocks, count_shingles, profile, schema, exact=False)
+    return with_corpus_counts(blocks, count_shingles, profile, _PROFILES, exact=False)
 
 
 def _join(docs: DataFrame, width: int, join: VoronoiJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from zonecast.llm.scratch import Scratch
 
 # What a set weighs besides its elements, which bounds the number of sets in a task.
 _SET_WEIGHT = 512
-_SET = ["member", "elements", "rare"]
+_SET = ["member", "elements", "rare", "typicality"]
 _LINKS = "a long, b long, similarity double"
 
 
@@ -51,7 +51,8 @@ class VoronoiJoin:
     def links(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Links ``(a, b, similarity)`` among rows of ``region``, ``member``, packed ``elements`` and ``rare``.
 
-        Any two sets that link must have one of their ``rare`` elements in common.
+        Any two sets that link must have one of their ``rare`` elements in common. The set with a region's
+        highest ``typicality`` is always a pivot, since most of a group of near copies link to it.
         """
         members = members.selectExpr(
             "region", *_SET, "0L AS marks", "false AS linked", "double('inf') AS parent_weight"
@@ -78,7 +79,7 @@ class VoronoiJoin:
                 break
             distances = scratch.table(self._pivot_distances(members, large.where("action = 'split'"), level, scratch))
             found.append(distances.where("linked AND member != pivot").selectExpr("member", "pivot", "1 - distance"))
-            members = self._cells(members, distances, level)
+            members = self._cells(members, distances, level, scratch)
 
         tasks = reduce(DataFrame.union, (part.select("region", "member", "elements", "marks") for part in ready))
         tasks = tasks.repartition("region").sortWithinPartitions("region", "member")
@@ -88,7 +89,9 @@ class VoronoiJoin:
     def _pivot_distances(self, members: DataFrame, regions: DataFrame, level: int, scratch: Scratch) -> DataFrame:
         """Draw a few pivots in each of the ``regions``, and measure every member's distance from them."""
         draw = F.xxhash64("member", F.lit(level))
-        chosen = members.groupBy("region", F.pmod(draw, F.lit(PIVOTS))).agg(F.min_by("member", draw).alias("member"))
+        entries = members.withColumn("seat", F.explode(F.array(F.lit(0), 1 + F.pmod(draw, F.lit(PIVOTS - 1)))))
+        winner = F.max_by("member", F.when(F.col("seat") == 0, F.col("typicality")).otherwise(draw))
+        chosen = entries.groupBy("region", "seat").agg(winner.alias("member")).drop("seat").distinct()
         pivots = members.join(chosen.join(regions, "region"), ["region", "member"])
         pivots = scratch.table(pivots.selectExpr("region", "weight", "member AS pivot", "elements AS pivot_elements"))
         shared = F.arrow_udf(_intersection_sizes, "long")("elements", "pivot_elements")
@@ -96,22 +99,25 @@ class VoronoiJoin:
         measures = (1 - shared / union).alias("distance"), self.rule.reaches(shared, union).alias("linked")
         return members.join(pivots, "region").select("region", "weight", "member", "pivot", *measures)
 
-    def _cells(self, members: DataFrame, distances: DataFrame, level: int) -> DataFrame:
+    def _cells(self, members: DataFrame, distances: DataFrame, level: int, scratch: Scratch) -> DataFrame:
         """The members of each cell, and as visitors those in its window that belong to a later cell."""
         # The outer cell acts as a pivot numbered -1 that is equally far from everything, so one radius suffices.
-        outer = F.expr(f"struct({CELL_RADIUS}D AS distance, -1L AS pivot, false AS linked)")
-        cells = F.sort_array(F.array_append(F.collect_list(F.struct("distance", "pivot", "linked")), outer))
-        window = F.when(F.col("cell.pivot") < 0, self.rule.radius).otherwise(2 * self.rule.radius)
+        outer = F.expr(f"struct({CELL_RADIUS}D AS distance, -1L AS pivot)")
+        cells = F.sort_array(F.array_append(F.collect_list(F.struct("distance", "pivot")), outer))
+        window = F.when(F.col("pivot") < 0, self.rule.radius).otherwise(2 * self.rule.radius)
+        linked_to = F.collect_list(F.when(F.col("linked"), F.col("pivot"))).alias("linked_to")
+        seen = scratch.table(distances.groupBy("region", "weight", "member").agg(cells.alias("cells"), linked_to))
+        pivots = seen.where("array_contains(linked_to, member)")
         placed = (
-            distances.groupBy("region", "weight", "member")
-            .agg(cells.alias("cells"))
-            .selectExpr("region", "weight", "member", "cells[0] AS home", "explode(cells) AS cell")
-            .where(F.expr("cell.pivot <= home.pivot") & (F.expr("cell.distance - home.distance") <= window))
+            seen.selectExpr("region", "weight", "member", "linked_to", "cells[0] AS home", "inline(cells)")
+            .where(F.expr("pivot <= home.pivot") & (F.expr("distance - home.distance") <= window))
+            .join(pivots.selectExpr("region", "member AS pivot", "linked_to AS allies"), ["region", "pivot"], "left")
         )
-        linked = F.col("cell.linked") & F.lit(self.rule.spanning)
-        marks = F.col("marks") + _mark(F.expr("cell.pivot != home.pivot"), 2 * level) + _mark(linked, 2 * level + 1)
+        # A set is as good as linked to its cell's pivot if both link to a common one.
+        linked = F.expr("coalesce(arrays_overlap(linked_to, allies), false)") & F.lit(self.rule.spanning)
+        marks = F.col("marks") + _mark(F.expr("pivot != home.pivot"), 2 * level) + _mark(linked, 2 * level + 1)
         return members.join(placed, ["region", "member"]).select(
-            F.xxhash64("region", "cell.pivot").alias("region"),
+            F.xxhash64("region", "pivot").alias("region"),
             *_SET,
             marks.alias("marks"),
             linked.alias("linked"),
@@ -133,12 +139,11 @@ class VoronoiJoin:
         own = F.when(F.col("linked"), -1 - F.pmod(draw, linked_slices)).otherwise(F.pmod(draw, open_slices))
         sliced = scratch.table(members.join(regions, "region").select("region", "member", "rare", own.alias("own")))
         held = sliced.withColumn("rare", F.explode("rare"))
-        visits = (
-            held.join(scratch.table(held.selectExpr("region", "rare", "own AS other").distinct()), ["region", "rare"])
-            .where("own >= 0 OR other >= 0")
-            .select("region", "member", "own", "other")
-            .distinct()
-        )
+        slices = scratch.table(held.selectExpr("region", "rare", "own AS other").distinct())
+        # Two joins, so that linked sets are never even paired with linked slices.
+        to_open = held.join(slices.where("other >= 0"), ["region", "rare"])
+        to_linked = held.where("own >= 0").join(slices.where("other < 0"), ["region", "rare"])
+        visits = to_open.union(to_linked).select("region", "member", "own", "other").distinct()
         side = _mark(F.expr("own < other"), 2 * SPARK_LEVELS) + _mark(F.expr("own > other"), 2 * SPARK_LEVELS + 1)
         tile = F.xxhash64("region", F.lit("tile"), F.least("own", "other"), F.greatest("own", "other"))
         return members.join(visits, ["region", "member"]).withColumns({"region": tile, "marks": F.col("marks") + side})
