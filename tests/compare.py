@@ -28,6 +28,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(result: DataFrame) -> str:
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -4,9 +4,8 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, final_plan, run_sql
 from zonecast.errors import ZonecastError
 from zonecast.operators import diagnostics
 from zonecast.plans import backtests, features, inputs, market, panels, scoring, weather
@@ -14,11 +13,6 @@ from zonecast.plans.backtests_sql import WAITS_AND_FARES
 from zonecast.session import broadcast_if_small, shared_folder
 
 
-def final_plan(result: DataFrame) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
-
-
 @pytest.fixture(autouse=True)
 def whole_plan_text(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})

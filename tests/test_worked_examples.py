@@ -5,9 +5,8 @@ from datetime import date
 import pytest
 
 from tests.builders import night, nth_bin, panel_table, trip_table
-from tests.compare import rows_of
+from tests.compare import final_plan, rows_of
 from tests.odd_rows import at, request_body
-from tests.test_plans import final_plan
 from zonecast.functions.clock import BINS_PER_WEEK
 from zonecast.jobs.weather import CityWeather
 from zonecast.operators import audits

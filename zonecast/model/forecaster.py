@@ -30,7 +30,7 @@ class Boosting:
     learning_rate: float = 0.1
     seed: int = 42
     # How many ranges a feature is cut into, and so how finely a tree can split the long tail of a ratio.
-    bins: int = 32
+    bins: int = 256
 
     def regressor(self) -> Estimator:
         return GBTRegressor(

@@ -1,11 +1,8 @@
 """Where trips carry drivers: routes by hour, cars under way, and the long-run spread of the fleet."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.defaults import BIN_MINUTES
 from zonecast.functions import clock
 from zonecast.session import checkpoint
 
