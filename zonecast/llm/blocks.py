@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from zonecast.llm.arrays import pack, run_offsets, unpack
 
 BLOCK_BYTES = 4 * 2**20
+# Beyond this many, blocks take turns in a task.
+_MOST_TASKS = 2**17
 
 
 class Blocks(NamedTuple):
@@ -26,19 +28,24 @@ class Blocks(NamedTuple):
     count: int
 
 
+def spread(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each ``number`` below ``count`` a task of its own, whatever the session's number of partitions."""
+    return rows.repartitionById(min(count, _MOST_TASKS), number)
+
+
 def deal_blocks(rows: DataFrame, content: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Spread rows evenly by their other columns, which must determine the ``content`` column."""
     total = rows.agg(F.sum(F.octet_length(content) + F.lit(32).cast("long"))).first()[0] or 0
     count = max(-(-total // block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
     identity = [name for name in rows.columns if name != content]
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(count))).repartition("block")
+    dealt = spread(rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(count)).cast("int")), "block", count)
     distinct = dealt.groupBy("block", *identity).agg(F.first(content).alias(content), F.count("*").alias("copies"))
     return Blocks(distinct, count)
 
 
 def hash_range(hashes: np.ndarray, count: int) -> np.ndarray:
     """Which of ``count`` equal ranges each hash lies in. Only the upper 32 bits decide."""
-    return ((hashes >> 32) * count >> 32).astype(np.int64)
+    return ((hashes >> 32) * count >> 32).astype(np.int32)
 
 
 def with_corpus_counts(
@@ -62,7 +69,7 @@ def with_corpus_counts(
         offsets = run_offsets(targets)
         return pa.table(
             {
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
+                "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
                 "key_range": targets[offsets[:-1]],
                 "keys": pack(keys.astype(sent_type), offsets),
                 "counts": pack(counts.astype(sent_type), offsets),
@@ -78,6 +85,7 @@ def with_corpus_counts(
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, unpack(answers.sort_by("key_range")["totals"], np.int64)[0])
 
-    asked = blocks.rows.groupBy("block").applyInArrow(ask, "block long, key_range long, keys binary, counts binary")
-    answered = asked.groupBy("key_range").applyInArrow(answer, "block long, key_range long, totals binary")
-    return blocks.rows.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(receive, schema)
+    texts, address = blocks.rows.groupBy("block"), "block int, key_range int"
+    asked = spread(texts.applyInArrow(ask, f"{address}, keys binary, counts binary"), "key_range", range_count)
+    answered = spread(asked.groupBy("key_range").applyInArrow(answer, f"{address}, totals binary"), "block", blocks.count)
+    return texts.cogroup(answered.groupBy("block")).applyInArrow(receive, schema)

@@ -36,7 +36,7 @@ from zonecast.llm.arrays import (
     segment_of,
     unpack,
 )
-from zonecast.llm.blocks import BLOCK_BYTES, deal_blocks, hash_range, with_corpus_counts
+from zonecast.llm.blocks import BLOCK_BYTES, deal_blocks, hash_range, spread, with_corpus_counts
 from zonecast.llm.bwt import earliest_holders
 from zonecast.llm.rows import KEY, KEY_SCHEMA, LAST_RANK, beside_rows, keyed, restore_row, text_or_empty
 from zonecast.llm.scratch import Scratch
@@ -52,7 +52,7 @@ _OPEN, _CROWDED, _REPEATED = range(3)
 _PLACE = np.dtype(
     [("group", "u4"), ("text_hash", "i8"), ("doc_rank", "i8"), ("start", "i4"), ("size", "i4"), ("state", "u1")]
 )
-_PARCELS = "shard long, settled boolean, places binary, data binary"
+_PARCELS = "shard int, settled boolean, places binary, data binary"
 
 
 class _Fragments(NamedTuple):
@@ -255,7 +255,7 @@ def _search_shards(parcels: DataFrame, length: int, shards: int) -> DataFrame:
         windows, later = _fold_copies(_single_windows(crowded, length))
         yield from _parcels(windows, np.concatenate([repeated, later]), shards).to_batches()
 
-    return parcels.groupBy("shard").applyInArrow(search, _PARCELS)
+    return spread(parcels, "shard", shards).groupBy("shard").applyInArrow(search, _PARCELS)
 
 
 def _spans_by_document(parcels: pa.Table) -> pa.Table:
@@ -285,8 +285,8 @@ def remove_repeats(
     with Scratch(docs.sparkSession) as scratch:
         searched = scratch.table(_search_shards(parcels, min_bytes, shards))
         repeated = searched.where("settled").union(_search_shards(searched.where("NOT settled"), min_bytes, shards))
-        spans = repeated.groupBy("shard").applyInArrow(_spans_by_document, f"{KEY_SCHEMA}, spans {span_type}")
-        spans = scratch.result(spans)
+        by_shard = spread(repeated, "shard", shards).groupBy("shard")
+        spans = scratch.result(by_shard.applyInArrow(_spans_by_document, f"{KEY_SCHEMA}, spans {span_type}"))
 
     rows = beside_rows(docs, spans).select(
         "row",
