@@ -87,5 +87,6 @@ def with_corpus_counts(
 
     texts, address = blocks.rows.groupBy("block"), "block int, key_range int"
     asked = spread(texts.applyInArrow(ask, f"{address}, keys binary, counts binary"), "key_range", range_count)
-    answered = spread(asked.groupBy("key_range").applyInArrow(answer, f"{address}, totals binary"), "block", blocks.count)
+    answered = asked.groupBy("key_range").applyInArrow(answer, f"{address}, totals binary")
+    answered = spread(answered, "block", blocks.count)
     return texts.cogroup(answered.groupBy("block")).applyInArrow(receive, schema)

@@ -265,6 +265,10 @@ def _spans_by_document(parcels: pa.Table) -> pa.Table:
     return pa.table({name: spans[name][documents[:-1]] for name in KEY} | {"spans": as_lists(bounds, documents)})
 
 
+def _without(data: bytes | None, starts: list[int] | None, ends: list[int] | None) -> bytes | None:
+    return data and b"".join(data[start:end] for start, end in zip([0, *ends], [*starts, len(data)]))
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowd: int = 2048
 ) -> DataFrame:
@@ -288,19 +292,12 @@ def remove_repeats(
         by_shard = spread(repeated, "shard", shards).groupBy("shard")
         spans = scratch.result(by_shard.applyInArrow(_spans_by_document, f"{KEY_SCHEMA}, spans {span_type}"))
 
-    rows = beside_rows(docs, spans).select(
-        "row",
-        F.coalesce("spans", F.array().cast(span_type)).alias("spans"),
-        text_or_empty("row.text").cast("binary").alias("data"),
-    )
-    # Spark joins strings without decoding them, so the parts may begin or end inside a character.
-    kept = F.array_join(
-        F.zip_with(
-            F.array_prepend("spans.end", 0),
-            F.array_append("spans.start", F.octet_length("data")),
-            lambda start, end: F.substring("data", start + 1, end - start).cast("string"),
-        ),
-        "",
-    )
-    added = {"removed_spans": F.col("spans"), "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
-    return restore_row(rows, added)
+    # Only the texts that lose something pass through Python.
+    data = text_or_empty("row.text").cast("binary")
+    cut = F.udf(_without, "binary", useArrow=True)(F.when(F.isnotnull("spans"), data), "spans.start", "spans.end")
+    added = {
+        "removed_spans": F.coalesce("spans", F.array().cast(span_type)),
+        "kept_bytes": F.col("kept"),
+        "kept_text": F.make_valid_utf8(F.col("kept").cast("string")),
+    }
+    return restore_row(beside_rows(docs, spans).withColumn("kept", F.coalesce(cut, data)), added)
