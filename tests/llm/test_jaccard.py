@@ -63,7 +63,11 @@ def test_every_link_between_different_sets_is_found_once(spark, region_weight):
     )
     pairs, members = similar_pairs(documents(spark, rows), 4, 0.85, region_weight)
     assert rows_of(pairs) == expected
-    assert rows_of(members, "doc_id", "representative") == [(i, firsts[shingle_set(text, 4)]) for i, text in rows]
+    sets = [shingle_set(text, 4) for _, text in rows]
+    assert rows_of(members, "doc_id", "representative", "n_links") == [
+        (i, firsts[own], sum(similarity(own, other) >= Fraction("0.85") for other in sets[:i] + sets[i + 1 :]))
+        for i, own in enumerate(sets)
+    ]
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):

@@ -32,7 +32,7 @@ _PROFILES = f"""
 
 
 class SimilarPairs(NamedTuple):
-    """``pairs`` (doc_a, doc_b, similarity) between representatives, and ``members``, the rows with theirs."""
+    """``pairs`` (doc_a, doc_b, similarity) between representatives, and all rows as their ``members``."""
 
     pairs: DataFrame
     members: DataFrame
@@ -154,15 +154,23 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link between different shingle sets, once, under the rules of ``near_duplicate_classes``.
 
-    Copies are not expanded: each set is named by its ``representative``, the least id that has it. The
-    pairs in a group of near copies grow with its square, so prefer the classes where they are enough.
+    Copies are not expanded: each set is named by its ``representative``, the least id that has it. A
+    member's ``n_links`` counts the other rows that it links with, copies included. The pairs in a group
+    of near copies grow with its square, so prefer the classes where they are enough.
     """
     with Scratch(docs.sparkSession) as scratch:
         documents, links = _join(docs, width, VoronoiJoin(_rule(threshold, spanning=False), region_weight), scratch)
-        documents = scratch.table(documents)
-        names = scratch.table(documents.groupBy("member").agg(F.min("doc_rank").alias("name")))
-        named = links.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
+        documents, links = scratch.table(documents), scratch.table(links)
+        sets = documents.groupBy("member").agg(F.min("doc_rank").alias("name"), F.sum("copies").alias("rows"))
+        sets = scratch.table(sets)
+        named = links.join(sets.toDF("a", "name_a", "rows_a"), "a").join(sets.toDF("b", "name_b", "rows_b"), "b")
         ends = (id_of(end("name_a", "name_b")) for end in (F.least, F.greatest))
         pairs = scratch.result(named.select(*ends, "similarity").toDF("doc_a", "doc_b", "similarity"))
-        members = beside_rows(docs, scratch.result(documents.join(names, "member").select(*KEY, "name")))
-    return SimilarPairs(pairs, restore_row(members, {"representative": id_of(F.col("name"))}))
+
+        partners = named.selectExpr("stack(2, a, rows_b, b, rows_a) AS (member, rows)")
+        partners = partners.groupBy("member").agg(F.sum("rows").alias("partners"))
+        members = documents.join(scratch.table(sets.join(partners, "member", "left")), "member")
+        n_links = "IF(n_shingles = 0, 0, rows - 1 + coalesce(partners, 0)) AS n_links"
+        members = beside_rows(docs, scratch.result(members.selectExpr(*KEY, "name", n_links)))
+    added = {"representative": id_of(F.col("name")), "n_links": F.col("n_links")}
+    return SimilarPairs(pairs, restore_row(members, added))

@@ -112,7 +112,7 @@ class RegionJoin(NamedTuple):
                 for links in self._join(sets, names[first:end], marks[first:end], SPARK_LEVELS + 1):
                     found.append(links)
                     count += len(links[0])
-                if found and (count > _MATRIX_CELLS // 16 or end == table.num_rows):
+                if found and (count > _BATCH_LINKS or end == table.num_rows):
                     yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["a", "b", "similarity"])
                     found, count = [], 0
 
