@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from zonecast.llm.attention import AttentionPass, initial_weights
 from zonecast.llm.language_model import ModelSettings, fit_language_model, score_documents
 from zonecast.llm.rows import keyed
 from zonecast.llm.subwords import Subwords
+from zonecast.llm.unigram import count_words
+from zonecast.llm.words import spaced_words
+from zonecast.session import checkpoint
 
 SMALL = ModelSettings(window=8, stride=5, symbols=64, classes=8, phases=2, shard_tokens=20_000, batch_windows=16)
 
@@ -23,7 +27,16 @@ def subwords():
 @pytest.fixture(scope="module")
 def model(spark, subwords):
     docs = documents(spark, [(i, prose(i, 100)) for i in range(100)])
-    return fit_language_model(keyed(docs, subwords.ids(F.col("text")).alias("ids")), subwords, SMALL)
+    texts = keyed(docs, F.lit(True).alias("training"), F.col("text"))
+    return fit_language_model(checkpoint(count_words(texts, subwords.encode)), subwords, SMALL)
+
+
+def test_subwords_spell_every_word_whole(subwords):
+    texts = [text for _, text in odd_documents()]
+    spelling = {rank: piece for piece, rank in subwords._ranks.items()} | {subwords.end: b"\n"}
+    encoded = subwords.encode(spaced_words(pa.array(texts))).to_pylist()
+    decoded = [b"".join(spelling[token] for token in np.frombuffer(ids, subwords.id_type)) for ids in encoded]
+    assert decoded == [b" ".join([b"", *(text or "").encode().lower().split()]) + b"\n" for text in texts]
 
 
 def test_gradients_equal_finite_differences():

@@ -8,20 +8,21 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 
 class Adam:
-    """Updates ``weights`` in place."""
+    """Updates ``weights`` in place. The moments of all of them lie in one array, which saves many small calls."""
 
     def __init__(self, weights: Weights):
         self._weights = weights
-        self._moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in weights.items()}
+        self._mean, self._square = np.zeros((2, sum(value.size for value in weights.values())), np.float32)
         self._steps = 0
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
         rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        for name, gradient in gradients.items():
-            mean, square = self._moments[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            # The floor keeps the moments of unused weights out of the slow range of subnormal floats.
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient + 1e-16 - square)
-            mean += 1e-20
-            self._weights[name] -= rate * mean / np.sqrt(square)
+        gradient = np.concatenate([gradients[name].ravel() for name in self._weights], dtype=np.float32)
+        # The two floors keep the moments of unused weights out of the slow range of subnormal floats.
+        self._mean += (1 - _MEAN_DECAY) * (gradient + 1e-20 - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient + 1e-16 - self._square)
+        moves, start = rate * self._mean / np.sqrt(self._square), 0
+        for value in self._weights.values():
+            value -= moves[start : start + value.size].reshape(value.shape)
+            start += value.size

@@ -4,12 +4,15 @@ With a single head as wide as the model, the query and key projections reduce to
 the value and output projections. Positions enter as a learned bias on the attention scores.
 """
 
+import math
+
 import numpy as np
 
 from zonecast.llm.adam import Weights
 
 # Scores are held within this bound, so that a softmax needs no pass to find their maximum.
-_SCORE_BOUND = 30
+_SCORE_BOUND = 40.0
+_BITS = math.log2(math.e)
 
 
 def initial_weights(symbols: int, classes: int, width: int, window: int, seed: int) -> Weights:
@@ -18,7 +21,7 @@ def initial_weights(symbols: int, classes: int, width: int, window: int, seed: i
         "query": (width, width),
         "value": (width, width),
         "expand": (width, 2 * width),
-        "contract": (2 * width, width),
+        "project": (2 * width, width),
         "output": (width, classes),
     }
     weights = {name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
@@ -38,7 +41,8 @@ def _row_sums(batch: np.ndarray) -> np.ndarray:
 
 
 def _exp_in_place(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
+    """Scores come multiplied by ``_BITS``, because powers of two are the cheapest."""
+    return np.exp2(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
 
 
 class AttentionPass:
@@ -48,19 +52,20 @@ class AttentionPass:
         self._weights, self._symbols, self._shape = weights, symbols.ravel(), (*symbols.shape, -1)
         self._inputs = weights["embedding"].take(self._symbols, axis=0)
         inputs = self._inputs.reshape(self._shape)
-        self._queries = (self._inputs @ weights["query"]).reshape(self._shape)
+        self._queries = (self._inputs @ (_BITS * weights["query"])).reshape(self._shape)
+        places = np.arange(symbols.shape[1])
         self._keys = _transposed(inputs).copy()
         self._attention = _exp_in_place(self._queries @ self._keys)
-        self._attention *= np.tril(np.exp(weights["position"]))
+        self._attention *= np.exp(weights["position"]) * (places[:, None] >= places)
         self._attention /= _row_sums(self._attention)
         self._context = (self._attention @ inputs).reshape(self._inputs.shape)
         self._attended = self._context @ weights["value"]
         self._attended += self._inputs
         self._hidden = self._attended @ weights["expand"]
         np.tanh(self._hidden, out=self._hidden)
-        self._state = self._hidden @ weights["contract"]
+        self._state = self._hidden @ weights["project"]
         self._state += self._attended
-        self._odds = _exp_in_place(weights["output"].T @ self._state.T)
+        self._odds = _exp_in_place((_BITS * weights["output"]).T @ self._state.T)
         self._totals = self._odds.sum(axis=0)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
@@ -77,9 +82,9 @@ class AttentionPass:
         d_logits = self._odds * (shares / self._totals)
         d_logits.ravel()[self._cells(classes)] -= shares
         # Products with a transposed view would miss the fastest kernels for small matrices.
-        back = {name: weights[name].T.copy() for name in ("output", "contract", "expand", "value", "query")}
+        back = {name: weights[name].T.copy() for name in ("output", "project", "expand", "value", "query")}
         d_state = d_logits.T @ back["output"]
-        d_hidden = d_state @ back["contract"]
+        d_hidden = d_state @ back["project"]
         saturated = np.square(self._hidden)
         d_hidden *= np.subtract(1, saturated, out=saturated)
         d_attended = d_hidden @ back["expand"]
@@ -93,17 +98,20 @@ class AttentionPass:
         d_inputs = d_queries @ back["query"]
         d_inputs += d_attended
         d_inputs += (_transposed(self._attention) @ d_context).reshape(flat)
-        d_inputs += (_transposed(d_scores) @ self._queries).reshape(flat)
+        d_keys = (_transposed(d_scores) @ self._queries).reshape(flat)
+        d_inputs += np.multiply(d_keys, 1 / _BITS, out=d_keys)
 
         d_embedding = np.zeros_like(weights["embedding"])
-        cells = np.arange(d_embedding.size).reshape(d_embedding.shape).take(self._symbols, axis=0)
-        np.add.at(d_embedding.ravel(), cells.ravel(), d_inputs.ravel())
+        # Read as complex numbers, the values are scattered two at a time.
+        pairs = np.result_type(d_inputs, np.complex64)
+        cells = np.arange(d_embedding.size // 2).reshape(len(d_embedding), -1).take(self._symbols, axis=0)
+        np.add.at(d_embedding.ravel().view(pairs), cells.ravel(), d_inputs.ravel().view(pairs))
         return {
             "embedding": d_embedding,
             "position": d_scores.sum(axis=0),
             "query": self._inputs.T @ d_queries,
             "value": self._context.T @ d_attended,
             "expand": self._attended.T @ d_hidden,
-            "contract": self._hidden.T @ d_state,
+            "project": self._hidden.T @ d_state,
             "output": (d_logits @ self._state).T,
         }

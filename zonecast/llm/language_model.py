@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from zonecast.llm.adam import Adam, Weights
 from zonecast.llm.arrays import overlapping_windows, slices_by_bytes, unpack
 from zonecast.llm.attention import AttentionPass, initial_weights
+from zonecast.llm.blocks import spread
 from zonecast.llm.rows import KEY, keyed, restore_row, text_or_empty, whole_row
 from zonecast.llm.scratch import Scratch, freeing_shuffles
 from zonecast.llm.subwords import Subwords
-from zonecast.llm.unigram import unigram_scores
+from zonecast.llm.unigram import count_words, with_unigram_scores
 
 _SLICE_BYTES = 2 * 2**20
 _UNSEEN_COUNT = 0.01
@@ -50,8 +51,8 @@ class ModelSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or self.symbols < 16:
-            raise ValueError("The stride must lie between 1 and the window, and there must be 16 symbols or more")
+        if not 0 < self.stride <= self.window or self.symbols < 16 or self.width % 2:
+            raise ValueError("The model needs a stride from 1 to the window, 16 symbols or more, and an even width")
 
 
 class Lexicon(NamedTuple):
@@ -152,7 +153,7 @@ class LanguageModel(NamedTuple):
         return scores / np.log(10)
 
     def score(self, ids: Column) -> Column:
-        """The log10 probability of each value of ``Subwords.ids``."""
+        """The log10 probability of each value of ``Subwords.encode``."""
 
         def score(values: pa.Array) -> pa.Array:
             parts = (unpack(part, self.id_type) for part in slices_by_bytes(values, _SLICE_BYTES))
@@ -176,11 +177,13 @@ def _train_phase(model: LanguageModel, rows: DataFrame, tokens: int, phase: int)
         values = np.concatenate([value.ravel() for value in weights.values()], dtype=np.float64)
         return pa.table({"position": np.arange(len(values)), "value": values * (len(ids) / tokens)})
 
-    shards = rows.withColumn("shard", F.pmod("draw", F.lit(-(-tokens // settings.shard_tokens)))).groupBy("shard")
+    count = -(-tokens // settings.shard_tokens)
+    shards = spread(rows.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int")), "shard", count).groupBy("shard")
     ends = np.cumsum([value.size for value in model.weights.values()])
     with freeing_shuffles(rows.sparkSession):
         means = np.split(_add_up(shards.applyInArrow(improve, "position long, value double"), ends[-1]), ends[:-1])
-    weights = {name: mean.reshape(old.shape).astype(old.dtype) for (name, old), mean in zip(model.weights.items(), means)}
+    shapes = {name: value.shape for name, value in model.weights.items()}
+    weights = {name: mean.reshape(shapes[name]).astype(np.float32) for name, mean in zip(shapes, means)}
     return model._replace(weights=weights)
 
 
@@ -201,22 +204,26 @@ def score_documents(
 ) -> DataFrame:
     """Train on every document for which ``training`` is true, and score all of them whole.
 
-    Adds the model's ``score`` (a log10 probability) and ``n_subwords``, and for comparison the columns of
-    ``unigram_scores``. Both models read the words between ASCII white space, with A-Z in lower case.
+    Adds the model's ``score`` (a log10 probability) and ``n_subwords``, and for comparison a unigram
+    model's ``base_score`` with ``n_tokens``, ``n_known`` and ``train_tokens``. Both models read the words
+    between ASCII white space, with A-Z in lower case, and one end token.
 
-    A null or blank text is scored as its end token alone. Repeated rows count as often as they occur and
-    get the same score. Ids may be null or repeated, and a null ``training`` means false. Without training
-    rows the model stays at its initial weights. An empty table gives an empty result.
+    A null or blank text is scored as its end token alone. Rows equal in id and text get the same score;
+    the unigram counts take each of them, and the network one. Ids may be null or repeated, and a null
+    ``training`` means false. Without training rows the model stays at its initial weights. An empty table
+    gives an empty result.
     """
     subwords, identity = Subwords(vocabulary_path), [*KEY, "training"]
     training = F.coalesce(training, F.lit(False)).alias("training")
     texts = keyed(docs, training, text_or_empty().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        baseline = unigram_scores(texts, scratch)
-        encoded = scratch.table(texts.select(*identity, subwords.ids(F.col("text")).alias("ids")))
+        encoded = scratch.table(count_words(texts, subwords.encode))
         model = fit_language_model(encoded.where("training"), subwords, settings)
-        n_subwords = (F.octet_length("ids") / subwords.id_type.itemsize).cast("long")
-        scored = encoded.select(*identity, model.score(F.col("ids")).alias("score"), n_subwords.alias("n_subwords"))
-        scores = scratch.result(baseline.join(scored.dropDuplicates(identity), identity))
+        scores = with_unigram_scores(encoded).select(
+            *(*identity, "n_tokens", "n_known", "train_tokens", "base_score"),
+            model.score(F.col("ids")).alias("score"),
+            (F.octet_length("ids") / subwords.id_type.itemsize).cast("long").alias("n_subwords"),
+        )
+        scores = scratch.result(scores)
     added = {name: F.col(name) for name in scores.columns if name not in identity}
     return restore_row(keyed(docs, training, whole_row()).join(scores, identity), added)

@@ -2,22 +2,18 @@
 
 import base64
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from zonecast.llm.arrays import offsets_of, pack, ranges, slices_by_bytes
-from zonecast.llm.words import spaced_words
+from zonecast.llm.arrays import offsets_of, pack, ranges
+from zonecast.llm.words import Words
 
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces never span a space. Longer runs become several pieces, because merging is quadratic in a piece.
-_PIECES = r" ?\p{L}{1,32}| ?\p{N}{1,32}| ?[^ \p{L}\p{N}]{1,32}"
-_SLICE_BYTES = 8 * 2**20
+_PIECES = " ?[^ ]{1,48}"
 
 
 class Subwords:
@@ -31,19 +27,9 @@ class Subwords:
         self.opens_word = np.ones(self.end + 1, bool)
         self.opens_word[list(self._ranks.values())] = [piece.startswith(b" ") for piece in self._ranks]
 
-    def ids(self, text: Column) -> Column:
-        """The packed ids of a text's ``spaced_words``, each after a space, and then the end id."""
-
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})
-            for texts in batches:
-                yield pa.concat_arrays([self._encode(encoding, part) for part in slices_by_bytes(texts, _SLICE_BYTES)])
-
-        return F.arrow_udf(encode, "binary")(text)
-
-    def _encode(self, encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
-        """Each distinct word is encoded once, and the end counts as one more word."""
-        words = spaced_words(texts)
+    def encode(self, words: Words) -> pa.Array:
+        """Per text, the packed ids of its words, each after a space, and the end id. Equal words are encoded once."""
+        encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})
         pieces = encoding.encode_to_numpy(words.spaced_vocabulary(), disallowed_special=())
         pieces = np.append(pieces, self.end).astype(self.id_type)
         starts = np.flatnonzero(self.opens_word[pieces])

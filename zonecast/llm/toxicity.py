@@ -225,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     }
 
     optimiser, draws = Adam(network), {0: 48, 1: 16}
-    for number in range(settings.passes):
+    for number in range(settings.passes if models else 0):
         passages = {label: _passages(examples[label], model, trained=number > 0) for label, model in models.items()}
         for step in range(settings.steps_per_pass):
             batches = {label: own.take(random.integers(len(own), size=draws[label])) for label, own in passages.items()}

@@ -1,5 +1,7 @@
 """An add-one unigram model over whole words, the baseline that a language model's scores are read against."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,51 +10,64 @@ from pyspark.sql import functions as F
 from zonecast.llm.arrays import offsets_of
 from zonecast.llm.blocks import deal_blocks, with_corpus_counts
 from zonecast.llm.rows import KEY, KEY_SCHEMA
-from zonecast.llm.scratch import Scratch
-from zonecast.llm.words import spaced_words
+from zonecast.llm.words import Words, spaced_words
 
 _BLOCK_BYTES = 8 * 2**20
+_COUNTED = f"""
+    {KEY_SCHEMA}, training boolean, copies long,
+    n_tokens long, n_known long, log_counts double, vocabulary_share double, ids binary
+"""
+
+
+class _Tokens:
+    """A block's distinct tokens and their training counts, and each text's tokens as numbers among them."""
+
+    def __init__(self, block: pa.Table):
+        self.words = words = spaced_words(block["text"])
+        # Every text ends in one more token, whose hash is 0.
+        self.keys, numbers = np.unique(np.append(words.vocabulary_hashes(), np.uint64(0)), return_inverse=True)
+        self.codes = numbers[np.insert(words.codes, words.offsets[1:], len(words.vocabulary))]
+        copies = block["copies"].to_numpy() * block["training"].to_numpy()
+        self.counts = np.bincount(self.codes, np.repeat(copies, words.lengths + 1))
 
 
-def _tokens(block: pa.Table) -> tuple[np.ndarray, ...]:
-    """The block's distinct tokens and their training counts, and each text's tokens as numbers among them."""
-    words = spaced_words(block["text"])
-    # Every text ends in one more token, whose hash is 0.
-    keys, numbers = np.unique(np.append(words.vocabulary_hashes(), np.uint64(0)), return_inverse=True)
-    codes = numbers[np.insert(words.codes, words.offsets[1:], len(words.vocabulary))]
-    copies = block["copies"].to_numpy() * block["training"].to_numpy()
-    return keys, np.bincount(codes, np.repeat(copies, words.lengths + 1)), codes, offsets_of(words.lengths + 1)
+def count_words(texts: DataFrame, encode: Callable[[Words], pa.Array]) -> DataFrame:
+    """Look up the words of keyed rows of ``text`` in the counts of all rows that are marked ``training``.
+
+    Gives one row per key and mark, for ``with_unigram_scores``. While the words are at hand, ``encode`` turns
+    them into the column ``ids``, which saves a pass over the corpus.
+    """
+
+    def count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        tokens = _Tokens(block)
+        return tokens.keys, tokens.counts
 
+    def add_up(block: pa.Table, totals: np.ndarray) -> pa.Table:
+        tokens = _Tokens(block)
+        starts = offsets_of(tokens.words.lengths + 1)[:-1]
+        # The blocks' shares of a token add up to one, so all shares add up to the number of distinct tokens.
+        share = np.zeros(block.num_rows)
+        share[0] = np.sum(tokens.counts / np.maximum(totals, 1))
+        sums = {
+            "n_tokens": tokens.words.lengths + 1,
+            "n_known": np.add.reduceat((totals > 0)[tokens.codes], starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(totals + 1)[tokens.codes], starts),
+            "vocabulary_share": share,
+            "ids": encode(tokens.words),
+        }
+        return pa.table({name: block[name] for name in (*KEY, "training", "copies")} | sums)
 
-def _sum_counts(block: pa.Table, totals: np.ndarray) -> pa.Table:
-    _, counts, codes, offsets = _tokens(block)
-    # The blocks' shares of a token add up to one, so all shares add up to the number of distinct tokens.
-    share = np.zeros(block.num_rows)
-    share[0] = np.sum(counts / np.maximum(totals, 1))
-    sums = {
-        "n_tokens": np.diff(offsets),
-        "n_known": np.add.reduceat((totals > 0)[codes], offsets[:-1], dtype=np.int64),
-        "log_counts": np.add.reduceat(np.log10(totals + 1)[codes], offsets[:-1]),
-        "vocabulary_share": share,
-    }
-    return pa.table({name: block[name] for name in (*KEY, "training", "copies")} | sums)
+    return with_corpus_counts(deal_blocks(texts, "text", _BLOCK_BYTES), count, add_up, _COUNTED)
 
 
-def unigram_scores(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Score keyed rows of ``text`` with the counts of all those that are marked ``training``.
+def with_unigram_scores(counted: DataFrame) -> DataFrame:
+    """Add ``train_tokens`` and ``base_score`` to the stored result of ``count_words``.
 
-    Gives one row per key and mark, with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``: the sum
-    of log10((c + 1) / (N + V + 1)) for a token's count c among N training tokens, V of them distinct.
+    The score is the sum of log10((c + 1) / (N + V + 1)) for each token's count c among the N training
+    tokens, V of which are distinct.
     """
-    sums = "n_tokens long, n_known long, log_counts double, vocabulary_share double"
-    blocks, schema = deal_blocks(texts, "text", _BLOCK_BYTES), f"{KEY_SCHEMA}, training boolean, copies long, {sums}"
-    counted = scratch.table(with_corpus_counts(blocks, lambda block: _tokens(block)[:2], _sum_counts, schema))
     tokens, distinct = counted.selectExpr(
         "nvl(sum(n_tokens * copies) FILTER (WHERE training), 0)", "nvl(round(sum(vocabulary_share)), 0)"
     ).first()
     score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1))
-    return counted.select(
-        *(*KEY, "training", "n_tokens", "n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        score.alias("base_score"),
-    )
+    return counted.withColumns({"train_tokens": F.lit(tokens).cast("long"), "base_score": score})
