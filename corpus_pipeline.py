@@ -21,8 +21,8 @@ from zonecast.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labelled ``docs``, rejects. Null and empty texts stay."""
-    model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Drop what a classifier, fitted on the folder's labelled documents, rejects. Null and empty texts stay."""
+    model = fit_toxicity(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return restore_row(score_toxicity(docs.select("text", whole_row()), model).where("score < 0.5"), {})
 
 
