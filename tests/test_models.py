@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.builders import nth_bin, trip_table
+from tests.builders import nth_bin, trip_table, write_trip_file
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import at
 from zonecast.errors import MissingInputError
@@ -33,6 +33,7 @@ from zonecast.schemas import LABEL, MODEL_FEATURES
 from zonecast.session import checkpoint, small_table
 from zonecast.sources.stored import Change
 from zonecast.sources.tables import read_table
+from zonecast.sources.trips import TripFolder
 from zonecast.streaming.refresh import ModelRefresh, RefreshPolicy
 
 SMALL = Boosting(trees=3, depth=3)
@@ -313,3 +314,13 @@ def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, planted, monkey
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         copies.append(Forecaster.fit(rows, Boosting(1, 3)))
     assert validation.compare_copies(*copies, planted).first().differing_rows == 0
+
+
+def test_the_first_model_is_fitted_when_the_weather_comes_after_the_trips(spark, odd_dir, tmp_path):
+    responses, weather = read_table(spark, odd_dir, "weather_responses"), CityWeather(str(tmp_path / "weather"))
+    write_trip_file(tmp_path / "in/fhvhv_tripdata_2025-01.parquet", [(nth_bin(n), None, 1, 1) for n in range(9)])
+    for known, action in (("false", "wait"), ("true", "first_model")):
+        responses.where(known).write.parquet(weather.path, mode="append")
+        job = ModelRefresh(spark, str(tmp_path / "job"), weather, RefreshPolicy(settings=Boosting(1, 2)))
+        assert rows_of(job.catch_up(TripFolder(spark, str(tmp_path / "in")).stream()), "action") == [(action,)]
+    assert rows_of(job.forecasts.read(), "zone", "time_bin") == [(1, nth_bin(8))]

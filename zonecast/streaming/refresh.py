@@ -79,24 +79,32 @@ class ModelRefresh(ForecastingJob):
         return _signed_forecasts(self.model, self.last.serving_model, features, weather)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        if self.result.holds(change):
-            return
-        self.follow_trips(batch, change)
-        weather = self.known_weather.read()
-        arrived = self._outcomes(weather, self.last.measured_version)
-        with staged(arrived.where(F.col("time_bin") > bin_time(F.lit(self.last.last_trained_bin)))) as watched:
-            decision, model = self._decide(change.number, watched, self._outcomes(weather))
-        if model is not self.model:
-            promotion = Change("promotion", change.number)
-            self.forecasts.upsert(_signed_forecasts(model, change.number, self._latest(weather), weather), promotion)
-        self.result.append(small_table(self.spark, [decision], _DECISIONS), change)
-        self.last, self.model = decision, model
+        if not self.result.holds(change):
+            self.follow_trips(batch, change)
+            self._review(change.number, change)
+
+    def resume(self) -> None:
+        """A job that has been waiting for its first model may have lacked nothing but the weather."""
+        super().resume()
+        if self.model is None and self.last.batch >= 0:
+            self._review(self.last.batch)
 
     def read(self) -> DataFrame:
         trained_until = F.when(F.isnotnull("serving_model"), bin_time("last_trained_bin"))
         decisions = self.result.read().withColumn("trained_until", trained_until)
         return decisions.drop("last_trained_bin", "measured_version")
 
+    def _review(self, batch: int, *changes: Change) -> None:
+        weather = self.known_weather.read()
+        arrived = self._outcomes(weather, self.last.measured_version)
+        with staged(arrived.where(F.col("time_bin") > bin_time(F.lit(self.last.last_trained_bin)))) as watched:
+            decision, model = self._decide(batch, watched, self._outcomes(weather))
+        if model is not self.model:
+            self.forecasts.upsert(_signed_forecasts(model, batch, self._latest(weather), weather))
+        if changes or decision != self.last:
+            self.result.upsert(small_table(self.spark, [decision], _DECISIONS), *changes)
+        self.last, self.model = decision, model
+
     def _outcomes(self, weather: DataFrame, changed_after: int = 0) -> DataFrame:
         return scorable(with_model_features(labelled(self.features.read(changed_after)), weather))
 

@@ -72,9 +72,13 @@ class ForecastingJob(CountingJob, ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.features.table.parts:
-            self.follow_weather()
+            self.resume()
         return super().start(stream, every)
 
+    def resume(self) -> None:
+        """Act on what has happened while the job was stopped, since no new trips may come."""
+        self.follow_weather()
+
     def follow_weather(self) -> None:
         with staged(self.weather.series(self.spark)) as series:
             unmatched = series.union(self.known_weather.read()).groupBy(*series.columns).count().where("count = 1")
