@@ -7,7 +7,7 @@ earlier stands for that name's literals, so a secret is found however many varia
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]{0,79}"
@@ -102,11 +102,11 @@ def _assignments(text: str) -> Iterator[tuple[str, _Value]]:
         yield name, value
 
 
-def assigned_literals(text: str, names: re.Pattern) -> list[Literal]:
-    """The literals that reach a name in which ``names`` is found, directly or through other names."""
+def assigned_literals(text: str, is_wanted: Callable[[str], object]) -> list[Literal]:
+    """The literals that reach a wanted name, directly or through other names."""
     literals, expanded = [], {}
     for name, value in _assignments(text):
-        waiting, spans = [value] if names.search(name) else [], []
+        waiting, spans = [value] if is_wanted(name) else [], []
         while waiting:
             part = waiting.pop()
             if not isinstance(part, _Value):

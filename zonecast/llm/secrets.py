@@ -6,11 +6,11 @@ much their value looks like a secret. Three plain patterns are reported as well,
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.assignments import assigned_literals
-from zonecast.llm.rows import restore_row, text_or_empty, whole_row
+from zonecast.llm.rows import text_or_empty
 
 _KEYWORDS = "password|passwd|secret|token|api_?key"
 # Each pattern's group is the secret, which counts if it has at least the given length.
@@ -27,6 +27,8 @@ NAME_WEIGHTS = {
     "token|credentials?|authorization|(?<![a-z])(pwd|pass|auth|bearer)": 0.9,
     "(?<![a-z])(key|salt|cookie|signature)": 0.55,
 }
+# What may follow such an ending.
+_SUFFIX = r"(_?(\d+|value|str|hex|b64|prod|dev|live))?"
 # Values that stand in for a secret: templates, masks, look-ups and words that ask to be replaced.
 PLACEHOLDERS = (
     r"(?i)^(?:[$%#]?[<{\[(].*[>}\])]s?|\$\w+|[x*.#_-]+|none|null|true|false|required|optional|change_?me|password)$"
@@ -34,74 +36,44 @@ PLACEHOLDERS = (
 )
 MASK = "[SECRET]"
 
-_SPAN = "start: int, end: int"
-_SCANNED = (
-    f"matches array<struct<{_SPAN}, kind: string>>,"
-    f"literals array<struct<{_SPAN}, name: string, value: string, quoted: boolean>>"
-)
+_SECRETS = "array<struct<kind: string, start: int, end: int, name: string, score: double>>"
 _COMPILED = {kind: (re.compile(pattern), shortest) for kind, (pattern, shortest) in PATTERNS.items()}
-_SENSITIVE = re.compile("pass|pwd|secret|key|token|credential|auth|bearer|salt|cookie|signature", re.IGNORECASE)
 
 
-def _scan(text: str) -> tuple[list, list]:
-    matches = [
-        (*match.span(1), kind)
+def _name_weight(name: str) -> float:
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", name).lower()
+    if re.search("(^|_)pub(lic)?_", words):
+        return 0.0
+    return next((weight for ending, weight in NAME_WEIGHTS.items() if re.search(f"({ending}){_SUFFIX}$", words)), 0.0)
+
+
+def _value_weight(value: str, quoted: bool) -> float:
+    """Long, mixed values weigh most. A bare value must not read as a word or a variable."""
+    if len(value) < 6 or re.search(PLACEHOLDERS, value):
+        return 0.0
+    mixed = re.search("[A-Za-z]", value) and re.search(r"[0-9]|[!#$%&*+/=?@^~]\w", value)
+    if re.search(r"\s", value):
+        return (0.6 if mixed else 0.5) * quoted
+    if mixed:
+        return 1.0 if len(value) >= 20 else 0.8
+    return 0.6 * quoted
+
+
+def _scan(text: str, threshold: float) -> list[tuple[str, int, int, str | None, float]]:
+    found = [
+        (kind, *match.span(1), None, 1.0)
         for kind, (pattern, shortest) in _COMPILED.items()
         for match in pattern.finditer(text)
         if match.end(1) - match.start(1) >= shortest
     ]
-    return matches, list(map(tuple, assigned_literals(text, _SENSITIVE)))
-
-
-def _name_weight(name: Column) -> Column:
-    words = F.lower(F.regexp_replace(name, r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_"))
-    endings = (
-        F.when(words.rlike(rf"({ending})(_?(\d+|value|str|hex|b64|prod|dev|live))?$"), weight)
-        for ending, weight in NAME_WEIGHTS.items()
-    )
-    return F.coalesce(F.when(words.rlike("(^|_)pub(lic)?_"), 0.0), *endings, F.lit(0.0))
-
-
-def _value_weight(value: Column, quoted: Column) -> Column:
-    """Long, mixed values weigh most. A bare value must not read as a word or a variable."""
-    mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]|[!#$%&*+/=?@^~]\\w")
-    return (
-        F.when((F.length(value) < 6) | value.rlike(PLACEHOLDERS), 0.0)
-        .when(value.rlike(r"\s"), F.when(mixed, 0.6).otherwise(0.5) * quoted.cast("int"))
-        .when(mixed, F.when(F.length(value) >= 20, 1.0).otherwise(0.8))
-        .otherwise(0.6 * quoted.cast("int"))
-    )
-
-
-def _findings(threshold: float) -> Column:
-    """The pattern matches, and the literals that score enough, from ``scanned``."""
-
-    def finding(span: Column, kind: Column, name: Column, score: Column) -> Column:
-        order = F.array_position(F.lit(KINDS), kind)
-        fields = {"start": span.start, "order": order, "end": span.end, "score": score, "kind": kind, "name": name}
-        return F.struct(*(column.alias(field) for field, column in fields.items()))
-
-    def scored(literal: Column) -> Column:
-        score = _name_weight(literal["name"]) * _value_weight(literal.value, literal.quoted)
-        return finding(literal, F.lit("literal"), literal["name"], score)
-
-    matches = F.transform("scanned.matches", lambda m: finding(m, m.kind, F.lit(None).cast("string"), F.lit(1.0)))
-    literals = F.filter(F.transform("scanned.literals", scored), lambda literal: literal.score >= threshold)
-    return F.sort_array(F.concat(matches, literals))
-
-
-def _with_secrets(docs: DataFrame, threshold: float) -> DataFrame:
-    scanned = docs.select(whole_row(), F.udf(_scan, _SCANNED, useArrow=True)(text_or_empty()).alias("scanned"))
-    found = scanned.select("row", _findings(threshold).alias("found"))
-    # A literal that several names hold is reported once, under the name that scores best.
-    return found.selectExpr(
-        "row",
-        """transform(
-            filter(found, (s, i) -> NOT (s.start <=> get(found, i + 1).start AND s.end = found[i + 1].end
-                                         AND s.kind = found[i + 1].kind)),
-            s -> struct(s.kind AS kind, s.start AS start, s.end AS end, s.name AS name, s.score AS score)
-        ) AS secrets""",
-    )
+    # A literal that reaches several names is reported once, under the name that scores best.
+    best = {}
+    for literal in assigned_literals(text, _name_weight):
+        score, span = _name_weight(literal.name) * _value_weight(literal.value, literal.quoted), literal[:2]
+        if score >= threshold:
+            best[span] = max(best.get(span, ()), (score, literal.name))
+    found += [("literal", *span, name, score) for span, (score, name) in best.items()]
+    return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
 
 
 def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -111,24 +83,20 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     other columns may be null and repeated rows get the same result. A null or empty text has no secrets.
     An empty table gives an empty result.
     """
-    return restore_row(_with_secrets(docs, threshold), {"secrets": F.col("secrets")})
-
-
-def _mask(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-    if text is None:
-        return None
-    parts, position = [], 0
-    for start, end in zip(starts, ends):
-        if start > position or not parts:
-            parts += [text[position:start], MASK]
-        position = max(position, end)
-    return "".join([*parts, text[position:]])
+    scan = F.udf(lambda text: _scan(text, threshold), _SECRETS, useArrow=True)
+    return docs.withColumn("secrets", scan(text_or_empty()))
 
 
 def redact_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The same rows and columns, with each run of text that ``find_secrets`` reports replaced by a mask."""
-    has_secrets = F.size("secrets") > 0
-    mask = F.udf(_mask, "string", useArrow=True)
-    masked = F.coalesce(mask(F.when(has_secrets, F.col("row.text")), "secrets.start", "secrets.end"), "row.text")
-    rows = _with_secrets(docs, threshold).select(F.col("row").withField("text", masked).alias("row"))
-    return restore_row(rows, {})
+
+    def masked(text: str) -> str | None:
+        parts, position = [], 0
+        for _, start, end, *_ in _scan(text, threshold):
+            if start > position or not parts:
+                parts += [text[position:start], MASK]
+            position = max(position, end)
+        # A text without secrets need not travel back from Python.
+        return "".join([*parts, text[position:]]) if parts else None
+
+    return docs.withColumn("text", F.coalesce(F.udf(masked, "string", useArrow=True)(text_or_empty()), "text"))
