@@ -205,17 +205,12 @@ def _descend(model: ToxicityModel, passages: pa.Array, label: int, batch_size: i
     return gradients
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-    """Learn from the texts of those ``docs`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
-
-    Labels with a null id or value are ignored, and an id with both labels counts as toxic. Copies of a text
-    count once. Without any usable example the model stays at its initial weights, which reject nothing.
-    """
+def _fit(sample: list[pa.Array], settings: ToxicitySettings) -> ToxicityModel:
     random = np.random.default_rng(settings.seed)
     network = initial_weights(2 * settings.embedding + 1 + len(_GRAM_SIZES), settings.hidden, random)
     rows = {"words": _WORD_ROWS, "trigrams": _TRIGRAM_ROWS}
     weights = network | {name: np.zeros((count, settings.embedding), np.float32) for name, count in rows.items()}
-    examples, (clean, toxic) = zip(*map(_distinct_examples, _sample(docs, labels, settings)))
+    examples, (clean, toxic) = zip(*map(_distinct_examples, sample))
     share = float((toxic.sum(dtype=np.float64) + 1) / (toxic.sum(dtype=np.float64) + clean.sum(dtype=np.float64) + 2))
     # An example is shown the evidence of all the others, as a new document will be.
     models = {
@@ -235,6 +230,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     return ToxicityModel(settings, weights, _evidence_table(clean, toxic, share))
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Learn from the texts of those ``docs`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
+
+    Labels with a null id or value are ignored, and an id with both labels counts as toxic. Copies of a text
+    count once. Without any usable example the model stays at its initial weights, which reject nothing.
+    """
+    model = _fit(_sample(docs, labels, settings), settings)
+    # Arrow would otherwise keep the sample's memory for as long as the submitting process runs.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and the ``passage`` (in plain words) that earned it. Nothing is shuffled.
 
