@@ -89,6 +89,16 @@ def test_attention_learns_an_agreement_that_adjacent_words_do_not_show(spark):
     np.testing.assert_allclose(again, scores, rtol=1e-4)
 
 
+def test_learned_classes_keep_two_languages_apart(spark, subwords):
+    languages = ["red blue green car sea tree house water".split(), "und der die das ist nicht mit auf".split()]
+    rows = [(i, " ".join(random.Random(i).choices(languages[i % 2], range(8, 0, -1), k=200))) for i in range(60)]
+    texts = keyed(documents(spark, rows), F.lit(True).alias("training"), F.col("text"))
+    lexicon = fit_language_model(checkpoint(count_words(texts, subwords.encode)), subwords, SMALL).lexicon
+    ids = ([subwords._ranks[f" {word}".encode()] for word in words] for words in languages)
+    first, second = (set(lexicon.symbol_class[lexicon.symbol[own]]) for own in ids)
+    assert not first & second and len(first | second) == SMALL.classes
+
+
 def test_without_training_rows_or_any_rows(spark):
     result = score_documents(documents(spark, odd_documents()), F.lit(None).cast("boolean"), SMALL)
     assert rows_of(result, "train_tokens", "n_known", "score < 0") == [(0, 0, True)] * len(odd_documents())

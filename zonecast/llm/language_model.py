@@ -2,6 +2,8 @@
 
 The softmax over the vocabulary is factored by classes (Goodman, 2001): the network reads a window of
 subwords and predicts the class of the next one, and the corpus's counts give the subword within its class.
+The classes are learned too, so that they stand for what a context can tell, such as the language.
+
 Every training token is counted and enters a gradient step. Training is data-parallel: in each of a few
 phases, shards of bounded size improve the same weights, and Spark averages what they return.
 """
@@ -26,8 +28,9 @@ from zonecast.llm.unigram import count_words, with_unigram_scores
 
 _SLICE_BYTES = 2 * 2**20
 _UNSEEN_COUNT = 0.01
-# How many observations the overall share of a symbol in its class is worth after any one symbol.
-_PRIOR_PAIRS = 8.0
+# Kneser-Ney smoothing: what each pair that was seen gives up, and the observations that the fallback is worth.
+_DISCOUNT, _PRIOR_PAIRS = 0.75, 2.0
+_CLASS_PASSES, _CLASS_SMOOTHING = 20, 0.1
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ModelSettings:
     width: int = 16
     window: int = 16
     stride: int = 12
-    symbols: int = 768
+    symbols: int = 1536
     classes: int = 32
     phases: int = 4
     shard_tokens: int = 2**21
@@ -88,6 +91,36 @@ def _equal_parts(masses: np.ndarray, parts: int) -> np.ndarray:
     return ((np.cumsum(masses) - masses / 2) / masses.sum() * parts).astype(np.int32)
 
 
+def _learn_classes(pairs: np.ndarray, masses: np.ndarray, count: int) -> np.ndarray:
+    """Group symbols that follow the same symbols, by k-means under cross-entropy.
+
+    The ``count`` most frequent symbols stay in different classes. Even if their neighbours do not tell
+    them apart, a longer context may, and only the choice of a class is left to the network.
+    """
+    founders = np.argsort(-masses, kind="stable")[:count]
+    members = np.eye(len(founders), dtype=pairs.dtype)
+    classes = _equal_parts(masses, len(founders))
+    classes[np.sort(founders)] = np.arange(len(founders))
+    for _ in range(_CLASS_PASSES):
+        before = pairs @ members[classes] + _CLASS_SMOOTHING
+        classes = (pairs.T @ np.log(before / before.sum(axis=0))).argmax(axis=1)
+        classes[np.sort(founders)] = np.arange(len(founders))
+    return classes
+
+
+def _shares_in_class(pairs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """P(symbol | its class, previous symbol), which falls back on how many different symbols it follows."""
+    members = np.eye(classes.max() + 1, dtype=pairs.dtype)[classes]
+
+    def class_totals(values: np.ndarray) -> np.ndarray:
+        return (values @ members)[..., classes]
+
+    fallback = (pairs > 0).sum(axis=0, dtype=pairs.dtype) + _UNSEEN_COUNT
+    given_up = np.minimum(pairs, _DISCOUNT)
+    smoothed = pairs - given_up + (class_totals(given_up) + _PRIOR_PAIRS) * (fallback / class_totals(fallback))
+    return smoothed / class_totals(smoothed)
+
+
 def _fit_lexicon(training: DataFrame, subwords: Subwords, settings: ModelSettings) -> Lexicon:
     size, shared = settings.symbols, settings.symbols // 16
     counts = _count(training, subwords.id_type, lambda ids, _: ids, subwords.end + 1) + _UNSEEN_COUNT
@@ -96,14 +129,13 @@ def _fit_lexicon(training: DataFrame, subwords: Subwords, settings: ModelSetting
     symbol[frequent[np.argsort(~subwords.opens_word[frequent], kind="stable")]] = np.arange(len(frequent))
     symbol[rare] = len(frequent) + _equal_parts(counts[rare], shared)
     masses = np.maximum(np.bincount(symbol, counts, size), _UNSEEN_COUNT)
-    symbol_class = np.unique(_equal_parts(masses, settings.classes), return_inverse=True)[1]
 
     # Every text closes with the end id, so rolling the ids puts that id before each text's first one.
     pairs = _count(training, subwords.id_type, lambda ids, _: np.roll(symbol[ids], 1) * size + symbol[ids], size**2)
-    pairs = pairs.reshape(size, size) + _PRIOR_PAIRS * masses / np.bincount(symbol_class, masses)[symbol_class]
-    in_class = (pairs @ np.eye(symbol_class.max() + 1)[symbol_class])[:, symbol_class]
-    logs = (np.log(shares).astype(np.float32) for shares in (pairs / in_class, counts / masses[symbol]))
-    return Lexicon(symbol, symbol_class, *logs)
+    pairs = pairs.reshape(size, size).astype(np.float32)
+    classes = _learn_classes(pairs, masses, settings.classes)
+    shares = _shares_in_class(pairs, classes), counts / masses[symbol]
+    return Lexicon(symbol, classes, *(np.log(share).astype(np.float32, order="C") for share in shares))
 
 
 class _Batch(NamedTuple):
@@ -114,7 +146,7 @@ class _Batch(NamedTuple):
 
 
 def _batches(
-    symbols: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, settings: ModelSettings, stride: int, shuffle=None
+    symbols: np.ndarray, offsets: np.ndarray, class_of: np.ndarray, settings: ModelSettings, stride: int, shuffle=None
 ) -> Iterator[_Batch]:
     """Windows over the texts, in which every token is ``counted`` exactly once.
 
@@ -128,7 +160,7 @@ def _batches(
     counted = (places >= np.where(starts, window - stride, 0)[:, None]) & (places < (lengths[texts] - starts)[:, None])
     inputs, classes = (
         np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, window)), window)[offsets[texts] + starts]
-        for values in (np.roll(symbols, 1), lexicon.symbol_class.astype(np.int32)[symbols])
+        for values in (np.roll(symbols, 1), class_of.astype(np.int32)[symbols])
     )
     for first in range(0, len(texts), settings.batch_windows):
         yield _Batch(*(values[first : first + settings.batch_windows] for values in (texts, inputs, classes, counted)))
@@ -147,7 +179,7 @@ class LanguageModel(NamedTuple):
         symbols = self.lexicon.symbol[ids]
         in_class = self.lexicon.log_pair.take(np.roll(symbols, 1) * self.settings.symbols + symbols)
         scores = np.add.reduceat(in_class + self.lexicon.log_member[ids], offsets[:-1], dtype=np.float64)
-        for batch in _batches(symbols, offsets, self.lexicon, self.settings, self.settings.stride):
+        for batch in _batches(symbols, offsets, self.lexicon.symbol_class, self.settings, self.settings.stride):
             logs = AttentionPass(self.weights, batch.inputs).log_probabilities(batch.classes)
             np.add.at(scores, batch.texts, np.einsum("ij,ij->i", logs, batch.counted, dtype=np.float64))
         return scores / np.log(10)
@@ -164,13 +196,14 @@ class LanguageModel(NamedTuple):
 
 def _train_phase(model: LanguageModel, rows: DataFrame, tokens: int, phase: int) -> LanguageModel:
     """Let every shard make one pass over its texts, and average the weights in proportion to the tokens."""
-    settings = model.settings
+    # Tasks get only what they use, which leaves out the table of pairs.
+    settings, id_type, (symbol, class_of, *_), initial = model
 
     def improve(shard: pa.Table) -> pa.Table:
-        ids, offsets = unpack(shard.sort_by("draw")["ids"], model.id_type)
-        weights = {name: value.copy() for name, value in model.weights.items()}
+        ids, offsets = unpack(shard.sort_by("draw")["ids"], id_type)
+        weights = {name: value.copy() for name, value in initial.items()}
         optimiser, shuffle = Adam(weights), np.random.default_rng([settings.seed, phase])
-        batches = list(_batches(model.lexicon.symbol[ids], offsets, model.lexicon, settings, settings.window, shuffle))
+        batches = list(_batches(symbol[ids], offsets, class_of, settings, settings.window, shuffle))
         for step, batch in enumerate(batches):
             rate = settings.learning_rate * (1 - (phase + step / len(batches)) / settings.phases)
             optimiser.step(AttentionPass(weights, batch.inputs).gradients(batch.classes, batch.counted), rate)
