@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import zlib
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,36 @@ def test_a_record_inside_a_block_is_content_and_a_member_may_hold_several():
     assert [entry.block for entry in salvage(gzip.compress(record(2, inner) + inner))] == [inner, b"inner"]
 
 
+def test_damage_inside_a_sound_member_costs_only_its_own_record():
+    first, second, third = (record(number, b"text %d" % number) for number in range(3))
+    member = gzip.compress(first + second.replace(b"text", b"test") + third)
+    before, gap, after = salvage(member)
+    assert (before.block, after.block) == (b"text 0", b"text 2")
+    assert gap == Gap(0, len(member), "bad digest", len(first), len(second))
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("followed", [False, True])
+def test_an_archive_compressed_as_one_member_is_read_up_to_where_it_breaks_off(level, followed):
+    blocks = [prose(number, 300).encode() for number in range(40)]
+    records = [record(*pair) for pair in enumerate(blocks)]
+    member = gzip.compress(b"".join(records), level)
+    cut = member[: len(member) // 2]
+    readable = zlib.decompressobj(wbits=31).decompress(cut)
+    expected = [block for block, whole in zip(blocks, records) if whole + b"W" in readable]
+    entries = salvage(cut + gzip.compress(record(99, b"later")) * followed)
+    assert len(expected) > 15
+    assert [entry.block for entry in entries if isinstance(entry, Record)] == expected + [b"later"] * followed
+    assert [entry[:2] for entry in entries if isinstance(entry, Gap)] == [(0, len(cut))]
+
+
+def test_a_broken_member_gives_only_records_with_a_digest():
+    unsigned = record(1, b"unsigned").replace(b"WARC-Block-Digest", b"Remark")
+    member = gzip.compress(unsigned + record(2, b"signed") + record(3, b"last"))[:-8] + bytes(8)
+    rescued, gap = salvage(member)
+    assert rescued.block == b"signed" and gap == Gap(0, len(member), "bad gzip member")
+
+
 def test_damaged_files_give_later_pages_and_a_quarantine_log(spark, tmp_path):
     folder, htmls = str(tmp_path / "my crawl"), [prose(i, 200) for i in range(30)]
     written = write_archives(pages(spark, htmls), folder)

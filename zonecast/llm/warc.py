@@ -33,8 +33,8 @@ _GZIP_LEVEL = 3
 _SLICE_ROWS = 256
 _BUFFER_BYTES = 4 * 2**20
 _ENTRIES = (
-    "path string, offset long, length long,"
-    "record_type string, headers map<string, string>, payload binary, fault string"
+    "path string, offset long, length long, record_type string, headers map<string, string>, payload binary,"
+    "fault string, inflated_offset long, inflated_length long"
 )
 
 
@@ -110,9 +110,10 @@ def read_archives(spark: SparkSession, folder: str, most_bytes: int = 2**30) ->
     """The records and the quarantined gaps of all ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     Each row has its ``path``, ``offset`` and ``length``. A record has a ``record_type``, its ``headers`` by
-    lower-case name and its ``payload``. A gap has only the ``fault`` that began it, so ``fault IS NOT NULL``
-    gives the quarantine log. A file of any size is streamed by one task; a single member that inflates to
-    over ``most_bytes`` is logged as a gap. An empty file or folder gives no rows.
+    lower-case name and its ``payload``. A gap has the ``fault`` that began it, so ``fault IS NOT NULL``
+    gives the quarantine log; one inside a sound member also has its ``inflated_offset`` and ``inflated_length``.
+    A file of any size is streamed by one task; a single member that inflates to over ``most_bytes`` is logged
+    as a gap. An empty file or folder gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
@@ -122,7 +123,7 @@ def read_archives(spark: SparkSession, folder: str, most_bytes: int = 2**30) ->
             for entry in SalvageReader(archive, most_bytes):
                 place = {"path": path, "offset": entry.offset, "length": entry.length}
                 if isinstance(entry, Gap):
-                    yield place | {"fault": entry.fault}
+                    yield place | entry._asdict()
                 else:
                     content = {"headers": entry.headers, "payload": entry.payload}
                     yield place | content | {"record_type": entry.headers["warc-type"]}

@@ -3,6 +3,7 @@
 An archive is a sequence of gzip members or of plain records. Each is checked: the member's CRC, the header's
 syntax and mandatory fields, the length, the closing blank lines and the block digest. After a failure the
 reader searches for the next member or version line that passes, and reports the bytes between as a gap.
+It searches the content of a member in the same way, since a whole archive may be compressed as one.
 """
 
 import base64
@@ -11,6 +12,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 _GZIP_START = b"\x1f\x8b\x08"
@@ -37,15 +39,24 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that belong to no sound record, and the first check that failed in them."""
+    """Bytes that belong to no sound record, and the first check that failed in them.
+
+    A gap between the records of a sound member has that member's place, and its own in the inflated content.
+    """
 
     offset: int
     length: int
     fault: str
+    inflated_offset: int | None = None
+    inflated_length: int | None = None
 
 
 class _Damage(Exception):
-    pass
+    """A failed check, and what had been ``inflated`` of a member until then."""
+
+    def __init__(self, fault: str, inflated: BinaryIO | None = None):
+        super().__init__(fault)
+        self.inflated = inflated
 
 
 def base32_digest(sha1: bytes) -> str:
@@ -60,40 +71,61 @@ def encode_record(headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK + block + _BLANK
 
 
-def _digest_holds(labelled: str, block: bytes) -> bool:
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+def _block_digest(headers: dict[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value of a record's block digest, if it has one that can be checked."""
+    algorithm, _, value = headers.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, value.rstrip("=")) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+
+
+def _digest_holds(algorithm: str, value: str, block: bytes) -> bool:
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base32_digest(digest).lower().rstrip("="))
+    return value in (digest.hex(), base32_digest(digest).lower().rstrip("="))
 
 
 class SalvageReader:
     """Iterates over the records and gaps of a seekable file, holding one member in memory at a time.
 
-    Records and gaps cover the file without overlap. A member or record of over ``most_bytes`` becomes a gap.
+    Members, plain records and gaps cover the file without overlap. A member or record of over ``most_bytes``
+    becomes a gap. So does a broken member, but the records before its last are rescued if a block digest
+    vouches for them; they have the member's offset and the length 0.
     """
 
-    def __init__(self, file: BinaryIO, most_bytes: int):
-        self._file, self._size, self._most_bytes = file, file.seek(0, io.SEEK_END), most_bytes
+    def __init__(self, file: BinaryIO, most_bytes: int, inflated: bool = False):
+        self._file, self._size, self._most_bytes, self._inflated = file, file.seek(0, io.SEEK_END), most_bytes, inflated
 
     def __iter__(self) -> Iterator[Record | Gap]:
-        position, gap_start, fault = 0, 0, None
+        position, gap_start, fault, rescued_ids = 0, 0, None, set()
         while position < self._size:
             try:
-                is_member = self._read(position, len(_GZIP_START)) == _GZIP_START
-                records = self._member(position) if is_member else [self._plain(position)]
+                entries, failure = self._entries(position, rescued_ids), None
             except _Damage as damage:
-                position, fault = self._next_start(position + 1), fault or str(damage)
-                continue
-            if fault:
-                yield Gap(gap_start, position - gap_start, fault)
-            yield from records
-            position = gap_start = position + records[0].length
-            fault = None
+                entries, failure = self._rescue(position, damage.inflated), str(damage)
+                rescued_ids.update(record.headers["warc-record-id"] for record in entries)
+            if entries:
+                if fault:
+                    yield Gap(gap_start, position - gap_start, fault)
+                yield from entries
+                position = gap_start = position + entries[0].length
+                fault = None
+            if failure:
+                position, fault = self._next_start(position + 1), fault or failure
         if fault:
             yield Gap(gap_start, self._size - gap_start, fault)
 
+    def _entries(self, offset: int, rescued_ids: set[str]) -> list[Record | Gap]:
+        if not self._inflated and self._read(offset, len(_GZIP_START)) == _GZIP_START:
+            return self._member(offset)
+        record = self._plain(offset)
+        # Gzip stores what it cannot compress as it is, so the search can meet a rescued record again.
+        if record.headers["warc-record-id"] in rescued_ids:
+            raise _Damage("repeated record")
+        return [record]
+
+    def _rescue(self, offset: int, inflated: BinaryIO | None) -> list[Record]:
+        entries = list(SalvageReader(inflated, self._most_bytes, inflated=True)) if inflated else []
+        records = (entry for entry in entries[:-1] if isinstance(entry, Record))
+        return [record._replace(offset=offset, length=0) for record in records if _block_digest(record.headers)]
+
     def _read(self, offset: int, length: int) -> bytes:
         self._file.seek(offset)
         return self._file.read(length)
@@ -126,26 +158,33 @@ class SalvageReader:
         if length > self._most_bytes:
             raise _Damage("too large")
         block = self._read(start, length)
-        if not _digest_holds(headers.get("warc-block-digest", ""), block):
+        if (digest := _block_digest(headers)) and not _digest_holds(*digest, block):
             raise _Damage("bad digest")
         return Record(offset, header.end() + length + len(_BLANK), headers, block)
 
-    def _member(self, offset: int) -> list[Record]:
+    def _member(self, offset: int) -> list[Record | Gap]:
         inflater, content, end = zlib.decompressobj(wbits=31), io.BytesIO(), offset
         while not inflater.eof:
             if not (chunk := self._read(end, _CHUNK)):
-                raise _Damage("cut off")
+                raise _Damage("cut off", content)
+            before = inflater.copy()
             try:
                 content.write(inflater.decompress(chunk))
             except zlib.error as error:
-                raise _Damage("bad gzip member") from error
+                # A call that fails returns nothing, so the chunk is fed again byte by byte, up to the fault.
+                with suppress(zlib.error):
+                    content.writelines(before.decompress(bytes([byte])) for byte in chunk)
+                raise _Damage("bad gzip member", content) from error
             if content.tell() > self._most_bytes:
                 raise _Damage("too large")
             end += len(chunk) - len(inflater.unused_data)
 
-        inner, position, records = SalvageReader(content, self._most_bytes), 0, []
-        while not records or position < inner._size:
-            record = inner._plain(position)
-            position += record.length
-            records.append(Record(offset, end - offset, record.headers, record.block))
-        return records
+        entries = list(SalvageReader(content, self._most_bytes, inflated=True))
+        if all(isinstance(entry, Gap) for entry in entries):
+            raise _Damage(entries[0].fault if entries else "bad header")
+        return [
+            Gap(offset, end - offset, entry.fault, entry.offset, entry.length)
+            if isinstance(entry, Gap)
+            else Record(offset, end - offset, entry.headers, entry.block)
+            for entry in entries
+        ]
