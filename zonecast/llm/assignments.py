@@ -1,12 +1,14 @@
 """A tolerant lexer that finds what source code and configuration files assign to names.
 
 It knows no language in full. It reads ``name = value`` (also ``:``, ``:=``, ``+=`` and ``=>``, with quoted,
-indexed or annotated names), XML elements, ``#define`` and ``ENV`` lines, and command-line flags. A value is
-a concatenation of string literals, bare words and references; a reference to a name that was assigned
-earlier stands for that name's literals, so a secret is found however many variables it passes through.
+indexed, typed or several names), ``name`` and ``value`` entries, setter calls, XML elements, ``#define`` and
+``ENV`` lines, command-line flags and the passwords in URLs. A value is a concatenation of string literals,
+bare words and references; a reference to a name that was assigned earlier stands for that name's literals,
+so a secret is found however many variables it passes through.
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,11 +20,19 @@ _ASSIGNMENT = re.compile(
     | <(?P<element>{_NAME})>
     | \#define[ \t]+(?P<macro>{_NAME})[ \t]
     | ENV[ \t]+(?P<variable>{_NAME})[ \t]
-    | --(?P<flag>{_NAME})[ \t](?!-)""",
+    | --(?P<flag>{_NAME})[ \t](?!-)
+    | \((?<=\w\()(?:[ \t]*["'](?P<argument>{_NAME})["'][ \t]*,)?""",
     re.VERBOSE,
 )
-# Read backwards from the operator: an optional type annotation, closing quotes or brackets, then the name.
-_REVERSED_TARGET = re.compile(r"""(\+?)[ \t]*(?:\]?(?:rts|gnirt[sS]|setyb)(?:\[\w+|&)?[ \t]*:)?\]?["']?([\w.-]+)""")
+# Read backwards from the operator: an optional type or array size, closing quotes or brackets, then the name.
+_REVERSED_TARGET = re.compile(
+    r"""(\+?)[ \t]*(?:\]?(?:rts|gnirt[sS]|setyb)(?:\[\w+|&)?[ \t]*:|gnirts[ \t]+|\]\d*\[)?\]?["']?([\w.-]+)"""
+)
+_SEVERAL_TARGETS = re.compile(r"[ \t]*(?:(?:var|let|const|local) )?\(?(\w+(?:, ?\w+)+)\)? ")
+_COMMA = re.compile(r"[ \t]*,")
+# Calls that give a value to the name in their first argument, or else to the name that they carry.
+_SETTER = re.compile(r"(?i)\b(?:define|put|getenv|(?:set|with|add)\w*)\Z")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*:([^\s/@"']+)@""")
 _OPERAND = re.compile(
     r"""[ \t]*(?:\(\s*|[|>]-?\r?\n\s*)?(?:
         (?:[\w.]+\([ \t]*["']\w+["'][ \t]*,[ \t]*)?[rbfu]{0,2}
@@ -54,52 +64,100 @@ class _Value(NamedTuple):
     parts: tuple
 
 
-def _read_value(text: str, position: int, constants: dict[str, _Value]) -> tuple[_Value, int]:
-    """The value that starts at ``position``, and how far bare words have consumed the text."""
-    parts, consumed = [], position
+class _Reading(NamedTuple):
+    """A value, how far its bare words have consumed the text, and where it ends."""
+
+    value: _Value
+    consumed: int
+    end: int
+
+
+def _referred(value: _Value) -> tuple:
+    return value.parts if len(value.parts) <= _FLAT_PARTS else (value,)
+
+
+def _interpolated(text: str, start: int, end: int, quoted: bool, constants: dict[str, _Value]) -> tuple:
+    """The parts of a literal, in which ``$name`` and ``{name}`` stand for the values of known names."""
+    parts = []
+    for reference in _INTERPOLATION.finditer(text, start, end):
+        if known := constants.get(reference[reference.lastindex]):
+            parts += [(start, reference.start(), quoted), *_referred(known)]
+            start = reference.end()
+    parts.append((start, end, quoted))
+    return tuple(part for part in parts if isinstance(part, _Value) or part[1] > part[0])
 
-    def refer(value: _Value) -> None:
-        parts.extend(value.parts if len(value.parts) <= _FLAT_PARTS else [value])
 
+def _read_value(text: str, position: int, constants: dict[str, _Value], bare: bool = True) -> _Reading:
+    """The value that starts at ``position``. Without ``bare``, a word that is no known name adds nothing."""
+    parts, consumed, reached = [], position, position
     while operand := _OPERAND.match(text, position):
-        quoted = operand["bare"] is None
+        quoted, reached = operand["bare"] is None, operand.end()
         start, end = operand.span(operand.lastindex if quoted else "bare")
         consumed = consumed if quoted else end
         if operand["call"]:
             break
         names = [] if quoted else operand["bare"].split("+")
         if names and all(name in constants for name in names):
-            for name in names:
-                refer(constants[name])
-        else:
-            for reference in _INTERPOLATION.finditer(text, start, end):
-                if known := constants.get(reference[reference.lastindex]):
-                    parts.append((start, reference.start(), quoted))
-                    refer(known)
-                    start = reference.end()
-            parts.append((start, end, quoted))
-        if not (joiner := _JOINER.match(text, operand.end())):
+            parts += [part for name in names for part in _referred(constants[name])]
+        elif quoted or bare:
+            parts += _interpolated(text, start, end, quoted, constants)
+        if not (joiner := _JOINER.match(text, reached)):
             break
         position = joiner.end()
-    return _Value(tuple(part for part in parts if isinstance(part, _Value) or part[1] > part[0])), consumed
+    return _Reading(_Value(tuple(parts)), consumed, reached)
+
+
+def _read_several(text: str, position: int, count: int, constants: dict[str, _Value]) -> list[_Reading]:
+    """``count`` values with commas between them, or none if there are fewer."""
+    readings = [_read_value(text, position, constants, bare=False)]
+    while len(readings) < count and (comma := _COMMA.match(text, readings[-1].end)):
+        readings.append(_read_value(text, comma.end(), constants, bare=False))
+    return readings if len(readings) == count else []
+
+
+def _read_statement(text: str, operator: re.Match, constants: dict[str, _Value]) -> tuple[dict[str, _Value], int]:
+    """What an operator assigns, and where to look for the next one.
+
+    Quoted literals and the arguments of calls are not skipped, because they can hold assignments of their own.
+    """
+    before, position = text[max(operator.start() - _LOOK_BACK, 0) : operator.start()], operator.end()
+    name, appends = operator.lastgroup and operator[operator.lastgroup], False
+    if operator[0].startswith("("):
+        if not (setter := _SETTER.search(before)):
+            return {}, position
+        return {name or setter[0]: _read_value(text, position, constants, bare=False).value}, position
+    if operator[0] in ("=", ":=") and (several := _SEVERAL_TARGETS.fullmatch(before.rpartition("\n")[2])):
+        names = several[1].replace(" ", "").split(",")
+        if readings := _read_several(text, position, len(names), constants):
+            return {name: reading.value for name, reading in zip(names, readings)}, readings[0].consumed
+    if not name:
+        if not (target := _REVERSED_TARGET.match(before[::-1])):
+            return {}, position
+        name, appends = target[2][::-1].lstrip("-."), bool(target[1])
+    value, position, _ = _read_value(text, position, constants)
+    return {name: _Value((constants[name], *value.parts)) if appends and name in constants else value}, position
 
 
 def _assignments(text: str) -> Iterator[tuple[str, _Value]]:
-    constants, position = {}, 0
-    while operator := _ASSIGNMENT.search(text, position):
-        position, appends = operator.end(), False
-        if operator.lastgroup:
-            name = operator[operator.lastgroup]
-        elif target := _REVERSED_TARGET.match(text[max(operator.start() - _LOOK_BACK, 0) : operator.start()][::-1]):
-            name, appends = target[2][::-1].lstrip("-."), bool(target[1])
-        else:
-            continue
-        # Quoted literals are not skipped, because they can hold assignments of their own.
-        value, position = _read_value(text, position, constants)
-        if appends and name in constants:
-            value = _Value((constants[name], *value.parts))
-        constants[name] = value
-        yield name, value
+    constants, position, entry_name = {}, 0, None
+    url_passwords = deque(match.span(1) for match in _URL_PASSWORD.finditer(text))
+    while True:
+        operator = _ASSIGNMENT.search(text, position)
+        while url_passwords and (not operator or url_passwords[0][0] <= operator.end()):
+            yield "url_password", _Value(_interpolated(text, *url_passwords.popleft(), False, constants))
+        if not operator:
+            return
+        assigned, position = _read_statement(text, operator, constants)
+        for name, value in assigned.items():
+            # In an entry such as `name: X, value: Y`, the first literal is the name of the second.
+            target = entry_name if entry_name and name.lower() == "value" else name
+            match name.lower(), value.parts:
+                case "name" | "key", [(int(start), int(end), _)]:
+                    entry_name = text[start:end]
+                case _:
+                    entry_name = None
+            constants[name] = constants[target] = value
+            yield target, value
 
 
 def assigned_literals(text: str, is_wanted: Callable[[str], object]) -> list[Literal]:
