@@ -30,6 +30,23 @@ RECORDS = [
     ),
     ("prompt", {"completion": "Yo", "prompt": "Hi", "system": None}, EXCHANGE),
     ("question", {"question": None, "answer": ""}, [("user", ""), ("assistant", "")]),
+    ("messages", {"prompt": "Hi", "messages": [{"role": "user", "content": "Hi"}]}, EXCHANGE[:1]),
+    (
+        "contents",
+        {
+            "systemInstruction": {"parts": [{"text": "Be brief"}]},
+            "contents": [{"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": [{"text": "Yo"}]}],
+        },
+        [("system", "Be brief"), *EXCHANGE],
+    ),
+    (
+        "prompt_messages",
+        {"prompt": [{"role": "user", "content": "Hi"}], "completion": [{"role": "assistant", "content": "Yo"}]},
+        EXCHANGE,
+    ),
+    ("instruction_response", {"instruction": "Hi", "context": "", "response": "Yo", "category": "x"}, EXCHANGE),
+    ("prompt_response", {"history": [["Hi", "Yo"]], "prompt": "Hi", "response": "Yo"}, EXCHANGE * 2),
+    ("question_response", {"system_prompt": "Go", "question": "Hi", "response": "Yo"}, [("system", "Go"), *EXCHANGE]),
 ]
 
 CONTROLS = [BEGIN, *NAMED_MARKS, *(mark for marks in TURN_MARKS.values() for mark in marks)]

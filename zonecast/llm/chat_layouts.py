@@ -80,26 +80,47 @@ class History(NamedTuple):
         return F.flatten(F.transform(_values(record, self.path), convert))
 
 
-Layout = Sequence[Text | Messages | History]
+class Ignored(NamedTuple):
+    """A ``path`` that another layout reads, and that records of this one may carry without meaning."""
 
-_SYSTEM = Text("system", ("system",), required=False)
+    path: str
+
+    def paths(self) -> dict[str, bool]:
+        return {self.path: False}
+
+    def turns(self, record: Column) -> Column:
+        return F.array()
+
+
+Layout = Sequence[Text | Messages | History | Ignored]
+
+_SYSTEM = Text("system", ("system", "system_prompt"), required=False)
+_HISTORY = History("history[][]")
+# Lists of messages often come with a copy of their first question.
+_PREAMBLE = [_SYSTEM, Ignored("prompt")]
 # The layouts that public chat and instruction data sets commonly have.
 LAYOUTS: dict[str, Layout] = {
-    "messages": [_SYSTEM, Messages("messages[].role", ("messages[].content",))],
-    "message_parts": [_SYSTEM, Messages("messages[].role", ("messages[].content[].text",))],
-    "mixed_messages": [_SYSTEM, Messages("messages[].role", ("messages[].content", "messages[].content[].text"))],
+    "messages": [*_PREAMBLE, Messages("messages[].role", ("messages[].content",))],
+    "message_parts": [*_PREAMBLE, Messages("messages[].role", ("messages[].content[].text",))],
+    "mixed_messages": [*_PREAMBLE, Messages("messages[].role", ("messages[].content", "messages[].content[].text"))],
     "speakers": [
-        _SYSTEM,
+        *_PREAMBLE,
         Messages("conversations[].from", ("conversations[].value",), {"human": "user", "gpt": "assistant"}),
     ],
-    "instruction": [
-        _SYSTEM,
-        History("history[][]"),
-        Text("user", ("instruction", "input")),
-        Text("assistant", ("output",)),
+    "contents": [
+        Text("system", ("systemInstruction.parts[].text",), required=False),
+        Messages("contents[].role", ("contents[].parts[].text",), {"model": "assistant"}),
+    ],
+    "prompt_messages": [
+        Messages("prompt[].role", ("prompt[].content",)),
+        Messages("completion[].role", ("completion[].content",)),
     ],
+    "instruction": [_SYSTEM, _HISTORY, Text("user", ("instruction", "input")), Text("assistant", ("output",))],
+    "instruction_response": [_SYSTEM, Text("user", ("instruction", "context")), Text("assistant", ("response",))],
     "prompt": [_SYSTEM, Text("user", ("prompt",)), Text("assistant", ("completion",))],
+    "prompt_response": [_SYSTEM, _HISTORY, Text("user", ("prompt",)), Text("assistant", ("response",))],
     "question": [_SYSTEM, Text("user", ("question", "context")), Text("assistant", ("answer",))],
+    "question_response": [_SYSTEM, Text("user", ("question",)), Text("assistant", ("response",))],
 }
 
 
