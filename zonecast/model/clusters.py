@@ -1,14 +1,19 @@
 """Groups of zones with a similar daily rhythm of pickups and dropoffs."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.panel import sum_counts, trip_sides
-from zonecast.session import checkpoint, in_parallel, small_table
+from zonecast.session import checkpoint
+
+_SQUARED_DISTANCE = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d)"
+_SETTLED = 1e-12
 
-_COPIES = 20_000
+# The centres of each restart, one to a row.
+_Centres = dict[int, np.ndarray]
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
@@ -25,41 +30,64 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def _best_fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """The cheapest of several converged fits, preferring those that leave no cluster empty.
+def _nearest(points: DataFrame, centres: _Centres) -> DataFrame:
+    """A row per zone and ``restart``, with the ``label`` of its nearest centre and the squared distance as ``gap``."""
+    listed = json.dumps([{"restart": restart, "centres": own.tolist()} for restart, own in centres.items()])
+    restarts = F.from_json(F.lit(listed), "array<struct<restart: int, centres: array<array<double>>>>")
+    return (
+        points.select("*", F.inline(restarts))
+        .withColumn("gaps", F.expr(f"transform(centres, centre -> {_SQUARED_DISTANCE})"))
+        .selectExpr("*", "array_min(gaps) AS gap", "array_position(gaps, array_min(gaps)) - 1 AS label")
+    )
+
+
+def _draw_centres(points: DataFrame, clusters: int, restarts: int) -> _Centres:
+    """Weighted k-means++, which stops early when every distinct profile has been drawn.
 
-    MLlib draws its starting centres without regard to weights, and would spend them on the erratic
-    profiles of zones with a handful of trips. So each zone's weight is divided over a number of
-    copies in proportion to it, which steers the draw and leaves the objective as it is.
+    MLlib draws without regard to weights, and would spend its centres on the erratic profiles of zones
+    with a handful of trips. Here the zone with the shortest exponential wait is drawn, which happens in
+    proportion to its activity and its squared distance from the centres so far.
     """
-    activity_per_copy = points.agg(F.sum("activity")).first()[0] / _COPIES
-    copies = checkpoint(
-        points.withColumn("copies", F.ceil(F.col("activity") / activity_per_copy))
-        .selectExpr("features", "activity / copies AS weight", "explode(sequence(1, copies))")
-    )
-    settings = {"k": clusters, "weightCol": "weight", "maxIter": 500, "tol": 1e-12, "initSteps": clusters}
-    fits = in_parallel(points.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(copies), range(restarts))
-    return min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), fit.summary.trainingCost))
+    centres = {restart: np.empty(0) for restart in range(restarts)}
+    for draw in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("zone", "restart", F.lit(draw)), 11) + 1) / 2**53
+        wait = F.try_divide(-F.log(uniform), F.expr("activity * nvl(gap, 1)"))
+        drawn = _nearest(points, centres).groupBy("restart").agg(F.min_by("profile", wait)).dropna().collect()
+        centres |= {restart: np.array([*centres[restart], profile]) for restart, profile in drawn}
+    return centres
+
+
+def _settle(points: DataFrame, centres: _Centres) -> _Centres:
+    """Lloyd's iteration, with one pass over the zones for all restarts whose centres still move."""
+    moving = {restart: own for restart, own in centres.items() if own.size}
+    while moving:
+        shares = _nearest(points, moving).selectExpr("restart", "label", "activity", "posexplode(profile)")
+        means = shares.groupBy("restart", "label", "pos").agg(F.expr("sum(activity * col) / sum(activity)"))
+        moved = {restart: own.copy() for restart, own in moving.items()}
+        for restart, label, slot, mean in means.collect():
+            moved[restart][label, slot] = mean
+        centres = centres | moved
+        moving = {restart: own for restart, own in moved.items() if np.abs(own - moving[restart]).max() > _SETTLED}
+    return centres
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8) -> DataFrame:
-    """Activity-weighted k-means. Clusters are numbered from 1 in the order of their lowest zones."""
-    spark = profiles.sparkSession
-    points = checkpoint(profiles.withColumn("features", array_to_vector(F.col("profile"))).sortWithinPartitions("zone"))
-    first_zones = points.groupBy("profile").agg(F.min("zone").alias("first_zone"))
-    groups = first_zones.take(clusters + 1)
-
-    if len(groups) <= clusters:
-        assigned = points.join(first_zones.withColumnRenamed("first_zone", "prediction"), "profile")
-        centres = [(row.first_zone, row.first_zone, row.profile) for row in groups]
-    else:
-        best = _best_fit(points, clusters, restarts)
-        assigned, means = best.transform(points), best.clusterCenters()
-        lowest = assigned.groupBy("prediction").agg(F.min("zone")).collect()
-        centres = [(zone, label, means[label].tolist()) for label, zone in lowest]
-
-    numbered = [(label, number, centre) for number, (_, label, centre) in enumerate(sorted(centres), 1)]
-    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d))"
-    return assigned.join(
-        small_table(spark, numbered, "prediction BIGINT, cluster INT, centre ARRAY<DOUBLE>"), "prediction"
-    ).selectExpr("zone", "activity", "cluster", f"{distance} AS distance")
+    """Activity-weighted k-means. Clusters are numbered from 1 in the order of their lowest zones.
+
+    The cheapest of the converged restarts is taken, preferring those that leave no cluster empty.
+    """
+    points = checkpoint(profiles)
+    centres = _settle(points, _draw_centres(points, clusters, restarts))
+    groups = _nearest(points, centres).groupBy("restart", "label")
+    lowest, costs = {restart: [] for restart in centres}, dict.fromkeys(centres, 0.0)
+    for restart, label, zone, cost in groups.agg(F.min("zone"), F.expr("sum(activity * gap)")).collect():
+        lowest[restart].append((zone, label))
+        costs[restart] += cost
+    best = min(centres, key=lambda restart: (-len(lowest[restart]), costs[restart]))
+    in_order = F.lit([label for _, label in sorted(lowest[best])]).cast("array<long>")
+    return _nearest(points, {best: centres[best]}).select(
+        "zone",
+        "activity",
+        F.array_position(in_order, F.col("label")).cast("int").alias("cluster"),
+        F.sqrt("gap").alias("distance"),
+    )
