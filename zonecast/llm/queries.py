@@ -9,7 +9,7 @@ from zonecast.llm.language_model import score_documents
 from zonecast.llm.mixing import Level, mix_sources
 from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.rows import text_or_empty
-from zonecast.llm.secrets import PATTERNS, find_secrets
+from zonecast.llm.secrets import KINDS, PATTERNS, find_secrets
 from zonecast.llm.toxicity import fit_toxicity, score_toxicity
 from zonecast.llm.warc import page_index, read_archives, write_archives
 from zonecast.session import new_run_folder
@@ -99,13 +99,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find.
+
+    A pattern's span is its whole match, so that of an ``assign`` begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def sortable(secret: Column) -> Column:
+        label = F.concat_ws(":", secret.kind, secret.match_start, secret.end).alias("label")
+        return F.struct(secret.match_start, F.array_position(F.lit(KINDS), secret.kind), secret.end, label)
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["label"], ",")
 
     return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

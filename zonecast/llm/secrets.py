@@ -36,7 +36,7 @@ PLACEHOLDERS = (
 )
 MASK = "[SECRET]"
 
-_SECRETS = "array<struct<kind: string, start: int, end: int, name: string, score: double>>"
+_SECRETS = "array<struct<kind: string, start: int, end: int, name: string, score: double, match_start: int>>"
 _COMPILED = {kind: (re.compile(pattern), shortest) for kind, (pattern, shortest) in PATTERNS.items()}
 
 
@@ -59,9 +59,9 @@ def _value_weight(value: str, quoted: bool) -> float:
     return 0.6 * quoted
 
 
-def _scan(text: str, threshold: float) -> list[tuple[str, int, int, str | None, float]]:
+def _scan(text: str, threshold: float) -> list[tuple[str, int, int, str | None, float, int]]:
     found = [
-        (kind, *match.span(1), None, 1.0)
+        (kind, *match.span(1), None, 1.0, match.start())
         for kind, (pattern, shortest) in _COMPILED.items()
         for match in pattern.finditer(text)
         if match.end(1) - match.start(1) >= shortest
@@ -72,13 +72,14 @@ def _scan(text: str, threshold: float) -> list[tuple[str, int, int, str | None,
         score, span = _name_weight(literal.name) * _value_weight(literal.value, literal.quoted), literal[:2]
         if score >= threshold:
             best[span] = max(best.get(span, ()), (score, literal.name))
-    found += [("literal", *span, name, score) for span, (score, name) in best.items()]
+    found += [("literal", *span, name, score, span[0]) for span, (score, name) in best.items()]
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
 
 
 def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end``, target ``name`` and ``score`` of each, by start and kind.
 
+    ``match_start`` is where the whole match begins: at the keyword of an ``assign``, and otherwise at ``start``.
     Positions are code points, end exclusive. Only the text is read, all of it, and nothing is shuffled, so
     other columns may be null and repeated rows get the same result. A null or empty text has no secrets.
     An empty table gives an empty result.
