@@ -1,15 +1,18 @@
 """The two time axes of a response, the stored archive and the local clock."""
 
 import json
+import re
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import night
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.odd_rows import at, epoch
+from tests.compare import assert_same_rows, final_plan, rows_of, run_sql
+from tests.odd_rows import INF, NAN, at, epoch
 from zonecast.jobs.weather import CityWeather, WeatherArchive
+from zonecast.operators import weather
 from zonecast.operators.enrichment import with_local_weather
 from zonecast.plans.weather_sql import HOURLY_ARCHIVE
 from zonecast.schemas import TABLES
@@ -26,6 +29,28 @@ def response_file(tmp_path) -> str:
     return str(path)
 
 
+def response_table(spark, rows):
+    """Responses from ``(id, location, fetch time, start, temps)``, each with 0.1 mm of rain an hour."""
+    responses = [
+        (*key, 0.0, 0.0, at(fetched), epoch(start), epoch(start) + 3600 * len(temps), temps, [0.1] * len(temps))
+        for *key, fetched, start, temps in rows
+    ]
+    return small_table(spark, responses, TABLES["weather_responses"])
+
+
+ODD_RESPONSES = [
+    (1, "pier", "2025-02-02", "2025-01-31 22:00", [0.1, 9.0, None, 4.0]),
+    (1, "pier", "2025-02-02", "2025-01-31 22:00", [2.3, 2.0, 3.0, NAN]),
+    (2, "pier", "2025-02-03", "2025-02-01 01:00", [None, 5.7]),
+    (2, "pier", "2025-02-03", "2025-02-01 01:00", [None, 5.7]),
+    (3, "pier", None, "2025-01-30 23:00", [n / 10 for n in range(50)]),
+    (4, "pier", "2025-03-01", "2025-01-31 00:00", []),
+    (5, None, "2025-02-02", "1969-12-31 23:00", [1.0, NAN, 3.0]),
+    (None, None, "2025-02-02", "1970-01-01 00:00", [7.0, 8.0, None]),
+    (6, "", "2025-02-02", "2025-03-09 01:00", [INF, 1e-40, -3.3]),
+]
+
+
 @pytest.mark.parametrize(
     ("axis", "last_bin", "temps"),
     [
@@ -55,6 +80,52 @@ def test_the_archive_does_not_depend_on_how_responses_are_delivered(spark, odd_d
     assert reasons == [("no_data",), ("no_data",), ("off_the_hour",), ("wrong_span",)]
 
 
+def test_a_delivery_is_unpacked_merged_and_written_in_one_stage(spark, sample_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        if path.startswith(f"{tmp_path}/hours"):
+            plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    archive, responses = WeatherArchive(spark, str(tmp_path)), read_table(spark, sample_dir, "weather_responses")
+    for remainder in (0, 1):
+        archive.load(responses.where(f"response_id % 2 = {remainder}"), f"delivery {remainder}")
+
+    first, second = plans
+    assert second.count("Exchange") == 1
+    for writing, shuffling in (plan.split("Exchange ", 1) for plan in (first, second)):
+        assert (writing.count("posexplode"), writing.count("Sort [")) == (1, 1)
+        assert re.match(r"hashpartitioning\(location_id#\d+, day#", shuffling)
+
+
+@pytest.mark.parametrize("crowded_responses", [1, len(ODD_RESPONSES)])
+def test_null_keys_repeated_ids_and_empty_deliveries_are_merged(spark, tmp_path, monkeypatch, crowded_responses):
+    monkeypatch.setattr(weather, "CROWDED_RESPONSES", crowded_responses)
+    archive = WeatherArchive(spark, str(tmp_path))
+    for number, rows in enumerate((ODD_RESPONSES[::2], [], ODD_RESPONSES[1::2])):
+        archive.load(response_table(spark, rows), f"delivery {number}")
+
+    at_once = weather.hourly_archive(response_table(spark, ODD_RESPONSES))
+    assert rows_of(archive.read()) == rows_of(at_once, *archive.read().columns)
+    assert archive.hours.parts == ["1969-12", "1970-01", "2025-01", "2025-02", "2025-03"]
+    assert rows_of(archive.read().where("response_id < 3"), "obs_ts", "round(temp, 1)", "response_id", "versions") == [
+        (at("2025-01-31 22:00"), 2.3, 1, 3),
+        (at("2025-01-31 23:00"), 9.0, 1, 3),
+        (at("2025-02-01 00:00"), 3.0, 1, 3),
+        (at("2025-02-01 01:00"), None, 2, 5),
+        (at("2025-02-01 02:00"), 5.7, 2, 3),
+    ]
+
+
+def test_a_crowded_location_has_one_piece_per_hour_however_often_it_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(weather, "CROWDED_RESPONSES", 10)
+    fetches = [(n, "city" if n else "pier", "2025-02-02", "2025-01-31 22:00", [float(n)] * 3) for n in range(51)]
+    pieces = rows_of(weather.daily_pieces(response_table(spark, fetches)), "location_id", "temperature_2m", "versions")
+    assert pieces == [("city", [50.0], 50)] * 3 + [("pier", [0.0], 1), ("pier", [0.0, 0.0], 1)]
+
+
 @pytest.mark.parametrize(
     ("timezone", "day"),
     [("America/New_York", "2025-03-09"), ("America/New_York", "2025-11-02"), ("Australia/Lord_Howe", "2025-04-06")],

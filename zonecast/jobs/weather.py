weather_archive_upsert: merge each delivery in one shuffle

Symptom: Loading weather responses into the archive shuffled about 40 times the size of the input.
Evidence: Hourly rows crossed three shuffles per delivery: 20 MB in all to reduce the deliveries, 31 MB to merge them with the stored months and 33 MB to rebalance them for writing.
Fix: Cut responses at midnight and shuffle them once, with the stored rows, by location and day; unpack, merge and write in that stage. Locations with over 10,000 responses are still reduced inside each task first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 558 s, shuffle 1.04 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 2125 -> 1626 s, shuffle 6.25 -> 1.30 GB, spill 0.00 -> 0.89 GB, read 1.65 -> 1.29 GB, longest task 23 -> 39 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 584 -> 521 s, shuffle 0.89 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.defaults import CITY_LOCATION, PERIOD_END, PERIOD_START
 from zonecast.functions.clock import month_label
-from zonecast.operators.weather import STATUS, USABLE, archive_series, city_series, hourly_archive, latest_fetch_wins
+from zonecast.operators.weather import (
+    STATUS,
+    USABLE,
+    archive_pieces,
+    archive_series,
+    by_location_and_day,
+    city_series,
+    daily_pieces,
+    first_hour,
+    hourly_archive,
+)
 from zonecast.schemas import TABLES
-from zonecast.sources.stored import Change, StoredTable
+from zonecast.sources.stored import Change, PrepartitionedTable, StoredTable
 from zonecast.sources.tables import read_source
 
 _ARCHIVE = """
@@ -50,7 +60,8 @@ class WeatherArchive:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.hours = StoredTable(spark, f"{folder}/hours", _ARCHIVE, ["location_id", "obs_ts"], month_label("obs_ts"))
+        key = ["location_id", "obs_ts"]
+        self.hours = PrepartitionedTable(spark, f"{folder}/hours", _ARCHIVE, key, month_label("obs_ts"))
         rejected = f"{TABLES['weather_responses']}, reason STRING"
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, [], month_label("fetched_at"))
 
@@ -59,7 +70,15 @@ class WeatherArchive:
         change = Change(delivery)
         reason = f"coalesce(nullif({STATUS}, 'ok'), 'off_the_hour') AS reason"
         self.quarantine.append(responses.where(f"NOT {USABLE}").selectExpr("*", reason), change)
-        self.hours.merge(hourly_archive(responses), lambda old, new: latest_fetch_wins(old.unionByName(new)), change)
+        # A piece lies within one day, so its first hour tells the table which month to rewrite.
+        self.hours.merge(daily_pieces(responses).withColumn("obs_ts", first_hour()), self._merged, change)
 
     def read(self) -> DataFrame:
         return self.hours.read().drop("fetched_at")
+
+    @staticmethod
+    def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        pieces = archive_pieces(stored).unionByName(delivered.drop("obs_ts"))
+        # With the month as the first grouping column, one sort serves both the merge and the write.
+        days = by_location_and_day(pieces).withColumn("part", month_label("day"))
+        return hourly_archive(days, periods=["part", "day"], versions="versions")

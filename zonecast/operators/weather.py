@@ -4,9 +4,10 @@ A response holds two parallel arrays with one value per hour. Times here are on
 NaN becomes null as soon as an array is unpacked.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.defaults import BIN_MINUTES, CITY_LOCATION, PERIOD_END, PERIOD_START
@@ -25,6 +26,12 @@ STATUS = """CASE
     ELSE 'ok' END"""
 
 _REPEAT_SALTS = 256
+_DAY_S = 24 * 3600
+
+# A location with more responses than this is crowded: one of its days could put over 240,000 samples into a task.
+CROWDED_RESPONSES = 10_000
+# The broadcast list of crowded locations ends here. Any further one has under a thousandth of the responses.
+MOST_CROWDED = 1_000
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
@@ -55,8 +62,8 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unpack_samples(responses: DataFrame) -> DataFrame:
-    """One row per array element of the responses whose two arrays are equally long.
+def unpack_samples(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per array element of the responses whose two arrays are equally long, with their ``keep`` columns.
 
     ``hourly_ts`` is the hour that the value was measured for. ``stretched_ts`` spreads the values
     evenly from the start to the exclusive end, which is the axis that the standard model uses.
@@ -82,26 +89,94 @@ def unpack_samples(responses: DataFrame) -> DataFrame:
         clock.from_epoch_micros(stretched).alias("stretched_ts"),
         F.expr("nanvl(double(pair.temperature_2m), NULL) AS temp"),
         F.expr("nanvl(double(pair.precipitation), NULL) AS precip"),
+        *keep,
     )
 
 
-def latest_fetch_wins(samples: DataFrame) -> DataFrame:
+def latest_fetch_wins(samples: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
     """Per location and hour, the sample fetched last (then the highest id), even if it is null.
 
     Applying this to its own results gives the same archive, so deliveries merge in any order.
+    ``periods`` name columns that follow from the hour, such as its day. They are kept, and samples
+    that are already partitioned by location and one of them are not shuffled again.
     """
     winner = F.expr("max(struct(fetched_at, response_id, temp, precip)) AS winner")
     return (
-        samples.groupBy("location_id", "obs_ts")
+        samples.groupBy(*periods, "location_id", "obs_ts")
         .agg(winner, F.expr("sum(versions) AS versions"))
-        .selectExpr("location_id", "obs_ts", "winner.*", "versions")
+        .selectExpr(*periods, "location_id", "obs_ts", "winner.*", "versions")
     )
 
 
-def hourly_archive(responses: DataFrame) -> DataFrame:
-    """One row per location and hour that a usable response covers."""
-    samples = unpack_samples(responses.where(USABLE))
-    return latest_fetch_wins(samples.selectExpr("*", "hourly_ts AS obs_ts", "1L AS versions"))
+def hourly_archive(responses: DataFrame, periods: Sequence[str] = (), versions: str = "1L") -> DataFrame:
+    """One row per location and hour that a usable response covers.
+
+    ``versions`` is SQL for the number of fetches that a row stands for. For ``periods``, see ``latest_fetch_wins``.
+    """
+    usable = responses.where(USABLE).withColumn("versions", F.expr(versions))
+    samples = unpack_samples(usable, keep=[*periods, "versions"])
+    return latest_fetch_wins(samples.withColumnRenamed("hourly_ts", "obs_ts"), periods)
+
+
+def daily_pieces(responses: DataFrame) -> DataFrame:
+    """The usable responses as responses that cross no midnight, each standing for ``versions`` fetches.
+
+    A crowded location is first reduced to its archive, which each task begins on its own rows. However
+    often it was fetched, it then has one piece per hour.
+    """
+    counts = responses.groupBy("location_id").count().where(F.col("count") > CROWDED_RESPONSES)
+    crowded = F.broadcast(counts.orderBy(F.desc("count"), "location_id").limit(MOST_CROWDED))
+    reduced = archive_pieces(hourly_archive(responses.join(crowded, "location_id", "left_semi")))
+    return _cut_at_midnight(responses.join(crowded, "location_id", "left_anti")).unionByName(reduced)
+
+
+def _cut_at_midnight(responses: DataFrame) -> DataFrame:
+    midnights = f"sequence(start_epoch_s - pmod(start_epoch_s, {_DAY_S}), end_epoch_s - 1, {_DAY_S})"
+    position, length = "(from_s - start_epoch_s) div 3600 + 1", "(until_s - from_s) div 3600"
+    return (
+        responses.where(f"{USABLE} AND start_epoch_s < end_epoch_s")
+        .selectExpr("*", f"explode({midnights}) AS midnight_s")
+        .withColumn("from_s", F.expr("greatest(start_epoch_s, midnight_s)"))
+        .withColumn("until_s", F.expr(f"least(end_epoch_s, midnight_s + {_DAY_S})"))
+        .selectExpr(
+            "response_id",
+            "location_id",
+            "fetched_at",
+            "from_s AS start_epoch_s",
+            "until_s AS end_epoch_s",
+            f"slice(temperature_2m, {position}, {length}) AS temperature_2m",
+            f"slice(precipitation, {position}, {length}) AS precipitation",
+            "1L AS versions",
+        )
+    )
+
+
+def archive_pieces(archive: DataFrame) -> DataFrame:
+    """An archive's rows as responses of one hour, with their ``versions``."""
+    # The values were widened from floats, so narrowing them loses nothing.
+    return archive.withColumn("epoch_us", clock.micros_between(clock.moment(clock.EPOCH), "obs_ts")).selectExpr(
+        "response_id",
+        "location_id",
+        "fetched_at",
+        f"epoch_us div {clock.MICROS_PER_SECOND} AS start_epoch_s",
+        "start_epoch_s + 3600 AS end_epoch_s",
+        "array(float(temp)) AS temperature_2m",
+        "array(float(precip)) AS precipitation",
+        "versions",
+    )
+
+
+def first_hour() -> Column:
+    """The time at which a response starts."""
+    return clock.from_epoch_micros(F.col("start_epoch_s") * clock.MICROS_PER_SECOND)
+
+
+def by_location_and_day(pieces: DataFrame) -> DataFrame:
+    """Partition responses that cross no midnight by location and ``day``, before they are unpacked.
+
+    A day's values then share one copy of their key, and a much-fetched location is spread over its days.
+    """
+    return pieces.withColumn("day", F.to_date(first_hour())).repartition("location_id", "day")
 
 
 def forward_fill(samples: DataFrame) -> DataFrame:

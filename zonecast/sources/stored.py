@@ -124,7 +124,7 @@ class StoredTable:
         """Make ``rows`` the whole content of these divisions. Rows outside them are left out."""
         if not self.holds(*changes):
             inside = F.expr(f"part IN ({', '.join(map(repr, parts))})") if parts else F.lit(False)
-            self._commit(rows.withColumn("part", self._part).where(inside), parts, changes)
+            self._commit(self._with_part(rows).where(inside), parts, changes)
 
     def append(self, rows: DataFrame, *changes: Change) -> None:
         """Add ``rows`` without looking at their keys."""
@@ -132,7 +132,7 @@ class StoredTable:
             crowded = [p for p, folders in self._manifest["folders"].items() if len(folders) >= MAX_FOLDERS_PER_PART]
             if crowded:
                 rows = self.read(crowded).union(rows.selectExpr(*self._columns))
-            self._commit(rows.withColumn("part", self._part), crowded, changes)
+            self._commit(self._with_part(rows), crowded, changes)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *changes: Change) -> None:
         """Replace the divisions that ``rows`` fall in with ``combine(their stored rows, rows)``."""
@@ -141,7 +141,7 @@ class StoredTable:
         elif not self.holds(*changes):
             with staged(rows) as new:
                 parts = self.parts_of(new)
-                self._commit(combine(self.read(parts), new).withColumn("part", self._part), parts, changes)
+                self._commit(self._with_part(combine(self.read(parts), new)), parts, changes)
 
     def upsert(self, rows: DataFrame, *changes: Change, keep: str = "true") -> None:
         """Insert or overwrite rows by key. A row that fails ``keep`` deletes its key instead."""
@@ -168,11 +168,17 @@ class StoredTable:
     def _folders_in_use(self) -> set[str]:
         return {folder for names in self._manifest["folders"].values() for folder in names}
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", self._part)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives small divisions one file each and splits large ones over many tasks.
+        return rows.hint("rebalance", "part")
+
     def _commit(self, rows: DataFrame, replaced: Sequence[str], changes: Sequence[Change]) -> None:
         name = self._own_folders.new_name()
         target = f"{self.path}/data/{name}"
-        # Rebalancing gives small divisions one file each and splits large ones over many tasks.
-        balanced = rows.selectExpr(*self._columns, "part").hint("rebalance", "part")
+        balanced = self._balanced(rows.selectExpr(*self._columns, "part"))
         balanced.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(target)
         written = [entry.name.removeprefix("part=") for entry in files.glob(self.spark, f"{target}/part=*")]
 
@@ -192,6 +198,20 @@ class StoredTable:
         self._own_folders.remove_all_but(set().union(*self._recently_used))
 
 
+class PrepartitionedTable(StoredTable):
+    """A table for rows that a shuffle has just spread evenly, which writes them without another.
+
+    Each task writes a file for every division that it holds. Rows may bring their own ``part`` column,
+    and if they are in its order they are not sorted again either.
+    """
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows if "part" in rows.columns else super()._with_part(rows)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 class RevisedTable(StoredTable):
     """A table for scattered updates to large divisions, which writes no row but those that change.
 
