@@ -45,6 +45,13 @@ def test_period_and_location_filters_reach_the_files(spark, sample_dir):
     assert "EqualTo(location_id,city)" in final_plan(weather.panel_weather_local_time(spark, sample_dir))
 
 
+def test_weather_gaps_shuffle_packed_days_and_then_runs_of_hours(spark, sample_dir):
+    _, by_day, packed, *_ = final_plan(weather.weather_coverage_gaps(spark, sample_dir)).split("Exchange ")
+    assert re.match(r"hashpartitioning\(location_id#\d+, day#", packed)
+    assert by_day.index("Filter is_first") < by_day.index("posexplode")
+    assert by_day.count("Sort [") == 1
+
+
 def test_a_request_body_is_parsed_once(spark, sample_dir):
     assert final_plan(scoring.request_range_check(spark, sample_dir)).count("from_json") == 1
 

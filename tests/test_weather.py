@@ -14,6 +14,7 @@ from tests.odd_rows import INF, NAN, at, epoch
 from zonecast.jobs.weather import CityWeather, WeatherArchive
 from zonecast.operators import weather
 from zonecast.operators.enrichment import with_local_weather
+from zonecast.plans.weather import weather_coverage_gaps
 from zonecast.plans.weather_sql import HOURLY_ARCHIVE
 from zonecast.schemas import TABLES
 from zonecast.session import small_table
@@ -126,6 +127,35 @@ def test_a_crowded_location_has_one_piece_per_hour_however_often_it_is_fetched(s
     assert pieces == [("city", [50.0], 50)] * 3 + [("pier", [0.0], 1), ("pier", [0.0, 0.0], 1)]
 
 
+@pytest.mark.parametrize("crowded_responses", [1, len(ODD_RESPONSES)])
+def test_gaps_join_across_days_with_null_keys_and_repeated_ids(spark, tmp_path, monkeypatch, crowded_responses):
+    monkeypatch.setattr(weather, "CROWDED_RESPONSES", crowded_responses)
+    patchy = [
+        (7, "hill", "2025-02-02", "2025-01-01 22:00", [None, None, None, 1.0]),
+        (8, "hill", "2025-02-02", "2025-01-02 04:00", [1.0, 1.0, 1.0, None]),
+        (9, "hill", "2025-02-02", "2025-01-05 22:00", [NAN, 1.0, 1.0]),
+        (10, "blank", "2025-02-02", "2025-01-01 00:00", [None] * 48),
+    ]
+    responses = response_table(spark, ODD_RESPONSES + patchy)
+    responses.write.parquet(f"{tmp_path}/weather_responses.parquet")
+    gaps = [
+        (None, at("1970-01-01 00:00"), at("1970-01-01 01:00"), 1),
+        (None, at("1970-01-01 02:00"), at("1970-01-01 03:00"), 1),
+        ("blank", at("2025-01-01 00:00"), at("2025-01-03 00:00"), 48),
+        ("hill", at("2025-01-01 22:00"), at("2025-01-02 01:00"), 3),
+        ("hill", at("2025-01-02 02:00"), at("2025-01-02 04:00"), 2),
+        ("hill", at("2025-01-02 07:00"), at("2025-01-05 23:00"), 88),
+        ("pier", at("2025-02-01 01:00"), at("2025-02-01 02:00"), 1),
+    ]
+    assert rows_of(weather_coverage_gaps(spark, str(tmp_path))) == gaps
+    assert rows_of(weather.coverage_gaps(weather.hourly_archive(responses))) == gaps
+
+
+def test_there_are_no_gaps_without_responses(spark, tmp_path):
+    response_table(spark, []).write.parquet(f"{tmp_path}/weather_responses.parquet")
+    assert weather_coverage_gaps(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("timezone", "day"),
     [("America/New_York", "2025-03-09"), ("America/New_York", "2025-11-02"), ("Australia/Lord_Howe", "2025-04-06")],

weather_coverage_gaps: shuffle days and runs instead of hours

Symptom: Listing the gaps in the weather shuffled about 20 times the size of the input.
Evidence: 1.1 million hourly rows crossed two shuffles: 19 MB to pick each hour's latest fetch and 24 MB to order them by location.
Fix: Shuffle the responses by location and day before unpacking them, pick the latest fetches and reduce each day to runs of present or missing hours in that stage, and shuffle only those runs by location.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 293 -> 329 s, shuffle 0.51 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 816 -> 658 s, shuffle 3.05 -> 0.40 GB, spill 0.22 -> 0.00 GB, read 0.12 -> 0.27 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 289 -> 323 s, shuffle 0.44 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -234,19 +234,37 @@ def archive_series(responses: DataFrame, location: str, start: datetime, end: da
     return bins.where(clock.within("time_bin", start, end))
 
 
-def coverage_gaps(archive: DataFrame) -> DataFrame:
-    """Each longest run of hours, within a location's span, that lacks temp or precip."""
-    history = "OVER (PARTITION BY location_id ORDER BY obs_ts"
-    sound = "temp IS NOT NULL AND precip IS NOT NULL"
-    covered_until = f"max(IF({sound}, obs_ts + INTERVAL 1 HOUR, NULL))"
+def _hour_runs(archive: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """One row per unbroken run of hours, within a period, that are all ``sound`` or all lack a value."""
+    hours = f"OVER (PARTITION BY {', '.join([*periods, 'location_id'])} ORDER BY obs_ts)"
+    continues = f"lag(obs_ts) {hours} = obs_ts - INTERVAL 1 HOUR AND lag(sound) {hours} = sound"
+    goes_on = f"lead(obs_ts) {hours} = obs_ts + INTERVAL 1 HOUR AND lead(sound) {hours} = sound"
+    return (
+        archive.selectExpr(*periods, "location_id", "obs_ts", "temp IS NOT NULL AND precip IS NOT NULL AS sound")
+        .selectExpr("*", f"({continues}) IS NOT TRUE AS is_first", f"({goes_on}) IS NOT TRUE AS is_last")
+        .where("is_first OR is_last")
+        .selectExpr("*", f"IF(is_last, obs_ts, lead(obs_ts) {hours}) + INTERVAL 1 HOUR AS run_end")
+        .where("is_first")
+        .selectExpr("location_id", "sound", "obs_ts AS run_start", "run_end")
+    )
+
+
+def coverage_gaps(archive: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+    """Each longest run of hours, within a location's span, that lacks temp or precip.
+
+    An archive that is partitioned by location and ``periods`` is reduced to runs before it is shuffled again.
+    """
+    history = "OVER (PARTITION BY location_id ORDER BY run_start"
+    covered_until = "max(IF(sound, run_end, NULL))"
     # A gap is closed by the next sound hour, or by the end of the location's last sample.
     return (
-        archive.selectExpr(
+        _hour_runs(archive, periods)
+        .selectExpr(
             "location_id",
             f"""coalesce({covered_until} {history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                         min(obs_ts) {history})) AS gap_start""",
-            f"""CASE WHEN {sound} THEN obs_ts
-                     WHEN lead(obs_ts) {history}) IS NULL THEN obs_ts + INTERVAL 1 HOUR END AS gap_end""",
+                         min(run_start) {history})) AS gap_start""",
+            f"""CASE WHEN sound THEN run_start
+                     WHEN lead(run_start) {history}) IS NULL THEN run_end END AS gap_end""",
         )
         .where("gap_start < gap_end")
         .selectExpr("*", "(gap_end - gap_start) div INTERVAL 1 HOUR AS missing_hours")

@@ -50,7 +50,9 @@ def weather_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of missing weather per location, which cost training rows and need fetching again."""
-    return weather.coverage_gaps(weather.hourly_archive(_responses(spark, data_dir)))
+    days = weather.by_location_and_day(weather.daily_pieces(_responses(spark, data_dir)))
+    archive = weather.hourly_archive(days, periods=["day"], versions="versions")
+    return weather.coverage_gaps(archive, periods=["day"])
 
 
 def panel_weather_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
